@@ -1,0 +1,37 @@
+"""Conversions between the Arrow columns that tasks receive and NumPy matrices."""
+
+import io
+
+import numpy as np
+import pyarrow as pa
+
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+
+def to_matrix(vectors: ArrowColumn) -> np.ndarray:
+    """An ``array<double>`` column of equal-length, non-null vectors as one row per vector."""
+    if len(vectors) == 0:
+        return np.empty((0, 0))
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy().reshape(len(vectors), len(vectors[0]))
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix).ravel())
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value, which Spark moves without visiting each number."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    buffer, arrays = io.BytesIO(packed), []
+    while buffer.tell() < len(packed):
+        arrays.append(np.load(buffer))
+    return arrays

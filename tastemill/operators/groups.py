@@ -1,0 +1,73 @@
+"""Per-key building blocks that stay balanced when one key holds much of the data."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tastemill.schemas import KINDS
+from tastemill.settings import shuffle_partitions
+
+Order = Sequence[Column | str]
+
+
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit on both sides of the shuffle, so a hot key sends only ``k`` rows per
+    input partition. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("long"))
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    return top_k(rows, keys, order, 1, "_place").drop("_place")
+
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a lookup table with few rows per key to rows in which a key may be hot.
+
+    Adaptive execution broadcasts the lookup if it proves small and otherwise splits the hot
+    partitions, but only in joins fed directly by two shuffles. A lookup that was just grouped by
+    the key would skip its shuffle and prevent that; ``coalesce`` makes Spark forget the grouping.
+    """
+    return rows.join(lookup.coalesce(max(2, shuffle_partitions(rows.sparkSession))), on, how)
+
+
+def count_by(rows: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def bucket_of(n_buckets: Column | int, *keys: Column | str) -> Column:
+    """A repeatable, even assignment of keys to the buckets 0 to ``n_buckets - 1``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of all frames; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames."""
+    stacked = union_all(summaries)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Use every shuffle partition for rows that are few in bytes but about to multiply."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def by_kind(sides: dict[str, DataFrame]) -> DataFrame:
+    """Stack a table keyed by user and one keyed by item as rows of ``kind, idx, ...``."""
+    return union_all(
+        [
+            rows.select(F.lit(KINDS[key]).alias("kind"), F.col(key).alias("idx"), "*").drop(key)
+            for key, rows in sides.items()
+        ]
+    )

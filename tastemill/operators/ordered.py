@@ -1,0 +1,195 @@
+"""Row numbers, running sums and lags over groups of any size, the whole table included.
+
+A window sorts each group in one task. Here a sample finds the groups that are too large for
+that and cuts them into slices of consecutive rows. The window runs within each slice, and one
+summary row per slice carries the state over to the next. Sample and summaries grow with the
+number of shuffle partitions, not with the data.
+
+``order`` is ascending with nulls first and must tell all rows of a group apart. The input is
+read several times, so it is stored first unless the caller says that it already is.
+"""
+
+import json
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tastemill.functions.vectors import constant
+from tastemill.operators.groups import Order
+from tastemill.settings import SLICE_ROWS, shuffle_partitions
+from tastemill.sources.scratch import Snapshot
+
+SAMPLES_PER_SLICE = 32
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """How one kind of running value is computed in a slice and carried across slices."""
+
+    summarize: Callable[[Column, Column], Column]
+    merge: Callable[[list], object]
+    evaluate: Callable[[Column, WindowSpec, Column], Column]
+
+
+_SUM = _Scan(
+    summarize=lambda value, position: F.sum(value),
+    merge=lambda parts: sum(part for part in parts if part is not None),
+    evaluate=lambda value, window, carried: (
+        F.coalesce(carried, F.lit(0))
+        + F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    ),
+)
+_PRIOR_MAX = _Scan(
+    summarize=lambda value, position: F.max(value),
+    merge=lambda parts: max((part for part in parts if part is not None), default=None),
+    evaluate=lambda value, window, carried: F.greatest(
+        carried, F.max(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    ),
+)
+_PREVIOUS = _Scan(
+    summarize=F.max_by,
+    merge=lambda parts: parts[-1],
+    evaluate=lambda value, window, carried: F.when(
+        F.row_number().over(window) > 1, F.lag(value).over(window)
+    ).otherwise(carried),
+)
+
+
+def running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, Column], stored=False
+) -> DataFrame:
+    """Add each value's sum over the group up to and including the row; nulls count as 0."""
+    return _run(_SUM, rows, keys, order, values, stored)
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1, stored=False
+) -> DataFrame:
+    """Number each group's rows from ``start`` without gaps."""
+    numbered = running_sums(rows, keys, order, {name: F.lit(1)}, stored)
+    return numbered.withColumn(name, F.col(name) + (start - 1))
+
+
+def prior_maxima(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, Column], stored=False
+) -> DataFrame:
+    """Add each value's maximum over the group's earlier rows, null if there is none."""
+    return _run(_PRIOR_MAX, rows, keys, order, values, stored)
+
+
+def previous_values(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, Column], stored=False
+) -> DataFrame:
+    """Add each value as it was on the group's previous row, null on the first."""
+    return _run(_PREVIOUS, rows, keys, order, values, stored)
+
+
+def _run(
+    scan: _Scan,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    values: dict[str, Column],
+    stored: bool,
+) -> DataFrame:
+    if stored:
+        n_rows = rows.count()
+    else:
+        snapshot = Snapshot(rows)
+        rows, n_rows = snapshot.rows, snapshot.count
+    position = F.struct(_fields(keys or [F.lit(0)]).alias("group"), _fields(order).alias("place"))
+    cuts = _find_cuts(rows, n_rows, position, whole_table=not keys)
+    if cuts:
+        cut_array = constant(cuts, ArrayType(rows.select(position).schema[0].dataType))
+        rows = _with_slice(rows, position, cut_array, len(cuts))
+        carried = _carried(scan, rows, position, values, cuts, cut_array)
+        keys = [*keys, "_slice"]
+    else:
+        carried = dict.fromkeys(values, F.lit(None))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    results = {name: scan.evaluate(value, window, carried[name]) for name, value in values.items()}
+    return rows.withColumns(results).drop("_slice")
+
+
+def _fields(columns: Order) -> Column:
+    named = (F.col(column) if isinstance(column, str) else column for column in columns)
+    return F.struct(*(column.alias(f"f{place}") for place, column in enumerate(named)))
+
+
+def _find_cuts(rows: DataFrame, n_rows: int, position: Column, whole_table: bool) -> list[dict]:
+    """The last positions of evenly sized slices, within groups that fill a slice or more."""
+    spark = rows.sparkSession
+    n_slices = min(4 * shuffle_partitions(spark), n_rows // SLICE_ROWS.of(spark))
+    if n_rows == 0 or (n_slices < 3 and not whole_table):
+        return []
+    n_slices = max(n_slices, 3)
+    sample = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
+    positions = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list(position)))).first()[0])
+    cuts = [positions[len(positions) * place // n_slices] for place in range(1, n_slices)]
+    cuts_per_group = Counter(str(cut["group"]) for cut in cuts)
+    return list({str(cut): cut for cut in cuts if cuts_per_group[str(cut["group"])] > 1}.values())
+
+
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts before the row, by binary search."""
+    rows, current = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+    for bit in reversed(range(n_cuts.bit_length())):
+        further = current + 2**bit
+        is_beyond = F.get(cuts, further - 1) < position
+        rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(current))
+    return rows
+
+
+def _carried(
+    scan: _Scan,
+    rows: DataFrame,
+    position: Column,
+    values: dict[str, Column],
+    cuts: list[dict],
+    cut_array: Column,
+) -> Column:
+    """A struct of what earlier slices of the row's group contribute, null if there are none."""
+    summaries = (
+        rows.where(position["group"] == F.get(cut_array, "_slice")["group"])
+        .groupBy("_slice")
+        .agg(*(scan.summarize(value, position).alias(name) for name, value in values.items()))
+    )
+    by_slice = {row["_slice"]: row for row in summaries.collect()}
+    totals: list[dict] = []
+    for place, cut in enumerate(cuts):
+        continues = place > 0 and cuts[place - 1]["group"] == cut["group"]
+        parts = [totals[-1], by_slice[place]] if continues else [by_slice[place]]
+        totals.append({name: scan.merge([part[name] for part in parts]) for name in values})
+    before = F.col("_slice") - 1
+    total_array = constant(totals, ArrayType(summaries.drop("_slice").schema))
+    return F.when(position["group"] == F.get(cut_array, before)["group"], F.get(total_array, before))
+
+
+def exact_percentiles(rows: DataFrame, column: str, percents: Sequence[int]) -> list[int | None]:
+    """For each percent, the smallest value with at least that share of non-nulls at or below it.
+
+    A quantile sketch brackets each answer. Values between brackets are then lumped together, so
+    that only a thousandth of the rows per percent is shuffled and sorted.
+    """
+    value = F.col(column)
+    present = rows.select(column).where(value.isNotNull())
+    margin = 0.0005
+    shares = [min(1.0, max(0.0, p / 100 + side)) for p in percents for side in (-margin, margin)]
+    sketch = F.percentile_approx(column, shares, round(5 / margin))
+    total, edges = present.agg(F.count("*"), sketch).first()
+    if total == 0:
+        return [None] * len(percents)
+    bracketed = F.lit(False)
+    for low, high in zip(edges[::2], edges[1::2]):
+        bracketed |= value.cast("double").between(float(low), float(high))
+    lump = sum((value > edge).cast("int") for edge in edges)
+    counts = present.groupBy(lump.alias("lump"), F.when(bracketed, value).alias("exact")).agg(
+        F.max(column).alias(column), F.count("*").alias("n")
+    )
+    cumulative = running_sums(counts, [], [column], {"reached": F.col("n")})
+    answers = (F.min(F.when(F.col("reached") * 100 >= p * total, value)) for p in percents)
+    return list(cumulative.agg(*answers).first())

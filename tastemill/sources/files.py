@@ -1,0 +1,47 @@
+"""Markers and small JSON documents on any file system that Spark can reach."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in ascending order."""
+    system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+
+
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Create a one-line JSON file that readers see completely or not at all."""
+    system, target = locate(spark, path)
+    if system.exists(target):
+        raise FileExistsError(path)
+    _, draft = locate(spark, f"{target.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(f"{json.dumps(document, default=str)}\n".encode())
+    finally:
+        stream.close()
+    if not system.rename(draft, target):
+        raise OSError(f"could not publish {path}")
+
+
+def read_document(spark: SparkSession, path: str) -> dict:
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()

@@ -1,0 +1,85 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage and outlives any executor. Unlike a checkpointed plan it also has a
+true size and prunable columns, so the next join is planned well even deep inside a loop.
+"""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tastemill.sources import files
+
+_SCOPE: ContextVar[list["Snapshot"]] = ContextVar("snapshots")
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_root(spark).rstrip('/')}/tastemill-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
+    """Replace a Parquet table; return its row count and the aggregates seen while writing."""
+    observation = Observation()
+    aggregates = [column.alias(name) for name, column in measures.items()]
+    observed = rows.observe(observation, F.count("*").alias("rows"), *aggregates)
+    observed.write.parquet(path, mode="overwrite")
+    return observation.get
+
+
+class Snapshot:
+    """Rows computed once and stored until they are discarded or the application ends."""
+
+    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None, **measures: Column):
+        spark = read_with or rows.sparkSession
+        path = new_folder(spark, "snapshot")
+        self.measures = write_measured(rows, path, **measures)
+        self.count: int = self.measures["rows"]
+        self.rows: DataFrame = spark.read.schema(rows.schema).parquet(path)
+        self._system, self._own_folder = files.locate(spark, path)
+        self._system.deleteOnExit(self._own_folder)
+        _SCOPE.get([]).append(self)
+
+    def discard(self) -> None:
+        self._system.cancelDeleteOnExit(self._own_folder)
+        self._system.delete(self._own_folder, True)
+
+    def advance(self, rows: DataFrame, **measures: Column) -> "Snapshot":
+        """Store the next state of a loop, then discard this one."""
+        following = Snapshot(rows, **measures)
+        self.discard()
+        return following
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    return Snapshot(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the snapshots made in the block when it ends. No result may still read them."""
+    token = _SCOPE.set([])
+    try:
+        yield
+    finally:
+        for snapshot in _SCOPE.get():
+            snapshot.discard()
+        _SCOPE.reset(token)
