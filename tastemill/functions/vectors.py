@@ -21,6 +21,11 @@ def times(vector: Column, weights: Sequence[float]) -> Column:
     return F.zip_with(vector, constant(weights), lambda value, weight: value * weight)
 
 
+def inner(left: Column, right: Column) -> Column:
+    """Dot product that stays in the JVM and is null if either vector is. See also ``dot``."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def squared_norm(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
 

@@ -5,16 +5,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ranking import SCORE_SCALE, best_first
 from tastemill.linalg.arrays import to_matrix
 from tastemill.linalg.tasks import apply_per_task
 from tastemill.operators.groups import attach, bucket_of, count_by, first_per_group
-from tastemill.settings import LONG_HISTORY, SCORING_BLOCK, task_count
+from tastemill.settings import SCORING_BLOCK, task_count
 from tastemill.sources.scratch import Snapshot, materialize
 
+# Inner products that a task holds at a time.
+CHUNK_SCORES = 2**19
+
 _UNIT = ["group", "asked_piece", "owned_piece"]
 _MATCHES = "group long, item long, match long, score double"
 
@@ -27,39 +30,49 @@ def best_matches(asked: DataFrame, owned: DataFrame, vectors: DataFrame) -> Data
     one matrix product. A task receives each vector that it needs once.
     """
     spark = asked.sparkSession
-    sides = {"asked": asked.toDF("group", "item"), "owned": owned.toDF("group", "item")}
-    n_pieces = {side: F.ceil(F.col(side) / LONG_HISTORY.of(spark)).cast("int") for side in sides}
-    counts = [count_by(rows, "group", name=side) for side, rows in sides.items()]
-    work = F.sum(F.col("asked") * n_pieces["owned"] + F.col("owned") * n_pieces["asked"])
-    sizes = Snapshot(counts[0].join(counts[1], "group"), work=work)
+    piece_size, vectors = max(1, SCORING_BLOCK.of(spark) // 8), vectors.toDF("item", "vector")
+    is_asked = F.col("is_asked")
+    sides = asked.select("*", F.lit(True)).union(owned.select("*", F.lit(False)))
+    sides = sides.toDF("group", "item", "is_asked")
+    members = materialize(attach(sides, vectors.select("item"), "item", "left_semi"))
+
+    asked_pieces, owned_pieces = (F.ceil(F.col(side) / piece_size).cast("int") for side in ("asked", "owned"))
+    sizes = Snapshot(
+        members.groupBy("group")
+        .agg(F.count_if(is_asked).alias("asked"), F.count_if(~is_asked).alias("owned"))
+        .where(F.least("asked", "owned") > 0),
+        work=F.sum(F.col("asked") * owned_pieces + F.col("owned") * asked_pieces),
+    )
     n_tasks = task_count(spark, sizes.measures["work"] or 0, 10_000, 2 * SCORING_BLOCK.of(spark))
 
-    def place(side: str, other: str) -> DataFrame:
-        return attach(sides[side], sizes.rows, "group").select(
-            "group",
-            "item",
-            F.lit(side == "asked").alias("is_asked"),
-            bucket_of(n_pieces[side], "item").alias(f"{side}_piece"),
-            F.explode(F.sequence(F.lit(0), n_pieces[other] - 1)).alias(f"{other}_piece"),
-        )
+    def pieces(n_pieces: Column, is_own_side: Column) -> Column:
+        own, every = F.array(bucket_of(n_pieces, "item")), F.sequence(F.lit(0), n_pieces - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(every))
 
-    rows = place("asked", "owned").unionByName(place("owned", "asked"))
-    rows = materialize(rows.withColumn("task", bucket_of(n_tasks, *_UNIT)))
-    needed = attach(rows.select("task", "item").distinct(), vectors.toDF("item", "vector"), "item")
+    rows = (
+        attach(members, sizes.rows, "group")
+        .withColumn("asked_piece", pieces(asked_pieces, is_asked))
+        .withColumn("owned_piece", pieces(owned_pieces, ~is_asked))
+        .select(*_UNIT, "item", "is_asked", bucket_of(n_tasks, *_UNIT).alias("task"))
+    )
+    needed = attach(rows.select("task", "item").distinct(), vectors, "item")
     matches = apply_per_task([rows, needed], n_tasks, _match_pieces, _MATCHES)
     return first_per_group(matches, ["group", "item"], best_first("score", "match"))
 
 
 def _match_pieces(table: pa.Table, needed: pa.Table) -> Iterator[dict]:
-    vectors, rows = to_matrix(needed["vector"]), table.to_pandas()
-    rows["slot"] = pd.Index(needed["item"].to_numpy()).get_indexer(rows["item"])
-    rows = rows[rows["slot"] >= 0].sort_values("item")
-    items, slots, is_asked = (rows[name].to_numpy() for name in ("item", "slot", "is_asked"))
+    vectors, rows = to_matrix(needed["vector"]), table.sort_by("item").to_pandas()
+    items, is_asked = rows["item"].to_numpy(), rows["is_asked"].to_numpy()
+    slots = pd.Index(needed["item"].to_numpy()).get_indexer(items)
     matches, scores = np.zeros_like(items), np.full(len(items), -np.inf)
     for unit in rows.groupby(_UNIT).indices.values():
-        asked, owned = unit[is_asked[unit]], unit[~is_asked[unit]]
-        if len(asked) and len(owned):
-            products = vectors[slots[asked]] @ vectors[slots[owned]].T
+        questions, owned = unit[is_asked[unit]], unit[~is_asked[unit]]
+        if len(owned) == 0:
+            continue
+        choices, step = vectors[slots[owned]].T, max(1, CHUNK_SCORES // len(owned))
+        for start in range(0, len(questions), step):
+            asked = questions[start : start + step]
+            products = vectors[slots[asked]] @ choices
             products[items[asked, None] == items[owned]] = -np.inf
             best = np.rint(products * SCORE_SCALE).argmax(axis=1)
             matches[asked], scores[asked] = items[owned[best]], products[np.arange(len(best)), best]

@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.vectors import times
 from tastemill.sources.scratch import Snapshot
 
 MEMORY = 8
@@ -23,32 +22,30 @@ def solve(start: DataFrame, update: Callable[[DataFrame], DataFrame], tolerance:
     which saves most passes. The inner products for that are gathered while a step is written. A
     step that makes no progress shortens the memory, down to plain iteration, which converges.
     """
-    nothing = F.array().cast("array<double>")
-    state = Snapshot(start.select("node", F.array("value").alias("results"), nothing.alias("residuals")))
+    state = Snapshot(start.toDF("node", "result_0"))
     weights, gram, memory = np.ones(1), np.empty((0, 0)), MEMORY
     for _ in range(MAX_STEPS):
         size = min(len(gram) + 1, memory)
-        guess = F.aggregate(times(F.col("results"), weights), F.lit(0.0), lambda a, b: a + b)
+        guess = sum(float(weight) * F.col(f"result_{age}") for age, weight in enumerate(weights))
         result = update(state.rows.select("node", guess.alias("value")))
+        aged = [f"{name}_{n - 1} AS {name}_{n}" for name in ("result", "residual") for n in range(1, size)]
         history = state.rows.join(result, "node").select(
             "node",
-            F.slice(F.array_prepend("results", F.col("value")), 1, size).alias("results"),
-            F.slice(F.array_prepend("residuals", F.col("value") - guess), 1, size).alias("residuals"),
-        )
-        state = state.advance(
-            history,
-            worst=F.expr("max(abs(residuals[0]))"),
-            largest=F.expr("max(abs(results[0]))"),
-            **{f"product_{n}": F.expr(f"sum(residuals[0] * residuals[{n}])") for n in range(size)},
+            F.col("value").alias("result_0"),
+            (F.col("value") - guess).alias("residual_0"),
+            *map(F.expr, aged),
         )
+        products = {f"product_{age}": F.expr(f"sum(residual_0 * residual_{age})") for age in range(size)}
+        extremes = {"worst": F.max(F.abs("residual_0")), "largest": F.max(F.abs("result_0"))}
+        state = state.advance(history, **extremes, **products)
         measures = state.measures
         if state.count == 0 or measures["worst"] <= max(tolerance, NOISE * measures["largest"]):
-            return state.rows.select("node", F.col("results")[0].alias("value"))
+            return state.rows.select("node", F.col("result_0").alias("value"))
 
         if len(gram) and measures["product_0"] > 0.99 * gram[0, 0]:
             memory = max(1, memory - 1)
         gram = np.pad(gram[: size - 1, : size - 1], (1, 0))
-        gram[0] = gram[:, 0] = [measures[f"product_{n}"] for n in range(size)]
+        gram[0] = gram[:, 0] = [measures[name] for name in products]
         weights = _mixing_weights(gram)
     raise RuntimeError(f"no fixed point was reached in {MAX_STEPS} steps")
 

@@ -1,6 +1,7 @@
 """Regularized factor models by alternating least squares, as challengers to the SVD."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tastemill.models.scoring import score_pairs
 from tastemill.operators.groups import attach, bucket_of
 from tastemill.operators.ordered import running_sums
 from tastemill.schemas import FACTORS, KINDS, PAIR
+from tastemill.session import map_parallel
 from tastemill.settings import TILE_CELLS, task_count
 from tastemill.sources.formats import sink_parquet, small_table
 from tastemill.sources.scratch import Snapshot, materialize
@@ -51,7 +53,7 @@ def fit_als(cells: DataFrame, settings: AlsSettings) -> FactorModel:
         users, items = (stored.rows.select(key, zeros(len(sigma)).alias("factors")) for key in PAIR)
         return FactorModel(users, sigma, items)
 
-    aliases = {key: _aliases(stored.rows, key) for key in PAIR}
+    aliases = dict(zip(PAIR, map_parallel(spark, partial(_aliases, stored.rows), PAIR)))
     rows = stored.rows
     for key in PAIR:
         alias = (F.col("last_alias") - bucket_of(F.col("n_aliases"), *PAIR)).alias(KINDS[key])

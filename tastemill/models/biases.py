@@ -9,6 +9,7 @@ from tastemill.functions.ratings import is_valid
 from tastemill.linalg import fixed_point
 from tastemill.operators.groups import attach, by_kind
 from tastemill.schemas import PAIR
+from tastemill.session import in_parallel
 from tastemill.sources.scratch import Snapshot, materialize
 
 
@@ -41,11 +42,13 @@ def fit_biases(train: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9)
     """Minimize the squared errors on valid ratings plus ``penalty`` times the squared biases."""
     rated = Snapshot(train.where(is_valid()).select(*PAIR, "rating"), mean=F.avg("rating"))
     mean = rated.measures["mean"]
+    ids = {key: rated.rows.select(key).distinct() for key in PAIR}
+    n_ids = dict(zip(PAIR, in_parallel(train.sparkSession, *(side.count for side in ids.values()))))
 
     def best_given(biases: DataFrame, other: str, key: str) -> DataFrame:
         residuals = F.sum(F.col("rating") - F.lit(mean) - F.col("bias"))
         return (
-            attach(rated.rows, biases.select(other, "bias"), other)
+            attach(rated.rows, biases.select(other, "bias"), other, lookup_rows=n_ids[other])
             .groupBy(key)
             .agg((residuals / (F.count("*") + penalty)).alias("bias"), F.count("*").alias("n_ratings"))
         )
@@ -56,6 +59,6 @@ def fit_biases(train: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9)
     def sweep(items: DataFrame) -> DataFrame:
         return best_given(users_given(items), *PAIR).drop("n_ratings").toDF("node", "value")
 
-    start = rated.rows.select("item_idx", F.lit(0.0)).distinct().toDF("node", "value")
+    start = ids["item_idx"].select("item_idx", F.lit(0.0))
     users = materialize(users_given(fixed_point.solve(start, sweep, tolerance)))
     return Biases(mean, {"user_idx": users, "item_idx": materialize(best_given(users, *PAIR))})

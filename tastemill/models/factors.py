@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import is_nonzero, times, unit
 from tastemill.operators.groups import side_by_side
+from tastemill.session import map_parallel
 from tastemill.sources.formats import sink_parquet, small_table
 from tastemill.sources.tables import table, table_path
 
@@ -47,9 +48,9 @@ class FactorModel:
 
     def save(self, folder: str) -> "FactorModel":
         """Write the three tables and return the model as stored."""
-        users = sink_parquet(self.users, table_path(folder, "user_factors"))
-        items = sink_parquet(self.items, table_path(folder, "item_factors"))
-        sink_parquet(self.singular_values(), table_path(folder, "singular_values"))
+        tables = [self.users, self.items, self.singular_values()]
+        paths = [table_path(folder, name) for name in ("user_factors", "item_factors", "singular_values")]
+        users, items, _ = map_parallel(self.users.sparkSession, sink_parquet, tables, paths)
         return FactorModel(users, self.sigma, items)
 
     def singular_values(self) -> DataFrame:

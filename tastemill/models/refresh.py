@@ -1,10 +1,10 @@
 """Bringing a saved factor model up to date without refitting it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import is_finite
-from tastemill.functions.vectors import is_nonzero, norm, times, zeros
+from tastemill.functions.vectors import inner, is_nonzero, norm, times, unit, zeros
 from tastemill.linalg import sparse
 from tastemill.models.factors import FactorModel
 from tastemill.operators.groups import by_kind
@@ -13,14 +13,14 @@ from tastemill.sources.scratch import Snapshot, materialize
 
 
 def refresh(
-    model: FactorModel, interactions: DataFrame, min_agreement: float = 0.2, step: float = 0.5
+    model: FactorModel, interactions: DataFrame, min_agreement: float = 0.0, step: float = 0.5
 ) -> tuple[FactorModel, DataFrame]:
     """The updated model, and each user's and item's ``status``, ``agreement`` and ``factors``.
 
     Current ratings are projected onto the other side's vectors, users first and then items. Ids
     that the model lacks, or has as zeros, take that estimate: they are ``added``. ``agreement``
     is the cosine between a saved vector and its estimate. Below ``min_agreement`` the vector is
-    ``updated`` by ``step`` of the way. All others are ``kept`` bit for bit, so scores between
+    ``updated``: turned ``step`` of the way. All others are ``kept`` bit for bit, so scores between
     them stay. New ids without any usable rating are ``cold`` and get zeros.
     """
     cells = interactions.where(is_finite()).select(*PAIR, F.col("rating").alias("value"))
@@ -42,14 +42,24 @@ def refresh(
 
 
 def _revise(rows: DataFrame, key: str, width: int, min_agreement: float, step: float) -> DataFrame:
-    """Decide between saved ``factors`` and ``estimate``, after scaling estimates to the model."""
+    """Decide between saved ``factors`` and ``estimate``.
+
+    Models differ in how a vector's length grows with its evidence. A log-log regression over the
+    known ids learns that, so that new vectors compete fairly with the saved ones.
+    """
     saved, estimate, agreement = F.col("factors"), F.col("estimate"), F.col("agreement")
-    product = F.aggregate(F.zip_with(saved, estimate, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    log_lengths = F.log(norm(saved)), F.log(norm(estimate))
     compared = Snapshot(
-        rows.withColumn("agreement", F.try_divide(product, norm(saved) * norm(estimate))),
-        scale=F.exp(F.avg(F.log(F.try_divide(norm(saved), norm(estimate))))),
+        rows.withColumn("agreement", F.try_divide(inner(saved, estimate), norm(saved) * norm(estimate))),
+        slope=F.coalesce(F.regr_slope(*log_lengths), F.lit(1.0)),
+        intercept=F.coalesce(F.regr_intercept(*log_lengths), F.lit(0.0)),
     )
-    target = F.transform(estimate, lambda value: value * (compared.measures["scale"] or 1.0))
+    fair_length = F.exp(compared.measures["intercept"] + compared.measures["slope"] * log_lengths[1])
+    turned = F.zip_with(unit(saved), unit(estimate), lambda a, b: a + step * (b - a))
+
+    def with_length(vector: Column, length: Column) -> Column:
+        return F.zip_with(unit(vector), F.array_repeat(length, width), lambda a, b: F.zeroifnull(a * b))
+
     status = (
         F.when(saved.isNull() & estimate.isNull(), "cold")
         .when(estimate.isNotNull() & agreement.isNull(), "added")
@@ -57,8 +67,8 @@ def _revise(rows: DataFrame, key: str, width: int, min_agreement: float, step: f
         .otherwise("kept")
     )
     factors = (
-        F.when(status == "added", target)
-        .when(status == "updated", F.zip_with(saved, target, lambda a, b: a + step * (b - a)))
+        F.when(status == "added", with_length(estimate, fair_length))
+        .when(status == "updated", with_length(turned, norm(saved)))
         .otherwise(F.coalesce(saved, zeros(width)))
     )
     revised = compared.rows.select(key, status.alias("status"), agreement, factors.alias("factors"))

@@ -1,6 +1,7 @@
 """A logistic model of which proposed item a user takes next."""
 
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +17,7 @@ from tastemill.operators.neighbors import transitions
 from tastemill.operators.ordered import number_rows
 from tastemill.operators.split import holdout_last
 from tastemill.schemas import PAIR
+from tastemill.session import map_parallel
 from tastemill.sources.formats import scan_parquet, sink_parquet, small_table
 from tastemill.sources.scratch import materialize
 
@@ -81,7 +83,8 @@ class Reranker:
     @classmethod
     def fit(cls, examples: DataFrame, runs: list[int], penalty: float = 1e-3) -> "Reranker":
         """Learn from candidates with ``features`` and the label ``is_target``."""
-        models = [_fit_logistic(examples.where(_fold() != fold), penalty) for fold in range(FOLDS)]
+        others = [examples.where(_fold() != fold) for fold in range(FOLDS)]
+        models = map_parallel(examples.sparkSession, partial(_fit_logistic, penalty=penalty), others)
         return cls(runs, [model[0] for model in models], [model[1] for model in models])
 
     def rank(self, candidates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tastemill.linalg import sparse
 from tastemill.linalg.best_match import best_matches
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.factors import FactorModel
-from tastemill.operators.groups import attach, spread
+from tastemill.operators.groups import attach, spread, uniform_draw
 from tastemill.operators.lists import mask_seen, top_k_per_user
 from tastemill.schemas import PAIR, TOP_K
 from tastemill.sources.scratch import materialize
@@ -42,8 +42,7 @@ def recommend_approximately(
     winners need, and the search for everyone assumes no more than that.
     """
     index, users, seen = VectorIndex(model.items), model.weighted_users(), seen.select(PAIR)
-    draw = F.xxhash64("user_idx") / 2.0**64 + 0.5
-    sample = users.where(draw * users.count() < CALIBRATION_USERS)
+    sample = users.where(uniform_draw(0, "user_idx") * users.count() < CALIBRATION_USERS)
     winners = index.top_k(sample, attach(seen, sample, "user_idx", "left_semi"), k)
     lists = (
         attach(materialize(winners.toDF(*LIST_COLUMNS)), model.items, "item_idx")

@@ -1,21 +1,23 @@
-"""Taste segments: k-means over the users' directions in factor space."""
+"""Taste segments: k-means over the users' directions in factor space.
+
+MLlib's k-means can neither start from given centres nor promise that no cluster stays empty, so
+the few passes are written out here. Each assigns the points and sums them per segment.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import constant, norm, vector_sum
 from tastemill.linalg.arrays import to_matrix
 from tastemill.models.factors import directions
-from tastemill.operators.groups import spread
+from tastemill.operators.groups import spread, uniform_draw
 from tastemill.sources.formats import small_table
 from tastemill.sources.scratch import materialize
 
-# Starting from more clusters than wanted keeps two real groups from sharing one centre.
-SPARE_CLUSTERS = 3
+# Seeding draws twice the wanted number of sites this many times.
+SEEDING_PASSES = 3
 
 MAX_PASSES = 100
 
@@ -32,66 +34,72 @@ def taste_segments(
     ``unsettled`` of users is closer to another centre. All-zero users get nulls.
     """
     points = materialize(directions(spread(users, "user_idx"), sigma))
-    # Any k + 1 distinct points prove that there is something to cluster.
-    distinct = points.select("vector").distinct().take(k + 1)
-    if len(distinct) > k:
-        seeds = _seed_centres(points, k, seed)
-    else:
-        seeds = np.array(sorted(row.vector for row in distinct))
-    sites, centres = _settle(points, seeds, unsettled) if distinct else (seeds, seeds)
+    sites = centres = _draw_sites(points, 2 * k, seed)
+    if len(sites):
+        sizes, means, _ = _assign(points, sites, sites)
+        sites, centres = _settle(points, _merge_down(sizes, means, k), k, unsettled)
     members = points.withColumn("segment", _nearest(sites)).withColumn("distance", _distance(centres))
     everyone = users.join(members, "user_idx", "left").select("user_idx", "segment", "distance")
     rows = list(enumerate(centres.tolist()))
     return everyone, small_table(points.sparkSession, rows, "segment bigint, centre array<double>")
 
 
-def _seed_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Cluster finely, then merge the pairs that add the least squared distance (Ward, 1963)."""
-    features = points.select(array_to_vector(F.col("vector")).alias("features"))
-    fitted = KMeans(k=SPARE_CLUSTERS * k, maxIter=5, seed=seed).fit(features)
-    clusters = [(n, c) for n, c in zip(fitted.summary.clusterSizes, fitted.clusterCenters()) if n]
-    sizes, centres = (np.array(values, dtype=float) for values in zip(*clusters))
+def _draw_sites(points: DataFrame, n: int, seed: int) -> np.ndarray:
+    """Draw ``n`` points per pass, by their squared distance to those drawn before (k-means||)."""
+    sites = np.array([row.vector for row in points.orderBy(uniform_draw(seed, "user_idx")).take(n)])
+    for later in range(1, SEEDING_PASSES if len(sites) else 0):
+        race = -F.log(uniform_draw(seed + later, "user_idx")) / F.col("distance") ** 2
+        sites = _extend(points, sites, race, n)
+    return sites
+
+
+def _extend(points: DataFrame, sites: np.ndarray, order: Column, n: int) -> np.ndarray:
+    """Add the first ``n`` points, in an order on their ``distance``, that aren't sites already."""
+    placed = points.withColumn("segment", _nearest(sites)).withColumn("distance", _distance(sites))
+    chosen = placed.where(F.col("distance") > SAME_POINT).orderBy(order, "user_idx").take(n)
+    return np.unique([*sites, *(row.vector for row in chosen)], axis=0)
+
+
+def _merge_down(sizes: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
+    """Merge the clusters that add the least squared distance until ``k`` are left (Ward, 1963).
+
+    Coming from more clusters than wanted keeps two real groups from sharing one centre.
+    """
     while len(centres) > k:
         gaps = np.sum((centres[:, None] - centres) ** 2, axis=2)
-        costs = gaps * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        costs = gaps / np.add.outer(1 / sizes, 1 / sizes)
         np.fill_diagonal(costs, np.inf)
         a, b = np.unravel_index(costs.argmin(), costs.shape)
         centres[a] = np.average(centres[[a, b]], axis=0, weights=sizes[[a, b]])
         sizes[a] += sizes[b]
         centres, sizes = np.delete(centres, b, axis=0), np.delete(sizes, b)
-    return np.resize(centres, (k, centres.shape[1]))
+    return centres
+
+
+def _assign(points: DataFrame, sites: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The sizes and means of the non-empty segments, and how many points changed segment."""
+    sums = points.withColumns({"segment": _nearest(sites), "before": _nearest(before)}).groupBy("segment")
+    moved = F.count_if(F.col("segment") != F.col("before"))
+    rows = sums.agg(F.count("*"), vector_sum("vector", sites.shape[1]).alias("total"), moved).collect()
+    _, sizes, totals, n_moved = map(np.array, zip(*sorted(rows)))
+    return sizes, totals / sizes[:, None], n_moved.sum()
 
 
-def _settle(points: DataFrame, sites: np.ndarray, unsettled: float) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: DataFrame, sites: np.ndarray, k: int, unsettled: float) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's iteration. Returns the sites that define the segments, and the segments' means."""
     previous = None
     for _ in range(MAX_PASSES):
-        before = F.col("segment") if previous is None else _nearest(previous)
-        assigned = points.withColumn("segment", _nearest(sites)).withColumn("before", before)
-        sums = assigned.groupBy("segment").agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("segment") != F.col("before")).alias("moved"),
-            vector_sum("vector", sites.shape[1]).alias("total"),
-        )
-        segments = sorted(sums.collect())
-        n_moved, n_points = sum(s.moved for s in segments), sum(s.n for s in segments)
-        if previous is not None and n_moved <= unsettled * n_points:
+        sizes, means, n_moved = _assign(points, sites, sites if previous is None else previous)
+        if previous is not None and n_moved <= unsettled * sizes.sum():
             return previous, sites
-        means = np.array([np.divide(segment.total, segment.n) for segment in segments])
-        if len(means) == len(sites):
-            previous, sites = sites, means
-        else:
-            previous, sites = None, _refill(points, means, len(sites))
+        previous, sites = sites, means
+        if len(sites) < k:
+            previous, sites = None, _extend(points, sites, F.desc("distance"), k - len(sites))
+            if len(sites) == len(means):
+                k = len(sites)
     raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
 
 
-def _refill(points: DataFrame, means: np.ndarray, k: int) -> np.ndarray:
-    """Move the sites of empty segments to the worst-served point, if any is off its centre."""
-    placed = points.withColumn("segment", _nearest(means))
-    [(distance, farthest)] = placed.agg(F.max(F.struct(_distance(means), "vector"))).first()
-    return means if distance < SAME_POINT else np.vstack([means, *[farthest] * (k - len(means))])
-
-
 def _nearest(sites: np.ndarray) -> Column:
     @F.arrow_udf("long")
     def nearest(vectors: pa.Array) -> pa.Array:

@@ -8,7 +8,8 @@ from tastemill.functions.ratings import MAX_STARS, MIN_STARS, valid_or_null
 from tastemill.operators.groups import attach, count_by, top_k
 from tastemill.operators.ordered import number_rows, previous_values, running_sums
 from tastemill.operators.split import latest_first, train_split
-from tastemill.schemas import PAIR
+from tastemill.schemas import KINDS, PAIR
+from tastemill.session import map_parallel
 from tastemill.sources.scratch import materialize
 
 
@@ -102,20 +103,22 @@ def point_in_time_features(interactions: DataFrame) -> DataFrame:
     """Each row's user and item statistics over valid ratings at strictly earlier times."""
     is_dated = F.col("timestamp_ms").isNotNull()
     dated = interactions.where(is_dated)
-    features = dated.select(*PAIR, "timestamp_ms")
-    for side in ("user", "item"):
-        moment = [f"{side}_idx", "timestamp_ms"]
-        moments = dated.groupBy(moment).agg(
-            F.count(valid_or_null()).alias("n"),
-            F.coalesce(F.sum(valid_or_null()), F.lit(0.0)).alias("stars"),
+
+    def priors(key: str) -> DataFrame:
+        moments = dated.groupBy(key, "timestamp_ms").agg(
+            F.count(valid_or_null()).alias("n"), F.zeroifnull(F.sum(valid_or_null())).alias("stars")
         )
         sums = {"n_so_far": F.col("n"), "stars_so_far": F.col("stars")}
         n_prior = F.col("n_so_far") - F.col("n")
-        priors = running_sums(moments, moment[:1], moment[1:], sums).select(
-            *moment,
-            n_prior.alias(f"{side}_prior_n"),
-            F.try_divide(F.col("stars_so_far") - F.col("stars"), n_prior).alias(f"{side}_prior_mean"),
+        return running_sums(moments, [key], ["timestamp_ms"], sums).select(
+            key,
+            "timestamp_ms",
+            n_prior.alias(f"{KINDS[key]}_prior_n"),
+            F.try_divide(F.col("stars_so_far") - F.col("stars"), n_prior).alias(f"{KINDS[key]}_prior_mean"),
         )
-        features = attach(features, priors, moment)
+
+    features = dated.select(*PAIR, "timestamp_ms")
+    for key, side in zip(PAIR, map_parallel(dated.sparkSession, priors, PAIR)):
+        features = attach(features, side, [key, "timestamp_ms"])
     undated = interactions.where(~is_dated).select(PAIR)
     return undated.unionByName(features.drop("timestamp_ms"), allowMissingColumns=True)

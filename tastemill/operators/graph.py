@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.linalg import fixed_point
-from tastemill.operators.groups import attach, by_kind, count_by, spread
+from tastemill.operators.groups import attach, by_kind, count_by, spread, union_all
 from tastemill.operators.neighbors import transitions, with_probability
 from tastemill.schemas import PAIR, RAW_PAIR
+from tastemill.session import map_parallel
 from tastemill.sources.scratch import Snapshot, materialize
 
 WALKS_PER_STEP = 3
 
+# The links are rewritten only when the floor of settled core numbers has grown by this factor.
+FLOOR_GROWTH = 1.25
+
 
 def k_core(pairs: DataFrame, k: int = 5, keys: list[str] = RAW_PAIR) -> DataFrame:
     """The largest subset of distinct pairs in which every user and item has ``k`` rows.
@@ -47,31 +51,41 @@ def core_numbers(interactions: DataFrame) -> DataFrame:
     """For each user and item, the greatest k whose k-core holds it.
 
     Starting from the degrees, the two sides take turns to become the h-index of their neighbours'
-    values. The values only fall, and stop at the core numbers (Lü et al., 2016).
+    values. The values only fall, and stop at the core numbers (Lü et al., 2016). No fall can reach
+    below the lowest of the turn before, so the nodes under that floor are settled and their links
+    are dropped. The many late turns thus see only the graph's dense centre.
     """
-    links = interactions.select(PAIR)
-    total = F.sum("core_number")
-    sides = {"item_idx": Snapshot(count_by(links, "item_idx", name="core_number"), total=total)}
-    sides["user_idx"] = Snapshot(_h_index(links, sides["item_idx"].rows, *PAIR), total=total)
-    for key, other in cycle([PAIR[::-1], PAIR]):
-        before = sides[key].measures["total"]
-        lowered = _h_index(links, sides[other].rows, key, other)
-        sides[key] = sides[key].advance(lowered, total=total)
-        if sides[key].measures["total"] == before:
-            return by_kind({key: side.rows for key, side in sides.items()})
-
-
-def _h_index(links: DataFrame, values: DataFrame, key: str, other: str) -> DataFrame:
-    """Each node's greatest h such that h of its neighbours have a value of at least h.
+    links, floor = interactions.select(PAIR), 0
+    lowest_fall = F.min(F.when(F.col("fell"), F.col("core_number")))
+    degrees = (count_by(links, key, name="n_rows").withColumn("core_number", F.col("n_rows")) for key in PAIR)
+    sides = dict(zip(PAIR, map_parallel(links.sparkSession, Snapshot, degrees)))
+    for turn, (key, other) in enumerate(cycle([PAIR, PAIR[::-1]])):
+        lowered = _lower_to_h_index(sides[key].rows, links.join(sides[other].rows, other), key, floor)
+        sides[key] = sides[key].advance(lowered, lowest_fall=lowest_fall)
+        settled_up_to = sides[key].measures["lowest_fall"] if turn else 0
+        if settled_up_to is None:
+            return by_kind({key: side.rows.drop("fell") for key, side in sides.items()})
+        if settled_up_to > FLOOR_GROWTH * floor + 2:
+            floor = settled_up_to
+            for end, side in sides.items():
+                links = links.join(side.rows.where(F.col("core_number") > floor), end, "left_semi")
+            links = materialize(links)
+
+
+def _lower_to_h_index(nodes: DataFrame, neighbors: DataFrame, key: str, floor: int) -> DataFrame:
+    """Give each node the greatest h such that h neighbours have at least h, or else the floor.
 
     The window sees one row per distinct value, and m links allow only about sqrt(2m) of those.
     """
-    levels = count_by(links.join(values, other), key, "core_number")
-    at_least = F.sum("n").over(Window.partitionBy(key).orderBy(F.desc("core_number")))
+    levels = count_by(neighbors, key, F.col("core_number").alias("level"))
+    at_least = F.sum("n").over(Window.partitionBy(key).orderBy(F.desc("level")))
+    before = F.max("core_number")
+    after = F.least(before, F.greatest(F.max("h"), F.lit(floor)))
     return (
-        levels.withColumn("h", F.least("core_number", at_least))
+        union_all([nodes, levels])
+        .withColumn("h", F.when(F.isnotnull("level"), F.least("level", at_least)))
         .groupBy(key)
-        .agg(F.sum("n").alias("n_rows"), F.max("h").alias("core_number"))
+        .agg(F.max("n_rows").alias("n_rows"), after.alias("core_number"), (after < before).alias("fell"))
     )
 
 
@@ -123,23 +137,22 @@ def item_pagerank(
     It solves ``visits = 1 + damping * inflow`` and normalizes, which covers items that lead
     nowhere. There the largest residual bounds every item's relative error.
     """
-    links = materialize(
-        with_probability(transitions(interactions, stored=stored)).select(
-            F.col("item_idx").alias("node"),
-            "next_item_idx",
-            (damping * F.col("probability")).alias("weight"),
-        )
+    weights = with_probability(transitions(interactions, stored=stored)).select(
+        F.col("item_idx").alias("node"), "next_item_idx", (damping * F.col("probability")).alias("weight")
     )
+    # Links into one item lie together, so that their inflow is summed before it is shuffled.
+    links = materialize(weights.hint("rebalance", "next_item_idx"))
     items = interactions.select(F.col("item_idx").alias("node")).distinct()
-    ones = materialize(items.withColumn("value", F.lit(1.0)))
+    ones = Snapshot(items.withColumn("value", F.lit(1.0)))
 
     def walk(visits: DataFrame) -> DataFrame:
         for _ in range(WALKS_PER_STEP):
-            inflow = attach(links, visits, "node").select("next_item_idx", F.expr("weight * value"))
-            visits = ones.union(inflow).groupBy("node").agg(F.sum("value").alias("value"))
+            flows = attach(links, visits, "node", lookup_rows=ones.count)
+            inflow = flows.select("next_item_idx", F.expr("weight * value"))
+            visits = ones.rows.union(inflow).groupBy("node").agg(F.sum("value").alias("value"))
         return visits
 
-    visits = fixed_point.solve(ones, walk, tolerance / 2)
+    visits = fixed_point.solve(ones.rows, walk, tolerance / 2)
     share = F.col("value") / visits.agg(F.sum("value")).scalar()
     return visits.select(F.col("node").alias("item_idx"), share.alias("pagerank"))
 

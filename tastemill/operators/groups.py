@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.schemas import KINDS
-from tastemill.settings import shuffle_partitions
+from tastemill.settings import BROADCAST_ROWS, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -27,14 +27,21 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join a lookup table with few rows per key to rows in which a key may be hot.
 
     Adaptive execution broadcasts the lookup if it proves small and otherwise splits the hot
     partitions, but only in joins fed directly by two shuffles. A lookup that was just grouped by
     the key would skip its shuffle and prevent that; ``coalesce`` makes Spark forget the grouping.
+    Loops that know their ``lookup_rows`` pass them, which spares small lookups the first shuffle.
     """
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), on, how)
     return rows.join(lookup.coalesce(max(2, shuffle_partitions(rows.sparkSession))), on, how)
 
 
@@ -47,6 +54,11 @@ def bucket_of(n_buckets: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
+def uniform_draw(seed: int, key: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the seed and the key."""
+    return F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

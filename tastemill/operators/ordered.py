@@ -104,15 +104,18 @@ def _run(
     position = F.struct(_fields(keys or [F.lit(0)]).alias("group"), _fields(order).alias("place"))
     cuts = _find_cuts(rows, n_rows, position, whole_table=not keys)
     if cuts:
-        cut_array = constant(cuts, ArrayType(rows.select(position).schema[0].dataType))
-        rows = _with_slice(rows, position, cut_array, len(cuts))
-        carried = _carried(scan, rows, position, values, cuts, cut_array)
+        # Cuts have nullable fields. Giving positions that type here saves a cast per comparison.
+        position_type = rows.select(position).schema[0].dataType.toNullable()
+        cut_array = constant(cuts, ArrayType(position_type))
+        rows = _with_slice(rows.withColumn("_position", position.cast(position_type)), cut_array, len(cuts))
+        carried = _carried(scan, rows, values, cuts, cut_array)
         keys = [*keys, "_slice"]
     else:
         carried = dict.fromkeys(values, F.lit(None))
     window = Window.partitionBy(*keys).orderBy(*order)
-    results = {name: scan.evaluate(value, window, carried[name]) for name, value in values.items()}
-    return rows.withColumns(results).drop("_slice")
+    results = {name: scan.evaluate(value, window, F.col(f"_carried_{name}")) for name, value in values.items()}
+    helpers = {f"_carried_{name}": carried[name] for name in values}
+    return rows.withColumns(helpers).withColumns(results).drop("_position", "_slice", *helpers)
 
 
 def _fields(columns: Order) -> Column:
@@ -134,29 +137,24 @@ def _find_cuts(rows: DataFrame, n_rows: int, position: Column, whole_table: bool
     return list({str(cut): cut for cut in cuts if cuts_per_group[str(cut["group"])] > 1}.values())
 
 
-def _with_slice(rows: DataFrame, position: Column, cuts: Column, n_cuts: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts before the row, by binary search."""
-    rows, current = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+def _with_slice(rows: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts before the row's position, by binary search."""
+    rows, passed = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
     for bit in reversed(range(n_cuts.bit_length())):
-        further = current + 2**bit
-        is_beyond = F.get(cuts, further - 1) < position
-        rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(current))
+        is_beyond = F.get(cuts, passed + (2**bit - 1)) < F.col("_position")
+        rows = rows.withColumn("_slice", F.when(is_beyond, passed + 2**bit).otherwise(passed))
     return rows
 
 
 def _carried(
-    scan: _Scan,
-    rows: DataFrame,
-    position: Column,
-    values: dict[str, Column],
-    cuts: list[dict],
-    cut_array: Column,
+    scan: _Scan, rows: DataFrame, values: dict[str, Column], cuts: list[dict], cut_array: Column
 ) -> Column:
     """A struct of what earlier slices of the row's group contribute, null if there are none."""
-    summaries = (
-        rows.where(position["group"] == F.get(cut_array, "_slice")["group"])
-        .groupBy("_slice")
-        .agg(*(scan.summarize(value, position).alias(name) for name, value in values.items()))
+    position = F.col("_position")
+    # Rows of other groups are summed under null, since a filter would repeat the search.
+    continued = F.when(position["group"] == F.get(cut_array, "_slice")["group"], F.col("_slice"))
+    summaries = rows.groupBy(continued.alias("_slice")).agg(
+        *(scan.summarize(value, position).alias(name) for name, value in values.items())
     )
     by_slice = {row["_slice"]: row for row in summaries.collect()}
     totals: list[dict] = []

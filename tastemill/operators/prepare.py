@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import has_ids, is_valid
-from tastemill.operators.groups import Order, attach, first_per_group
+from tastemill.operators.groups import Order, attach, first_per_group, uniform_draw
 from tastemill.operators.ordered import number_rows
 from tastemill.schemas import INTERACTION_COLUMNS, RAW_PAIR
 
@@ -61,5 +61,4 @@ def model_ready_interactions(ratings: DataFrame, users: DataFrame, items: DataFr
 
 def sample_users(ratings: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
     """All rows of a share of the users. The choice depends only on the id and the seed."""
-    draw = F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5
-    return ratings.where(F.col("user_id").isNotNull() & (draw < share))
+    return ratings.where(F.isnotnull("user_id") & (uniform_draw(seed, "user_id") < share))

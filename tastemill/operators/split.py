@@ -8,6 +8,7 @@ from tastemill.operators.groups import attach, count_by, first_per_group
 from tastemill.operators.ordered import exact_percentiles, number_rows, running_sums
 from tastemill.operators.prepare import dedup_keep_first
 from tastemill.schemas import PAIR
+from tastemill.session import in_parallel
 from tastemill.sources.scratch import Snapshot
 
 
@@ -89,8 +90,11 @@ def leakage_audit(interactions: DataFrame) -> DataFrame:
         counted = running_sums(flagged.rows, keys, timeline, {name: is_counted}, stored=True)
         return counted.where(~F.col("is_train"))
 
-    overall = held_out_with_count([], "earlier").select("user_idx", "earlier")
-    per_item = held_out_with_count(["item_idx"], "earlier_item_rows")
+    overall, per_item = in_parallel(
+        interactions.sparkSession,
+        lambda: held_out_with_count([], "earlier").select("user_idx", "earlier"),
+        lambda: held_out_with_count(["item_idx"], "earlier_item_rows"),
+    )
     item_totals = flagged.rows.groupBy("item_idx").agg(F.sum(is_counted).alias("item_rows"))
     counts = {
         "later_train_rows": F.lit(flagged.measures["dated"]) - F.col("earlier"),

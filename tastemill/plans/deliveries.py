@@ -7,6 +7,7 @@ from tastemill.functions.times import utc_month
 from tastemill.operators import prepare
 from tastemill.operators.groups import count_by
 from tastemill.schemas import RATING_COLUMNS, RATINGS, RAW_PAIR
+from tastemill.session import map_parallel
 from tastemill.sources import files
 from tastemill.sources.formats import empty_table
 from tastemill.sources.scratch import materialize, scratch_scope
@@ -22,10 +23,14 @@ class IdDictionaries:
 
     def encode(self, rows: DataFrame, by_arrival: bool = False) -> DataFrame:
         """Store numbers for the rows' unknown ids, then add ``user_idx`` and ``item_idx``."""
-        for column, stored in zip(RAW_PAIR, (self.users, self.items)):
+
+        def extend(stored: VersionedTable, column: str) -> DataFrame:
             additions = prepare.dictionary_additions(rows, stored.read(), column, by_arrival)
             stored.commit(stored.next_version(), additions)
-        return prepare.encode_ids(rows, self.users.read(), self.items.read())
+            return stored.read()
+
+        users, items = map_parallel(rows.sparkSession, extend, [self.users, self.items], RAW_PAIR)
+        return prepare.encode_ids(rows, users, items)
 
 
 class InteractionStore:

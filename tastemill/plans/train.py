@@ -15,6 +15,7 @@ from tastemill.operators.groups import count_by
 from tastemill.operators.matrix import matrix_stats
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.schemas import FACTORS, PAIR, TOP_K
+from tastemill.session import in_parallel
 from tastemill.sources.formats import scan_parquet, sink_parquet
 from tastemill.sources.records import as_dicts, record_run, report
 from tastemill.sources.scratch import materialize, scratch_scope
@@ -50,10 +51,14 @@ def train_recommender(
 ) -> DataFrame:
     """Hold out each user's last row, fit and save the SVD, and write everyone's best unseen items."""
     interactions = scan_parquet(spark, interactions_path)
-    report("training matrix", **matrix_stats(interactions).first().asDict())
-    train = materialize(train_split(interactions).select(*PAIR, "rating"))
-    model = svd.fit_svd(train, interactions, factors).model.save(model_folder)
-    return sink_parquet(scoring.recommend(model, train, k), lists_path)
+    train = train_split(interactions)
+    _, seen, model = in_parallel(
+        spark,
+        lambda: report("training matrix", **matrix_stats(interactions).first().asDict()),
+        lambda: materialize(train.select(PAIR)),
+        lambda: svd.fit_svd(train, interactions, factors).model.save(model_folder),
+    )
+    return sink_parquet(scoring.recommend(model, seen, k), lists_path)
 
 
 @scratch_scope()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.fingerprint import table_fingerprint
 from tastemill.operators.groups import union_all
+from tastemill.session import map_parallel
 from tastemill.sources import files
 from tastemill.sources.formats import scan_parquet, sink_parquet
 
@@ -31,7 +32,7 @@ class ArtifactStore:
         """Each table's rows and digest, and whether it is new, changed or unchanged."""
         latest = self.latest_version()
         recorded = self._artifacts(latest) if latest else {}
-        artifacts = _fingerprints(tables)
+        artifacts = dict(zip(tables, map_parallel(self._spark, _fingerprint, tables.values())))
         for name, artifact in artifacts.items():
             if name not in recorded:
                 artifact["status"] = "new"
@@ -44,15 +45,14 @@ class ArtifactStore:
     def commit(self, tables: Mapping[str, DataFrame]) -> int:
         """Record the tables as the next version, storing those that aren't stored yet."""
         artifacts = self.status(tables)
-        paths = {name: self._snapshot_path(name, artifacts[name]["digest"]) for name in tables}
-        written = {
-            name: sink_parquet(tables[name], path)
-            for name, path in paths.items()
-            if not files.exists(self._spark, f"{path}/{MARKER}")
-        }
-        _verify(written, artifacts)
-        for name in written:
-            files.write_document(self._spark, f"{paths[name]}/{MARKER}", artifacts[name])
+
+        def store(name: str) -> None:
+            path = self._snapshot_path(name, artifacts[name]["digest"])
+            if not files.exists(self._spark, f"{path}/{MARKER}"):
+                _verify(sink_parquet(tables[name], path), name, artifacts[name]["digest"])
+                files.write_document(self._spark, f"{path}/{MARKER}", artifacts[name])
+
+        map_parallel(self._spark, store, tables)
         version = self.latest_version() + 1
         manifest = {"version_no": version, "artifacts": artifacts}
         files.write_document(self._spark, self._manifest_path(version), manifest)
@@ -60,9 +60,9 @@ class ArtifactStore:
 
     def restore(self, name: str, version: int) -> DataFrame:
         """A table as it was in a version, checked against its recorded digest."""
-        artifacts = self._artifacts(version)
-        rows = scan_parquet(self._spark, self._snapshot_path(name, artifacts[name]["digest"]))
-        _verify({name: rows}, artifacts)
+        digest = self._artifacts(version)[name]["digest"]
+        rows = scan_parquet(self._spark, self._snapshot_path(name, digest))
+        _verify(rows, name, digest)
         return rows
 
     def history(self) -> DataFrame:
@@ -81,14 +81,10 @@ class ArtifactStore:
         return f"{self._folder}/snapshots/{name}/{digest}"
 
 
-def _fingerprints(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
-    """All tables' fingerprints from one query."""
-    frames = [table_fingerprint(rows).withColumn("name", F.lit(name)) for name, rows in tables.items()]
-    found = union_all(frames).collect() if frames else []
-    return {name: {"n_rows": n_rows, "digest": digest} for n_rows, digest, name in found}
+def _fingerprint(rows: DataFrame) -> dict:
+    return table_fingerprint(rows).first().asDict()
 
 
-def _verify(tables: Mapping[str, DataFrame], artifacts: dict[str, dict]) -> None:
-    for name, found in _fingerprints(tables).items():
-        if found["digest"] != artifacts[name]["digest"]:
-            raise CorruptSnapshotError(f"the snapshot of {name} differs from its recorded digest")
+def _verify(rows: DataFrame, name: str, digest: str) -> None:
+    if _fingerprint(rows)["digest"] != digest:
+        raise CorruptSnapshotError(f"the snapshot of {name} differs from its recorded digest")

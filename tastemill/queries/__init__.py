@@ -4,3 +4,21 @@ Those that save something write to a fresh folder under ``spark.checkpoint.dir``
 ``tastemill.plans`` to choose the place. Where plain SQL can state a query's result, the ``_sql``
 module beside it holds that statement in DuckDB's dialect, and the tests hold the query to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    modules = (import_module(module.name) for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

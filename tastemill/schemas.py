@@ -13,7 +13,7 @@ INTERACTION_COLUMNS = ["seq", *PAIR, "rating", "timestamp_ms"]
 
 RATINGS = "seq bigint, user_id string, parent_asin string, rating double, timestamp_ms bigint"
 INTERACTIONS = "seq bigint, user_idx bigint, item_idx bigint, rating double, timestamp_ms bigint"
-RECOMMENDATIONS = "user_idx bigint, item_idx bigint, rec_rank bigint, predicted_score double"
+LINES = "line_id bigint, file_name string, raw_line string"
 
 # The baseline model's size and list length.
 FACTORS = 50

@@ -35,6 +35,9 @@ LONG_HISTORY = Setting("spark.tastemill.pairs.longHistory", 1_000)
 # Look-alike buckets with more users than this are split before users are compared.
 CROWDED_BUCKET = Setting("spark.tastemill.pairs.crowdedBucket", 64)
 
+# A lookup of a few numbers per row is broadcast if it is known to have at most this many rows.
+BROADCAST_ROWS = Setting("spark.tastemill.join.broadcastRows", 500_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -109,8 +109,11 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     """A rating log from a table whose name ends in ``.parquet``, or else from CSV files."""
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    return scan_parquet(spark, path) if is_parquet else scan_ratings_csv(spark, path)
+    if not path.rstrip("/").endswith(".parquet"):
+        return scan_ratings_csv(spark, path)
+    ratings = scan_parquet(spark, path)
+    # Ingested exports have their file order as line numbers.
+    return ratings if "seq" in ratings.columns else ratings.withColumnRenamed("line_id", "seq")
 
 
 def in_file_order(scanned: DataFrame, name: str) -> DataFrame:

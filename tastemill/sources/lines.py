@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.ordered import number_rows
-from tastemill.session import tune
+from tastemill.session import in_parallel, tune
 from tastemill.sources.formats import in_file_order
 from tastemill.sources.scratch import materialize
 
@@ -29,10 +29,17 @@ def sink_lines(lines: DataFrame, path: str) -> None:
 
 def through_files(lines: DataFrame, path: str) -> DataFrame:
     """Lay archived lines out as files at ``path`` and read those, under their archived labels."""
-    sink_lines(lines, path)
-    texts = scan_lines(lines.sparkSession, path).select(F.col("line_id").alias("place"), "raw_line")
-    labels = _with_folder(lines.select("line_id", "file_name"))
-    labels = number_rows(labels, [], ["folder", "line_id"], "place", stored=True)
+    spark = lines.sparkSession
+
+    def write_and_read() -> DataFrame:
+        sink_lines(lines, path)
+        return scan_lines(spark, path).select(F.col("line_id").alias("place"), "raw_line")
+
+    def number_labels() -> DataFrame:
+        labels = _with_folder(lines.select("line_id", "file_name"))
+        return number_rows(labels, [], ["folder", "line_id"], "place", stored=True)
+
+    texts, labels = in_parallel(spark, write_and_read, number_labels)
     return materialize(labels.join(texts, "place").select("line_id", "file_name", "raw_line"))
 
 

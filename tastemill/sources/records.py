@@ -36,4 +36,5 @@ def record_run(spark: SparkSession, path: str, name: str, parameters: dict, metr
 
 
 def scan_runs(spark: SparkSession, path: str) -> DataFrame:
+    """List the recorded runs with their parameters and metrics."""
     return spark.read.json(path, schema=RUNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tastemill.sources import files
 
-_SCOPE: ContextVar[list["Snapshot"]] = ContextVar("snapshots")
+_SCOPE: ContextVar[list["_ScratchTable"]] = ContextVar("scratch tables")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -36,23 +36,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/tastemill-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict:
-    """Replace a Parquet table; return its row count and the aggregates seen while writing."""
-    observation = Observation()
-    aggregates = [column.alias(name) for name, column in measures.items()]
-    observed = rows.observe(observation, F.count("*").alias("rows"), *aggregates)
-    observed.write.parquet(path, mode="overwrite")
-    return observation.get
-
-
-class Snapshot:
-    """Rows computed once and stored until they are discarded or the application ends."""
-
-    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None, **measures: Column):
+class _ScratchTable:
+    def __init__(self, rows: DataFrame, read_with: SparkSession | None = None):
         spark = read_with or rows.sparkSession
         path = new_folder(spark, "snapshot")
-        self.measures = write_measured(rows, path, **measures)
-        self.count: int = self.measures["rows"]
+        rows.write.parquet(path)
         self.rows: DataFrame = spark.read.schema(rows.schema).parquet(path)
         self._system, self._own_folder = files.locate(spark, path)
         self._system.deleteOnExit(self._own_folder)
@@ -62,6 +50,22 @@ class Snapshot:
         self._system.cancelDeleteOnExit(self._own_folder)
         self._system.delete(self._own_folder, True)
 
+
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, and keep them until the enclosing scope or the application ends."""
+    return _ScratchTable(rows, read_with).rows
+
+
+class Snapshot(_ScratchTable):
+    """Materialized ``rows`` with their ``count`` and other aggregates, gathered while writing."""
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        observation = Observation()
+        aggregates = [column.alias(name) for name, column in measures.items()]
+        super().__init__(rows.observe(observation, F.count("*").alias("rows"), *aggregates))
+        self.measures: dict = observation.get
+        self.count: int = self.measures["rows"]
+
     def advance(self, rows: DataFrame, **measures: Column) -> "Snapshot":
         """Store the next state of a loop, then discard this one."""
         following = Snapshot(rows, **measures)
@@ -69,17 +73,13 @@ class Snapshot:
         return following
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    return Snapshot(rows).rows
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the snapshots made in the block when it ends. No result may still read them."""
+    """Discard the scratch tables made in the block when it ends. No result may still read them."""
     token = _SCOPE.set([])
     try:
         yield
     finally:
-        for snapshot in _SCOPE.get():
-            snapshot.discard()
+        for table in _SCOPE.get():
+            table.discard()
         _SCOPE.reset(token)

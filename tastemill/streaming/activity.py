@@ -136,8 +136,7 @@ class CurrentItemRatings(StreamJob):
                 F.max("last_ms").alias("last_ms"),
             )
         )
-        self.pairs.commit(version, current)
-        self.items.commit(version, totals)
+        self.commit(version, {self.pairs: current, self.items: totals})
 
     @staticmethod
     def _contribution(ratings: DataFrame, sign: int) -> DataFrame:

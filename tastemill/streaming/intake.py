@@ -29,8 +29,7 @@ class IngestRatings(StreamJob):
         return ratings.dropDuplicates(["seq"]).withColumn("problem", problem)
 
     def process(self, batch: DataFrame, version: int) -> None:
-        self.landed.commit(version, batch.where(has_ids()))
-        self.quarantine.commit(version, batch.where(~has_ids()))
+        self.commit(version, {self.landed: batch.where(has_ids()), self.quarantine: batch.where(~has_ids())})
 
     def result(self) -> DataFrame:
         return self.landed.read().union(self.quarantine.read()).withColumn("quarantined", ~has_ids())

@@ -7,12 +7,13 @@ Together that gives exactly-once results, wherever a stop falls.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.session import set_defaults, tune
-from tastemill.sources.scratch import Snapshot, scratch_scope
+from tastemill.session import in_parallel, set_defaults, tune
+from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.versioned import VersionedTable
 
 # Rows count however late they come, so state has no watermark and must not live on the heap.
@@ -35,6 +36,10 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def commit(self, version: int, changes: dict[VersionedTable, DataFrame]) -> None:
+        """Append or upsert rows in several tables at once."""
+        in_parallel(self.spark, *(partial(table.commit, version, rows) for table, rows in changes.items()))
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan, with any state that Spark keeps for it."""
         [stream] = streams
@@ -64,4 +69,4 @@ class StreamJob(ABC):
         # Storing the batch runs the stateful plan exactly once, and lets the job's own session,
         # in which adaptive execution is on, plan the rest.
         with scratch_scope():
-            self.process(Snapshot(batch, read_with=self.spark).rows, version)
+            self.process(materialize(batch, read_with=self.spark), version)

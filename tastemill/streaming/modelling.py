@@ -113,10 +113,9 @@ class RefreshRecommendations(StreamJob):
             .groupBy("user_idx")
             .agg(ordered_list("entry", "rec_rank").alias("entries"))
         )
-        self.seen.commit(version, batch)
-        self.profiles.commit(version, profiles)
         # A user who has now rated everything gets a row without entries, which ends the old list.
-        self.lists.commit(version, profiles.join(entries, "user_idx", "left"))
+        lists = profiles.join(entries, "user_idx", "left")
+        self.commit(version, {self.seen: batch, self.profiles: profiles, self.lists: lists})
 
     def result(self) -> DataFrame:
         return self.lists.read().select("user_idx", F.inline("entries"))

@@ -5,11 +5,13 @@ import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill import settings
+from tastemill.sources import files
 
 # Limits so low that small tables take the paths meant for huge ones and hot keys.
 TINY_LIMITS = {
@@ -19,6 +21,7 @@ TINY_LIMITS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.LONG_HISTORY.key: 6,
     settings.CROWDED_BUCKET.key: 2,
+    settings.BROADCAST_ROWS.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -42,6 +45,24 @@ def configured(spark: SparkSession, conf: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(path_part: str) -> Iterator[None]:
+    """Let jobs write their data, but stop them before any marker whose path has this part."""
+    write = files.write_document
+
+    def write_or_stop(spark: SparkSession, path: str, document: dict) -> None:
+        if path_part in path:
+            raise Stop(path)
+        write(spark, path, document)
+
+    with patch.object(files, "write_document", write_or_stop):
+        yield
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
