@@ -35,11 +35,6 @@ STREAM_JOBS = {
 }
 
 
-def inspect_reviews(spark: SparkSession, dump_path: str) -> DataFrame:
-    """Show a JSON Lines dump's first records, fields and size."""
-    return inspection.inspect_reviews(scan_lines(spark, dump_path))
-
-
 def ingest_ratings(spark: SparkSession, exports_path: str, output: str) -> DataFrame:
     """Load CSV exports with differing headers into a typed table and a quarantine."""
     return ingest.ingest_rating_lines(scan_lines(spark, exports_path), output)
@@ -105,7 +100,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "profile": inspection.profile_ratings,
-    "inspect-reviews": inspect_reviews,
+    "inspect-reviews": inspection.inspect_reviews,
     "ingest-ratings": ingest_ratings,
     "ingest-reviews": ingest_reviews,
     "reviews-to-ratings": reviews_to_ratings,
@@ -126,6 +121,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "evaluate": evaluate.evaluate_lists,
     "publish": evaluate.publish_lists,
     "experiment": experiment.run_experiment,
+    "shop-lists": experiment.shop_lists,
     "runs": scan_runs,
     "append": append,
     "upsert": upsert,

@@ -12,6 +12,9 @@ DAY_MS = 24 * HOUR_MS
 EARLIEST_MS = -2_208_988_800_000
 LATEST_MS = 253_402_300_799_999
 
+# As milliseconds this is early 1973, so a smaller positive time was probably counted in seconds.
+SECONDS_BELOW = 100_000_000_000
+
 
 def in_calendar(column: str = "timestamp_ms") -> Column:
     return F.col(column).between(EARLIEST_MS, LATEST_MS)

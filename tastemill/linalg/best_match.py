@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ranking import SCORE_SCALE, best_first
 from tastemill.linalg.arrays import to_matrix
 from tastemill.linalg.tasks import apply_per_task
-from tastemill.operators.groups import attach, bucket_of, count_by, first_per_group
+from tastemill.operators.groups import attach, bucket_of, first_per_group
 from tastemill.settings import SCORING_BLOCK, task_count
 from tastemill.sources.scratch import Snapshot, materialize
 

@@ -35,7 +35,8 @@ class AlsSettings:
     seed: int = 0
 
 
-INTEREST = AlsSettings(factors=FACTORS, penalty=0.3, sweeps=8, confidence=10.0)
+# Chosen on each user's last row but one.
+INTEREST = AlsSettings(factors=FACTORS, penalty=3.0, sweeps=6, confidence=30.0)
 STARS = AlsSettings(factors=8, penalty=0.5, sweeps=5)
 
 

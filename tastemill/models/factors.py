@@ -9,6 +9,7 @@ from tastemill.functions.vectors import is_nonzero, times, unit
 from tastemill.operators.groups import side_by_side
 from tastemill.session import map_parallel
 from tastemill.sources.formats import sink_parquet, small_table
+from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import table, table_path
 
 
@@ -53,6 +54,11 @@ class FactorModel:
         users, items, _ = map_parallel(self.users.sparkSession, sink_parquet, tables, paths)
         return FactorModel(users, self.sigma, items)
 
+    def materialized(self) -> "FactorModel":
+        """The model computed once, for use without saving it."""
+        users, items = map_parallel(self.users.sparkSession, materialize, [self.users, self.items])
+        return FactorModel(users, self.sigma, items)
+
     def singular_values(self) -> DataFrame:
         rows = list(enumerate(self.sigma))
         return small_table(self.users.sparkSession, rows, "factor bigint, sigma double")

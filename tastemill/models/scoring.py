@@ -21,8 +21,8 @@ CALIBRATION_USERS = 1_000
 
 def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Add ``predicted_score`` to the pairs whose user and item both have a vector."""
-    with_items = attach(spread(pairs, *PAIR), model.items, "item_idx")
-    with_both = attach(with_items, model.weighted_users(), "user_idx")
+    with_users = attach(spread(pairs, *PAIR), model.weighted_users(), "user_idx")
+    with_both = attach(with_users, model.items, "item_idx")
     return with_both.select(*pairs.columns, dot("vector", "factors").alias("predicted_score"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.ratings import has_ids, is_valid
 from tastemill.operators.groups import Order, attach, first_per_group, uniform_draw
 from tastemill.operators.ordered import number_rows
-from tastemill.schemas import INTERACTION_COLUMNS, RAW_PAIR
+from tastemill.schemas import INTERACTION_COLUMNS, PAIR, RAW_PAIR
 
 INDEX_OF = {"user_id": "user_idx", "parent_asin": "item_idx"}
 
@@ -54,6 +54,12 @@ def encode_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame
     return attach(attach(rows, users, "user_id"), items, "parent_asin")
 
 
+def decode_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace ``user_idx`` and ``item_idx`` by the shop's own ids."""
+    others = [name for name in rows.columns if name not in PAIR]
+    return attach(attach(rows, users, "user_idx"), items, "item_idx").select(*RAW_PAIR, *others)
+
+
 def model_ready_interactions(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Deduplicate a raw log, encode it with the two dictionaries and drop the text ids."""
     return encode_ids(first_ratings(ratings), users, items).select(INTERACTION_COLUMNS)

@@ -75,15 +75,14 @@ def discover_fields(lines: DataFrame) -> DataFrame:
 
     Records are unfolded one level per pass, until no object or array is left unopened.
     """
-    no_path = F.lit(None).cast("string").alias("field_path")
-    unopened = F.count("container")
-    roots = Snapshot(
-        records(lines).select("line_id", no_path, F.col("record").alias("container")),
-        unopened=unopened,
+    unopened, is_first = F.count("container"), F.zeroifnull("pos") == 0
+    roots = records(lines).select(
+        "line_id", F.lit(None).cast("string").alias("field_path"), F.col("record").alias("container")
     )
-    levels = [Snapshot(_members(roots.rows), unopened=unopened)]
+    sizes = {"n_records": F.count_if(is_first), "n_corrupt": F.count_if("is_orphan")}
+    levels = [Snapshot(_members(roots), unopened=unopened, **sizes)]
     while levels[-1].measures["unopened"]:
-        levels.append(Snapshot(_members(levels[-1].rows), unopened=unopened))
+        levels.append(Snapshot(_members(levels[-1].rows.dropna(subset="container")), unopened=unopened))
 
     types = F.col("types")
     data_type = (
@@ -103,18 +102,23 @@ def discover_fields(lines: DataFrame) -> DataFrame:
             "field_path",
             data_type.alias("data_type"),
             "n_present",
-            F.lit(roots.count).cast("long").alias("n_records"),
-            F.lit(roots.count - roots.measures["unopened"]).cast("long").alias("n_corrupt"),
+            *(F.lit(levels[0].measures[name]).cast("long").alias(name) for name in sizes),
         )
     )
 
 
 def _members(level: DataFrame) -> DataFrame:
-    """The fields of a level's objects and the elements of its arrays, which keep their path."""
-    members = level.sparkSession.tvf.variant_explode(F.col("container").outer())
-    typed = level.lateralJoin(members).select(
+    """The fields of a level's objects and the elements of its arrays, which keep their path.
+
+    An empty container leaves one row without ``pos``, and so does a null one, as an orphan.
+    """
+    members = level.sparkSession.tvf.variant_explode_outer(F.col("container").outer())
+    containers = level.select("line_id", "field_path", "container")
+    typed = containers.lateralJoin(members).select(
         "line_id",
         F.concat_ws(".", "field_path", "key").alias("field_path"),
+        "pos",
+        F.isnull("container").alias("is_orphan"),
         F.isnotnull("key").alias("is_field"),
         json_text.type_of(F.col("value")).alias("type"),
         "value",

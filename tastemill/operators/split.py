@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import has_ids
+from tastemill.functions.times import LATEST_MS, SECONDS_BELOW
 from tastemill.operators.groups import attach, count_by, first_per_group
 from tastemill.operators.ordered import exact_percentiles, number_rows, running_sums
 from tastemill.operators.prepare import dedup_keep_first
@@ -109,6 +110,31 @@ def leakage_audit(interactions: DataFrame) -> DataFrame:
     )
 
 
+def time_quality(interactions: DataFrame) -> DataFrame:
+    """Per kind of time: its rows, their users, and how many of them are held out.
+
+    The split trusts the times. A missing one is always held out, and one that is 0 or counted in
+    seconds is almost always trained on, even if it was the user's last.
+    """
+    time = F.col("timestamp_ms")
+    kind = (
+        F.when(time.isNull(), "missing")
+        .when(time <= 0, "not_positive")
+        .when(time < SECONDS_BELOW, "in_seconds")
+        .when(time > LATEST_MS, "beyond_calendar")
+        .otherwise("plausible")
+    )
+    return (
+        with_train_flag(interactions)
+        .groupBy(kind.alias("time_kind"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("user_idx").alias("n_users"),
+            F.count_if(~F.col("is_train")).alias("n_held_out"),
+        )
+    )
+
+
 def split_changes(ratings: DataFrame, delivery: DataFrame) -> DataFrame:
     """The users whose history a delivery extends, and whether their held-out item changes."""
     is_new = F.col("is_new")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.json_text import is_blank
 from tastemill.operators import profile, reviews
+from tastemill.session import in_parallel
 from tastemill.sources.formats import scan_ratings
+from tastemill.sources.lines import scan_lines
 from tastemill.sources.records import as_dicts, report
 
 
@@ -17,9 +19,10 @@ def profile_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
     return profile.profile(ratings)
 
 
-def inspect_reviews(lines: DataFrame) -> DataFrame:
-    """Report a review dump's first five records in full, and return its fields and size."""
-    filled = lines.where(~is_blank(F.col("raw_line")))
-    first = profile.preview_rows(filled, 5, ["line_id"]).collect()
+def inspect_reviews(spark: SparkSession, dump_path: str) -> DataFrame:
+    """Report a JSON Lines dump's first five records in full, and return its fields and size."""
+    lines = scan_lines(spark, dump_path)
+    preview = profile.preview_rows(lines.where(~is_blank(F.col("raw_line"))), 5, ["line_id"])
+    first, fields = in_parallel(spark, preview.collect, lambda: reviews.discover_fields(lines))
     report("review dump", first_records=[line.raw_line for line in first])
-    return reviews.discover_fields(lines)
+    return fields

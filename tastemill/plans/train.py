@@ -6,6 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.ranking import SCORE_SCALE, score_key
 from tastemill.functions.ratings import is_valid
 from tastemill.linalg.svd import EXACT
 from tastemill.models import als, embeddings, refresh, reranker, scoring, segments, svd
@@ -92,7 +93,10 @@ def train_interest_model(spark: SparkSession, interactions_path: str, output: st
     interactions = scan_parquet(spark, interactions_path)
     train = materialize(train_split(interactions).select(PAIR))
     model = als.fit_interest_model(train).save(output)
-    lists = sink_parquet(scoring.recommend(model, train), table_path(output, "recommendations"))
+    # The penalty shrinks some vectors to almost nothing. Their scores are stored as they were compared.
+    compared = score_key("predicted_score") / SCORE_SCALE
+    lists = scoring.recommend(model, train).withColumn("predicted_score", compared)
+    lists = sink_parquet(lists, table_path(output, "recommendations"))
     [metrics] = as_dicts(hit_positions(holdout_last(interactions), lists, by=()).agg(*quality()))
     record_run(spark, f"{output}/runs", "implicit-als", asdict(als.INTEREST), metrics)
     return lists

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.operators.fingerprint import table_fingerprint
-from tastemill.operators.groups import union_all
 from tastemill.session import map_parallel
 from tastemill.sources import files
 from tastemill.sources.formats import scan_parquet, sink_parquet

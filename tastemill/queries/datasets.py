@@ -72,6 +72,11 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.leakage_audit(table(spark, data_dir, "interactions"))
 
 
+def split_time_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count missing and implausible times, and the held-out rows that they decide."""
+    return split.time_quality(table(spark, data_dir, "interactions"))
+
+
 def train_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sparse training matrix, one row per user."""
     interactions = table(spark, data_dir, "interactions")

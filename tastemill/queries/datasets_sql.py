@@ -65,6 +65,14 @@ SELECT user_idx, item_idx,
 FROM test WHERE timestamp_ms IS NOT NULL
 UNION ALL SELECT user_idx, item_idx, NULL, NULL, NULL FROM test WHERE timestamp_ms IS NULL"""
 
+SPLIT_TIME_QUALITY = f"""
+WITH {SPLIT}
+SELECT CASE WHEN timestamp_ms IS NULL THEN 'missing' WHEN timestamp_ms <= 0 THEN 'not_positive'
+            WHEN timestamp_ms < 100000000000 THEN 'in_seconds'
+            WHEN {IN_CALENDAR} THEN 'plausible' ELSE 'beyond_calendar' END AS time_kind,
+    count(*) AS n_rows, count(DISTINCT user_idx) AS n_users, count(*) FILTER (age = 1) AS n_held_out
+FROM aged GROUP BY 1"""
+
 TRAIN_MATRIX_ROWS = f"""
 WITH {SPLIT}
 SELECT user_idx, coalesce(list(item_idx ORDER BY item_idx) FILTER (age > 1), []) AS item_idxs,

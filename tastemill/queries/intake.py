@@ -25,8 +25,9 @@ def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_review_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the fields of a gzip JSON Lines dump, with their types and the dump's size."""
-    archive = table(spark, data_dir, "review_lines")
-    return inspect.inspect_reviews(lines.through_files(archive, new_folder(spark, "review-files")))
+    path = new_folder(spark, "review-files")
+    lines.sink_lines(table(spark, data_dir, "review_lines"), path)
+    return inspect.inspect_reviews(spark, path)
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ UNION ALL SELECT 'totals', 'duplicate_pairs', count(*) FROM pairs WHERE n > 1
 UNION ALL SELECT 'rating', replace(coalesce(rating::VARCHAR, 'null'), 'nan', 'NaN'), count(*)
     FROM ratings GROUP BY rating
 UNION ALL SELECT 'per_' || kind, unnest(['average', 'minimum', 'maximum']), unnest([avg(n), min(n), max(n)])
-    FROM ids GROUP BY kind
+    FROM (FROM ids UNION ALL SELECT unnest(['user', 'item']), NULL) GROUP BY kind
 UNION ALL SELECT 'year', coalesce(year(epoch_ms(ms))::VARCHAR, 'null'), count(*) FROM times GROUP BY 2
 UNION ALL SELECT section, strftime(epoch_ms(ms), '%Y-%m-%d %H:%M:%S'), ms FROM ends WHERE ms IS NOT NULL"""
 

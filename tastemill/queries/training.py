@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.linalg.svd import ROUGH
-from tastemill.models import biases, svd
+from tastemill.models import biases, comparison, svd
 from tastemill.operators.split import train_split
 from tastemill.plans import train
-from tastemill.plans.experiment import run_experiment
+from tastemill.plans.experiment import run_experiment, shop_lists
 from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table, table_path
 
@@ -22,6 +22,16 @@ def raw_ratings_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment(spark, table_path(data_dir, "ratings"), new_folder(spark, "experiment"))
 
 
+def recommend_in_shop_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the raw log to each user's ten items, under the ids that the shop knows."""
+    return shop_lists(spark, table_path(data_dir, "ratings"), new_folder(spark, "experiment"))
+
+
+def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train popularity, item neighbours and the SVD on one split, and judge them on all users."""
+    return comparison.compare_recommenders(table(spark, data_dir, "interactions"))
+
+
 def fit_svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the 50 largest singular triplets, and report the spectrum."""
     return train.fit_factors(spark, table_path(data_dir, "interactions"), new_folder(spark, "svd"))

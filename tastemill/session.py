@@ -38,6 +38,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording a Python call site per expression slows the planning of loops.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Loops and stream batches repeat more compiled stages than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(conf or {}),
         }
     )

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_occupied(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file or a folder with anything in it."""
+    system, location = locate(spark, path)
+    return system.exists(location) and len(system.listStatus(location)) > 0
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in ascending order."""
     system, location = locate(spark, pattern)

@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tastemill.functions.vectors import constant
 from tastemill.operators.groups import attach
-from tastemill.operators.ordered import running_sums
 from tastemill.schemas import RATING_COLUMNS, RAW_PAIR
 from tastemill.session import tune
+from tastemill.sources import files
 from tastemill.sources.scratch import materialize
 
 # Readers turn an unquoted empty field into this marker and the marker into null. Using a Unicode
 # noncharacter, not the default empty text, keeps a quoted empty id apart from a missing one.
 NULL_MARKER = chr(0xFFFF)
 
+# Signs of a finished or interrupted Spark write, as a glob.
+SPARK_OUTPUT = "{_SUCCESS,_temporary,part-00000-*}"
+
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows from Python as a single-partition table that needs no Python worker."""
@@ -36,9 +39,17 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return tune(spark).read.parquet(path)
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier Spark output at ``path``, but refuses anything else."""
+    spark = rows.sparkSession
+    if files.is_occupied(spark, path) and not files.matching(spark, f"{path}/{SPARK_OUTPUT}"):
+        raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def sink_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path``, creating its folders, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    _replacing(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -63,9 +74,8 @@ def scan_csv(
 
 def sink_csv(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     """Replace the CSV files at ``path``. Every file has a header; no value is trimmed."""
-    rows.write.csv(
+    _replacing(rows, path).csv(
         path,
-        mode="overwrite",
         compression=compression,
         header=True,
         escape='"',
@@ -119,8 +129,8 @@ def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
 def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     """Number freshly scanned rows from 1 by file path and place in the file, adding ``file_path``.
 
-    Rows keep the counter of the task that read them. Only one row per file split is sorted, to
-    find the offset that turns those counters into one gapless sequence.
+    Rows keep the counter of the task that read them, and an offset per file split turns those
+    into one gapless sequence. The window sees only the splits, which Spark has listed anyway.
     """
     split = ["file_path", "_start"]
     counted = materialize(
@@ -132,8 +142,6 @@ def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
         )
     )
     splits = counted.groupBy(split).agg(F.count("*").alias("n"), F.max(name).alias("last"))
-    offsets = running_sums(splits, [], split, {"end": F.col("n")}).select(
-        *split, (F.col("end") - F.col("last")).alias("_offset")
-    )
+    offsets = splits.select(*split, (F.sum("n").over(Window.orderBy(split)) - F.col("last")).alias("_offset"))
     numbered = attach(counted, offsets, split).withColumn(name, F.col(name) + F.col("_offset"))
     return numbered.drop("_start", "_offset")

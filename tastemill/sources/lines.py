@@ -20,8 +20,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def sink_lines(lines: DataFrame, path: str) -> None:
     """Write each file's lines in order, as gzip parts in a folder of its own.
 
-    Parts keep a huge file from falling to one task. Folders are named by a hash of the file name,
-    which may hold characters that file systems refuse.
+    Parts keep a huge file from falling to one task. A file name may be too long for a folder or
+    hold characters that file systems refuse, so folders get an encoded name that sorts alike.
     """
     ordered = _with_folder(lines).orderBy("folder", "line_id").select("folder", "raw_line")
     ordered.write.partitionBy("folder").text(path, compression="gzip")
@@ -44,4 +44,5 @@ def through_files(lines: DataFrame, path: str) -> DataFrame:
 
 
 def _with_folder(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("folder", F.md5("file_name"))
+    sortable = F.left(F.hex("file_name"), F.lit(160))
+    return lines.withColumn("folder", F.concat_ws("-", sortable, F.md5("file_name")))

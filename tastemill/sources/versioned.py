@@ -2,9 +2,10 @@
 
 Each step is a folder that counts once it holds a marker file, so a stop leaves the table as it
 was, and repeating a finished step does nothing. That is what makes merges and stream batches
-safe to rerun on plain files. One job at a time may write a table.
+safe to rerun on plain files. Nothing is overwritten or deleted. One job at a time may write.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -78,7 +79,7 @@ class VersionedTable:
         steps = []
         for marker in files.matching(self._spark, f"{self._path}/*/{MARKER}"):
             folder = marker.removesuffix(f"/{MARKER}")
-            version, kind = folder.rpartition("/")[2].split("-")
+            version, kind, _ = folder.rpartition("/")[2].split("-")
             steps.append(_Step(int(version), kind == "full", folder))
         return steps
 
@@ -105,6 +106,6 @@ class VersionedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         if version < self.next_version():
             return
-        folder = f"{self._path}/{version:010d}-{kind}"
-        self._stamp(rows, version).write.parquet(folder, mode="overwrite")
+        folder = f"{self._path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+        self._stamp(rows, version).write.parquet(folder)
         files.write_document(self._spark, f"{folder}/{MARKER}", {"version": version})

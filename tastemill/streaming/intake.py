@@ -1,10 +1,11 @@
 """Stream jobs that land, clean, encode and match arriving ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.ratings import has_ids, is_missing, is_out_of_range
 from tastemill.functions.times import DAY_MS
+from tastemill.operators.groups import bucket_of
 from tastemill.operators.reviews import parse_reviews
 from tastemill.plans.deliveries import IdDictionaries
 from tastemill.schemas import PAIR, RATINGS, RAW_PAIR
@@ -80,11 +81,15 @@ class EncodeIds(StreamJob):
 
 
 class MatchReviews(StreamJob):
-    """Joins review lines to the ratings of the same pair within a day, whichever comes first."""
+    """Joins review lines to the ratings of the same pair within a day, whichever comes first.
 
-    def __init__(self, spark: SparkSession, folder: str, within_ms: int = DAY_MS):
+    The join key also holds a time period, so a much-repeated pair meets only rows near in time.
+    Within a period its ratings are dealt out to ``shards``, each of which gets every review.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, within_ms: int = DAY_MS, shards: int = 4):
         super().__init__(spark, folder)
-        self.within_ms = within_ms
+        self.within_ms, self.shards = within_ms, shards
         self.matches = self.table(
             "matches",
             "line_id bigint, seq bigint, user_id string, parent_asin string, "
@@ -92,23 +97,22 @@ class MatchReviews(StreamJob):
         )
 
     def transform(self, review_lines: DataFrame, ratings: DataFrame) -> DataFrame:
-        # With the period in the key, a much-repeated pair is spread out and meets only near rows.
-        period = F.expr(f"timestamp_ms div {self.within_ms}")
+        def period(shift_ms: int) -> Column:
+            return F.expr(f"(CAST(timestamp_ms AS decimal(20)) + {shift_ms}) div {2 * self.within_ms + 1}")
+
         is_usable = has_ids() & F.isnotnull("timestamp_ms")
         reviews = (
             parse_reviews(review_lines)
             .where(is_usable)
-            .select(
-                "line_id",
-                *RAW_PAIR,
-                "verified_purchase",
-                F.col("timestamp_ms").alias("review_ms"),
-                F.explode(F.array(period - 1, period, period + 1)).alias("period"),
-            )
+            .select("line_id", *RAW_PAIR, "verified_purchase", "timestamp_ms")
+            .withColumn("period", F.explode(F.sequence(period(-self.within_ms), period(self.within_ms))))
+            .withColumn("shard", F.explode(F.lit(list(range(self.shards)))))
+            .withColumnRenamed("timestamp_ms", "review_ms")
         )
-        rated = ratings.where(is_usable).select("seq", *RAW_PAIR, "timestamp_ms", period.alias("period"))
+        placement = {"period": period(0), "shard": bucket_of(self.shards, "seq")}
+        rated = ratings.where(is_usable).drop("rating").withColumns(placement)
         lag = F.try_subtract("review_ms", "timestamp_ms")
-        near = reviews.join(rated, [*RAW_PAIR, "period"]).withColumn("lag_ms", lag)
+        near = reviews.join(rated, [*RAW_PAIR, *placement]).withColumn("lag_ms", lag)
         return near.where(F.col("lag_ms").between(-self.within_ms, self.within_ms))
 
     def process(self, batch: DataFrame, version: int) -> None:

@@ -13,6 +13,8 @@ def spark() -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         # No result may depend on the session's time zone, so the tests run in an unusual one.

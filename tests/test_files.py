@@ -47,6 +47,14 @@ def test_preparing_a_gzip_csv_follows_file_order(spark, tmp_path, reports):
     assert [figures["interactions"][name] for name in ("rows", "users", "items")] == [5, 3, 4]
 
 
+def test_a_sink_does_not_replace_foreign_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            formats.sink_parquet(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for number in range(3):
         (tmp_path / f"{number}.txt").write_text("".join(f"{number * 500 + n}\n" for n in range(1, 501)))

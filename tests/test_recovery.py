@@ -75,7 +75,7 @@ def test_keyed_table_compacts_removes_and_keeps_its_past(spark, tmp_path, monkey
     stored.commit(3, spark.range(9).withColumn("step", F.lit(99)))
     assert_rows(stored.read(), [(1, 1), (2, 2), (3, 3), (4, 3)])
     assert_rows(stored.read(before=2), [(1, 1), (2, 1)])
-    assert [Path(folder).name for folder in stored.superseded_folders()] == ["0000000000-delta", "0000000001-delta"]
+    assert [int(Path(folder).name.split("-")[0]) for folder in stored.superseded_folders()] == [0, 1]
 
 
 def test_experiment_resumes_and_redoes_only_what_changed(spark, tmp_path, reports):

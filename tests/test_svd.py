@@ -8,11 +8,12 @@ from tastemill.models.scoring import recommend
 from tastemill.models.svd import fit_svd
 from tastemill.plans import train
 from tastemill.queries import training
+from tastemill.queries.histories_sql import ITEM_KNN_RECOMMENDER, POPULARITY_RECOMMENDER
 from tastemill.sources.records import scan_runs
 from tastemill.sources.tables import table_path
 from tests import brute_force
 from tests.brute_force import Grid, fetch, load, low_rank, split
-from tests.support import assert_rows, configured, data_dir
+from tests.support import assert_rows, configured, connect, data_dir
 
 
 def decompose(spark, matrix: np.ndarray, k: int) -> svd.Decomposition:
@@ -137,3 +138,25 @@ def test_report_from_the_raw_log(spark):
     assert_quality(row, grid, grid.masked(low_rank(grid.ratings(seen), 50), seen), test)
     assert (row.model_name, row.factors) == ("SVD", 50)
     assert row.recall_at_10 == row.hit_rate_at_10 == pytest.approx(10 * row.precision_at_10)
+
+
+def test_lists_in_shop_ids(spark, awkward_dir):
+    as_indices = {"user_id": "user_idx", "parent_asin": "item_idx"}
+    kept = brute_force.first_ratings(load(awkward_dir, "ratings")).rename(columns=as_indices)
+    grid, (seen, _) = Grid.of(kept), split(kept)
+    lists = fetch(training.recommend_in_shop_ids(spark, awkward_dir)).rename(columns=as_indices)
+    scores = grid.masked(low_rank(grid.ratings(seen), 50), seen)
+    assert brute_force.share_of_good_entries(lists, grid, scores, 1e-6) == 1
+
+
+def test_compared_models_share_one_denominator(spark):
+    folder = data_dir("sf0.001")
+    interactions = load(folder, "interactions")
+    grid, (seen, test) = Grid.of(interactions), split(interactions)
+    rows = {row.model_name: row for row in training.compare_trained_models(spark, folder).collect()}
+    assert_quality(rows["svd"], grid, grid.masked(low_rank(grid.ratings(seen), 50), seen), test)
+    for name, statement in (("popularity", POPULARITY_RECOMMENDER), ("item-knn", ITEM_KNN_RECOMMENDER)):
+        lists = connect(folder).sql(statement).df()
+        hits = brute_force.pairs(lists) & brute_force.pairs(test)
+        assert rows[name].hit_rate_at_10 == pytest.approx(len(hits) / len(test))
+        assert rows[name].n_items == lists["item_idx"].nunique()
