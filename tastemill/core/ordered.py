@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tastemill.core.groups import Order
+from tastemill.core.scratch import Snapshot
 from tastemill.functions.vectors import constant
-from tastemill.operators.groups import Order
 from tastemill.settings import SLICE_ROWS, shuffle_partitions
-from tastemill.sources.scratch import Snapshot
 
 SAMPLES_PER_SLICE = 32
 
@@ -131,8 +131,11 @@ def _find_cuts(rows: DataFrame, n_rows: int, position: Column, whole_table: bool
         return []
     n_slices = max(n_slices, 3)
     sample = rows.sample(min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows), seed=0)
-    positions = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list(position)))).first()[0])
-    cuts = [positions[len(positions) * place // n_slices] for place in range(1, n_slices)]
+    ascending = F.col("ascending")
+    places = F.sequence(F.lit(1), F.lit(n_slices - 1))
+    evenly_spaced = F.transform(places, lambda n: ascending[(n / n_slices * F.size(ascending)).cast("int")])
+    sorted_sample = sample.agg(F.sort_array(F.collect_list(position)).alias("ascending"))
+    cuts = json.loads(sorted_sample.select(F.to_json(evenly_spaced)).first()[0])
     cuts_per_group = Counter(str(cut["group"]) for cut in cuts)
     return list({str(cut): cut for cut in cuts if cuts_per_group[str(cut["group"])] > 1}.values())
 

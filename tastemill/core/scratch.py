@@ -4,7 +4,6 @@ A written table cuts lineage and outlives any executor. Unlike a checkpointed pl
 true size and prunable columns, so the next join is planned well even deep inside a loop.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,7 +13,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.sources import files
+from tastemill.core import files
+from tastemill.session import is_local
 
 _SCOPE: ContextVar[list["_ScratchTable"]] = ContextVar("scratch tables")
 
@@ -24,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
     return context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
-from tastemill.linalg.arrays import to_matrix
+from tastemill.functions.arrow import to_matrix
 
 
 def constant(values: Sequence, data_type: DataType | str = "array<double>") -> Column:

@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, bucket_of, first_per_group
+from tastemill.core.scratch import Snapshot, materialize
+from tastemill.functions.arrow import to_matrix
 from tastemill.functions.ranking import SCORE_SCALE, best_first
-from tastemill.linalg.arrays import to_matrix
 from tastemill.linalg.tasks import apply_per_task
-from tastemill.operators.groups import attach, bucket_of, first_per_group
 from tastemill.settings import SCORING_BLOCK, task_count
-from tastemill.sources.scratch import Snapshot, materialize
 
 # Inner products that a task holds at a time.
 CHUNK_SCORES = 2**19

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.sources.scratch import Snapshot
+from tastemill.core.scratch import Snapshot
 
 MEMORY = 8
 MAX_STEPS = 1_000

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tastemill.functions.arrow import to_matrix
 from tastemill.functions.ranking import SCORE_SCALE
-from tastemill.linalg.arrays import to_matrix
 
 QUERY_CHUNK = 512
 FIRST_SPAN = 256

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, bucket_of, count_by, top_k
+from tastemill.core.ordered import number_rows
+from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import SCORE_SCALE, best_first, score_key
 from tastemill.functions.vectors import constant, dot, norm
 from tastemill.linalg.score_tile import LOWEST_IDS, SAFETY, ScoreTile
 from tastemill.linalg.tasks import apply_per_task
-from tastemill.operators.groups import attach, bucket_of, count_by, top_k
-from tastemill.operators.ordered import number_rows
 from tastemill.settings import SCORING_BLOCK, task_count
-from tastemill.sources.scratch import materialize
 
 SMALLEST_QUERY_GROUP = 500
 

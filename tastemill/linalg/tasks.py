@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.groups import union_all
+from tastemill.core.groups import union_all
 
 
 def apply_per_task(

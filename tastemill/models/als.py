@@ -7,18 +7,18 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, bucket_of
+from tastemill.core.ordered import running_sums
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import MAX_STARS, MIN_STARS, is_valid
 from tastemill.functions.vectors import vector_sum, zeros
 from tastemill.models.biases import Biases, fit_biases
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import score_pairs
-from tastemill.operators.groups import attach, bucket_of
-from tastemill.operators.ordered import running_sums
 from tastemill.schemas import FACTORS, KINDS, PAIR
-from tastemill.session import map_parallel
 from tastemill.settings import TILE_CELLS, task_count
 from tastemill.sources.formats import sink_parquet, small_table
-from tastemill.sources.scratch import Snapshot, materialize
 from tastemill.sources.tables import table, table_path
 
 SMALLEST_BLOCK = 10_000

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, by_kind
+from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import is_valid
 from tastemill.linalg import fixed_point
-from tastemill.operators.groups import attach, by_kind
 from tastemill.schemas import PAIR
-from tastemill.session import in_parallel
-from tastemill.sources.scratch import Snapshot, materialize
 
 
 @dataclass(frozen=True)

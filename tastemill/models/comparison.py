@@ -5,16 +5,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import side_by_side, union_all
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize
 from tastemill.models.scoring import recommend
 from tastemill.models.svd import fit_svd
 from tastemill.operators.evaluation import list_quality
-from tastemill.operators.groups import side_by_side, union_all
 from tastemill.operators.neighbors import knn_recommender
 from tastemill.operators.popularity import popularity_recommender
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.schemas import PAIR
-from tastemill.session import map_parallel
-from tastemill.sources.scratch import materialize
 
 # A recommender takes all interactions, learns from their train rows, and returns top-ten lists.
 Recommender = Callable[[DataFrame], DataFrame]

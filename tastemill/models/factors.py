@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import side_by_side
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize
 from tastemill.functions.vectors import is_nonzero, times, unit
-from tastemill.operators.groups import side_by_side
-from tastemill.session import map_parallel
 from tastemill.sources.formats import sink_parquet, small_table
-from tastemill.sources.scratch import materialize
 from tastemill.sources.tables import table, table_path
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import by_kind
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import inner, is_nonzero, norm, times, unit, zeros
 from tastemill.linalg import sparse
 from tastemill.models.factors import FactorModel
-from tastemill.operators.groups import by_kind
 from tastemill.schemas import PAIR
-from tastemill.sources.scratch import Snapshot, materialize
 
 
 def refresh(

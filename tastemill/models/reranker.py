@@ -9,17 +9,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, bucket_of, count_by
+from tastemill.core.ordered import number_rows
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import finite_or_zero
 from tastemill.functions.vectors import constant
-from tastemill.operators.groups import attach, bucket_of, count_by
 from tastemill.operators.lists import list_entries, mask_seen
 from tastemill.operators.neighbors import transitions
-from tastemill.operators.ordered import number_rows
 from tastemill.operators.split import holdout_last
 from tastemill.schemas import PAIR
-from tastemill.session import map_parallel
 from tastemill.sources.formats import scan_parquet, sink_parquet, small_table
-from tastemill.sources.scratch import materialize
 
 FOLDS = 3
 

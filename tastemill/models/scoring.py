@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, spread, uniform_draw
+from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import dot, norm
 from tastemill.linalg import sparse
 from tastemill.linalg.best_match import best_matches
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.factors import FactorModel
-from tastemill.operators.groups import attach, spread, uniform_draw
 from tastemill.operators.lists import mask_seen, top_k_per_user
 from tastemill.schemas import PAIR, TOP_K
-from tastemill.sources.scratch import materialize
 
 LIST_COLUMNS = [*PAIR, "rec_rank", "predicted_score"]
 

@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import spread, uniform_draw
+from tastemill.core.scratch import materialize
+from tastemill.functions.arrow import to_matrix
 from tastemill.functions.vectors import constant, norm, vector_sum
-from tastemill.linalg.arrays import to_matrix
 from tastemill.models.factors import directions
-from tastemill.operators.groups import spread, uniform_draw
 from tastemill.sources.formats import small_table
-from tastemill.sources.scratch import materialize
 
 # Seeding draws twice the wanted number of sites this many times.
 SEEDING_PASSES = 3

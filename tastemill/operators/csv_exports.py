@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, first_per_group
 from tastemill.functions import csv_text
-from tastemill.operators.groups import attach, first_per_group
 
 # How exports spell a missing number.
 MISSING_NUMBERS = ("NA", "NaN")

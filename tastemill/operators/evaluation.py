@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by
 from tastemill.functions.ranking import discounted_gain, score_key
-from tastemill.operators.groups import attach, count_by
 from tastemill.operators.lists import RUN, pair_runs, ranked_lists
 from tastemill.operators.split import holdout_last
 from tastemill.schemas import FACTORS, PAIR, TOP_K

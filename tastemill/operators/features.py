@@ -3,29 +3,28 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by, top_k
+from tastemill.core.ordered import number_rows, previous_values, running_sums
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import ordered_list
 from tastemill.functions.ratings import MAX_STARS, MIN_STARS, valid_or_null
-from tastemill.operators.groups import attach, count_by, top_k
-from tastemill.operators.ordered import number_rows, previous_values, running_sums
 from tastemill.operators.split import latest_first, train_split
 from tastemill.schemas import KINDS, PAIR
-from tastemill.session import map_parallel
-from tastemill.sources.scratch import materialize
 
 
 def time_gaps(rows: DataFrame, user: str, stored: bool = False) -> DataFrame:
-    """One ``gap_ms`` for every two consecutive dated rows of a user."""
+    """One ``gap_ms`` for every two consecutive dated rows of a user, with the later row's ``seq``."""
     time = F.col("timestamp_ms")
     dated = rows.select(user, time, "seq").dropna()
     paired = previous_values(dated, [user], [time, "seq"], {"before": time}, stored)
-    return paired.select(user, F.try_subtract(time, F.col("before")).alias("gap_ms")).dropna()
+    return paired.select(user, "seq", F.try_subtract(time, F.col("before")).alias("gap_ms")).dropna()
 
 
 def _median_gaps(train: DataFrame) -> DataFrame:
     """Exact medians by numbering; the built-in aggregate holds a whole group in memory."""
-    gaps = time_gaps(train, "user_idx", stored=True).withColumn("tie", F.monotonically_increasing_id())
-    gaps = materialize(gaps)
-    numbered = number_rows(gaps, ["user_idx"], ["gap_ms", "tie"], "place", stored=True)
+    gaps = materialize(time_gaps(train, "user_idx", stored=True))
+    numbered = number_rows(gaps, ["user_idx"], ["gap_ms", "seq"], "place", stored=True)
     is_middle = (2 * F.col("place") - F.col("n")).between(0, 2)
     middle = attach(numbered, count_by(gaps, "user_idx"), "user_idx").where(is_middle)
     return middle.groupBy("user_idx").agg(F.avg("gap_ms").alias("median_gap_ms"))

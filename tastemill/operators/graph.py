@@ -10,12 +10,13 @@ from math import ceil, log, sqrt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, bucket_of, by_kind, count_by, spread, union_all
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.linalg import fixed_point
-from tastemill.operators.groups import attach, by_kind, count_by, spread, union_all
 from tastemill.operators.neighbors import transitions, with_probability
 from tastemill.schemas import PAIR, RAW_PAIR
-from tastemill.session import map_parallel
-from tastemill.sources.scratch import Snapshot, materialize
+from tastemill.settings import LONG_HISTORY
 
 WALKS_PER_STEP = 3
 
@@ -52,26 +53,33 @@ def core_numbers(interactions: DataFrame) -> DataFrame:
 
     Starting from the degrees, the two sides take turns to become the h-index of their neighbours'
     values. The values only fall, and stop at the core numbers (Lü et al., 2016). No fall can reach
-    below the lowest of the turn before, so the nodes under that floor are settled and their links
-    are dropped. The many late turns thus see only the graph's dense centre.
+    below the lowest of the turn before, so the nodes under that floor are settled and set aside with
+    their links. The many late turns thus see only the graph's dense centre.
     """
-    links, floor = interactions.select(PAIR), 0
+    spark, links, floor, settled = interactions.sparkSession, interactions.select(PAIR), 0, []
     lowest_fall = F.min(F.when(F.col("fell"), F.col("core_number")))
     degrees = (count_by(links, key, name="n_rows").withColumn("core_number", F.col("n_rows")) for key in PAIR)
-    sides = dict(zip(PAIR, map_parallel(links.sparkSession, Snapshot, degrees)))
+    sides = dict(zip(PAIR, map_parallel(spark, Snapshot, degrees)))
     for turn, (key, other) in enumerate(cycle([PAIR, PAIR[::-1]])):
         lowered = _lower_to_h_index(sides[key].rows, links.join(sides[other].rows, other), key, floor)
         sides[key] = sides[key].advance(lowered, lowest_fall=lowest_fall)
         settled_up_to = sides[key].measures["lowest_fall"] if turn else 0
         if settled_up_to is None:
-            return by_kind({key: side.rows.drop("fell") for key, side in sides.items()})
-        if settled_up_to > FLOOR_GROWTH * floor + 2:
+            return union_all([*settled, _all_nodes(sides)])
+        if settled_up_to > FLOOR_GROWTH * floor + 1:
             floor = settled_up_to
-            for end, side in sides.items():
-                links = links.join(side.rows.where(F.col("core_number") > floor), end, "left_semi")
+            is_open = F.col("core_number") > floor
+            settled.append(_all_nodes(sides).where(~is_open))
+            sides = dict(zip(PAIR, map_parallel(spark, Snapshot, [sides[end].rows.where(is_open) for end in PAIR])))
+            for end in PAIR:
+                links = links.join(sides[end].rows, end, "left_semi")
             links = materialize(links)
 
 
+def _all_nodes(sides: dict[str, Snapshot]) -> DataFrame:
+    return by_kind({key: side.rows.drop("fell") for key, side in sides.items()})
+
+
 def _lower_to_h_index(nodes: DataFrame, neighbors: DataFrame, key: str, floor: int) -> DataFrame:
     """Give each node the greatest h such that h neighbours have at least h, or else the floor.
 
@@ -109,20 +117,20 @@ def components(interactions: DataFrame) -> DataFrame:
 def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     """One ``label`` per component for every ``node`` that has an edge to another.
 
-    Each node merges into its neighbour with the lowest hash, and the shrunken graph is solved
-    likewise. Fresh hashes make even a long chain shrink by a steady share per pass.
+    Each node merges into the node with the lowest hash within two hops, and the shrunken graph is
+    solved likewise (Łącki et al., 2018). A star collapses at once, a chain by a steady share.
     """
     proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     stored = Snapshot(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     if stored.count == 0:
         return stored.rows.toDF("node", "label")
-    hash_a, hash_b = (F.xxhash64(F.lit(depth), end) for end in "ab")
-    lower = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
-    merges = materialize(
-        stored.rows.withColumn("node", F.explode(F.array("a", "b")))
-        .groupBy("node")
-        .agg(F.min_by(lower, F.least(hash_a, hash_b)).alias("parent"))
-    )
+    both_ways = stored.rows.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbor"))
+
+    def lowest(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("node").agg(F.min_by("parent", F.xxhash64(F.lit(depth), "parent")).alias("parent"))
+
+    nearby = lowest(both_ways.withColumn("parent", F.explode(F.array("node", "neighbor"))))
+    merges = materialize(lowest(attach(both_ways, nearby.toDF("neighbor", "parent"), "neighbor")))
     shrunken = stored.rows.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
     above = _component_labels(shrunken.select("new_a", "new_b"), depth + 1)
     labelled = attach(merges, above.toDF("parent", "label"), "parent", "left")
@@ -176,7 +184,10 @@ def related_by_walk(
     links = interactions.select(PAIR)
     for key in PAIR:
         links = attach(links, count_by(interactions, key, name=f"{key}_rows"), key)
-    links = spread(materialize(links), *PAIR)
+    links = materialize(links)
+    # A node's links lie together, so that its sums mostly form before the shuffle; a hub's lie in pieces.
+    n_pieces = {key: F.ceil(F.col(f"{key}_rows") / LONG_HISTORY.of(links.sparkSession)) for key in PAIR}
+    by_user, by_item = (spread(links, key, bucket_of(n_pieces[key], *PAIR)) for key in PAIR)
 
     def average(ends: DataFrame, key: str, floor: float) -> DataFrame:
         mean = F.sum(F.col("probability") / F.col(f"{key}_rows"))
@@ -184,15 +195,15 @@ def related_by_walk(
         rounded = (F.rint(mean * 2**40) / 2**40).alias("probability")
         return ends.groupBy(key, "related_idx").agg(rounded).where(F.col("probability") >= floor)
 
-    stopping = links.withColumns({"related_idx": F.col("item_idx"), "probability": F.lit(stop)})
+    stopping = by_user.withColumns({"related_idx": F.col("item_idx"), "probability": F.lit(stop)})
     from_items = None
     for weight in reversed(weights):
         ends = stopping
         if from_items:
             onward = from_items.rows.withColumn("probability", go_on * F.col("probability"))
-            ends = ends.unionByName(links.join(onward, "item_idx"))
+            ends = ends.unionByName(by_user.join(onward, "item_idx"))
         floor = unit / sqrt(weight)
-        from_users = attach(links, average(ends, "user_idx", floor), "user_idx")
+        from_users = attach(by_item, average(ends, "user_idx", floor), "user_idx")
         result = average(from_users, "item_idx", at_least - error if weight == 1 else floor)
         from_items = from_items.advance(result) if from_items else Snapshot(result)
     return from_items.rows.where(F.col("item_idx") != F.col("related_idx"))

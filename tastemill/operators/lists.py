@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by, top_k, union_all
 from tastemill.functions.ranking import best_first, ordered_list
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import squared_norm, vector_sum
-from tastemill.operators.groups import attach, count_by, top_k, union_all
 from tastemill.operators.split import train_split
 from tastemill.schemas import PAIR, TOP_K
 

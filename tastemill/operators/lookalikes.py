@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators.groups import attach, count_by, spread, union_all
-from tastemill.operators.ordered import number_rows
+from tastemill.core.groups import attach, count_by, spread, union_all
+from tastemill.core.ordered import number_rows
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.schemas import PAIR
 from tastemill.settings import CROWDED_BUCKET
-from tastemill.sources.scratch import Snapshot, materialize
 
 # A band's bucket is named after the history's lowest-hashing items. These are different items,
 # so a few best sellers cannot fill a bucket by themselves. At a Jaccard index of 0.6 a pair

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by, spread, top_k, union_all
+from tastemill.core.ordered import number_rows
+from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import ordered_list
-from tastemill.operators.groups import attach, count_by, spread, top_k, union_all
 from tastemill.operators.lists import list_entries, mask_seen
-from tastemill.operators.ordered import number_rows
 from tastemill.operators.split import with_train_flag
 from tastemill.schemas import PAIR, TOP_K
-from tastemill.sources.scratch import materialize
 
 PLACES_PER_PAGE = 4_096
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import Order, attach, first_per_group, uniform_draw
+from tastemill.core.ordered import number_rows
 from tastemill.functions.ratings import has_ids, is_valid
-from tastemill.operators.groups import Order, attach, first_per_group, uniform_draw
-from tastemill.operators.ordered import number_rows
 from tastemill.schemas import INTERACTION_COLUMNS, PAIR, RAW_PAIR
 
 INDEX_OF = {"user_id": "user_idx", "parent_asin": "item_idx"}
@@ -34,19 +34,19 @@ def newest_ratings(ratings: DataFrame) -> DataFrame:
     return first_per_group(ratings.where(has_ids() & is_valid()), RAW_PAIR, newest_first("seq"))
 
 
-def id_dictionary(rows: DataFrame, column: str, start: int = 0) -> DataFrame:
+def id_dictionary(rows: DataFrame, column: str) -> DataFrame:
     """Number the distinct non-null ids without gaps, in code point order."""
     ids = rows.select(column).dropna().distinct()
-    return number_rows(ids, [], [column], INDEX_OF[column], start)
+    return number_rows(ids, [], [column], INDEX_OF[column], start=0)
 
 
 def dictionary_additions(
-    rows: DataFrame, known: DataFrame, column: str, by_arrival: bool = False
+    rows: DataFrame, known: DataFrame, column: str, start: int, by_arrival: bool = False
 ) -> DataFrame:
-    """The next free numbers for ids that ``known`` lacks, in code point or arrival order."""
+    """Numbers from ``start`` for the ids that ``known`` lacks, in code point or arrival order."""
     unknown = rows.groupBy(column).agg(F.min("seq").alias("seq")).join(known, column, "left_anti")
     order = ["seq", column] if by_arrival else [column]
-    return number_rows(unknown, [], order, INDEX_OF[column], known.count()).drop("seq")
+    return number_rows(unknown, [], order, INDEX_OF[column], start).drop("seq")
 
 
 def encode_ids(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

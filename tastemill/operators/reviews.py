@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, union_all
+from tastemill.core.scratch import Snapshot
 from tastemill.functions import json_text
 from tastemill.functions.ratings import has_ids, is_missing
-from tastemill.operators.groups import attach, union_all
 from tastemill.operators.prepare import dedup_keep_first, first_ratings
 from tastemill.schemas import RAW_PAIR
-from tastemill.sources.scratch import Snapshot
 
 
 def records(lines: DataFrame) -> DataFrame:

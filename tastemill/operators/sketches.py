@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import count_by, union_all
 from tastemill.functions import times
 from tastemill.functions.ratings import has_ids
 from tastemill.operators.features import time_gaps
-from tastemill.operators.groups import count_by, union_all
 from tastemill.schemas import RAW_PAIR
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by, first_per_group
+from tastemill.core.ordered import exact_percentiles, number_rows, running_sums
+from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import Snapshot
 from tastemill.functions.ratings import has_ids
 from tastemill.functions.times import LATEST_MS, SECONDS_BELOW
-from tastemill.operators.groups import attach, count_by, first_per_group
-from tastemill.operators.ordered import exact_percentiles, number_rows, running_sums
 from tastemill.operators.prepare import dedup_keep_first
 from tastemill.schemas import PAIR
-from tastemill.session import in_parallel
-from tastemill.sources.scratch import Snapshot
 
 
 def history_order(*file_order: str) -> list[Column]:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, count_by
+from tastemill.core.ordered import running_sums
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions import times
 from tastemill.functions.ratings import has_ids, is_valid
-from tastemill.operators.groups import attach, count_by
-from tastemill.operators.ordered import running_sums
 from tastemill.schemas import RAW_PAIR
-from tastemill.sources.scratch import Snapshot, materialize
 
 
 def monthly_drift(ratings: DataFrame) -> DataFrame:

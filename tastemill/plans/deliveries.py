@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core import files
+from tastemill.core.groups import count_by
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize, scratch_scope
 from tastemill.functions.times import utc_month
 from tastemill.operators import prepare
-from tastemill.operators.groups import count_by
 from tastemill.schemas import RATING_COLUMNS, RATINGS, RAW_PAIR
-from tastemill.session import map_parallel
-from tastemill.sources import files
 from tastemill.sources.formats import empty_table
-from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.versioned import VersionedTable
 
 
@@ -25,7 +25,8 @@ class IdDictionaries:
         """Store numbers for the rows' unknown ids, then add ``user_idx`` and ``item_idx``."""
 
         def extend(stored: VersionedTable, column: str) -> DataFrame:
-            additions = prepare.dictionary_additions(rows, stored.read(), column, by_arrival)
+            known = stored.read(matching=rows.select(column).distinct())
+            additions = prepare.dictionary_additions(rows, known, column, stored.read().count(), by_arrival)
             stored.commit(stored.next_version(), additions)
             return stored.read()
 

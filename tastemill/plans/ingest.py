@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import union_all
+from tastemill.core.scratch import Snapshot, scratch_scope
 from tastemill.operators import csv_exports, reviews
-from tastemill.operators.groups import union_all
 from tastemill.schemas import RAW_PAIR
 from tastemill.sources.formats import scan_csv, sink_parquet, sink_ratings_csv
 from tastemill.sources.records import report
-from tastemill.sources.scratch import Snapshot, scratch_scope
 from tastemill.sources.tables import table_path
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.parallel import in_parallel
 from tastemill.functions.json_text import is_blank
 from tastemill.operators import profile, reviews
-from tastemill.session import in_parallel
 from tastemill.sources.formats import scan_ratings
 from tastemill.sources.lines import scan_lines
 from tastemill.sources.records import as_dicts, report

@@ -6,20 +6,20 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import count_by
+from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import materialize, scratch_scope
 from tastemill.functions.ranking import SCORE_SCALE, score_key
 from tastemill.functions.ratings import is_valid
 from tastemill.linalg.svd import EXACT
 from tastemill.models import als, embeddings, refresh, reranker, scoring, segments, svd
 from tastemill.models.factors import FactorModel, load_sigma
 from tastemill.operators.evaluation import hit_positions, quality
-from tastemill.operators.groups import count_by
 from tastemill.operators.matrix import matrix_stats
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.schemas import FACTORS, PAIR, TOP_K
-from tastemill.session import in_parallel
 from tastemill.sources.formats import scan_parquet, sink_parquet
 from tastemill.sources.records import as_dicts, record_run, report
-from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.tables import table, table_path
 
 

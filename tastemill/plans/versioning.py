@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core import files
+from tastemill.core.parallel import map_parallel
 from tastemill.operators.fingerprint import table_fingerprint
-from tastemill.session import map_parallel
-from tastemill.sources import files
 from tastemill.sources.formats import scan_parquet, sink_parquet
 
 MARKER = "_verified.json"

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.scratch import new_folder
 from tastemill.operators import matrix, prepare, split
 from tastemill.plans import prepare as jobs
 from tastemill.plans.deliveries import CurrentRatings, InteractionStore, MonthlyLog
 from tastemill.plans.versioning import ArtifactStore
 from tastemill.schemas import PAIR, RAW_PAIR
 from tastemill.sources.formats import sink_parquet, sink_ratings_csv
-from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table, table_path
 
 TRACKED_TABLES = ("ratings", "interactions", "user_factors", "item_factors", "singular_values")

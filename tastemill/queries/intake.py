@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.core.scratch import new_folder
 from tastemill.operators import csv_exports, reviews
 from tastemill.plans import ingest, inspect
 from tastemill.sources import formats, lines
-from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table
 
 

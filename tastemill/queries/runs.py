@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.core.scratch import new_folder
 from tastemill.models.factors import directions, load_sigma
 from tastemill.operators import evaluation, lists
 from tastemill.operators.split import holdout_last
 from tastemill.plans import evaluate
 from tastemill.schemas import PAIR
-from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table, table_path
 
 _INPUTS = ("interactions", "recommendations", "model_runs")

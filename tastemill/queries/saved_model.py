@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.core.scratch import new_folder
 from tastemill.models import diagnostics, scoring
 from tastemill.models.factors import FactorModel, directions, load_sigma
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.plans import train
-from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table, table_path
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources.scratch import new_folder
+from tastemill.core.scratch import new_folder
 from tastemill.sources.tables import table
 from tastemill.streaming import activity, intake, modelling
 from tastemill.streaming.replay import replay

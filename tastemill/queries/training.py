@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.core.scratch import new_folder
 from tastemill.linalg.svd import ROUGH
 from tastemill.models import biases, comparison, svd
 from tastemill.operators.split import train_split
 from tastemill.plans import train
 from tastemill.plans.experiment import run_experiment, shop_lists
-from tastemill.sources.scratch import new_folder
 from tastemill.sources.tables import table, table_path
 
 

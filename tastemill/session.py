@@ -1,11 +1,5 @@
 """Spark sessions set up for this library."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from functools import partial
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -16,6 +10,10 @@ RUNTIME_DEFAULTS = {
 }
 
 
+def is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
     """Apply those of the settings that the session's owner has left open."""
     for key, value in defaults.items():
@@ -26,6 +24,8 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
 def tune(spark: SparkSession) -> SparkSession:
     """Give an existing session the runtime settings that the operators count on."""
     set_defaults(spark, RUNTIME_DEFAULTS)
+    if is_local(spark.sparkContext.master):
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -45,20 +45,7 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    if master and master.startswith("local["):
+    if master and is_local(master):
         # Saves a TCP delay per Python task. Cluster managers' long work paths can rule it out.
         builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return tune(builder.getOrCreate())
-
-
-def in_parallel(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps as concurrent Spark jobs, and return their results in order."""
-    in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        running = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
-        return [step.result() for step in running]
-
-
-def map_parallel(spark: SparkSession, step: Callable, *arguments: Iterable) -> list:
-    """Like ``map``, with the few calls running as concurrent Spark jobs."""
-    return in_parallel(spark, *(partial(step, *values) for values in zip(*arguments)))

@@ -1 +1 @@
-"""Readers and writers: text formats, Parquet tables, scratch space and run records."""
+"""Readers and writers: text formats, Parquet tables, versioned tables and run records."""

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tastemill.core import files
+from tastemill.core.groups import attach
+from tastemill.core.scratch import materialize
 from tastemill.functions.vectors import constant
-from tastemill.operators.groups import attach
 from tastemill.schemas import RATING_COLUMNS, RAW_PAIR
 from tastemill.session import tune
-from tastemill.sources import files
-from tastemill.sources.scratch import materialize
 
 # Readers turn an unquoted empty field into this marker and the marker into null. Using a Unicode
 # noncharacter, not the default empty text, keeps a quoted empty id apart from a missing one.
@@ -95,6 +95,12 @@ def scan_jsonl(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema)
 
 
+def scan_file_list(spark: SparkSession, path: str) -> DataFrame:
+    """The path, size and time of each data file at ``path``, without opening any."""
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return listed.select("path", "length", "modificationTime")
+
+
 def sink_ratings_csv(ratings: DataFrame, path: str) -> None:
     """Write a rating log as gzip CSV, in files of even size since gzip cannot be split."""
     sink_csv(ratings.withColumnRenamed("timestamp_ms", "timestamp").hint("rebalance"), path)
@@ -114,7 +120,7 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     ]
     if "seq" in text.columns:
         return materialize(text.select(F.col("seq").cast("long"), *values))
-    return materialize(in_file_order(text.select(*values), "seq").select(RATING_COLUMNS))
+    return in_file_order(text.select(*values), "seq").select(RATING_COLUMNS)
 
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -143,5 +149,5 @@ def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     )
     splits = counted.groupBy(split).agg(F.count("*").alias("n"), F.max(name).alias("last"))
     offsets = splits.select(*split, (F.sum("n").over(Window.orderBy(split)) - F.col("last")).alias("_offset"))
-    numbered = attach(counted, offsets, split).withColumn(name, F.col(name) + F.col("_offset"))
+    numbered = attach(counted, materialize(offsets), split).withColumn(name, F.col(name) + F.col("_offset"))
     return numbered.drop("_start", "_offset")

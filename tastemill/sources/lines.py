@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.ordered import number_rows
-from tastemill.session import in_parallel, tune
+from tastemill.core.ordered import number_rows
+from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import materialize
+from tastemill.session import tune
 from tastemill.sources.formats import in_file_order
-from tastemill.sources.scratch import materialize
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.sources import files
+from tastemill.core import files
 
 LOG = logging.getLogger("tastemill")
 

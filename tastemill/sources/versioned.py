@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tastemill.operators.groups import attach, first_per_group, union_all
-from tastemill.sources import files
+from tastemill.core import files
+from tastemill.core.groups import attach, first_per_group, union_all
 from tastemill.sources.formats import empty_table
 
 MARKER = "_committed.json"

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import attach, first_per_group, top_k, union_all
+from tastemill.core.ordered import prior_maxima
+from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import has_ids, is_valid, valid_or_null
 from tastemill.functions.times import DAY_MS, MINUTE_MS, floor_to, in_calendar
-from tastemill.operators.groups import attach, first_per_group, top_k, union_all
-from tastemill.operators.ordered import prior_maxima
 from tastemill.operators.prepare import newest_first
 from tastemill.operators.trends import sessions
 from tastemill.schemas import RATINGS, RAW_PAIR, TOP_K
-from tastemill.sources.scratch import materialize
 from tastemill.streaming.job import StreamJob
 
 

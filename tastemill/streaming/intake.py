@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import bucket_of
 from tastemill.functions.ratings import has_ids, is_missing, is_out_of_range
 from tastemill.functions.times import DAY_MS
-from tastemill.operators.groups import bucket_of
 from tastemill.operators.reviews import parse_reviews
 from tastemill.plans.deliveries import IdDictionaries
 from tastemill.schemas import PAIR, RATINGS, RAW_PAIR

@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.session import in_parallel, set_defaults, tune
-from tastemill.sources.scratch import materialize, scratch_scope
+from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import materialize, scratch_scope
+from tastemill.session import set_defaults, tune
 from tastemill.sources.versioned import VersionedTable
 
 # Rows count however late they come, so state has no watermark and must not live on the heap.

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core.groups import count_by
+from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import discounted_gain, ordered_list
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.scoring import LIST_COLUMNS, factor_count, rating_profiles
 from tastemill.operators.evaluation import locate_hits
-from tastemill.operators.groups import count_by
 from tastemill.operators.lists import ranked_lists
 from tastemill.operators.split import holdout_last
 from tastemill.schemas import INTERACTIONS, PAIR, TOP_K
-from tastemill.sources.scratch import materialize
 from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming.job import StreamJob
 

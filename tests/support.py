@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill import settings
-from tastemill.sources import files
+from tastemill.core import files
 
 # Limits so low that small tables take the paths meant for huge ones and hot keys.
 TINY_LIMITS = {

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tastemill.operators import ordered
+from tastemill.core import ordered
 from tests.support import assert_rows
 
 ORDER = ["time", "seq"]

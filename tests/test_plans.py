@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators.groups import attach, count_by
+from tastemill.core import files, scratch
+from tastemill.core.groups import attach, count_by
 from tastemill.queries import datasets, histories, profiling, runs, saved_model
-from tastemill.sources import files, scratch
 from tests.support import configured, data_dir
 
 

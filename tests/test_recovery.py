@@ -95,11 +95,10 @@ def test_experiment_resumes_and_redoes_only_what_changed(spark, tmp_path, report
     assert stages_run(factors=40) == ["train", "evaluate"]
     assert sorted(run.parameters["factors"] for run in scan_runs(spark, f"{folder}/runs").collect()) == ["40", "50"]
 
-    prepared = experiment.Experiment(spark, source, folder).prepare()
     ratings.repartition(3).write.parquet(source, mode="overwrite")
-    assert experiment.Experiment(spark, source, folder).prepare() == prepared
+    assert stages_run() == ["prepare"]
     ratings.where("rating > 1").write.parquet(source, mode="overwrite")
-    assert experiment.Experiment(spark, source, folder).prepare() != prepared
+    assert stages_run() == ["prepare", "train", "evaluate"]
 
 
 def test_fingerprint_sees_every_change_but_not_order(spark):

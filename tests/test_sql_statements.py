@@ -1,21 +1,36 @@
 """Every query that has a SQL statement returns what that statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tastemill import queries
-from tests.support import assert_matches_sql
+from tests.support import TINY_LIMITS, assert_matches_sql, configured, data_dir
 
+QUERIES = queries.catalog()
 
-def stated_queries():
-    for name, query in queries.catalog().items():
-        beside = f"{query.__module__}_sql"
-        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(query, statement, id=name)
 
+def statement_of(name: str) -> str | None:
+    beside = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_statement(spark, folder, query, statement):
-    assert_matches_sql(query(spark, folder), statement, folder)
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, awkward_dir) -> dict[str, Future]:
+    """The selected comparisons, run side by side since each leaves most cores idle."""
+    folder, limits = (data_dir("sf0.01"), {}) if request.param == "sample" else (awkward_dir, TINY_LIMITS)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+
+    with configured(spark, limits), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -16,9 +16,9 @@ from tests.brute_force import Grid, fetch, load, low_rank, split
 from tests.support import assert_rows, configured, connect, data_dir
 
 
-def decompose(spark, matrix: np.ndarray, k: int) -> svd.Decomposition:
+def decompose(spark, matrix: np.ndarray, k: int, tolerance: float = svd.EXACT) -> svd.Decomposition:
     cells = [(int(row), int(col), float(matrix[row, col])) for row, col in np.argwhere(matrix)]
-    return svd.truncated_svd(spark.createDataFrame(cells, "row long, col long, value double"), k)
+    return svd.truncated_svd(spark.createDataFrame(cells, "row long, col long, value double"), k, tolerance)
 
 
 def assert_quality(row, grid: Grid, scores: np.ndarray, targets) -> None:
@@ -72,6 +72,17 @@ def test_partitioned_basis_restarts_and_handles_a_long_row(spark, tiny_limits):
     np.testing.assert_allclose(matrix @ right @ right.T, low_rank(matrix, 3), atol=1e-7)
 
 
+def test_rough_fit_of_a_wide_matrix_is_consistent(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.integers(1, 6, (150, 400)) * (rng.random((150, 400)) < 0.1)
+    parts = decompose(spark, matrix, 8, svd.ROUGH)
+    left, right = (np.stack(fetch(side).sort_values(side.columns[0])["vector"]) for side in (parts.left, parts.right))
+    np.testing.assert_allclose(parts.sigma, np.linalg.svd(matrix, compute_uv=False)[:8], rtol=0.05)
+    np.testing.assert_allclose(right.T @ right, np.eye(8), atol=1e-9)
+    np.testing.assert_allclose(matrix @ right, left * parts.sigma, atol=1e-9)
+    assert list(parts.sigma) == sorted(parts.sigma, reverse=True)
+
+
 def test_more_copies_of_a_value_than_a_narrow_block_holds(spark, monkeypatch):
     monkeypatch.setattr(svd, "SMALL_MATRIX_COLUMNS", 0)
     diagonal = [5.0] * (svd.NARROW_BLOCK + 6) + [3.0] * 30
