@@ -23,7 +23,7 @@ SLICE_ROWS = Setting("spark.tastemill.ordered.sliceRows", 50_000)
 # Vectors on either side of one scoring task.
 SCORING_BLOCK = Setting("spark.tastemill.scoring.blockVectors", 65_536)
 
-# Stored cells in one tile of a sparse matrix. Longer rows are multiplied by joins instead.
+# Stored cells in one tile of a sparse matrix. Longer rows are split by column.
 TILE_CELLS = Setting("spark.tastemill.matrix.tileCells", 1_000_000)
 
 # What a decomposition may hold outside the executors. Beyond it the basis is partitioned.

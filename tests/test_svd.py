@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tastemill import settings
-from tastemill.linalg import svd
+from tastemill.linalg import bases, svd
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import recommend
 from tastemill.models.svd import fit_svd
@@ -62,7 +62,9 @@ def test_spectrum(spark, query, tolerance):
     np.testing.assert_allclose(spectrum["energy_share"], shares, rtol=tolerance)
 
 
-def test_partitioned_basis_restarts_and_handles_a_long_row(spark, tiny_limits):
+def test_partitioned_basis_restarts_and_handles_a_long_row(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(bases, "COLLECTED_SUMS", 2)
+    monkeypatch.setattr(svd, "NARROW_BLOCK", 1)
     rng = np.random.default_rng(0)
     matrix = rng.integers(1, 6, (40, 150)) * (rng.random((40, 150)) < 0.05) * 0.93 ** np.arange(40)[:, None]
     matrix[7] = rng.integers(1, 6, 150)
