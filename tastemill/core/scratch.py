@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core import files
-from tastemill.session import is_local
+from tastemill.session import configured, is_local
+
+# Without this, the shuffle files of all passes of a loop pile up until a garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SCOPE: ContextVar[list["_ScratchTable"]] = ContextVar("scratch tables")
 
@@ -68,7 +71,8 @@ class Snapshot(_ScratchTable):
 
     def advance(self, rows: DataFrame, **measures: Column) -> "Snapshot":
         """Store the next state of a loop, then discard this one."""
-        following = Snapshot(rows, **measures)
+        with configured(rows.sparkSession, _PROMPT_CLEANUP):
+            following = Snapshot(rows, **measures)
         self.discard()
         return following
 

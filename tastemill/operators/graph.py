@@ -176,7 +176,7 @@ def related_by_walk(
     at most ``error`` below the truth, and every pair with probability ``at_least`` is found.
     """
     go_on = 1 - stop
-    n_moves = ceil(log(0.4 * error, go_on))
+    n_moves = ceil(log(0.2 * error, go_on))
     weights = [go_on**move for move in range(n_moves)]
     # A floor costs its value times its move's weight; these floors spend what is left of the error.
     unit = (error - go_on**n_moves) / (2 * sum(map(sqrt, weights)) - 1)

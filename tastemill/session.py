@@ -1,5 +1,8 @@
 """Spark sessions set up for this library."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -21,6 +24,22 @@ def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: dict) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Give an existing session the runtime settings that the operators count on."""
     set_defaults(spark, RUNTIME_DEFAULTS)

@@ -3,9 +3,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tastemill.session import build_session
+from tastemill.session import build_session, configured
 from tests import awkward
-from tests.support import TINY_LIMITS, configured, data_dir
+from tests.support import TINY_LIMITS, data_dir
 
 
 @pytest.fixture(scope="session")

@@ -11,11 +11,12 @@ from tastemill.operators import profile
 from tastemill.plans import evaluate, ingest, prepare
 from tastemill.queries import intake
 from tastemill.schemas import INTERACTIONS, RATINGS
+from tastemill.session import configured
 from tastemill.sources import formats
 from tastemill.sources.lines import scan_lines
 from tastemill.sources.tables import table, table_path
 from tests import awkward
-from tests.support import assert_rows, configured
+from tests.support import assert_rows
 
 DIRTY_LOG = """timestamp,rating,parent_asin,user_id
 1609459200000,5.0,B,u2

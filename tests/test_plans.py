@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemill.core import files, scratch
 from tastemill.core.groups import attach, count_by
 from tastemill.queries import datasets, histories, profiling, runs, saved_model
-from tests.support import configured, data_dir
+from tastemill.session import configured
+from tests.support import data_dir
 
 
 @pytest.fixture

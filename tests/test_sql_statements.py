@@ -7,7 +7,8 @@ from importlib.util import find_spec
 import pytest
 
 from tastemill import queries
-from tests.support import TINY_LIMITS, assert_matches_sql, configured, data_dir
+from tastemill.session import configured
+from tests.support import TINY_LIMITS, assert_matches_sql, data_dir
 
 QUERIES = queries.catalog()
 

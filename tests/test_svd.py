@@ -9,11 +9,12 @@ from tastemill.models.svd import fit_svd
 from tastemill.plans import train
 from tastemill.queries import training
 from tastemill.queries.histories_sql import ITEM_KNN_RECOMMENDER, POPULARITY_RECOMMENDER
+from tastemill.session import configured
 from tastemill.sources.records import scan_runs
 from tastemill.sources.tables import table_path
 from tests import brute_force
 from tests.brute_force import Grid, fetch, load, low_rank, split
-from tests.support import assert_rows, configured, connect, data_dir
+from tests.support import assert_rows, connect, data_dir
 
 
 def decompose(spark, matrix: np.ndarray, k: int, tolerance: float = svd.EXACT) -> svd.Decomposition:
