@@ -23,6 +23,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str)
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each group's first row in the given order."""
     return top_k(rows, keys, order, 1, "_place").drop("_place")
 
 

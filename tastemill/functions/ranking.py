@@ -8,6 +8,7 @@ SCORE_SCALE = 1e9
 
 
 def score_key(score: str) -> Column:
+    """The score in whole billionths, which is what comparisons use."""
     return F.rint(F.col(score) * SCORE_SCALE)
 
 

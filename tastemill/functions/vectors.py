@@ -18,6 +18,7 @@ def constant(values: Sequence, data_type: DataType | str = "array<double>") -> C
 
 
 def times(vector: Column, weights: Sequence[float]) -> Column:
+    """The vector with each value multiplied by the weight at its place."""
     return F.zip_with(vector, constant(weights), lambda value, weight: value * weight)
 
 

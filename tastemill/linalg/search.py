@@ -11,6 +11,7 @@ long-tailed popularity that skips most of the catalogue without changing the res
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ from tastemill.settings import SCORING_BLOCK, task_count
 
 SMALLEST_QUERY_GROUP = 500
 
+# A task gets at most about this many excluded pairs for each vector of a full block.
+EXCLUSIONS_PER_VECTOR = 32
+
 _BEST = "query long, candidate long, rank long, score double"
 _SUMMARIES = "query long, n_scored long, n_positive long, total double, least double, most double"
 _STANDINGS = "query long, n_scored long, n_above long, n_level long, n_level_before long"
@@ -44,7 +48,7 @@ class VectorIndex:
         self._block_size = SCORING_BLOCK.of(self._spark)
         candidates = _as_vectors(candidates, "candidate")
         self.size: int = candidates.count()
-        self._n_blocks = max(1, -(-self.size // self._block_size))
+        self._n_blocks = max(1, ceil(self.size / self._block_size))
         if self._n_blocks == 1:
             self._candidates = candidates.withColumn("block", F.lit(0))
         else:
@@ -185,6 +189,17 @@ class VectorIndex:
             queries.withColumn("block", blocks), self._locate(excluded), demand, kernel, schema
         )
 
+    def _count_groups(self, demand: list[int], excluded: DataFrame) -> list[int]:
+        """Into how many groups each block's queries are cut, so that their exclusions fit too."""
+        is_large = self._n_blocks > 1 or demand[0] > self._block_size // 4
+        n_excluded = dict(count_by(excluded, "block").collect()) if is_large else {}
+        n_groups = []
+        for block, n_queries in enumerate(demand):
+            for_queries = task_count(self._spark, n_queries, SMALLEST_QUERY_GROUP, self._block_size)
+            for_exclusions = ceil(n_excluded.get(block, 0) / (EXCLUSIONS_PER_VECTOR * self._block_size))
+            n_groups.append(min(n_queries, max(for_queries, for_exclusions)))
+        return n_groups
+
     def _scan(
         self,
         queries: DataFrame,
@@ -194,10 +209,7 @@ class VectorIndex:
         schema: str,
     ) -> DataFrame:
         """Run a kernel on every tile. ``demand`` tells how many queries visit each block."""
-        n_groups = [
-            task_count(self._spark, n, SMALLEST_QUERY_GROUP, self._block_size) if n else 0
-            for n in demand
-        ]
+        n_groups = self._count_groups(demand, excluded)
         groups = F.get(constant(n_groups, "array<int>"), "block")
         first_task = F.get(constant(accumulate(n_groups, initial=0), "array<int>"), "block")
         own_task = (first_task + bucket_of(groups, "query")).alias("task")
@@ -205,7 +217,7 @@ class VectorIndex:
         inputs = [
             queries.select("query", "vector", "bar", "rival", own_task),
             self._candidates.where(groups > 0).select("candidate", "vector", every_task),
-            excluded.select("query", "candidate", own_task),
+            excluded.where(groups > 0).select("query", "candidate", own_task),
         ]
 
         def run(queries: pa.Table, candidates: pa.Table, excluded: pa.Table) -> Iterator[dict]:

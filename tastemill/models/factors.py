@@ -14,6 +14,7 @@ from tastemill.sources.tables import table, table_path
 
 
 def load_sigma(spark: SparkSession, folder: str) -> tuple[float, ...]:
+    """A saved model's singular values, in factor order."""
     weights = sorted(table(spark, folder, "singular_values").select("factor", "sigma").collect())
     if [factor for factor, _ in weights] != list(range(len(weights))):
         raise ValueError(f"the factors in {folder} are not numbered from 0 without gaps")

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import by_kind
+from tastemill.core.parallel import map_parallel
 from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import inner, is_nonzero, norm, times, unit, zeros
 from tastemill.linalg import sparse
 from tastemill.models.factors import FactorModel
+from tastemill.models.scoring import recommend
 from tastemill.schemas import PAIR
 
 
@@ -41,6 +43,13 @@ def refresh(
     return updated, by_kind({"user_idx": users, "item_idx": items})
 
 
+def list_stability(old: FactorModel, new: FactorModel, seen: DataFrame) -> DataFrame:
+    """For each user of the old model, the share ``list_kept`` of their list that the new one repeats."""
+    before, after = map_parallel(seen.sparkSession, lambda model: recommend(model, seen), [old, new])
+    both = before.select(PAIR).join(after, PAIR, "left")
+    return both.groupBy("user_idx").agg((F.count("rec_rank") / F.count("*")).alias("list_kept"))
+
+
 def _revise(rows: DataFrame, key: str, width: int, min_agreement: float, step: float) -> DataFrame:
     """Decide between saved ``factors`` and ``estimate``.
 

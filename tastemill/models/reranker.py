@@ -33,6 +33,7 @@ _STORED = "fold int, runs array<long>, intercept double, weights array<double>"
 
 
 def largest_runs(proposals: DataFrame) -> list[int]:
+    """The runs that get features of their own."""
     sizes = count_by(proposals, "run_id").orderBy(F.desc("n"), "run_id")
     return [row.run_id for row in sizes.take(NAMED_RUNS)]
 

@@ -81,6 +81,7 @@ def rating_profiles(interactions: DataFrame, items: DataFrame, width: int) -> Da
 
 
 def factor_count(vectors: DataFrame) -> int:
+    """The length of a table's ``factors``, or 0 if it has no rows."""
     first = vectors.select(F.size("factors")).first()
     return first[0] if first else 0
 

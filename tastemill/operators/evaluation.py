@@ -41,13 +41,29 @@ def hit_positions(
     return hits.withColumns({"hit": position.isNotNull(), "gain": discounted_gain(position)})
 
 
+def hit_rate_at_k(k: int = TOP_K) -> Column:
+    """Aggregate of hit positions: the share of users whose held-out item is listed."""
+    return F.avg(F.col("hit").cast("int")).alias(f"hit_rate_at_{k}")
+
+
+def precision_at_k(k: int = TOP_K) -> Column:
+    """Aggregate of hit positions: hits per list entry, counting ``k`` even for shorter lists."""
+    return (hit_rate_at_k(k) / k).alias(f"precision_at_{k}")
+
+
+def recall_at_k(k: int = TOP_K) -> Column:
+    """Aggregate of hit positions: with one relevant item per user, it equals the hit rate."""
+    return hit_rate_at_k(k).alias(f"recall_at_{k}")
+
+
+def ndcg_at_k(k: int = TOP_K) -> Column:
+    """Aggregate of hit positions: the mean gain, the ideal list gaining 1."""
+    return F.avg("gain").alias(f"ndcg_at_{k}")
+
+
 def quality(k: int = TOP_K) -> list[Column]:
-    """Aggregates of hit positions: users evaluated, hit rate and NDCG."""
-    return [
-        F.count("hit").alias("users_evaluated"),
-        F.avg(F.col("hit").cast("int")).alias(f"hit_rate_at_{k}"),
-        F.avg("gain").alias(f"ndcg_at_{k}"),
-    ]
+    """The aggregates that most comparisons use: users evaluated, hit rate and NDCG."""
+    return [F.count("hit").alias("users_evaluated"), hit_rate_at_k(k), ndcg_at_k(k)]
 
 
 def list_quality(targets: DataFrame, lists: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -60,20 +76,10 @@ def list_quality(targets: DataFrame, lists: DataFrame, k: int = TOP_K) -> DataFr
 def ranking_metrics(
     test: DataFrame, recommendations: DataFrame, k: int = TOP_K, by: Sequence[str] = RUN
 ) -> DataFrame:
-    """Precision, recall, hit rate and NDCG of each run that evaluates anyone.
-
-    With one relevant item, recall is the hit rate and precision a ``k``-th of it.
-    """
-    hit_rate = F.col(f"hit_rate_at_{k}")
-    runs = hit_positions(test, recommendations, k, by).groupBy(*by).agg(*quality(k))
-    return runs.where(F.col("users_evaluated") > 0).select(
-        *by,
-        "users_evaluated",
-        (hit_rate / k).alias(f"precision_at_{k}"),
-        hit_rate.alias(f"recall_at_{k}"),
-        hit_rate,
-        f"ndcg_at_{k}",
-    )
+    """Precision, recall, hit rate and NDCG of each run that evaluates anyone."""
+    metrics = [metric(k) for metric in (precision_at_k, recall_at_k, hit_rate_at_k, ndcg_at_k)]
+    hits = hit_positions(test, recommendations, k, by)
+    return hits.groupBy(*by).agg(F.count("*").alias("users_evaluated"), *metrics).where("users_evaluated > 0")
 
 
 def evaluation_report(

@@ -48,6 +48,7 @@ def ranked_lists(recommendations: DataFrame, k: int = TOP_K, by: Sequence[str] =
 
 
 def truncate_lists(lists: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Cut assembled lists to their first ``k`` items."""
     return lists.withColumn("item_idxs", F.slice("item_idxs", 1, k))
 
 

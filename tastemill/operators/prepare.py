@@ -26,6 +26,7 @@ def first_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def newest_first(*tie_breaks: str) -> list[Column]:
+    """By descending time, where a row without one is the oldest, then by descending tie breaks."""
     return [F.desc_nulls_last("timestamp_ms"), *map(F.desc, tie_breaks)]
 
 

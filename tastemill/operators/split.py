@@ -19,6 +19,7 @@ def history_order(*file_order: str) -> list[Column]:
 
 
 def latest_first() -> list[Column]:
+    """The reverse of ``history_order``: a row without a time comes first."""
     return [column.desc() for column in history_order()]
 
 

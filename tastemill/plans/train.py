@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import count_by
+from tastemill.core.groups import by_kind
 from tastemill.core.parallel import in_parallel
 from tastemill.core.scratch import materialize, scratch_scope
 from tastemill.functions.ranking import SCORE_SCALE, score_key
@@ -14,7 +14,7 @@ from tastemill.functions.ratings import is_valid
 from tastemill.linalg.svd import EXACT
 from tastemill.models import als, embeddings, refresh, reranker, scoring, segments, svd
 from tastemill.models.factors import FactorModel, load_sigma
-from tastemill.operators.evaluation import hit_positions, quality
+from tastemill.operators.evaluation import hit_positions, list_quality, quality
 from tastemill.operators.matrix import matrix_stats
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.schemas import FACTORS, PAIR, TOP_K
@@ -136,25 +136,33 @@ def segment_users(spark: SparkSession, model_folder: str, centres_path: str, k:
     return users
 
 
-def train_embeddings(spark: SparkSession, interactions_path: str, vectors_path: str) -> DataFrame:
-    """Learn and save item vectors from rating order; return them with their suggestions."""
-    with scratch_scope():
-        fitted = embeddings.fit_embeddings(scan_parquet(spark, interactions_path))
-        vectors = sink_parquet(fitted, vectors_path)
-    result = vectors
-    for suggestions in (embeddings.likely_next_items(vectors), embeddings.related_items(vectors)):
-        name = suggestions.columns[-1]
-        result = result.join(suggestions, "item_idx", "left")
-        result = result.withColumn(name, F.coalesce(name, F.array()))
-    return result
+@scratch_scope()
+def train_embeddings(spark: SparkSession, interactions_path: str, output: str) -> DataFrame:
+    """Learn item vectors from the order of train rows; ``output`` gets them with their suggestions.
 
+    The run's record tells how well a user's last train item predicts their held-out one.
+    """
+    interactions = scan_parquet(spark, interactions_path)
+    train = materialize(train_split(interactions))
+    vectors = materialize(embeddings.fit_embeddings(train, interactions))
+    stored = sink_parquet(embeddings.with_suggestions(vectors), table_path(output, "embeddings"))
+    [metrics] = as_dicts(list_quality(holdout_last(interactions), embeddings.next_item_lists(stored, train)))
+    parameters = {"dimensions": embeddings.DIMENSIONS, "window": embeddings.WINDOW}
+    record_run(spark, f"{output}/runs", "sequence-embeddings", parameters, metrics)
+    return stored
 
-def refresh_model(
-    spark: SparkSession, interactions_path: str, model_folder: str, new_model_folder: str
-) -> DataFrame:
-    """Save an updated copy of a model, and return what happened to each user and item."""
-    saved = FactorModel.load(spark, model_folder)
-    model, changes = refresh.refresh(saved, scan_parquet(spark, interactions_path))
-    model.save(new_model_folder)
-    report("refreshed model", changes=as_dicts(count_by(changes, "kind", "status")))
+
+@scratch_scope()
+def refresh_model(spark: SparkSession, interactions_path: str, model_folder: str, output: str) -> DataFrame:
+    """Save an updated copy of a model, and return what happened to each user and item.
+
+    ``list_kept`` is the share of a user's former top ten that the updated model still recommends.
+    """
+    saved, interactions = FactorModel.load(spark, model_folder), scan_parquet(spark, interactions_path)
+    model, changes = refresh.refresh(saved, interactions)
+    kept = by_kind({"user_idx": refresh.list_stability(saved, model, interactions)})
+    changes = sink_parquet(changes.join(kept, ["kind", "idx"], "left"), table_path(output, "changes"))
+    model.save(output)
+    summary = changes.groupBy("kind", "status").agg(F.count("*").alias("n"), F.avg("list_kept").alias("list_kept"))
+    report("refreshed model", changes=as_dicts(summary))
     return changes

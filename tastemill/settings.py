@@ -4,12 +4,15 @@ Each is a Spark setting, so it can be given with ``--conf`` or ``spark.conf.set`
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole-number Spark setting and its default."""
+
     key: str
     default: int
 
@@ -46,4 +49,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, units: int, smallest: int, largest: int) -> int:
     """Tasks for ``units`` of work: one per core, if each then gets ``smallest`` to ``largest``."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, -(-units // largest), min(cores, units // smallest))
+    return max(1, ceil(units / largest), min(cores, units // smallest))

@@ -5,11 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.models import als, embeddings, refresh, reranker, segments
+from tastemill.models import als, refresh, reranker, segments
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import recommend
 from tastemill.models.svd import fit_svd
-from tastemill.operators.split import train_split
 from tastemill.plans import train
 from tastemill.queries import saved_model, training
 from tastemill.sources.records import scan_runs
@@ -123,14 +122,17 @@ def test_segments_recover_planted_groups_of_unequal_size(spark, n_groups, noise)
     assert len(set(zip(groups, found["segment"]))) == n_groups
 
 
-def test_embeddings_predict_the_held_out_next_item(spark, tastes):
+def test_embeddings_predict_the_held_out_next_item(spark, tastes, tmp_path):
     seen, test = split(load(tastes, "interactions"))
-    vectors = embeddings.fit_embeddings(train_split(table(spark, tastes, "interactions"))).cache()
-    following = dict(embeddings.likely_next_items(vectors).collect())
-    vectors.unpersist()
-    steps = split(seen)[1].merge(test, on="user_idx")
-    hits = [after in following.get(before, []) for before, after in zip(steps["item_idx_x"], steps["item_idx_y"])]
-    assert np.mean(hits) > 5 * 10 / seen["item_idx"].nunique()
+    found = fetch(train.train_embeddings(spark, table_path(tastes, "interactions"), str(tmp_path)))
+    steps = split(seen)[1].merge(found, on="item_idx").merge(test, on="user_idx")
+    hit_rates = {
+        kind: np.mean([target in items for target, items in zip(steps["item_idx_y"], steps[f"{kind}_item_idxs"])])
+        for kind in ("next", "related")
+    }
+    assert min(hit_rates.values()) > 5 * 10 / seen["item_idx"].nunique()
+    [run] = scan_runs(spark, str(tmp_path / "runs")).collect()
+    assert run.metrics["hit_rate_at_10"] == pytest.approx(hit_rates["next"] * len(steps) / len(test))
 
 
 def test_every_item_gets_embeddings_and_other_items_as_suggestions(spark, awkward_dir):
@@ -150,6 +152,7 @@ def test_refresh_adds_new_ids_and_keeps_most_lists(spark, tastes, tmp_path):
     assert changes.where("kind = 'user' AND status = 'kept'").select("idx", "factors").subtract(old.users).isEmpty()
     old_lists, new_lists = (pairs(fetch(recommend(model, seen))) for model in (old, new))
     assert len(old_lists & new_lists) > 0.85 * len(old_lists)
+    assert fetch(changes)["list_kept"].mean() == pytest.approx(len(old_lists & new_lists) / len(old_lists))
 
 
 def test_refresh_recovers_a_user_removed_from_an_exact_model(spark, tmp_path):
