@@ -54,14 +54,14 @@ def append(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
     """Merge a delivery's unknown pairs into an encoded table, extending its dictionaries."""
     interactions = deliveries.InteractionStore(spark, store)
     interactions.merge(scan_ratings(spark, delivery_path))
-    return interactions.table.read().groupBy("delivery").count()
+    return interactions.table.read()
 
 
 def upsert(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
     """Upsert a delivery into the table of each user's current rating per item."""
     current = deliveries.CurrentRatings(spark, store)
     version = current.upsert(scan_ratings(spark, delivery_path))
-    return current.compared_with(version).groupBy("outcome").count()
+    return current.compared_with(version)
 
 
 def backfill(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
@@ -77,7 +77,7 @@ def version(spark: SparkSession, data_dir: str, store: str, *tables: str) -> Dat
 
 
 def stream(
-    spark: SparkSession, job: str, folder: str, *inboxes: str, static_path: str = "", every: str = ""
+    spark: SparkSession, job: str, folder: str, *inboxes: str, static_path: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Run a stream job on the Parquet files that arrive in its inboxes.
 
@@ -92,10 +92,9 @@ def stream(
     return running.result()
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
-    """Run a ready-made query on a folder of tables, and save its result if --output is given."""
-    result = queries.catalog()[name](spark, data_dir)
-    return sink_parquet(result, output) if output else result
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on a folder of tables."""
+    return queries.catalog()[name](spark, data_dir)
 
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
@@ -131,39 +130,41 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": query,
 }
 
+# The arguments that take one of a list of names.
+CHOICES = {"job": list(STREAM_JOBS), "name": sorted(queries.catalog())}
+
 
 def _parameters(command: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(command).parameters.values())[1:]
 
 
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
+    if parameter.kind is parameter.VAR_POSITIONAL:
+        parser.add_argument(name, nargs="+")
+    elif name in CHOICES:
+        parser.add_argument(name, choices=CHOICES[name], metavar=name, help=", ".join(CHOICES[name]))
+    elif default is parameter.empty:
+        parser.add_argument(name)
+    elif default is None:
+        parser.add_argument(f"--{name.replace('_', '-')}")
+    else:
+        kind = {"type": type(default[0]), "nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **kind)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A command's arguments are its function's: required ones by position, the rest as options."""
     parser = argparse.ArgumentParser(prog="tastemill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
-    parser.add_argument("--show", type=int, default=50, help="result rows to print (default: 50)")
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print (default: 50)")
+    parser.add_argument("--save", metavar="PATH", help="also write the command's result as a Parquet table")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    choices = {"job": list(STREAM_JOBS), "name": sorted(queries.catalog())}
     for name, command in COMMANDS.items():
-        text = inspect.getdoc(command).replace("``", "").replace("%", "%%")
-        arguments = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        text = inspect.getdoc(command).replace("``", "")
+        command_parser = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in _parameters(command):
-            default = parameter.default
-            if parameter.kind is parameter.VAR_POSITIONAL:
-                arguments.add_argument(parameter.name, nargs="+")
-            elif parameter.name in choices:
-                names = choices[parameter.name]
-                arguments.add_argument(parameter.name, choices=names, metavar=parameter.name, help=", ".join(names))
-            elif default is parameter.empty:
-                arguments.add_argument(parameter.name)
-            else:
-                is_list = isinstance(default, tuple)
-                arguments.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=default,
-                    type=type(default[0]) if is_list else str if default is None else type(default),
-                    nargs="+" if is_list else None,
-                    help=f"default: {default}" if default else None,
-                )
+            _add_argument(command_parser, parameter)
     return parser
 
 
@@ -179,4 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         else:
             positional += value if parameter.kind is parameter.VAR_POSITIONAL else [value]
     spark = build_session(f"tastemill {options.command}", options.master)
-    command(spark, *positional, **named).show(options.show, truncate=False)
+    result = command(spark, *positional, **named)
+    if options.save:
+        result = sink_parquet(result, options.save)
+    result.show(options.show, truncate=False)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastemill.core import files
 from tastemill.core.groups import count_by
 from tastemill.core.parallel import map_parallel
-from tastemill.core.scratch import materialize, scratch_scope
+from tastemill.core.scratch import Snapshot, materialize, scratch_scope
 from tastemill.functions.times import utc_month
 from tastemill.operators import prepare
 from tastemill.schemas import RATING_COLUMNS, RATINGS, RAW_PAIR
@@ -51,9 +51,12 @@ class InteractionStore:
         """
         version = self.table.next_version()
         known = self.table.read(matching=delivery.select(RAW_PAIR).distinct())
-        unknown = materialize(prepare.first_ratings(delivery).join(known, RAW_PAIR, "left_anti"))
-        encoded = self.dictionaries.encode(unknown)
-        self.table.commit(version, encoded.withColumn("delivery", F.lit(version)))
+        unknown = Snapshot(prepare.first_ratings(delivery).join(known, RAW_PAIR, "left_anti"), first=F.min("seq"))
+        # A delivery may number its rows afresh. Shifting them keeps ``seq`` unique and in arrival order.
+        [next_seq] = self.table.read().agg(F.max("seq") + 1).first()
+        shift = F.greatest(F.lit(next_seq) - F.lit(unknown.measures["first"]).cast("long"), F.lit(0))
+        stamps = {"seq": F.col("seq") + shift, "delivery": F.lit(version)}
+        self.table.commit(version, self.dictionaries.encode(unknown.rows).withColumns(stamps))
         return version
 
 

@@ -18,7 +18,7 @@ from tastemill.operators.evaluation import hit_positions, list_quality, quality
 from tastemill.operators.matrix import matrix_stats
 from tastemill.operators.split import holdout_last, train_split
 from tastemill.schemas import FACTORS, PAIR, TOP_K
-from tastemill.sources.formats import scan_parquet, sink_parquet
+from tastemill.sources.formats import scan_lists, scan_log, sink_parquet
 from tastemill.sources.records import as_dicts, record_run, report
 from tastemill.sources.tables import table, table_path
 
@@ -32,7 +32,7 @@ def fit_factors(
     tolerance: float = EXACT,
 ) -> DataFrame:
     """Fit and save the SVD of the train rows; return its spectrum and the saved shape."""
-    interactions = scan_parquet(spark, interactions_path)
+    interactions = scan_log(spark, interactions_path)
     fit = svd.fit_svd(train_split(interactions), interactions, factors, tolerance)
     fit.model.save(model_folder)
     shape = FactorModel.load(spark, model_folder).shape()
@@ -51,7 +51,7 @@ def train_recommender(
     k: int = TOP_K,
 ) -> DataFrame:
     """Hold out each user's last row, fit and save the SVD, and write everyone's best unseen items."""
-    interactions = scan_parquet(spark, interactions_path)
+    interactions = scan_log(spark, interactions_path)
     train = train_split(interactions)
     _, seen, model = in_parallel(
         spark,
@@ -69,7 +69,7 @@ def recommend(
     """Write a saved model's best items outside each user's train rows, without retraining."""
     model = FactorModel.load(spark, model_folder)
     report("saved model", **model.shape())
-    train = train_split(scan_parquet(spark, interactions_path))
+    train = train_split(scan_log(spark, interactions_path))
     return sink_parquet(scoring.recommend(model, train, k), lists_path)
 
 
@@ -80,7 +80,7 @@ def tune_factors(
     sizes: Sequence[int] = (10, 25, 50, 100),
 ) -> DataFrame:
     """Try several SVD sizes on a validation item per user, and record every trial."""
-    trials = svd.tune_factors(scan_parquet(spark, interactions_path), sizes)
+    trials = svd.tune_factors(scan_log(spark, interactions_path), sizes)
     for metrics in as_dicts(trials):
         parameters = {name: metrics.pop(name) for name in ("n_factors", "chosen")}
         record_run(spark, runs_path, "svd-trial", parameters, metrics)
@@ -90,7 +90,7 @@ def tune_factors(
 @scratch_scope()
 def train_interest_model(spark: SparkSession, interactions_path: str, output: str) -> DataFrame:
     """Fit ALS on who rated what; ``output`` gets the model, its lists and the run's record."""
-    interactions = scan_parquet(spark, interactions_path)
+    interactions = scan_log(spark, interactions_path)
     train = materialize(train_split(interactions).select(PAIR))
     model = als.fit_interest_model(train).save(output)
     # The penalty shrinks some vectors to almost nothing. Their scores are stored as they were compared.
@@ -105,7 +105,7 @@ def train_interest_model(spark: SparkSession, interactions_path: str, output: st
 @scratch_scope()
 def train_star_model(spark: SparkSession, interactions_path: str, output: str) -> DataFrame:
     """Fit a model of the stars given; ``output`` gets it, its test predictions and its error."""
-    interactions = scan_parquet(spark, interactions_path)
+    interactions = scan_log(spark, interactions_path)
     model = als.StarModel.fit(train_split(interactions)).save(output)
     test = holdout_last(interactions).where(is_valid()).select(*PAIR, "rating")
     predictions = sink_parquet(model.predict(test), table_path(output, "predictions"))
@@ -119,7 +119,7 @@ def train_reranker(
     spark: SparkSession, interactions_path: str, lists_path: str, model_path: str
 ) -> DataFrame:
     """Learn and save which proposals users take next, and reorder all candidates by that chance."""
-    interactions, proposals = (scan_parquet(spark, path) for path in (interactions_path, lists_path))
+    interactions, proposals = scan_log(spark, interactions_path), scan_lists(spark, lists_path)
     runs = reranker.largest_runs(proposals)
     candidates = reranker.candidate_features(proposals, train_split(interactions), runs)
     examples = materialize(reranker.with_labels(candidates, holdout_last(interactions)))
@@ -142,7 +142,7 @@ def train_embeddings(spark: SparkSession, interactions_path: str, output: str) -
 
     The run's record tells how well a user's last train item predicts their held-out one.
     """
-    interactions = scan_parquet(spark, interactions_path)
+    interactions = scan_log(spark, interactions_path)
     train = materialize(train_split(interactions))
     vectors = materialize(embeddings.fit_embeddings(train, interactions))
     stored = sink_parquet(embeddings.with_suggestions(vectors), table_path(output, "embeddings"))
@@ -158,7 +158,7 @@ def refresh_model(spark: SparkSession, interactions_path: str, model_folder: str
 
     ``list_kept`` is the share of a user's former top ten that the updated model still recommends.
     """
-    saved, interactions = FactorModel.load(spark, model_folder), scan_parquet(spark, interactions_path)
+    saved, interactions = FactorModel.load(spark, model_folder), scan_log(spark, interactions_path)
     model, changes = refresh.refresh(saved, interactions)
     kept = by_kind({"user_idx": refresh.list_stability(saved, model, interactions)})
     changes = sink_parquet(changes.join(kept, ["kind", "idx"], "left"), table_path(output, "changes"))

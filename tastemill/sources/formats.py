@@ -123,13 +123,26 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(text.select(*values), "seq").select(RATING_COLUMNS)
 
 
+def scan_log(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet log of ratings or interactions, also as other tools write it.
+
+    The time may be named ``timestamp``. Without ``seq``, line numbers or else file order stand in.
+    """
+    log = scan_parquet(spark, path).withColumnRenamed("timestamp", "timestamp_ms")
+    if "seq" in log.columns:
+        return log
+    return log.withColumnRenamed("line_id", "seq") if "line_id" in log.columns else in_file_order(log, "seq")
+
+
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     """A rating log from a table whose name ends in ``.parquet``, or else from CSV files."""
-    if not path.rstrip("/").endswith(".parquet"):
-        return scan_ratings_csv(spark, path)
-    ratings = scan_parquet(spark, path)
-    # Ingested exports have their file order as line numbers.
-    return ratings if "seq" in ratings.columns else ratings.withColumnRenamed("line_id", "seq")
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return scan_log(spark, path) if is_parquet else scan_ratings_csv(spark, path)
+
+
+def scan_lists(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of recommendations, whose ``rec_rank`` may be named ``rank``."""
+    return scan_parquet(spark, path).withColumnRenamed("rank", "rec_rank")
 
 
 def in_file_order(scanned: DataFrame, name: str) -> DataFrame:

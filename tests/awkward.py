@@ -40,8 +40,8 @@ ITEMS = [-3, 2**63 - 1, *range(1, 150)]
 HOT_USER, HOT_ITEM = USERS[3], ITEMS[4]
 
 
-def write_tables(folder: Path, empty: bool = False) -> None:
-    rng = random.Random(7)
+def write_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
+    rng = random.Random(seed)
     ratings = _ratings(rng, range(10, 3010, 5))
     delivery = _ratings(rng, range(4000, 4150)) + [(5000, "fresh", "novel", 4.0, START_MS)]
     tables = {

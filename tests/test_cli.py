@@ -2,7 +2,7 @@ import pytest
 
 from tastemill import cli
 from tastemill.sources.tables import table_path
-from tests.support import data_dir
+from tests.support import assert_rows, data_dir
 
 
 @pytest.fixture
@@ -30,6 +30,14 @@ def test_stages_run_one_by_one_through_files(run, tmp_path):
 
 
 def test_a_saved_query_result_can_feed_a_stream(run, spark, tmp_path):
-    run("query", "preview_rows", data_dir("sf0.001"), "--output", tmp_path / "inbox")
+    run("--save", tmp_path / "inbox", "query", "preview_rows", data_dir("sf0.001"))
     assert "quarantined" in run("stream", "ingest", tmp_path / "job", tmp_path / "inbox")
     assert spark.read.parquet(str(tmp_path / "job" / "{landed,quarantine}" / "*")).count() == 10
+
+
+def test_csv_deliveries_are_appended_in_arrival_order(run, spark, tmp_path):
+    for name, rows in (("first.csv", "m,x,1,5\nm,y,2,5\n"), ("second.csv", "m,a,3,5\nm,x,4,6\n")):
+        (tmp_path / name).write_text(f"user_id,parent_asin,rating,timestamp\n{rows}")
+        run("--save", tmp_path / "merged", "append", tmp_path / name, tmp_path / "store")
+    merged = spark.read.parquet(str(tmp_path / "merged")).select("seq", "parent_asin", "item_idx")
+    assert_rows(merged, [(1, "x", 0), (2, "y", 1), (3, "a", 2)])

@@ -3,6 +3,8 @@
 import gzip
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -140,6 +142,14 @@ def test_report_counts_positions_and_only_users_with_lists(spark, tmp_path, held
     assert report.read_text().splitlines()[0] == header
 
 
+def test_tables_from_other_tools_are_split_in_file_order(spark, tmp_path):
+    log = {"user_idx": [0, 0, 0], "item_idx": [7, 9, 8], "rating": [1.0] * 3, "timestamp": [5] * 3}
+    pq.write_table(pa.table(log), tmp_path / "log.parquet")
+    pq.write_table(pa.table({"user_idx": [0], "item_idx": [8], "rank": [1]}), tmp_path / "lists.parquet")
+    paths = (str(tmp_path / name) for name in ("log.parquet", "lists.parquet", "report"))
+    assert evaluate.evaluate_lists(spark, *paths).first().ndcg_at_10 == 1
+
+
 def test_no_report_is_written_if_nobody_can_be_evaluated(spark, tmp_path, held_out):
     lists = write_lists(spark, tmp_path / "lists", {99: [1]})
     assert evaluate.evaluate_lists(spark, held_out, lists, str(tmp_path / "report")).isEmpty()
