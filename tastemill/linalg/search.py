@@ -214,10 +214,13 @@ class VectorIndex:
         first_task = F.get(constant(accumulate(n_groups, initial=0), "array<int>"), "block")
         own_task = (first_task + bucket_of(groups, "query")).alias("task")
         every_task = F.explode(F.sequence(first_task, first_task + groups - 1)).alias("task")
+        # The visited blocks are consecutive, and a range lets the scans skip all others.
+        visited = [block for block, n in enumerate(n_groups) if n]
+        is_visited = F.col("block").between(min(visited, default=0), max(visited, default=-1))
         inputs = [
             queries.select("query", "vector", "bar", "rival", own_task),
-            self._candidates.where(groups > 0).select("candidate", "vector", every_task),
-            excluded.where(groups > 0).select("query", "candidate", own_task),
+            self._candidates.where(is_visited).select("candidate", "vector", every_task),
+            excluded.where(is_visited).select("query", "candidate", own_task),
         ]
 
         def run(queries: pa.Table, candidates: pa.Table, excluded: pa.Table) -> Iterator[dict]:

@@ -1,24 +1,18 @@
-"""The log as a graph of users and items: cores, islands and random walks.
+"""The log as a graph of users and items: its dense cores and its islands.
 
 Every loop stores its state after each pass, so lineage stays short and a lost executor costs one
 pass at most. Messages are summed or counted before they are shuffled, which tames hubs.
 """
 
 from itertools import cycle
-from math import ceil, log, sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, bucket_of, by_kind, count_by, spread, union_all
+from tastemill.core.groups import attach, by_kind, count_by, union_all
 from tastemill.core.parallel import map_parallel
 from tastemill.core.scratch import Snapshot, materialize
-from tastemill.linalg import fixed_point
-from tastemill.operators.neighbors import transitions, with_probability
 from tastemill.schemas import PAIR, RAW_PAIR
-from tastemill.settings import LONG_HISTORY
-
-WALKS_PER_STEP = 3
 
 # The links are rewritten only when the floor of settled core numbers has grown by this factor.
 FLOOR_GROWTH = 1.25
@@ -36,7 +30,7 @@ def k_core(pairs: DataFrame, k: int = 5, keys: list[str] = RAW_PAIR) -> DataFram
     doomed = F.count_if(degree < k)
     alive = Snapshot(count_by(links, *node, name="degree"), doomed=doomed)
     while alive.measures["doomed"]:
-        cut = links.join(alive.rows.where(degree < k), node, "left_semi")
+        cut = attach(links, alive.rows.where(degree < k), node, "left_semi", lookup_rows=alive.measures["doomed"])
         losses = count_by(cut, ~F.col("is_user"), "neighbor").toDF(*node, "lost")
         survivors = alive.rows.where(degree >= k).join(losses, node, "left")
         lowered = (degree - F.coalesce("lost", F.lit(0))).alias("degree")
@@ -56,7 +50,8 @@ def core_numbers(interactions: DataFrame) -> DataFrame:
     below the lowest of the turn before, so the nodes under that floor are settled and set aside with
     their links. The many late turns thus see only the graph's dense centre.
     """
-    spark, links, floor, settled = interactions.sparkSession, interactions.select(PAIR), 0, []
+    spark, links = interactions.sparkSession, interactions.select(PAIR)
+    floor, settled = 0, []
     lowest_fall = F.min(F.when(F.col("fell"), F.col("core_number")))
     degrees = (count_by(links, key, name="n_rows").withColumn("core_number", F.col("n_rows")) for key in PAIR)
     sides = dict(zip(PAIR, map_parallel(spark, Snapshot, degrees)))
@@ -70,7 +65,8 @@ def core_numbers(interactions: DataFrame) -> DataFrame:
             floor = settled_up_to
             is_open = F.col("core_number") > floor
             settled.append(_all_nodes(sides).where(~is_open))
-            sides = dict(zip(PAIR, map_parallel(spark, Snapshot, [sides[end].rows.where(is_open) for end in PAIR])))
+            open_nodes = [side.rows.where(is_open) for side in sides.values()]
+            sides = dict(zip(PAIR, map_parallel(spark, Snapshot, open_nodes)))
             for end in PAIR:
                 links = links.join(sides[end].rows, end, "left_semi")
             links = materialize(links)
@@ -135,75 +131,3 @@ def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     above = _component_labels(shrunken.select("new_a", "new_b"), depth + 1)
     labelled = attach(merges, above.toDF("parent", "label"), "parent", "left")
     return labelled.select("node", F.coalesce("label", "parent").alias("label"))
-
-
-def item_pagerank(
-    interactions: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, stored: bool = False
-) -> DataFrame:
-    """PageRank over users' item-to-item transitions, each value within ``tolerance``, relatively.
-
-    It solves ``visits = 1 + damping * inflow`` and normalizes, which covers items that lead
-    nowhere. There the largest residual bounds every item's relative error.
-    """
-    weights = with_probability(transitions(interactions, stored=stored)).select(
-        F.col("item_idx").alias("node"), "next_item_idx", (damping * F.col("probability")).alias("weight")
-    )
-    # Links into one item lie together, so that their inflow is summed before it is shuffled.
-    links = materialize(weights.hint("rebalance", "next_item_idx"))
-    items = interactions.select(F.col("item_idx").alias("node")).distinct()
-    ones = Snapshot(items.withColumn("value", F.lit(1.0)))
-
-    def walk(visits: DataFrame) -> DataFrame:
-        for _ in range(WALKS_PER_STEP):
-            flows = attach(links, visits, "node", lookup_rows=ones.count)
-            inflow = flows.select("next_item_idx", F.expr("weight * value"))
-            visits = ones.rows.union(inflow).groupBy("node").agg(F.sum("value").alias("value"))
-        return visits
-
-    visits = fixed_point.solve(ones.rows, walk, tolerance / 2)
-    share = F.col("value") / visits.agg(F.sum("value")).scalar()
-    return visits.select(F.col("node").alias("item_idx"), share.alias("pagerank"))
-
-
-def related_by_walk(
-    interactions: DataFrame, stop: float = 0.5, at_least: float = 0.03, error: float = 0.01
-) -> DataFrame:
-    """Where a walk from each item, through random raters to their items, is likely to stop.
-
-    Each node holds the distribution of a walk's end and averages its neighbours', from the last
-    move back to the first. Entries below a floor are left out. That bounds the entries per node,
-    even next to a best seller, and an average never magnifies what was left out. So estimates lie
-    at most ``error`` below the truth, and every pair with probability ``at_least`` is found.
-    """
-    go_on = 1 - stop
-    n_moves = ceil(log(0.2 * error, go_on))
-    weights = [go_on**move for move in range(n_moves)]
-    # A floor costs its value times its move's weight; these floors spend what is left of the error.
-    unit = (error - go_on**n_moves) / (2 * sum(map(sqrt, weights)) - 1)
-
-    links = interactions.select(PAIR)
-    for key in PAIR:
-        links = attach(links, count_by(interactions, key, name=f"{key}_rows"), key)
-    links = materialize(links)
-    # A node's links lie together, so that its sums mostly form before the shuffle; a hub's lie in pieces.
-    n_pieces = {key: F.ceil(F.col(f"{key}_rows") / LONG_HISTORY.of(links.sparkSession)) for key in PAIR}
-    by_user, by_item = (spread(links, key, bucket_of(n_pieces[key], *PAIR)) for key in PAIR)
-
-    def average(ends: DataFrame, key: str, floor: float) -> DataFrame:
-        mean = F.sum(F.col("probability") / F.col(f"{key}_rows"))
-        # Rounding keeps the order of additions from deciding which side of the floor a sum is on.
-        rounded = (F.rint(mean * 2**40) / 2**40).alias("probability")
-        return ends.groupBy(key, "related_idx").agg(rounded).where(F.col("probability") >= floor)
-
-    stopping = by_user.withColumns({"related_idx": F.col("item_idx"), "probability": F.lit(stop)})
-    from_items = None
-    for weight in reversed(weights):
-        ends = stopping
-        if from_items:
-            onward = from_items.rows.withColumn("probability", go_on * F.col("probability"))
-            ends = ends.unionByName(by_user.join(onward, "item_idx"))
-        floor = unit / sqrt(weight)
-        from_users = attach(by_item, average(ends, "user_idx", floor), "user_idx")
-        result = average(from_users, "item_idx", at_least - error if weight == 1 else floor)
-        from_items = from_items.advance(result) if from_items else Snapshot(result)
-    return from_items.rows.where(F.col("item_idx") != F.col("related_idx"))

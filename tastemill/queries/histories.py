@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import features, graph, lookalikes, neighbors, popularity
+from tastemill.operators import features, graph, lookalikes, neighbors, popularity, walks
 from tastemill.operators.split import train_split
 from tastemill.sources.tables import table
 
@@ -59,9 +59,9 @@ def interaction_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank items by how strongly users' rating sequences lead to them."""
-    return graph.item_pagerank(table(spark, data_dir, "interactions"), stored=True)
+    return walks.item_pagerank(table(spark, data_dir, "interactions"), stored=True)
 
 
 def related_items_by_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate items through chains of shared users, which reach beyond direct co-rating."""
-    return graph.related_by_walk(table(spark, data_dir, "interactions"))
+    return walks.related_by_walk(table(spark, data_dir, "interactions"))

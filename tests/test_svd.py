@@ -87,7 +87,7 @@ def test_rough_fit_of_a_wide_matrix_is_consistent(spark):
 
 
 def test_more_copies_of_a_value_than_a_narrow_block_holds(spark, monkeypatch):
-    monkeypatch.setattr(svd, "SMALL_MATRIX_COLUMNS", 0)
+    monkeypatch.setattr(svd, "SMALL_MATRIX_CELLS", 0)
     diagonal = [5.0] * (svd.NARROW_BLOCK + 6) + [3.0] * 30
     np.testing.assert_allclose(decompose(spark, np.diag(diagonal), 25).sigma, diagonal[:25])
 
