@@ -21,6 +21,9 @@ def apply_per_task(
     """
     columns = [frame.columns for frame in inputs]
     tagged = union_all([frame.withColumn("_input", F.lit(n)) for n, frame in enumerate(inputs)])
+    # Arrow's writer takes quadratic time over a run of null arrays, so other inputs' rows get empty ones.
+    arrays = [name for name, data_type in tagged.dtypes if data_type.startswith("array")]
+    tagged = tagged.withColumns({name: F.coalesce(name, F.array()) for name in arrays})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
