@@ -77,6 +77,16 @@ class Snapshot(_ScratchTable):
         return following
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors while a loop rereads them; lost blocks are computed again."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch tables made in the block when it ends. No result may still read them."""

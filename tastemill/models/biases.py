@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, by_kind
 from tastemill.core.parallel import in_parallel
-from tastemill.core.scratch import Snapshot, materialize
+from tastemill.core.scratch import Snapshot, cached, materialize
 from tastemill.functions.ratings import is_valid
 from tastemill.linalg import fixed_point
 from tastemill.schemas import PAIR
@@ -60,5 +60,6 @@ def fit_biases(train: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9)
         return best_given(users_given(items), *PAIR).drop("n_ratings").toDF("node", "value")
 
     start = ids["item_idx"].select("item_idx", F.lit(0.0))
-    users = materialize(users_given(fixed_point.solve(start, sweep, tolerance)))
+    with cached(rated.rows):
+        users = materialize(users_given(fixed_point.solve(start, sweep, tolerance)))
     return Biases(mean, {"user_idx": users, "item_idx": materialize(best_given(users, *PAIR))})

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, bucket_of, count_by, spread
-from tastemill.core.scratch import Snapshot, materialize
+from tastemill.core.scratch import Snapshot, cached, materialize
 from tastemill.linalg import fixed_point
 from tastemill.operators.neighbors import transitions, with_probability
 from tastemill.schemas import PAIR
 from tastemill.settings import LONG_HISTORY
 
 # Moves of the PageRank walker between two stored states.
-WALKS_PER_STEP = 3
+WALKS_PER_STEP = 2
 
 # The share of a walk's allowed error that is spent on leaving out the longest walks.
 TAIL_SHARE = 0.2
@@ -30,19 +30,20 @@ def item_pagerank(
     weights = with_probability(transitions(interactions, stored=stored)).select(
         F.col("item_idx").alias("node"), "next_item_idx", (damping * F.col("probability")).alias("weight")
     )
+    items = Snapshot(interactions.select(F.col("item_idx").alias("node")).distinct())
+    # A weightless link to itself keeps an item in the result even if nothing leads to it.
+    weights = weights.union(items.rows.select("node", "node", F.lit(0.0)))
     # Links into one item lie together, so that their inflow is summed before it is shuffled.
     links = materialize(weights.hint("rebalance", "next_item_idx"))
-    items = interactions.select(F.col("item_idx").alias("node")).distinct()
-    ones = Snapshot(items.withColumn("value", F.lit(1.0)))
 
     def walk(visits: DataFrame) -> DataFrame:
         for _ in range(WALKS_PER_STEP):
-            flows = attach(links, visits, "node", lookup_rows=ones.count)
-            inflow = flows.select("next_item_idx", F.expr("weight * value"))
-            visits = ones.rows.union(inflow).groupBy("node").agg(F.sum("value").alias("value"))
+            flows = attach(links, visits, "node", lookup_rows=items.count)
+            visits = flows.groupBy("next_item_idx").agg(F.expr("1 + sum(weight * value)")).toDF("node", "value")
         return visits
 
-    visits = fixed_point.solve(ones.rows, walk, tolerance / 2)
+    with cached(links):
+        visits = fixed_point.solve(items.rows.withColumn("value", F.lit(1.0)), walk, tolerance / 2)
     share = F.col("value") / visits.agg(F.sum("value")).scalar()
     return visits.select(F.col("node").alias("item_idx"), share.alias("pagerank"))
 

@@ -4,12 +4,12 @@ from itertools import combinations, count
 import numpy as np
 import pandas as pd
 
-from tastemill.operators import graph, lookalikes
-from tastemill.queries import datasets, histories
+from tastemill.operators import graph, lookalikes, neighbors
+from tastemill.queries import datasets, histories, histories_sql
 from tastemill.schemas import KINDS, PAIR, RAW_PAIR
 from tests import brute_force
 from tests.brute_force import Grid, fetch, load
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 PAIRS = "user_idx long, item_idx long"
 
@@ -86,6 +86,14 @@ def test_walk_probabilities_stay_within_their_error(spark, folder):
     assert exact.max() < 0.03
 
 
+def test_neighbors_are_exact_with_more_long_histories_than_mask_bits(spark, tiny_limits, tmp_path):
+    rng = random.Random(4)
+    owned = [rng.sample(range(200), rng.randint(1, 25)) for _ in range(2 * neighbors.MASK_BITS)]
+    pairs = [(user, item) for user, items in enumerate(owned + owned[:9] * 3) for item in items]
+    spark.createDataFrame(pairs, PAIRS).write.parquet(str(tmp_path / "interactions.parquet"))
+    assert_matches_sql(histories.item_neighbors(spark, str(tmp_path)), histories_sql.ITEM_NEIGHBORS, str(tmp_path))
+
+
 def assert_finds_lookalikes(found, rows: pd.DataFrame) -> None:
     owned = {int(user): set(items) for user, items in rows.groupby("user_idx")["item_idx"] if len(items) >= 5}
     overlaps = (

@@ -1,6 +1,8 @@
 """Physical plans keep the properties that large, skewed tables need."""
 
 import re
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +68,9 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         assert root.removeprefix("file:") in path and files.exists(spark, path)
     assert not files.exists(spark, path)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.new_folder(cluster, "anything")

@@ -86,6 +86,18 @@ def test_rough_fit_of_a_wide_matrix_is_consistent(spark):
     assert list(parts.sigma) == sorted(parts.sigma, reverse=True)
 
 
+def test_fit_survives_losing_its_cached_tiles(spark, monkeypatch):
+    multiply = bases.BroadcastBasis.multiply
+
+    def lose_cache_and_multiply(basis, width: int) -> None:
+        spark.catalog.clearCache()
+        multiply(basis, width)
+
+    monkeypatch.setattr(bases.BroadcastBasis, "multiply", lose_cache_and_multiply)
+    matrix = np.random.default_rng(3).normal(size=(30, 12))
+    np.testing.assert_allclose(decompose(spark, matrix, 4).sigma, np.linalg.svd(matrix, compute_uv=False)[:4])
+
+
 def test_more_copies_of_a_value_than_a_narrow_block_holds(spark, monkeypatch):
     monkeypatch.setattr(svd, "SMALL_MATRIX_CELLS", 0)
     diagonal = [5.0] * (svd.NARROW_BLOCK + 6) + [3.0] * 30
