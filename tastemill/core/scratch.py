@@ -19,7 +19,7 @@ from tastemill.session import configured, is_local
 # Without this, the shuffle files of all passes of a loop pile up until a garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_SCOPE: ContextVar[list["_ScratchTable"]] = ContextVar("scratch tables")
+_SCOPE: ContextVar["Scope"] = ContextVar("scratch tables")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -87,12 +87,26 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
+class Scope(list[_ScratchTable]):
+    """The scratch tables made in a block."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._enclosing = _SCOPE.get([])
+
+    def keep(self, table: Snapshot) -> Snapshot:
+        """Let a table outlive the block."""
+        self.remove(table)
+        self._enclosing.append(table)
+        return table
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard the scratch tables made in the block when it ends. No result may still read them."""
-    token = _SCOPE.set([])
+    token = _SCOPE.set(Scope())
     try:
-        yield
+        yield _SCOPE.get()
     finally:
         for table in _SCOPE.get():
             table.discard()

@@ -39,6 +39,11 @@ def is_nonzero(vector: Column) -> Column:
     return F.exists(vector, lambda value: value * value > 0)
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether no component is null, infinite or NaN, which Spark ranks above infinity."""
+    return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
+
+
 def unit(vector: Column) -> Column:
     """A non-zero vector scaled to length 1."""
     return F.aggregate(

@@ -9,6 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.core.components import connected_components
 from tastemill.core.groups import attach, by_kind, count_by, union_all
 from tastemill.core.parallel import map_parallel
 from tastemill.core.scratch import Snapshot, materialize
@@ -97,37 +98,12 @@ def components(interactions: DataFrame) -> DataFrame:
     """Each user's and item's connected component, named by its lowest user, with its size."""
     links = interactions.select(PAIR)
     anchors = materialize(links.groupBy("item_idx").agg(F.min("user_idx").alias("node")))
-    labels = _component_labels(links.join(anchors, "item_idx").select("user_idx", "node"))
+    labels = connected_components(links.join(anchors, "item_idx").select("user_idx", "node"))
     users = links.select("user_idx", F.col("user_idx").alias("node")).distinct()
-    nodes = attach(by_kind({"user_idx": users, "item_idx": anchors}), labels, "node", "left")
-    nodes = materialize(nodes.select("kind", "idx", F.coalesce("label", "node").alias("label")))
+    nodes = attach(by_kind({"user_idx": users, "item_idx": anchors}), labels.rows, "node", "left")
+    nodes = materialize(nodes.select("kind", "idx", F.coalesce("component", "node").alias("component")))
     is_user = F.col("kind") == "user"
-    islands = nodes.groupBy("label").agg(
-        F.min(F.when(is_user, F.col("idx"))).alias("component"),
-        F.count_if(is_user).alias("n_users"),
-        F.count_if(~is_user).alias("n_items"),
+    islands = nodes.groupBy("component").agg(
+        F.count_if(is_user).alias("n_users"), F.count_if(~is_user).alias("n_items")
     )
-    return attach(nodes, islands, "label").drop("label")
-
-
-def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
-    """One ``label`` per component for every ``node`` that has an edge to another.
-
-    Each node merges into the node with the lowest hash within two hops, and the shrunken graph is
-    solved likewise (Łącki et al., 2018). A star collapses at once, a chain by a steady share.
-    """
-    proper = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    stored = Snapshot(proper.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-    if stored.count == 0:
-        return stored.rows.toDF("node", "label")
-    both_ways = stored.rows.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbor"))
-
-    def lowest(offers: DataFrame) -> DataFrame:
-        return offers.groupBy("node").agg(F.min_by("parent", F.xxhash64(F.lit(depth), "parent")).alias("parent"))
-
-    nearby = lowest(both_ways.withColumn("parent", F.explode(F.array("node", "neighbor"))))
-    merges = materialize(lowest(attach(both_ways, nearby.toDF("neighbor", "parent"), "neighbor")))
-    shrunken = stored.rows.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
-    above = _component_labels(shrunken.select("new_a", "new_b"), depth + 1)
-    labelled = attach(merges, above.toDF("parent", "label"), "parent", "left")
-    return labelled.select("node", F.coalesce("label", "parent").alias("label"))
+    return attach(nodes, islands, "component").select(*nodes.columns, "n_users", "n_items")

@@ -38,6 +38,9 @@ LONG_HISTORY = Setting("spark.tastemill.pairs.longHistory", 1_000)
 # Look-alike buckets with more users than this are split before users are compared.
 CROWDED_BUCKET = Setting("spark.tastemill.pairs.crowdedBucket", 64)
 
+# A graph is shrunk in distributed passes until at most this many edges are left for one task.
+TASK_EDGES = Setting("spark.tastemill.graph.taskEdges", 250_000)
+
 # A lookup of a few numbers per row is broadcast if it is known to have at most this many rows.
 BROADCAST_ROWS = Setting("spark.tastemill.join.broadcastRows", 500_000)
 

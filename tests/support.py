@@ -21,6 +21,7 @@ TINY_LIMITS = {
     settings.BROADCAST_BYTES.key: 0,
     settings.LONG_HISTORY.key: 6,
     settings.CROWDED_BUCKET.key: 2,
+    settings.TASK_EDGES.key: 3,
     settings.BROADCAST_ROWS.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
