@@ -40,7 +40,10 @@ STEM_LETTERS = 5
 MIN_LIFT = 3.0
 MIN_G_STATISTIC = 6.63
 
-_STEPS = 600
+# One offending sentence explains a label. Hiding some at each step makes the model learn the others too.
+HIDDEN_SHARE = 0.4
+
+_STEPS = 400
 _SENTENCE_END = r"[.!?…。！？][^\pL\pN]*$"
 _SCORES = "toxicity double, n_sentences long, offending array<struct<start: long, end: long, score: double>>"
 
@@ -150,14 +153,14 @@ def fit_toxicity(
     max_documents: int = 100_000,
     max_terms: int = 20_000,
     max_occurrences: int = 2_000_000,
-    penalty: float = 0.5,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn sentence scores from the documents that ``labels`` marks as toxic (1) or not (0).
 
     The fit uses a repeatable sample of about ``max_documents`` labelled documents, each of them whole.
     Spark picks at most ``max_terms`` terms that lean towards the toxic ones and reduces each document to
     where those occur. The sample is thinned further if that makes more than ``max_occurrences``, and
-    the weights are then fitted in memory. ``penalty`` is the cost of a unit of weight, in log likelihood.
+    the weights are then fitted in memory. A unit of weight costs ``penalty`` divided by its term's z-score.
 
     Null keys and labels are ignored, as are texts without words. A key with both labels is toxic.
     Copies of a text count once. Without toxic examples, every text scores next to 0.
@@ -167,15 +170,16 @@ def fit_toxicity(
     sample = marked.rows.where(uniform_draw(0, "id") * marked.count <= max_documents)
     texts = docs.select(F.col(key).alias("id"), readable(text).alias("text"))
     examples = attach(texts, sample, "id", lookup_rows=min(marked.count, max_documents)).drop("id")
-    vocabulary = _leaning_terms(examples, max_terms)
-    bags = Snapshot(_bags(examples, vocabulary), occurrences=F.sum(F.size("terms")))
+    evidence = _leaning_terms(examples, max_terms)
+    bags = Snapshot(_bags(examples, list(evidence)), occurrences=F.sum(F.size("terms")))
     fitting = bags.rows.where(uniform_draw(1, "digest") * (bags.measures["occurrences"] or 0) <= max_occurrences)
-    weights, bias = _maximize_likelihood(fitting.toArrow().sort_by("digest"), len(vocabulary), penalty)
-    return ToxicityModel({term: float(weight) for term, weight in zip(vocabulary, weights) if weight > 0}, bias)
+    costs = penalty / np.sqrt(list(evidence.values()))
+    weights, bias = _maximize_likelihood(fitting.toArrow().sort_by("digest"), costs)
+    return ToxicityModel({term: float(weight) for term, weight in zip(evidence, weights) if weight > 0}, bias)
 
 
-def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose presence says most for the toxic label, by the G-test."""
+def _leaning_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms whose presence says most for the toxic label, with their G statistics."""
     partial = examples.mapInArrow(_count_documents, "term string, toxic long, clean long")
     is_total = F.col("term").isNull()
     counts = Snapshot(
@@ -191,8 +195,8 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     evidence = 2 * (fit(toxic, clean) + fit(n_toxic - toxic, n_clean - clean) - fit(n_toxic, n_clean))
     leaning = counts.rows.where((toxic * n_clean >= MIN_LIFT * clean * n_toxic) & (evidence >= MIN_G_STATISTIC))
-    best = counts.advance(leaning.orderBy(evidence.desc(), "term").limit(max_terms).select("term"))
-    return sorted(row.term for row in best.rows.collect())
+    best = counts.advance(leaning.orderBy(evidence.desc(), "term").limit(max_terms).select("term", evidence.alias("g")))
+    return dict(sorted(best.rows.collect()))
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +236,7 @@ def _bags(examples: DataFrame, vocabulary: list[str]) -> DataFrame:
     return bags.select("digest", "toxic", "bag.*").where(F.col("n_sentences") > 0).dropDuplicates(["digest"])
 
 
-def _maximize_likelihood(bags: pa.Table, n_terms: int, penalty: float) -> tuple[np.ndarray, float]:
+def _maximize_likelihood(bags: pa.Table, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative term weights and the bias of the noisy-or model, by projected Adam steps.
 
     A sentence's hazard is ``-log(1 - p)``, so hazards add up over a document. Sentences without a
@@ -244,16 +248,17 @@ def _maximize_likelihood(bags: pa.Table, n_terms: int, penalty: float) -> tuple[
     runs = run_offsets(keys)
     sentence, bag = owners(runs), keys[runs[:-1]] >> 32
     n_blank = n_sentences - np.bincount(bag, minlength=len(bags))
-    values = np.append(np.zeros(n_terms), -10.0)
-    momentum, variance = np.zeros((2, n_terms + 1))
+    values, random = np.append(np.zeros(len(costs)), -10.0), np.random.default_rng(0)
+    momentum, variance = np.zeros((2, len(values)))
     for step in range(1, _STEPS + 1):
-        odds = values[-1] + np.bincount(sentence, values[term], len(bag))
+        is_shown = ~is_toxic[bag] | (random.random(len(bag)) >= HIDDEN_SHARE)
+        odds = values[-1] + is_shown * np.bincount(sentence, values[term], len(bag))
         hazards, blank_hazard = np.logaddexp(0, odds), np.logaddexp(0, values[-1])
         totals = np.bincount(bag, hazards, len(bags)) + n_blank * blank_hazard
         slopes = np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         per_sentence = slopes[bag] * -np.expm1(-hazards)
         of_bias = per_sentence.sum() - slopes @ n_blank * np.expm1(-blank_hazard)
-        gradient = np.append(np.bincount(term, per_sentence[sentence], n_terms) + penalty, of_bias)
+        gradient = np.append(np.bincount(term, (is_shown * per_sentence)[sentence], len(costs)) + costs, of_bias)
         momentum += 0.2 * (gradient - momentum)
         variance += 0.1 * (gradient**2 - variance)
         values -= 0.5 * (1 - step / _STEPS) * momentum / (np.sqrt(variance) + 1e-3)
