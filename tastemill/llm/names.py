@@ -53,7 +53,7 @@ STYLES = {
             MALE: "αλέξανδρος βασίλης γιάννης γιώργος δημήτρης κώστας νίκος χρήστος".split(),
         },
         given_endings={FEMALE: ["ία", "ίνη"], MALE: ["ίας", "ίνος"], GIVEN: ["ι"]},
-        surname_endings=["ας", "η", "ης", "ος", "ου"],
+        surname_endings=["ας", "άς", "η", "ή", "ης", "ής", "ος", "ός", "ου", "ού"],
         consonants="βγδζκλμνπρστ",
         vowels="αειο",
     ),
