@@ -101,7 +101,7 @@ def plan_mix(
 
     A null source is a source of its own. A source without size or positive weight is left out.
     Rows that share key and source, null keys included, move as one document of their summed size.
-    Ties in finish time go by a hash. An empty table gives an empty mix.
+    Ties in finish time go by epoch, then by a hash. An empty table gives an empty mix.
     """
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     sized = docs.select(_unit(key, source), size.alias("size"))
@@ -117,7 +117,7 @@ def plan_mix(
     queued = running_sums(uses, ["queue"], ["epoch", "draw", "unit"], {"served": F.col("size")}, stored=True)
     timed = queued.select("unit", "epoch", "size", "draw", (F.col("served") / F.col("target")).alias("finish_time"))
     totals = {"reached": F.col("size"), "position": F.lit(1)}
-    merged = running_sums(timed, [], ["finish_time", "draw", "unit", "epoch"], totals).drop("draw")
+    merged = running_sums(timed, [], ["finish_time", "epoch", "draw", "unit"], totals).drop("draw")
     schedule = merged.where(F.col("reached") <= budget).withColumn("position", F.col("position") - 1)
     return Mix(aimed.drop("queue"), Snapshot(schedule), key, source)
 
