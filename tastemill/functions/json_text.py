@@ -25,13 +25,6 @@ def parse_object(line: Column) -> Column:
     return F.when(line.rlike(r"\A\s*+\{"), value)
 
 
-def type_of(value: Column) -> Column:
-    """One of bigint, double, boolean, string, array and struct; null for a null."""
-    family = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    named = F.replace(family, F.lit("decimal"), F.lit("double"))
-    return F.when(~F.is_variant_null(value), F.replace(named, F.lit("object"), F.lit("struct")))
-
-
 def _typed_field(record: Column, name: str, schema_pattern: str, data_type: str) -> Column:
     schema = F.schema_of_variant(F.try_variant_get(record, f"$.{name}", "variant"))
     return F.when(schema.rlike(schema_pattern), F.try_variant_get(record, f"$.{name}", data_type))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, first_per_group
+from tastemill.core.groups import attach, count_by, first_per_group
+from tastemill.core.scratch import materialize
 from tastemill.functions import csv_text
 
 # How exports spell a missing number.
@@ -11,7 +12,7 @@ MISSING_NUMBERS = ("NA", "NaN")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line that isn't empty."""
+    """Each file's first of these lines that isn't empty."""
     return first_per_group(lines.where(F.col("raw_line") != ""), ["file_name"], ["line_id"]).select(
         "file_name",
         F.col("line_id").alias("header_id"),
@@ -100,3 +101,65 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
             (F.col("n_padded") > 0).alias("leading_zeros"),
         )
     )
+
+
+def value_counts(value: Column, n: Column | int = 1) -> list[Column]:
+    """Aggregates over fields that each stand for ``n``: how many are missing, integers, numbers and other text."""
+    is_missing, is_number = value.isNull() | value.isin("", "NaN"), value.rlike(csv_text.DECIMAL)
+    kinds = {
+        "n_missing": is_missing,
+        "n_integers": value.rlike(r"\A[+-]?[0-9]++\z") & value.try_cast("long").isNotNull(),
+        "n_numbers": is_number,
+    }
+    counts = {name: F.sum(F.when(is_kind, n).otherwise(0)) for name, is_kind in kinds.items()}
+    n_text = F.sum(F.lit(n)) - counts["n_missing"] - counts["n_numbers"]
+    return [*(count.alias(name) for name, count in counts.items()), n_text.alias("n_text")]
+
+
+def narrowest_type() -> Column:
+    """The ``data_type`` that fits all values behind ``value_counts``."""
+    n_numbers = F.col("n_numbers")
+    numeric = F.when(n_numbers == F.col("n_integers"), "bigint").otherwise("double")
+    return F.when((F.col("n_text") > 0) | (n_numbers == 0), "string").otherwise(numeric).alias("data_type")
+
+
+class UnknownFiles:
+    """CSV files about which nothing is assumed. A file's header is its first line with sound quoting.
+
+    ``records`` has all other lines that aren't empty, with their ``fields`` and ``header``. One ``is_sound``
+    unless its quoting is broken, it repeats the header, or it has another number of fields.
+    """
+
+    def __init__(self, lines: DataFrame):
+        line = F.col("raw_line")
+        split = lines.where(line != "").withColumn("fields", csv_text.split_fields(line))
+        self._headers = materialize(_headers(lines.where(csv_text.raw_fields(line).isNotNull())))
+        headed = attach(split, self._headers, "file_name", "left").where(~F.equal_null("line_id", "header_id"))
+        is_sound = (F.array_size("fields") == F.array_size("header")) & (line != F.col("header_line"))
+        self.records = headed.withColumn("is_sound", F.coalesce(is_sound, F.lit(False)))
+
+    def describe_columns(self) -> DataFrame:
+        """For each name in any header, over all files: its type and how its values divide the sound records."""
+        n_records, n_corrupt = self.records.agg(F.count_if("is_sound"), F.count_if(~F.col("is_sound"))).first()
+        value = F.col("value")
+        cells = self.records.where("is_sound").select("header", F.posexplode("fields").alias("place", "value"))
+        named = cells.withColumn("column_name", F.get("header", "place"))
+        first_of_name = named.where(F.array_position("header", F.col("column_name")) == F.col("place") + 1)
+        counts = (
+            count_by(first_of_name, "column_name", "value")
+            .groupBy("column_name")
+            .agg(*value_counts(value, F.col("n")), F.count_if(~value.isin("", "NaN")).alias("n_distinct"))
+        )
+        names = self._headers.select(F.explode("header").alias("column_name")).distinct()
+        return (
+            names.join(counts, "column_name", "left")
+            .fillna(0)
+            .select(
+                "column_name",
+                narrowest_type(),
+                (n_records - F.col("n_missing") - F.col("n_numbers") - F.col("n_text")).alias("n_absent"),
+                *("n_missing", "n_numbers", "n_text", "n_distinct"),
+                F.lit(n_records).cast("long").alias("n_records"),
+                F.lit(n_corrupt).cast("long").alias("n_corrupt"),
+            )
+        )

@@ -7,7 +7,8 @@ from tastemill.core.groups import union_all
 from tastemill.core.scratch import Snapshot, scratch_scope
 from tastemill.operators import csv_exports, reviews
 from tastemill.schemas import RAW_PAIR
-from tastemill.sources.formats import scan_csv, sink_parquet, sink_ratings_csv
+from tastemill.sources.formats import sink_parquet
+from tastemill.sources.rating_logs import read_ratings, sink_ratings_csv
 from tastemill.sources.records import report
 from tastemill.sources.tables import table_path
 
@@ -37,12 +38,11 @@ def _land(parsed: DataFrame, output: str, name: str) -> DataFrame:
     return union_all(stored).select(parsed.drop("reason", "raw_line").columns)
 
 
-@scratch_scope()
 def reviews_to_ratings(lines: DataFrame, csv_path: str) -> DataFrame:
     """Write a review dump's ratings as the gzip CSV that preparation reads, and return them."""
     fields = reviews.parse_reviews(lines).select("line_id", *RAW_PAIR, "rating", "timestamp_ms")
     parsed = Snapshot(fields, set_aside=F.count_if(~reviews.has_rating()))
     report("reviews reduced to ratings", **parsed.measures)
     sink_ratings_csv(reviews.reviews_as_ratings(parsed.rows), csv_path)
-    schema = "user_id string, parent_asin string, rating double, timestamp bigint"
-    return scan_csv(lines.sparkSession, csv_path, schema).withColumnRenamed("timestamp", "timestamp_ms")
+    parsed.discard()
+    return read_ratings(lines.sparkSession, csv_path).rows.drop("seq")

@@ -5,24 +5,54 @@ from pyspark.sql import functions as F
 
 from tastemill.core.parallel import in_parallel
 from tastemill.functions.json_text import is_blank
-from tastemill.operators import profile, reviews
-from tastemill.sources.formats import scan_ratings
-from tastemill.sources.lines import scan_lines
+from tastemill.operators import csv_exports, json_fields, profile
+from tastemill.sources.csv_files import CsvRecords
+from tastemill.sources.file_order import PLACE, first_lines
+from tastemill.sources.rating_logs import read_ratings
 from tastemill.sources.records import as_dicts, report
 
 
 def profile_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
-    """Report a rating log's columns and first rows, and return its profile."""
-    ratings = scan_ratings(spark, ratings_path)
-    columns, first_rows = profile.schema_report(ratings), profile.preview_rows(ratings)
-    report("rating log", columns=as_dicts(columns), first_rows=as_dicts(first_rows))
-    return profile.profile(ratings)
+    """Report a rating log's columns and first rows as its files have them, and return its profile."""
+    log = read_ratings(spark, ratings_path, with_texts=True)
+    if log.records:
+        columns, first_rows = _as_written(log.records)
+    else:
+        columns, first_rows = as_dicts(profile.schema_report(log.rows)), as_dicts(profile.preview_rows(log.rows))
+    report("rating log", columns=columns, first_rows=first_rows)
+    return profile.profile(log.rows)
+
+
+def _as_written(records: CsvRecords) -> tuple[list[dict], list[dict]]:
+    """Every column of CSV files with the type that its values fit, and the first records as text."""
+    names, rows = list(dict.fromkeys(records.columns)), records.rows.where("is_record")
+    cells = rows.select(F.posexplode("texts").alias("place", "value"))
+    counts = cells.groupBy("place").agg(*csv_exports.value_counts(F.col("value")))
+    columns = counts.select(
+        (F.col("place") + 1).alias("position"),
+        F.get(F.lit(names), "place").alias("column_name"),
+        csv_exports.narrowest_type(),
+        *("n_missing", "n_numbers", "n_text"),
+    )
+    first = profile.preview_rows(rows, order=PLACE).select("texts")
+    described, shown = in_parallel(rows.sparkSession, columns.collect, first.collect)
+    return [column.asDict() for column in sorted(described)], [dict(zip(names, row.texts)) for row in shown]
+
+
+def inspect_csv_lines(lines: DataFrame) -> DataFrame:
+    """Report the first ten records of unknown CSV files as they are written, and describe every column."""
+    files = csv_exports.UnknownFiles(lines)
+    first = profile.preview_rows(files.records.where("is_sound"), order=["line_id"])
+    shown, columns = in_parallel(lines.sparkSession, first.collect, files.describe_columns)
+    report("csv files", first_records=[list(zip(record.header, record.fields)) for record in shown])
+    return columns
 
 
 def inspect_reviews(spark: SparkSession, dump_path: str) -> DataFrame:
     """Report a JSON Lines dump's first five records in full, and return its fields and size."""
-    lines = scan_lines(spark, dump_path)
-    preview = profile.preview_rows(lines.where(~is_blank(F.col("raw_line"))), 5, ["line_id"])
-    first, fields = in_parallel(spark, preview.collect, lambda: reviews.discover_fields(lines))
-    report("review dump", first_records=[line.raw_line for line in first])
+    text, is_record = spark.read.text(dump_path, recursiveFileLookup=True), ~is_blank(F.col("value"))
+    first, fields = in_parallel(
+        spark, lambda: first_lines(text, 5, is_record), lambda: json_fields.discover_fields(text.where(is_record))
+    )
+    report("review dump", first_records=first)
     return fields

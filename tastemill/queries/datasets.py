@@ -9,7 +9,8 @@ from tastemill.plans import prepare as jobs
 from tastemill.plans.deliveries import CurrentRatings, InteractionStore, MonthlyLog
 from tastemill.plans.versioning import ArtifactStore
 from tastemill.schemas import PAIR, RAW_PAIR
-from tastemill.sources.formats import sink_parquet, sink_ratings_csv
+from tastemill.sources.formats import sink_parquet
+from tastemill.sources.rating_logs import sink_ratings_csv
 from tastemill.sources.tables import table, table_path
 
 TRACKED_TABLES = ("ratings", "interactions", "user_factors", "item_factors", "singular_values")

@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.core.scratch import new_folder
-from tastemill.operators import csv_exports, reviews
+from tastemill.operators import csv_exports, profile, reviews
 from tastemill.plans import ingest, inspect
-from tastemill.sources import formats, lines
+from tastemill.sources import formats, lines, rating_logs
 from tastemill.sources.tables import table
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rating log as gzip CSV and read it back, every id and value intact."""
     path = new_folder(spark, "ratings-csv")
-    formats.sink_ratings_csv(table(spark, data_dir, "ratings"), path)
-    return formats.scan_ratings_csv(spark, path)
+    rating_logs.sink_ratings_csv(table(spark, data_dir, "ratings"), path)
+    return rating_logs.read_ratings(spark, path).rows
+
+
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of the log's gzip CSV export, with the types that a reader infers from all its rows."""
+    path = new_folder(spark, "ratings-csv")
+    rating_logs.sink_ratings_csv(table(spark, data_dir, "ratings"), path)
+    return profile.schema_report(formats.scan_csv(spark, path, multiLine=True))
+
+
+def inspect_unknown_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See gzip CSV exports as they are: every column under its own name, its type, and what its values hold."""
+    exports = lines.through_files(table(spark, data_dir, "rating_lines"), new_folder(spark, "unknown-csv"))
+    return inspect.inspect_csv_lines(exports)
 
 
 def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

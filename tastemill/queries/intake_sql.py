@@ -69,3 +69,26 @@ SELECT line_id, seq AS rating_seq, reviews.rating AS review_rating, first_rating
          WHEN review_rating IS NULL OR log_rating IS NULL OR isnan(log_rating) THEN 'unknown'
          WHEN review_rating = log_rating THEN 'same' ELSE 'different' END AS status
 FROM reviews LEFT JOIN first_ratings USING (user_id, parent_asin) WHERE {HAS_IDS}"""
+
+INSPECT_UNKNOWN_CSV = f"""
+WITH {_CSV_RECORDS},
+sound_headers AS (
+    SELECT file_name, line_id AS header_id, raw_line AS header_line, fields AS header FROM lines
+    WHERE fields IS NOT NULL QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY line_id) = 1),
+others AS (
+    SELECT *, coalesce(len(fields) = len(header) AND raw_line <> header_line, false) AS is_record
+    FROM lines LEFT JOIN sound_headers USING (file_name) WHERE line_id IS DISTINCT FROM header_id),
+cells AS (
+    SELECT column_name, is_record, fields[list_position(header, column_name)] AS cell,
+           cell IN ('', 'NaN') AS is_missing, regexp_full_match(cell, {_DECIMAL}) AS is_number
+    FROM (SELECT DISTINCT unnest(header) AS column_name FROM sound_headers) LEFT JOIN others ON is_record)
+SELECT column_name,
+    CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
+              FILTER (NOT is_missing) THEN 'bigint'
+         WHEN bool_and(is_number) FILTER (NOT is_missing) THEN 'double' ELSE 'string' END AS data_type,
+    count(*) FILTER (is_record AND cell IS NULL) AS n_absent, count(*) FILTER (is_missing) AS n_missing,
+    count(*) FILTER (is_number) AS n_numbers, count(*) FILTER (NOT is_missing AND NOT is_number) AS n_text,
+    count(DISTINCT cell) FILTER (NOT is_missing) AS n_distinct,
+    (SELECT count(*) FROM others WHERE is_record) AS n_records,
+    (SELECT count(*) FROM others WHERE NOT is_record) AS n_corrupt
+FROM cells GROUP BY column_name"""

@@ -6,7 +6,8 @@ from tastemill.core.scratch import new_folder
 from tastemill.operators import profile, sketches, trends
 from tastemill.plans import inspect
 from tastemill.schemas import RAW_PAIR
-from tastemill.sources.formats import sink_parquet, sink_ratings_csv
+from tastemill.sources.formats import sink_parquet
+from tastemill.sources.rating_logs import sink_ratings_csv
 from tastemill.sources.tables import table
 
 

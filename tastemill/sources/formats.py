@@ -2,20 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tastemill.core import files
-from tastemill.core.groups import attach
-from tastemill.core.scratch import materialize
 from tastemill.functions.vectors import constant
-from tastemill.schemas import RATING_COLUMNS, RAW_PAIR
-from tastemill.session import tune
-
-# Readers turn an unquoted empty field into this marker and the marker into null. Using a Unicode
-# noncharacter, not the default empty text, keeps a quoted empty id apart from a missing one.
-NULL_MARKER = chr(0xFFFF)
+from tastemill.sources.file_order import in_file_order
 
 # Signs of a finished or interrupted Spark write, as a glob.
 SPARK_OUTPUT = "{_SUCCESS,_temporary,part-00000-*}"
@@ -36,10 +29,10 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return tune(spark).read.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier Spark output at ``path``, but refuses anything else."""
     spark = rows.sparkSession
     if files.is_occupied(spark, path) and not files.matching(spark, f"{path}/{SPARK_OUTPUT}"):
@@ -49,7 +42,7 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def sink_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path``, creating its folders, and return it as stored."""
-    _replacing(rows, path).parquet(path, partitionBy=partition_by)
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -58,36 +51,12 @@ def scan_csv(
 ) -> DataFrame:
     """Read plain or gzip CSV files with a header. Types are inferred unless a schema is given.
 
-    Quoted fields may span lines; pass ``multiLine=False`` to let Spark split large plain files.
-    Files whose headers differ raise an error instead of mixing up columns.
+    A record is one line, so Spark splits large plain files and a stray quote harms no other record.
+    Pass ``multiLine=True`` for well-formed files whose fields span lines. Files whose headers differ
+    raise an error instead of mixing up columns. ``csv_files.read_csv`` is the strict reader.
     """
-    defaults = {
-        "header": True,
-        "inferSchema": schema is None,
-        "enforceSchema": False,
-        "escape": '"',
-        "multiLine": True,
-        "nullValue": NULL_MARKER,
-    }
-    return tune(spark).read.csv(path, schema=schema, **(defaults | options))
-
-
-def sink_csv(rows: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Replace the CSV files at ``path``. Every file has a header; no value is trimmed."""
-    _replacing(rows, path).csv(
-        path,
-        compression=compression,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def sink_report_csv(report: DataFrame, path: str) -> DataFrame:
-    """Write a report of a few rows as one plain CSV file and return it as stored."""
-    sink_csv(report.repartition(1), path, compression="none")
-    return scan_csv(report.sparkSession, path, report.schema)
+    defaults = {"header": True, "inferSchema": schema is None, "enforceSchema": False, "escape": '"'}
+    return spark.read.csv(path, schema=schema, **(defaults | options))
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -101,28 +70,6 @@ def scan_file_list(spark: SparkSession, path: str) -> DataFrame:
     return listed.select("path", "length", "modificationTime")
 
 
-def sink_ratings_csv(ratings: DataFrame, path: str) -> None:
-    """Write a rating log as gzip CSV, in files of even size since gzip cannot be split."""
-    sink_csv(ratings.withColumnRenamed("timestamp_ms", "timestamp").hint("rebalance"), path)
-
-
-def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load a rating log by header name, ids as text, parsing the files only once.
-
-    ``seq`` is taken from the files if they have it, and is the order of their rows otherwise.
-    A rating or time that isn't a number is null.
-    """
-    text = scan_csv(spark, path, inferSchema=False)
-    values = [
-        *RAW_PAIR,
-        F.col("rating").try_cast("double"),
-        F.col("timestamp").try_cast("long").alias("timestamp_ms"),
-    ]
-    if "seq" in text.columns:
-        return materialize(text.select(F.col("seq").cast("long"), *values))
-    return in_file_order(text.select(*values), "seq").select(RATING_COLUMNS)
-
-
 def scan_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet log of ratings or interactions, also as other tools write it.
 
@@ -134,33 +81,6 @@ def scan_log(spark: SparkSession, path: str) -> DataFrame:
     return log.withColumnRenamed("line_id", "seq") if "line_id" in log.columns else in_file_order(log, "seq")
 
 
-def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """A rating log from a table whose name ends in ``.parquet``, or else from CSV files."""
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    return scan_log(spark, path) if is_parquet else scan_ratings_csv(spark, path)
-
-
 def scan_lists(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of recommendations, whose ``rec_rank`` may be named ``rank``."""
     return scan_parquet(spark, path).withColumnRenamed("rank", "rec_rank")
-
-
-def in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number freshly scanned rows from 1 by file path and place in the file, adding ``file_path``.
-
-    Rows keep the counter of the task that read them, and an offset per file split turns those
-    into one gapless sequence. The window sees only the splits, which Spark has listed anyway.
-    """
-    split = ["file_path", "_start"]
-    counted = materialize(
-        scanned.select(
-            "*",
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias(name),
-        )
-    )
-    splits = counted.groupBy(split).agg(F.count("*").alias("n"), F.max(name).alias("last"))
-    offsets = splits.select(*split, (F.sum("n").over(Window.orderBy(split)) - F.col("last")).alias("_offset"))
-    numbered = attach(counted, materialize(offsets), split).withColumn(name, F.col(name) + F.col("_offset"))
-    return numbered.drop("_start", "_offset")

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tastemill.core.ordered import number_rows
 from tastemill.core.parallel import in_parallel
 from tastemill.core.scratch import materialize
-from tastemill.session import tune
-from tastemill.sources.formats import in_file_order
+from tastemill.sources.file_order import in_file_order
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of plain or gzip files. ``file_name`` is the full path, so it is unique."""
-    lines = in_file_order(tune(spark).read.text(path, recursiveFileLookup=True), "line_id")
+    lines = in_file_order(spark.read.text(path, recursiveFileLookup=True), "line_id")
     return lines.select(
         "line_id", F.col("file_path").alias("file_name"), F.col("value").alias("raw_line")
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.session import tune
 from tastemill.sources.formats import scan_parquet
 
 
@@ -10,4 +11,5 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return scan_parquet(spark, table_path(folder, name))
+    """A table of the folder. Ready-made queries start here, so this also applies the session defaults."""
+    return scan_parquet(tune(spark), table_path(folder, name))

@@ -6,16 +6,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tastemill.operators import profile
-from tastemill.plans import evaluate, ingest, prepare
+from tastemill.plans import evaluate, ingest, inspect, prepare
 from tastemill.queries import intake
 from tastemill.schemas import INTERACTIONS, RATINGS
 from tastemill.session import configured
 from tastemill.sources import formats
 from tastemill.sources.lines import scan_lines
+from tastemill.sources.rating_logs import read_ratings, sink_ratings_csv
 from tastemill.sources.tables import table, table_path
 from tests import awkward
 from tests.support import assert_rows
@@ -68,12 +69,93 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.none() | st.text(), st.none() | st.floats()), min_size=40, max_size=60))
+@example([(text, 1.0) for text in ("\uffff", "", None, '"', '""', " a,b ", "\0", "#", "user_id")])
+@example([(text, 1.0) for text in ("a\nb", "\r", "\r\n", "\n\n", 'x"\n"', "a\r", "", None)])
 def test_any_id_and_rating_survives_csv(spark, tmp_path_factory, values):
     rows = [(seq, text, text, rating, -seq) for seq, (text, rating) in enumerate(values)]
-    rows = [row for row in rows if row[1] != formats.NULL_MARKER]
     path = str(tmp_path_factory.mktemp("csv"))
-    formats.sink_ratings_csv(spark.createDataFrame(rows, RATINGS), path)
-    assert_rows(formats.scan_ratings_csv(spark, path), rows, tolerance=0)
+    sink_ratings_csv(spark.createDataFrame(rows, RATINGS), path)
+    assert_rows(read_ratings(spark, path).rows, rows, tolerance=0)
+
+
+def numbered_log(n_rows: int) -> list[str]:
+    return ["user_id,parent_asin,rating,timestamp", *(f"u{n},i{n},5,{n}" for n in range(1, n_rows + 1))]
+
+
+def test_an_unclosed_quote_costs_one_line(spark, tmp_path, reports):
+    lines = numbered_log(1_000)
+    lines[11] = f'"{lines[11]}'
+    source = write_gzip(tmp_path / "log [1] 5%.csv.gz", "\r\n".join(lines))
+    interactions = prepare.prepare_interactions(spark, str(Path(source).parent), str(tmp_path / "_out"))
+    assert_rows(interactions.select("seq", "timestamp_ms"), [(n, n) for n in range(1, 1_001) if n != 11])
+    quarantine = table(spark, str(tmp_path / "_out"), "quarantine")
+    assert_rows(quarantine.select("raw_line", "reason"), [(lines[11], "broken quoting")])
+    assert dict(reports())["unreadable lines"]["lines"] == 1
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_plain_file_is_read_by_many_tasks(spark, tmp_path, multi_line):
+    text = "\n".join(numbered_log(600))
+    (tmp_path / "log.csv").write_text(text.replace(",i", ',"i\n').replace(",5,", '",5,') if multi_line else text)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 0}):
+        log = read_ratings(spark, str(tmp_path), multi_line)
+    item = "i\n" if multi_line else "i"
+    assert_rows(log.rows, [(n, f"u{n}", f"{item}{n}", 5.0, n) for n in range(1, 601)])
+    assert multi_line or log.records.rows.select("_start").distinct().count() > 8
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    write_gzip(tmp_path / "a.csv.gz", DIRTY_LOG)
+    write_gzip(tmp_path / "b.csv.gz", "\n".join(numbered_log(2)))
+    with pytest.raises(ValueError, match="b.csv.gz does not start with the header"):
+        read_ratings(spark, str(tmp_path))
+
+
+def test_a_profile_reports_the_file_as_it_is_written(spark, tmp_path, reports):
+    text = "user_id,shop,parent_asin,rating,timestamp\nu,7,0700,five,2021-01-01\nv,8,i,,2021-01-02\nw,9,i,4.5,\n"
+    figures = inspect.profile_ratings(spark, write_gzip(tmp_path / "log.csv.gz", text))
+    assert ("totals", "rows", 3) in figures.collect()
+    shown = dict(reports())["rating log"]
+    assert [tuple(column.values()) for column in shown["columns"]] == [
+        (1, "user_id", "string", 0, 0, 3),
+        (2, "shop", "bigint", 0, 3, 0),
+        (3, "parent_asin", "string", 0, 1, 2),
+        (4, "rating", "string", 1, 1, 1),
+        (5, "timestamp", "string", 1, 0, 2),
+    ]
+    assert shown["first_rows"][0] == dict(zip(*(line.split(",") for line in text.split()[:2])))
+
+
+def test_unknown_files_are_described_column_by_column(spark, tmp_path, reports):
+    write_gzip(tmp_path / "a.csv.gz", '"broken\n\nid,Id,id,note\n1,x,y,NaN\n+2,x,z,1e3\nid,Id,id,note\n3\n')
+    write_gzip(tmp_path / "b.csv.gz", 'id\n"4"\n')
+    write_gzip(tmp_path / "c.csv.gz", "unused\n")
+    expected = [
+        ("id", "bigint", 0, 0, 3, 0, 3),
+        ("Id", "string", 1, 0, 0, 2, 1),
+        ("note", "double", 1, 1, 1, 0, 1),
+        ("unused", "string", 3, 0, 0, 0, 0),
+    ]
+    assert_rows(inspect.inspect_csv_lines(scan_lines(spark, str(tmp_path))), [(*row, 3, 3) for row in expected])
+    assert dict(reports())["csv files"]["first_records"][0] == [("id", "1"), ("Id", "x"), ("id", "y"), ("note", "NaN")]
+
+
+def test_depth_costs_no_further_jobs(spark, tmp_path):
+    def jobs_for(depth: int) -> int:
+        dump = write_gzip(tmp_path / f"{depth}.jsonl.gz", '{"a": [' * depth + "1" + "]}" * depth)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", dump)
+        assert inspect.inspect_reviews(spark, dump).count() == depth
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(dump))
+
+    assert jobs_for(1) == jobs_for(300)
+
+
+def test_reviews_without_a_full_rating_are_counted(spark, tmp_path, reports):
+    review = '{"user_id": "u", "parent_asin": "i", "rating": 4, "timestamp": 7}'
+    dump = write_gzip(tmp_path / "dump.jsonl.gz", "\n".join([review, review, " ", "{", review.replace("4", '"4"')]))
+    assert_rows(ingest.reviews_to_ratings(scan_lines(spark, dump), str(tmp_path / "csv")), [("u", "i", 4.0, 7)])
+    assert dict(reports())["reviews reduced to ratings"] == {"rows": 4, "set_aside": 2}
 
 
 def test_schemas_are_inferred_on_request(spark, tmp_path):
@@ -133,13 +215,14 @@ def write_lists(spark, path: Path, lists: dict[int, list[int]]) -> str:
     return str(path)
 
 
-def test_report_counts_positions_and_only_users_with_lists(spark, tmp_path, held_out):
+def test_report_counts_positions_and_only_users_with_lists(spark, tmp_path, held_out, reports):
     lists = write_lists(spark, tmp_path / "lists", {0: [1, 2, 3], 1: [4, 5, 6], 2: [7, 8, 9, 0], 3: [2, 5], 5: [1]})
     metrics = evaluate.evaluate_lists(spark, held_out, lists, str(tmp_path / "report"), k=3)
     assert_rows(metrics, [("SVD", 50, 4, 0.25, 0.75, 0.75, 0.532732)], tolerance=1e-6)
     [report] = (tmp_path / "report").glob("*.csv")
     header = "model_name,factors,users_evaluated,precision_at_3,recall_at_3,hit_rate_at_3,ndcg_at_3"
     assert report.read_text().splitlines()[0] == header
+    assert dict(reports())["evaluation input"] == {"test_users": 5, "list_rows": 13, "users_with_lists": 5}
 
 
 def test_tables_from_other_tools_are_split_in_file_order(spark, tmp_path):
