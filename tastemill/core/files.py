@@ -3,10 +3,11 @@
 import json
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession | SparkContext, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

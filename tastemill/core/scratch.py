@@ -6,18 +6,19 @@ true size and prunable columns, so the next join is planned well even deep insid
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core import files
-from tastemill.session import configured, is_local
+from tastemill.session import SharedSettings, is_local
 
 # Without this, the shuffle files of all passes of a loop pile up until a garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PROMPT_CLEANUP = SharedSettings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 _SCOPE: ContextVar["Scope"] = ContextVar("scratch tables")
 
@@ -71,12 +72,30 @@ class Snapshot(_ScratchTable):
 
     def advance(self, rows: DataFrame, **measures: Column) -> "Snapshot":
         """Store the next state of a loop, then discard this one."""
-        with configured(rows.sparkSession, _PROMPT_CLEANUP):
+        with _PROMPT_CLEANUP.held(rows.sparkSession):
             following = Snapshot(rows, **measures)
         self.discard()
         return following
 
 
+def checkpointed(spark: SparkSession, values: RDD) -> RDD:
+    """Keep an RDD on the executors, and write it to the shared folder after the first job that computes it."""
+    root = _shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    values.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    return values
+
+
+def release(datasets: Iterable[RDD]) -> None:
+    """Free the blocks and shuffle files of RDDs that nothing will read again, and their own checkpoints."""
+    for values in datasets:
+        values.unpersist().cleanShuffleDependencies()
+        if own_folder := values.getCheckpointFile():
+            system, location = files.locate(values.context, own_folder)
+            system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows on the executors while a loop rereads them; lost blocks are computed again."""

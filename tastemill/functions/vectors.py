@@ -73,3 +73,8 @@ def vector_sum(vector: str, width: int, weight: str | None = None) -> Column:
 
 def zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
+
+
+def random_vector(width: int, *seeds: Column) -> Column:
+    """Values from -1 to 1 that look random but depend only on the seeds."""
+    return F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64(*seeds, place) / 2.0**63)

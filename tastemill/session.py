@@ -1,7 +1,9 @@
 """Spark sessions set up for this library."""
 
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,28 @@ def configured(spark: SparkSession, conf: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class SharedSettings:
+    """Settings that concurrent steps may ask for: the first applies them, and the last restores the session."""
+
+    def __init__(self, conf: dict):
+        self._conf, self._lock, self._holders = conf, Lock(), Counter()
+        self._restorers: dict[SparkSession, ExitStack] = {}
+
+    @contextmanager
+    def held(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            if not self._holders[spark]:
+                self._restorers.setdefault(spark, ExitStack()).enter_context(configured(spark, self._conf))
+            self._holders[spark] += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._holders -= Counter([spark])
+                if not self._holders[spark]:
+                    self._restorers.pop(spark).close()
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Give an existing session the runtime settings that the operators count on."""
     set_defaults(spark, RUNTIME_DEFAULTS)
