@@ -33,6 +33,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's place in its run of equal neighbours, from 0."""
+    offsets = run_offsets(values)
+    return np.arange(len(values)) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each list's sum along the first axis; 0 for an empty list."""
     filled = np.diff(offsets) > 0

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tastemill.functions.arrow import to_matrix
+from tastemill.functions.ragged import places_in_runs
 from tastemill.functions.ranking import SCORE_SCALE
 
 QUERY_CHUNK = 512
@@ -62,9 +63,9 @@ class ScoreTile:
         masked = places[inside], near_cols[inside] - span.start
         return self.queries[rows] @ self.vectors[span].T, masked
 
-    def best(self, k: int, cosine_limit: float) -> Iterator[dict]:
+    def best(self, k: int) -> Iterator[dict]:
         """Each query's ``k`` best candidates, skipping those too short to get past its bar."""
-        reach = np.linalg.norm(self.queries, axis=1) * cosine_limit * SAFETY * SCORE_SCALE
+        reach = np.linalg.norm(self.queries, axis=1) * SAFETY * SCORE_SCALE
         longest_left = np.maximum.accumulate(self.norms[::-1])[::-1]
         lowest_left = np.minimum.accumulate(self.ids[::-1])[::-1]
         for rows in self._query_chunks():
@@ -76,12 +77,27 @@ class ScoreTile:
                     break
                 entries = map(np.concatenate, zip(kept, self._contenders(rows, span, k)))
                 kept = self._keep_best(*entries, k)
-            yield {
-                "query": self.query_ids[kept[0]],
-                "candidate": kept[1],
-                "rank": _places_within_runs(kept[0]) + 1,
-                "score": kept[2],
-            }
+            yield self._as_lists(*kept)
+
+    def best_among(self, k: int, clusters: np.ndarray, probes: np.ndarray) -> Iterator[dict]:
+        """Each query's ``k`` best among the candidates whose cluster is in its row of ``probes``."""
+        order = np.argsort(clusters, kind="stable")
+        self.ids, self.vectors, self.norms = self.ids[order], self.vectors[order], self.norms[order]
+        self.excluded_cols = np.argsort(order)[self.excluded_cols]
+        starts = np.searchsorted(clusters[order], np.arange(probes.max() + 2))
+        for rows in self._query_chunks():
+            entries = [(rows[:0], self.ids[:0], self.norms[:0])]
+            for cluster in np.unique(probes[rows]):
+                visitors = rows[(probes[rows] == cluster).any(axis=1)]
+                for start in range(starts[cluster], starts[cluster + 1], WIDEST_SPAN):
+                    span = slice(start, min(start + WIDEST_SPAN, starts[cluster + 1]))
+                    entries.append(self._contenders(visitors, span, k))
+                    if sum(len(found[0]) for found in entries) > 4 * k * QUERY_CHUNK:
+                        entries = [self._keep_best(*map(np.concatenate, zip(*entries)), k)]
+            yield self._as_lists(*self._keep_best(*map(np.concatenate, zip(*entries)), k))
+
+    def _as_lists(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> dict:
+        return {"query": self.query_ids[rows], "candidate": ids, "rank": places_in_runs(rows) + 1, "score": scores}
 
     def _contenders(self, rows: np.ndarray, span: slice, k: int) -> tuple[np.ndarray, ...]:
         scores, masked = self._score(rows, span)
@@ -98,7 +114,7 @@ class ScoreTile:
         """Cut entries to ``k`` per query, and raise the bars of queries that have that many."""
         keys = np.rint(scores * SCORE_SCALE)
         order = np.lexsort((ids, -keys, rows))
-        places = _places_within_runs(rows[order])
+        places = places_in_runs(rows[order])
         last, kept = order[places == k - 1], order[places < k]
         self.bars[rows[last]], self.rivals[rows[last]] = keys[last], ids[last]
         return rows[kept], ids[kept], scores[kept]
@@ -153,7 +169,3 @@ class ScoreTile:
 
 def _count_rows(flags: np.ndarray) -> np.ndarray:
     return flags.view(np.uint8).sum(axis=1, dtype=np.uint16)
-
-
-def _places_within_runs(ascending: np.ndarray) -> np.ndarray:
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

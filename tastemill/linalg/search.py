@@ -9,6 +9,7 @@ improve its list, by the bound ``score <= |query| * |candidate|`` (Teflioudi et
 long-tailed popularity that skips most of the catalogue without changing the result.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from math import ceil
@@ -31,64 +32,116 @@ SMALLEST_QUERY_GROUP = 500
 # A task gets at most about this many excluded pairs for each vector of a full block.
 EXCLUSIONS_PER_VECTOR = 32
 
-_BEST = "query long, candidate long, rank long, score double"
+BEST = "query long, candidate long, rank long, score double"
 _SUMMARIES = "query long, n_scored long, n_positive long, total double, least double, most double"
 _STANDINGS = "query long, n_scored long, n_above long, n_level long, n_level_before long"
 
 
-class VectorIndex:
-    """Candidate vectors arranged for search.
+class BlockedCandidates(ABC):
+    """Candidate vectors in blocks of bounded size, and the tasks in which queries meet them."""
 
-    Inputs are taken by position: vectors as an id and an ``array<double>``, pairs as a query id
-    and a candidate id. Scores compare at nine decimals, ties going to the lower candidate id.
-    """
-
-    def __init__(self, candidates: DataFrame):
+    def __init__(self, candidates: DataFrame, size: int | None = None):
         self._spark = candidates.sparkSession
         self._block_size = SCORING_BLOCK.of(self._spark)
-        candidates = _as_vectors(candidates, "candidate")
-        self.size: int = candidates.count()
+        candidates = as_vectors(candidates, "candidate")
+        self.size: int = candidates.count() if size is None else size
         self._n_blocks = max(1, ceil(self.size / self._block_size))
         if self._n_blocks == 1:
             self._candidates = candidates.withColumn("block", F.lit(0))
         else:
             self._candidates = self._cut_into_blocks(candidates)
 
+    @abstractmethod
+    def _cut_into_blocks(self, candidates: DataFrame) -> DataFrame:
+        """The stored candidates with their ``block``."""
+
+    def _in_blocks(self, numbered: DataFrame) -> DataFrame:
+        block = F.floor(F.col("place") / self._block_size).cast("int")
+        return materialize(numbered.withColumn("block", block).drop("place"))
+
+    def _locate(self, pairs: DataFrame | None) -> DataFrame:
+        blocks = self._candidates.select("candidate", "block")
+        if pairs is None:
+            return blocks.withColumn("query", F.col("candidate")).where(F.lit(False))
+        if self._n_blocks == 1:
+            return pairs.toDF("query", "candidate").join(F.broadcast(blocks), "candidate")
+        return attach(pairs.toDF("query", "candidate"), blocks, "candidate")
+
+    def _count_groups(self, demand: list[int], excluded: DataFrame) -> list[int]:
+        """Into how many groups each block's queries are cut, so that their exclusions fit too."""
+        is_large = self._n_blocks > 1 or demand[0] > self._block_size // 4
+        n_excluded = dict(count_by(excluded, "block").collect()) if is_large else {}
+        n_groups = []
+        for block, n_queries in enumerate(demand):
+            for_queries = task_count(self._spark, n_queries, SMALLEST_QUERY_GROUP, self._block_size)
+            for_exclusions = ceil(n_excluded.get(block, 0) / (EXCLUSIONS_PER_VECTOR * self._block_size))
+            n_groups.append(min(n_queries, max(for_queries, for_exclusions)))
+        return n_groups
+
+    def _scan(
+        self,
+        queries: DataFrame,
+        excluded: DataFrame,
+        demand: list[int],
+        kernel: Callable[[ScoreTile], Iterator[dict]],
+        schema: str,
+    ) -> DataFrame:
+        """Run a kernel on every tile. ``demand`` tells how many queries visit each block."""
+        n_groups = self._count_groups(demand, excluded)
+        groups = F.get(constant(n_groups, "array<int>"), "block")
+        first_task = F.get(constant(accumulate(n_groups, initial=0), "array<int>"), "block")
+        own_task = (first_task + bucket_of(groups, "query")).alias("task")
+        every_task = F.explode(F.sequence(first_task, first_task + groups - 1)).alias("task")
+        # A range lets the scans skip the blocks before and after the visited ones.
+        visited = [block for block, n in enumerate(n_groups) if n]
+        is_visited = F.col("block").between(min(visited, default=0), max(visited, default=-1)) & (groups > 0)
+        inputs = [
+            queries.select("query", "vector", "bar", "rival", own_task),
+            self._candidates.where(is_visited).select("candidate", "vector", every_task),
+            excluded.where(is_visited).select("query", "candidate", own_task),
+        ]
+
+        def run(queries: pa.Table, candidates: pa.Table, excluded: pa.Table) -> Iterator[dict]:
+            if len(queries) and len(candidates):
+                yield from kernel(ScoreTile(queries, candidates, excluded))
+
+        return apply_per_task(inputs, max(1, sum(n_groups)), run, schema)
+
+
+class VectorIndex(BlockedCandidates):
+    """Candidate vectors arranged for exact search.
+
+    Inputs are taken by position: vectors as an id and an ``array<double>``, pairs as a query id
+    and a candidate id. Scores compare at nine decimals, ties going to the lower candidate id.
+    """
+
     def _cut_into_blocks(self, candidates: DataFrame) -> DataFrame:
         measured = materialize(candidates.withColumn("norm", norm(F.col("vector"))))
         lowest_ids = measured.select("candidate").orderBy("candidate").take(LOWEST_IDS)
         order = [F.col("candidate") > lowest_ids[-1][0], -F.col("norm"), "candidate"]
-        numbered = number_rows(measured, [], order, "block", start=0, stored=True)
-        block = F.floor(F.col("block") / self._block_size).cast("int")
-        return materialize(numbered.withColumn("block", block))
+        return self._in_blocks(number_rows(measured, [], order, "place", start=0, stored=True))
 
-    def top_k(
-        self, queries: DataFrame, excluded: DataFrame | None, k: int, cosine_limit: float = 1.0
-    ) -> DataFrame:
-        """Each query's ``k`` best candidates as ``query, candidate, rank, score``.
-
-        The search is exact by default. A ``cosine_limit`` below 1 assumes that no candidate not
-        yet scored points closer to the query than that, and so stops earlier.
-        """
+    def top_k(self, queries: DataFrame, excluded: DataFrame | None, k: int) -> DataFrame:
+        """Each query's ``k`` best candidates as ``query, candidate, rank, score``."""
         if k < 1:
             raise ValueError(f"the list length must be positive, not {k}")
 
         def kernel(tile: ScoreTile) -> Iterator[dict]:
-            return tile.best(k, cosine_limit)
+            return tile.best(k)
 
-        queries, excluded = _as_vectors(queries, "query"), self._locate(excluded)
+        queries, excluded = as_vectors(queries, "query"), self._locate(excluded)
         first = self._scan(
-            _without_rival(queries).withColumn("block", F.lit(0)),
+            without_rival(queries).withColumn("block", F.lit(0)),
             excluded.where(F.col("block") == 0),
             [queries.count()],
             kernel,
-            _BEST,
+            BEST,
         )
         if self._n_blocks == 1:
             return first
 
         first = materialize(first)
-        pending = materialize(self._unfinished(queries, first, k, cosine_limit))
+        pending = materialize(self._unfinished(queries, first, k))
         ending_at = dict(count_by(pending, "last_block").collect())
         if not ending_at:
             return first
@@ -100,14 +153,12 @@ class VectorIndex:
             ),
             [0, *reversed(demand)],
             kernel,
-            _BEST,
+            BEST,
         )
         entries = first.unionByName(later)
         return top_k(entries, ["query"], best_first("score", "candidate"), k, "rank")
 
-    def _unfinished(
-        self, queries: DataFrame, lists: DataFrame, k: int, cosine_limit: float
-    ) -> DataFrame:
+    def _unfinished(self, queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
         """The queries whose lists a later block may improve, with the last such block."""
         blocks = self._candidates.groupBy("block").agg(
             F.max("norm").alias("longest"), F.min("candidate").alias("lowest")
@@ -124,7 +175,7 @@ class VectorIndex:
             needed = F.col("bar") + (limit["lowest"] > F.col("rival")).cast("int")
             return F.rint(F.col("reach") * limit["longest"]) >= needed
 
-        reach = norm(F.col("vector")) * (cosine_limit * SAFETY * SCORE_SCALE)
+        reach = norm(F.col("vector")) * (SAFETY * SCORE_SCALE)
         return (
             queries.withColumn("reach", reach)
             .join(last_entries, "query", "left")
@@ -138,7 +189,7 @@ class VectorIndex:
 
         Queries without any candidate have no row.
         """
-        queries = _without_rival(_as_vectors(queries, "query"))
+        queries = without_rival(as_vectors(queries, "query"))
         parts = self._scan_all(queries, excluded, ScoreTile.summaries, _SUMMARIES)
         return (
             parts.where(F.col("n_scored") > 0)
@@ -163,7 +214,7 @@ class VectorIndex:
         target_vectors = self._candidates.select("candidate", F.col("vector").alias("target"))
         contests = materialize(
             attach(targets, target_vectors, "candidate")
-            .join(_as_vectors(queries, "query"), "query")
+            .join(as_vectors(queries, "query"), "query")
             .withColumn("score", dot("vector", "target"))
             .select("query", "vector", score_key("score").alias("bar"), F.col("candidate").alias("rival"))
         )
@@ -172,14 +223,6 @@ class VectorIndex:
         counts = parts.groupBy("query").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
         return contests.select("query", F.col("rival").alias("target")).join(counts, "query")
 
-    def _locate(self, pairs: DataFrame | None) -> DataFrame:
-        blocks = self._candidates.select("candidate", "block")
-        if pairs is None:
-            return blocks.withColumn("query", F.col("candidate")).where(F.lit(False))
-        if self._n_blocks == 1:
-            return pairs.toDF("query", "candidate").join(F.broadcast(blocks), "candidate")
-        return attach(pairs.toDF("query", "candidate"), blocks, "candidate")
-
     def _scan_all(
         self, queries: DataFrame, excluded: DataFrame, kernel: Callable, schema: str
     ) -> DataFrame:
@@ -189,50 +232,10 @@ class VectorIndex:
             queries.withColumn("block", blocks), self._locate(excluded), demand, kernel, schema
         )
 
-    def _count_groups(self, demand: list[int], excluded: DataFrame) -> list[int]:
-        """Into how many groups each block's queries are cut, so that their exclusions fit too."""
-        is_large = self._n_blocks > 1 or demand[0] > self._block_size // 4
-        n_excluded = dict(count_by(excluded, "block").collect()) if is_large else {}
-        n_groups = []
-        for block, n_queries in enumerate(demand):
-            for_queries = task_count(self._spark, n_queries, SMALLEST_QUERY_GROUP, self._block_size)
-            for_exclusions = ceil(n_excluded.get(block, 0) / (EXCLUSIONS_PER_VECTOR * self._block_size))
-            n_groups.append(min(n_queries, max(for_queries, for_exclusions)))
-        return n_groups
-
-    def _scan(
-        self,
-        queries: DataFrame,
-        excluded: DataFrame,
-        demand: list[int],
-        kernel: Callable[[ScoreTile], Iterator[dict]],
-        schema: str,
-    ) -> DataFrame:
-        """Run a kernel on every tile. ``demand`` tells how many queries visit each block."""
-        n_groups = self._count_groups(demand, excluded)
-        groups = F.get(constant(n_groups, "array<int>"), "block")
-        first_task = F.get(constant(accumulate(n_groups, initial=0), "array<int>"), "block")
-        own_task = (first_task + bucket_of(groups, "query")).alias("task")
-        every_task = F.explode(F.sequence(first_task, first_task + groups - 1)).alias("task")
-        # The visited blocks are consecutive, and a range lets the scans skip all others.
-        visited = [block for block, n in enumerate(n_groups) if n]
-        is_visited = F.col("block").between(min(visited, default=0), max(visited, default=-1))
-        inputs = [
-            queries.select("query", "vector", "bar", "rival", own_task),
-            self._candidates.where(is_visited).select("candidate", "vector", every_task),
-            excluded.where(is_visited).select("query", "candidate", own_task),
-        ]
-
-        def run(queries: pa.Table, candidates: pa.Table, excluded: pa.Table) -> Iterator[dict]:
-            if len(queries) and len(candidates):
-                yield from kernel(ScoreTile(queries, candidates, excluded))
-
-        return apply_per_task(inputs, max(1, sum(n_groups)), run, schema)
-
 
-def _as_vectors(vectors: DataFrame, id_name: str) -> DataFrame:
+def as_vectors(vectors: DataFrame, id_name: str) -> DataFrame:
     return vectors.toDF(id_name, "vector").withColumn(id_name, F.col(id_name).cast("long"))
 
 
-def _without_rival(queries: DataFrame) -> DataFrame:
+def without_rival(queries: DataFrame) -> DataFrame:
     return queries.withColumns({"bar": F.lit(float("-inf")), "rival": F.lit(0).cast("long")})

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, spread, uniform_draw
+from tastemill.core.groups import attach, spread, top_k
+from tastemill.core.parallel import in_parallel
 from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import dot, norm
 from tastemill.linalg import sparse
 from tastemill.linalg.best_match import best_matches
+from tastemill.linalg.clusters import ClusteredIndex
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.factors import FactorModel
 from tastemill.operators.lists import mask_seen, top_k_per_user
-from tastemill.schemas import PAIR, TOP_K
+from tastemill.schemas import LIST_COLUMNS, PAIR, TOP_K
 
-LIST_COLUMNS = [*PAIR, "rec_rank", "predicted_score"]
-
-CALIBRATION_USERS = 1_000
+STRETCHED_LENGTH = 1e6
 
 
 def score_pairs(model: FactorModel, pairs: DataFrame) -> DataFrame:
@@ -37,23 +37,27 @@ def recommend_approximately(
 ) -> DataFrame:
     """Full lists with true scores that hold about ``recall`` of the exact entries, or more.
 
-    The exact search stops only when no remaining item could win even if it pointed straight at
-    the user. Real items never do. Exact lists for a fixed sample of users show what cosine the
-    winners need, and the search for everyone assumes no more than that.
+    Items are clustered, and a user scores only the clusters that promise them most. Exact lists for a
+    fixed sample of users show how many clusters that takes.
     """
-    index, users, seen = VectorIndex(model.items), model.weighted_users(), seen.select(PAIR)
-    sample = users.where(uniform_draw(0, "user_idx") * users.count() < CALIBRATION_USERS)
-    winners = index.top_k(sample, attach(seen, sample, "user_idx", "left_semi"), k)
-    lists = (
-        attach(materialize(winners.toDF(*LIST_COLUMNS)), model.items, "item_idx")
-        .groupBy("user_idx")
-        .agg(F.min("predicted_score").alias("bar"), F.collect_list(norm(F.col("factors"))).alias("norms"))
-        .join(sample.select("user_idx", norm(F.col("vector")).alias("user_norm")), "user_idx")
-    )
-    needed = F.try_divide("bar", F.col("user_norm") * F.col("item_norm"))
-    [cosine] = lists.withColumn("item_norm", F.explode("norms")).agg(F.percentile(needed, recall)).first()
-    cosine_limit = cosine if cosine and cosine > 0 else 1.0
-    return index.top_k(users, seen, k, cosine_limit).toDF(*LIST_COLUMNS)
+    if model.width == 0 or model.items.isEmpty():
+        return recommend(model, seen, k)
+    users = model.weighted_users()
+    index, seen = in_parallel(seen.sparkSession, lambda: ClusteredIndex(model.items), lambda: materialize(seen[PAIR]))
+    return index.top_k(users, seen, k, index.probes_for(users, seen, k, recall)).toDF(*LIST_COLUMNS)
+
+
+def recommend_by_true_scores(model: FactorModel, seen: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Like ``recommend``, for models with vectors so short that nine decimals can't tell scores apart.
+
+    The search runs on user vectors stretched to one great length, which changes no order.
+    """
+    users = materialize(model.weighted_users().withColumn("shrink", norm(F.col("vector")) / STRETCHED_LENGTH))
+    stretched = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, F.col("shrink"))))
+    found = VectorIndex(model.items).top_k(users.select("user_idx", stretched), seen.select(PAIR), k)
+    lists = found.toDF(*LIST_COLUMNS).join(users.select("user_idx", "shrink"), "user_idx")
+    scored = lists.withColumn("predicted_score", F.col("predicted_score") * F.col("shrink"))
+    return top_k(scored, ["user_idx"], [F.desc("predicted_score"), "item_idx"], k, "rec_rank").select(LIST_COLUMNS)
 
 
 def item_audiences(model: FactorModel, seen: DataFrame, k: int = TOP_K) -> DataFrame:

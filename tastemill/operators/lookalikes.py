@@ -1,5 +1,7 @@
 """Pairs of users with nearly the same history."""
 
+from math import ceil, comb, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from tastemill.schemas import PAIR
 from tastemill.settings import CROWDED_BUCKET
 
 # A band's bucket is named after the history's lowest-hashing items. These are different items,
-# so a few best sellers cannot fill a bucket by themselves. At a Jaccard index of 0.6 a pair
-# shares a band's bucket at least one time in six, and escapes all bands 0.3% of the time.
-BANDS = 32
-ITEMS_PER_BAND = 3
+# so a few best sellers cannot fill a bucket by themselves.
+MOST_ITEMS_PER_BAND = 3
+
+# How often a pair just at the threshold may escape all bands.
+MISS_RATE = 0.003
 
 # Hashes beyond a history's lowest few dozen cannot name a bucket and are never gathered.
 HASHES_GATHERED = 32
@@ -34,7 +37,8 @@ def similar_users(interactions: DataFrame, threshold: float = 0.6, min_items: in
     leaders = users.groupBy("history", "n").agg(F.min("user_idx").alias("user_idx"))
     rows = materialize(attach(interactions.select(PAIR), leaders.drop("history"), "user_idx"))
 
-    matches = _confirm(_candidates(rows, threshold), rows).where(F.col("jaccard") >= threshold)
+    buckets = materialize(_band_buckets(rows, *bands_for(threshold, min_items)))
+    matches = _confirm(_candidates(buckets, rows, threshold), rows).where(F.col("jaccard") >= threshold)
     themselves = leaders.select("user_idx", F.col("user_idx").alias("b"), "n", F.lit(1.0))
     members = attach(users, leaders.withColumnRenamed("user_idx", "leader"), ["history", "n"])
     members = members.select("leader", "user_idx")
@@ -53,16 +57,32 @@ def similar_users(interactions: DataFrame, threshold: float = 0.6, min_items: in
     )
 
 
-def _band_buckets(rows: DataFrame) -> DataFrame:
-    lowest_hash = F.least(*(F.xxhash64(F.lit(band), "item_idx") for band in range(BANDS)))
+def bands_for(threshold: float, min_items: int) -> tuple[int, int]:
+    """The number of bands and of items per band that keep a matching pair within the miss rate.
+
+    Two different histories share a bucket if the lowest-hashing items of their union are common ones.
+    Bands get narrower until that happens one time in ten, even for the least lucky size of union.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must lie above 0 and up to 1, not {threshold}")
+    for width in range(min(MOST_ITEMS_PER_BAND, max(1, min_items)), 0, -1):
+        unions = range(min_items + 1, min_items + 100)
+        chance = min(comb(ceil(threshold * size - 1e-9), width) / comb(size, width) for size in unions)
+        if chance >= 0.1:
+            break
+    return ceil(log(MISS_RATE) / log(1 - min(chance, 0.9))), width
+
+
+def _band_buckets(rows: DataFrame, n_bands: int, items_per_band: int) -> DataFrame:
+    lowest_hash = F.least(*(F.xxhash64(F.lit(band), "item_idx") for band in range(n_bands)))
     is_low = lowest_hash / 2.0**64 + 0.5 <= HASHES_GATHERED / F.col("n")
     sketches = spread(rows.where(is_low), "user_idx").groupBy("user_idx", "n")
 
     def bucket(band: Column) -> Column:
         hashes = F.sort_array(F.transform("items", lambda item: F.xxhash64(band, item)))
-        return F.xxhash64(F.slice(hashes, 1, ITEMS_PER_BAND))
+        return F.xxhash64(F.slice(hashes, 1, items_per_band))
 
-    buckets = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), bucket))
+    buckets = F.explode(F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), bucket))
     return sketches.agg(F.collect_list("item_idx").alias("items")).select(
         "user_idx", "n", buckets.alias("bucket")
     )
@@ -76,9 +96,8 @@ def _rare_items(rows: DataFrame, users: DataFrame, threshold: float) -> DataFram
     return numbered.where(F.col("place") - 1 <= (1 - threshold) * F.col("n") + 1e-6).select(PAIR)
 
 
-def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
+def _candidates(buckets: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     """Pairs that share a bucket. Crowded buckets are split by rare items, which loses no match."""
-    buckets = materialize(_band_buckets(rows))
     is_crowded = F.col("size") > CROWDED_BUCKET.of(rows.sparkSession)
     crowded = Snapshot(count_by(buckets, "bucket", name="size").where(is_crowded))
     if crowded.count:

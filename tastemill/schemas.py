@@ -10,10 +10,13 @@ KINDS = {"user_idx": "user", "item_idx": "item"}
 
 RATING_COLUMNS = ["seq", *RAW_PAIR, "rating", "timestamp_ms"]
 INTERACTION_COLUMNS = ["seq", *PAIR, "rating", "timestamp_ms"]
+LIST_COLUMNS = [*PAIR, "rec_rank", "predicted_score"]
 
 RATINGS = "seq bigint, user_id string, parent_asin string, rating double, timestamp_ms bigint"
 INTERACTIONS = "seq bigint, user_idx bigint, item_idx bigint, rating double, timestamp_ms bigint"
 LINES = "line_id bigint, file_name string, raw_line string"
+RECOMMENDATIONS = "run_id bigint, user_idx bigint, item_idx bigint, rec_rank bigint, predicted_score double"
+MODEL_RUNS = "run_id bigint, run_name string, model_name string, factors bigint, top_k bigint, started_at timestamp"
 
 # The baseline model's size and list length.
 FACTORS = 50

@@ -32,9 +32,12 @@ TILE_CELLS = Setting("spark.tastemill.matrix.tileCells", 1_000_000)
 # What a decomposition may hold outside the executors. Beyond it the basis is partitioned.
 BROADCAST_BYTES = Setting("spark.tastemill.matrix.broadcastBytes", 256 * 2**20)
 
-# Histories longer than this get special treatment wherever items meet in pairs.
+# Histories longer than this are cut into pieces for random walks.
 LONG_HISTORY = Setting("spark.tastemill.pairs.longHistory", 1_000)
 
+# Entries of histories that one task receives when it counts which items are rated together.
+TILE_ENTRIES = Setting("spark.tastemill.pairs.tileEntries", 500_000)
+
 # Look-alike buckets with more users than this are split before users are compared.
 CROWDED_BUCKET = Setting("spark.tastemill.pairs.crowdedBucket", 64)
 

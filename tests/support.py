@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill import settings
@@ -20,6 +21,7 @@ TINY_LIMITS = {
     settings.TILE_CELLS.key: 100,
     settings.BROADCAST_BYTES.key: 0,
     settings.LONG_HISTORY.key: 6,
+    settings.TILE_ENTRIES.key: 24,
     settings.CROWDED_BUCKET.key: 2,
     settings.TASK_EDGES.key: 3,
     settings.BROADCAST_ROWS.key: 0,
@@ -28,6 +30,8 @@ TINY_LIMITS = {
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
