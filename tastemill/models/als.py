@@ -1,32 +1,32 @@
 """Regularized factor models by alternating least squares, as challengers to the SVD."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, bucket_of
-from tastemill.core.ordered import running_sums
-from tastemill.core.parallel import map_parallel
+from tastemill.core.parallel import in_parallel, map_parallel
 from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import MAX_STARS, MIN_STARS, is_valid
-from tastemill.functions.vectors import vector_sum, zeros
+from tastemill.functions.vectors import random_vector
+from tastemill.linalg.least_squares import Objective, RowSolver, gram_matrix
 from tastemill.models.biases import Biases, fit_biases
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import score_pairs
+from tastemill.operators.split import with_train_flag
 from tastemill.schemas import FACTORS, KINDS, PAIR
-from tastemill.settings import TILE_CELLS, task_count
 from tastemill.sources.formats import sink_parquet, small_table
+from tastemill.sources.releases import current_release, new_release
 from tastemill.sources.tables import table, table_path
 
-SMALLEST_BLOCK = 10_000
-
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """With ``confidence``, a row only signals interest and weighs that much more than no row."""
+    """``penalty`` weighs every squared vector. With ``confidence``, a row weighs that much more than no row,
+    which then counts as a 0; without it, absent rows are unknown."""
 
     factors: int
     penalty: float
@@ -36,57 +36,43 @@ class AlsSettings:
 
 
 # Chosen on each user's last row but one.
-INTEREST = AlsSettings(factors=FACTORS, penalty=3.0, sweeps=6, confidence=30.0)
-STARS = AlsSettings(factors=8, penalty=0.5, sweeps=5)
+INTEREST = AlsSettings(factors=FACTORS, penalty=100.0, sweeps=4, confidence=30.0)
 
+# How much stars depend on taste differs from log to log, so each fit picks one of these penalties.
+STARS = AlsSettings(factors=8, penalty=24.0, sweeps=4)
+STAR_PENALTIES = (24.0, 6.0, 1.5)
 
-def fit_als(cells: DataFrame, settings: AlsSettings) -> FactorModel:
-    """Factorize rows of ``user_idx, item_idx, value``.
-
-    MLlib takes 32-bit ids and solves each id within one task. So ids are renumbered, and a hot
-    id becomes several aliases that share its rows. Their vectors are combined afterwards: added
-    for interest, which they split among them, and averaged for stars.
-    """
-    spark, is_implicit = cells.sparkSession, settings.confidence is not None
-    stored = Snapshot(cells)
-    sigma = (1.0,) * settings.factors
-    if stored.count == 0:
-        users, items = (stored.rows.select(key, zeros(len(sigma)).alias("factors")) for key in PAIR)
-        return FactorModel(users, sigma, items)
-
-    aliases = dict(zip(PAIR, map_parallel(spark, partial(_aliases, stored.rows), PAIR)))
-    rows = stored.rows
-    for key in PAIR:
-        alias = (F.col("last_alias") - bucket_of(F.col("n_aliases"), *PAIR)).alias(KINDS[key])
-        rows = attach(rows, aliases[key], key).select(*rows.columns, alias)
-    n_blocks = task_count(spark, stored.count, SMALLEST_BLOCK, 8 * TILE_CELLS.of(spark))
-    fitted = ALS(
-        rank=settings.factors,
-        regParam=settings.penalty,
-        maxIter=settings.sweeps,
-        implicitPrefs=is_implicit,
-        alpha=settings.confidence or 1.0,
-        seed=settings.seed,
-        ratingCol="value",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-    ).fit(rows)
-
-    def combine(key: str, vectors: DataFrame) -> DataFrame:
-        ids = F.explode(F.sequence(F.col("last_alias") - F.col("n_aliases") + 1, "last_alias"))
-        share = F.lit(1.0) if is_implicit else 1 / F.col("n_aliases")
-        parts = aliases[key].select(key, ids.alias("id"), share.alias("share")).join(vectors, "id")
-        return parts.groupBy(key).agg(vector_sum("features", len(sigma), "share").alias("factors"))
-
-    return FactorModel(
-        combine("user_idx", fitted.userFactors), sigma, combine("item_idx", fitted.itemFactors)
-    )
+
+class Factorization:
+    """Rows of ``user_idx, item_idx, value``, laid out for any number of fits."""
+
+    def __init__(self, cells: DataFrame):
+        self._cells = Snapshot(cells)
+        both_ways = [self._cells.rows.select(*keys, "value").toDF("row", "col", "value") for keys in (PAIR, PAIR[::-1])]
+        self._solvers = map_parallel(cells.sparkSession, partial(RowSolver, n_cells=self._cells.count), both_ways)
+
+    def fit(self, settings: AlsSettings) -> FactorModel:
+        """Solve users and items in turn. Every step is stored, so a lost executor costs one at most."""
+        items = self._cells.rows.select("item_idx").distinct()
+        start = random_vector(settings.factors, F.lit(settings.seed), F.col("item_idx"))
+        users = items = Snapshot(items.withColumn("vector", start))
+        for _ in range(settings.sweeps if self._cells.count else 0):
+            former, users = users, items.advance(self._solvers[0].solve(items, _objective(items, settings)))
+            items = former.advance(self._solvers[1].solve(users, _objective(users, settings)))
+        sigma = (1.0,) * settings.factors
+        return FactorModel(users.rows.toDF("user_idx", "factors"), sigma, items.rows.toDF("item_idx", "factors"))
+
+
+def _objective(fixed: Snapshot, settings: AlsSettings) -> Objective:
+    ridge = settings.penalty * np.eye(settings.factors)
+    if settings.confidence is None:
+        return Objective(ridge)
+    return Objective(ridge + gram_matrix(fixed.rows, settings.factors), settings.confidence, 1 + settings.confidence)
 
 
-def _aliases(cells: DataFrame, key: str) -> DataFrame:
-    n_aliases = F.ceil(F.count("*") / TILE_CELLS.of(cells.sparkSession)).alias("n_aliases")
-    sizes = cells.groupBy(key).agg(n_aliases)
-    return materialize(running_sums(sizes, [], [key], {"last_alias": F.col("n_aliases")}))
+def fit_als(cells: DataFrame, settings: AlsSettings) -> FactorModel:
+    """Factorize rows of ``user_idx, item_idx, value``. The result doesn't depend on how work is cut."""
+    return Factorization(cells).fit(settings)
 
 
 def fit_interest_model(train: DataFrame, settings: AlsSettings = INTEREST) -> FactorModel:
@@ -94,6 +80,29 @@ def fit_interest_model(train: DataFrame, settings: AlsSettings = INTEREST) -> Fa
     return fit_als(train.select(*PAIR, F.lit(1.0).alias("value")), settings)
 
 
+def _residuals(rows: DataFrame, biases: Biases) -> DataFrame:
+    residual = F.col("rating") - F.lit(biases.mean) - F.col("offset")
+    return biases.with_offset(rows.where(is_valid())).select(*PAIR, residual.alias("value"))
+
+
+def tune_stars(train: DataFrame, penalties: Sequence[float] = STAR_PENALTIES) -> AlsSettings:
+    """The settings that best predict each user's last rated train row from the others."""
+    rated = materialize(with_train_flag(train.where(is_valid())))
+    biases = fit_biases(rated.where("is_train"), tolerance=0.01)
+    problem, validation = in_parallel(
+        train.sparkSession,
+        lambda: Factorization(_residuals(rated.where("is_train"), biases)),
+        lambda: materialize(_residuals(rated.where("NOT is_train"), biases)),
+    )
+
+    def error(settings: AlsSettings) -> float:
+        scored = score_pairs(problem.fit(settings), validation)
+        return scored.agg(F.sum((F.col("predicted_score") - F.col("value")) ** 2)).first()[0] or 0.0
+
+    trials = [replace(STARS, penalty=penalty) for penalty in penalties]
+    return trials[np.argmin(map_parallel(train.sparkSession, error, trials))]
+
+
 @dataclass(frozen=True)
 class StarModel:
     """Predicts stars as mean plus biases plus a factor model of what those leave unexplained."""
@@ -104,9 +113,7 @@ class StarModel:
     @classmethod
     def fit(cls, train: DataFrame, settings: AlsSettings = STARS) -> "StarModel":
         biases = fit_biases(train, tolerance=0.01)
-        residual = F.col("rating") - F.lit(biases.mean) - F.col("offset")
-        rated = biases.with_offset(train.where(is_valid()))
-        return cls(biases, fit_als(rated.select(*PAIR, residual.alias("value")), settings))
+        return cls(biases, fit_als(_residuals(train, biases), settings))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` to distinct pairs, also where the user or item is unknown."""
@@ -119,15 +126,17 @@ class StarModel:
 
     def save(self, folder: str) -> "StarModel":
         spark, mean = self.tastes.users.sparkSession, self.biases.mean
-        sink_parquet(small_table(spark, [[mean]], "mean double"), table_path(folder, "mean"))
-        sides = {
-            key: sink_parquet(side, table_path(folder, f"{KINDS[key]}_biases"))
-            for key, side in self.biases.sides.items()
-        }
-        return StarModel(Biases(mean, sides), self.tastes.save(folder))
+        with new_release(spark, folder) as release:
+            sink_parquet(small_table(spark, [[mean]], "mean double"), table_path(release, "mean"))
+            sides = {
+                key: sink_parquet(side, table_path(release, f"{KINDS[key]}_biases"))
+                for key, side in self.biases.sides.items()
+            }
+            return StarModel(Biases(mean, sides), self.tastes.write_tables(release))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StarModel":
-        sides = {key: table(spark, folder, f"{kind}_biases") for key, kind in KINDS.items()}
-        [mean] = table(spark, folder, "mean").first()
-        return cls(Biases(mean, sides), FactorModel.load(spark, folder))
+        release = current_release(spark, folder)
+        sides = {key: table(spark, release, f"{kind}_biases") for key, kind in KINDS.items()}
+        [mean] = table(spark, release, "mean").first()
+        return cls(Biases(mean, sides), FactorModel.load(spark, release))

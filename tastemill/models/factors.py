@@ -10,6 +10,7 @@ from tastemill.core.parallel import map_parallel
 from tastemill.core.scratch import materialize
 from tastemill.functions.vectors import is_nonzero, times, unit
 from tastemill.sources.formats import sink_parquet, small_table
+from tastemill.sources.releases import current_release, new_release
 from tastemill.sources.tables import table, table_path
 
 
@@ -42,6 +43,7 @@ class FactorModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
+        folder = current_release(spark, folder)
         return cls(
             table(spark, folder, "user_factors").select("user_idx", "factors"),
             load_sigma(spark, folder),
@@ -49,7 +51,11 @@ class FactorModel:
         )
 
     def save(self, folder: str) -> "FactorModel":
-        """Write the three tables and return the model as stored."""
+        """Publish the three tables in one step, and return the model as stored."""
+        with new_release(self.users.sparkSession, folder) as release:
+            return self.write_tables(release)
+
+    def write_tables(self, folder: str) -> "FactorModel":
         tables = [self.users, self.items, self.singular_values()]
         paths = [table_path(folder, name) for name in ("user_factors", "item_factors", "singular_values")]
         users, items, _ = map_parallel(self.users.sparkSession, sink_parquet, tables, paths)

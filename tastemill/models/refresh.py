@@ -15,7 +15,7 @@ from tastemill.schemas import PAIR
 
 
 def refresh(
-    model: FactorModel, interactions: DataFrame, min_agreement: float = 0.0, step: float = 0.5
+    model: FactorModel, interactions: DataFrame, min_agreement: float = 0.3, step: float = 0.75
 ) -> tuple[FactorModel, DataFrame]:
     """The updated model, and each user's and item's ``status``, ``agreement`` and ``factors``.
 

@@ -5,17 +5,18 @@ from functools import partial
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemill.core.groups import attach, bucket_of, count_by
-from tastemill.core.ordered import number_rows
+from tastemill.core.ordered import number_rows, running_sums
 from tastemill.core.parallel import map_parallel
 from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import finite_or_zero
 from tastemill.functions.vectors import constant
-from tastemill.operators.lists import list_entries, mask_seen
+from tastemill.operators.lists import mask_seen
 from tastemill.operators.neighbors import transitions
 from tastemill.operators.split import holdout_last
 from tastemill.schemas import PAIR
@@ -23,30 +24,34 @@ from tastemill.sources.formats import scan_parquet, sink_parquet, small_table
 
 FOLDS = 3
 
-# The largest runs get features of their own; any others count through the shared features.
-NAMED_RUNS = 16
-
-# List positions beyond this all get the feature value 0.
-TELLING_POSITIONS = 100
+# For every run: whether it proposes the pair, one over its position, and its damped score.
+SIGNALS_PER_RUN = 3
 
 _STORED = "fold int, runs array<long>, intercept double, weights array<double>"
 
 
-def largest_runs(proposals: DataFrame) -> list[int]:
-    """The runs that get features of their own."""
-    sizes = count_by(proposals, "run_id").orderBy(F.desc("n"), "run_id")
-    return [row.run_id for row in sizes.take(NAMED_RUNS)]
+def proposing_runs(proposals: DataFrame) -> list[int]:
+    """All runs that have a list, in ascending order. Each gets weights of its own."""
+    return sorted(row.run_id for row in proposals.select("run_id").distinct().collect())
 
 
 def candidate_features(proposals: DataFrame, train: DataFrame, runs: list[int]) -> DataFrame:
-    """The unseen proposed pairs with ``features``, which come from runs and train rows only."""
+    """The unseen proposed pairs with their features, which come from runs and train rows only.
+
+    ``features`` holds those that all pairs have. ``signals`` is sparse: it maps the places of the proposing
+    runs' features to their values, so a pair's size doesn't grow with the number of other runs.
+    """
     train = materialize(train.drop("rating"))
-    positions = list_entries(proposals, TELLING_POSITIONS)
-    evidence = proposals.unionByName(positions, allowMissingColumns=True)
-    signals = [F.lit(1.0), 1 / F.col("position"), F.asinh(finite_or_zero("predicted_score"))]
-    from_runs = [F.max(F.when(F.col("run_id") == run, s)) for run in runs for s in signals]
-    from_runs.append(F.sum(1 / F.col("position")))
-    candidates = mask_seen(evidence.groupBy(PAIR).agg(_zero_filled(*from_runs).alias("features")), train)
+    score = F.asinh(finite_or_zero("predicted_score"))
+    entries = proposals.groupBy("run_id", *PAIR, "rec_rank").agg(F.count("*").alias("n"), F.max(score).alias("score"))
+    placed = running_sums(entries, ["run_id", "user_idx"], ["rec_rank", "item_idx"], {"reached": F.col("n")})
+    closeness = F.max(1 / (F.col("reached") - F.col("n") + 1)).alias("closeness")
+    by_run = placed.groupBy("run_id", *PAIR).agg(closeness, F.max("score").alias("score"))
+    first_place = (F.array_position(constant(runs, "array<long>"), F.col("run_id")).cast("int") - 1) * SIGNALS_PER_RUN
+    values = [F.lit(1.0), F.col("closeness"), F.col("score")]
+    own = F.array(*(F.struct((first_place + n).alias("place"), v.alias("value")) for n, v in enumerate(values)))
+    signals = F.map_from_entries(F.sort_array(F.flatten(F.collect_list(own)))).alias("signals")
+    candidates = mask_seen(by_run.groupBy(PAIR).agg(signals, F.array(F.sum("closeness")).alias("features")), train)
 
     users = holdout_last(train).select("user_idx", F.col("item_idx").alias("last_item"))
     users = users.join(count_by(train, "user_idx", name="activity"), "user_idx")
@@ -55,14 +60,14 @@ def candidate_features(proposals: DataFrame, train: DataFrame, runs: list[int])
     candidates = attach(candidates, count_by(train, "item_idx", name="audience"), "item_idx", "left")
     candidates = attach(candidates, follows, ["last_item", "item_idx"], "left")
     from_train = _zero_filled(*map(F.log1p, ("activity", "audience", "follows")))
-    return candidates.select(*PAIR, F.concat("features", from_train).alias("features"))
+    return candidates.select(*PAIR, F.concat("features", from_train).alias("features"), "signals")
 
 
 def with_labels(candidates: DataFrame, test: DataFrame) -> DataFrame:
     """The candidates of users with a held-out row; ``is_target`` marks the held-out pair."""
     targets = test.select("user_idx", F.col("item_idx").alias("target"))
     is_target = (F.col("item_idx") == F.col("target")).alias("is_target")
-    return attach(candidates, targets, "user_idx").select(*PAIR, is_target, "features")
+    return attach(candidates, targets, "user_idx").select(*PAIR, is_target, "features", "signals")
 
 
 def _zero_filled(*values: Column) -> Column:
@@ -83,17 +88,17 @@ class Reranker:
 
     @classmethod
     def fit(cls, examples: DataFrame, runs: list[int], penalty: float = 1e-3) -> "Reranker":
-        """Learn from candidates with ``features`` and the label ``is_target``."""
+        """Learn from candidates with ``features``, ``signals`` and the label ``is_target``."""
         others = [examples.where(_fold() != fold) for fold in range(FOLDS)]
-        models = map_parallel(examples.sparkSession, partial(_fit_logistic, penalty=penalty), others)
+        models = map_parallel(examples.sparkSession, partial(_fit_logistic, runs=runs, penalty=penalty), others)
         return cls(runs, [model[0] for model in models], [model[1] for model in models])
 
     def rank(self, candidates: DataFrame) -> DataFrame:
-        """Replace ``features`` by a ``probability`` and each user's ``rec_rank``."""
+        """Replace the features by a ``probability`` and each user's ``rec_rank``."""
         weights = F.get(constant(self.weights, "array<array<double>>"), _fold())
-        terms = F.zip_with("features", weights, lambda x, w: F.coalesce(x * w, F.lit(0.0)))
+        terms = F.zip_with(*_all_features(self.runs), lambda place, x: F.zeroifnull(x * F.get(weights, place)))
         logit = F.aggregate(terms, F.get(constant(self.intercepts), _fold()), lambda a, b: a + b)
-        scored = candidates.withColumn("probability", 1 / (1 + F.exp(-logit))).drop("features")
+        scored = candidates.withColumn("probability", 1 / (1 + F.exp(-logit))).drop("features", "signals")
         return number_rows(scored, ["user_idx"], [-F.col("probability"), "item_idx"], "rec_rank")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -106,14 +111,23 @@ class Reranker:
         return cls(folds[0].runs, [fold.intercept for fold in folds], [fold.weights for fold in folds])
 
 
-def _fit_logistic(examples: DataFrame, penalty: float) -> tuple[float, list[float]]:
+def _all_features(runs: list[int]) -> tuple[Column, Column]:
+    """The places and values of a pair's features, those that all pairs have coming after the runs'."""
+    first = SIGNALS_PER_RUN * len(runs)
+    places = F.concat(F.map_keys("signals"), F.transform("features", lambda _, place: place + first))
+    return places, F.concat(F.map_values("signals"), "features")
+
+
+def _fit_logistic(examples: DataFrame, runs: list[int], penalty: float) -> tuple[float, list[float]]:
     """Intercept and weights. With a single class, only the smoothed base rate can be learned."""
     n_rows, n_targets = examples.agg(F.count("*"), F.count_if("is_target")).first()
     if n_targets in (0, n_rows):
         return log((n_targets + 0.5) / (n_rows - n_targets + 0.5)), []
-    labelled = examples.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.col("is_target").cast("double").alias("label"),
-    )
+    places, values = _all_features(runs)
+    size = F.array_max(places) + 1
+    # JSON is the one way from columns to a sparse MLlib vector that stays in the JVM.
+    sparse = F.struct(F.lit(0).alias("type"), size.alias("size"), places.alias("indices"), values.alias("values"))
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("features"))), StructType().add("features", VectorUDT()))
+    labelled = examples.select(parsed["features"].alias("features"), F.col("is_target").cast("double").alias("label"))
     model = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-5).fit(labelled)
     return model.intercept, model.coefficients.toArray().tolist()

@@ -1,6 +1,7 @@
 """Plain single-machine versions of the computations, for tables that fit in memory."""
 
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,7 @@ def low_rank(matrix: np.ndarray, rank: int) -> np.ndarray:
 
 
 def saved_model(folder: str) -> tuple[Grid, np.ndarray, np.ndarray, np.ndarray]:
+    folder = max(Path(folder).glob("release-*"), default=folder)
     users = load(folder, "user_factors").sort_values("user_idx")
     items = load(folder, "item_factors").sort_values("item_idx")
     sigma = load(folder, "singular_values").sort_values("factor")["sigma"].to_numpy()

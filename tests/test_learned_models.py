@@ -5,12 +5,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.core.scratch import materialize
 from tastemill.models import als, refresh, reranker, segments
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import recommend
 from tastemill.models.svd import fit_svd
 from tastemill.plans import train
 from tastemill.queries import saved_model, training
+from tastemill.schemas import INTERACTIONS, RECOMMENDATIONS
+from tastemill.session import configured
+from tastemill.settings import TILE_CELLS
 from tastemill.sources.records import scan_runs
 from tastemill.sources.tables import table, table_path
 from tests import brute_force
@@ -42,19 +46,41 @@ def test_interest_model_beats_random_lists(spark, tastes, tmp_path):
     grid, scores = brute_force.saved_scores(tmp_path)
     assert set(grid.users) == set(seen["user_idx"]) and set(grid.items) == set(seen["item_idx"])
     assert brute_force.share_of_good_entries(lists, grid, grid.masked(scores, seen), 1e-9) == 1
+    assert (lists.sort_values("rec_rank").groupby("user_idx")["predicted_score"].diff().dropna() <= 0).all()
+    np.testing.assert_allclose(lists["predicted_score"], scores[grid.cells(lists)], rtol=1e-9)
     hit_rate = len(pairs(lists) & pairs(test)) / len(grid.users)
     assert hit_rate > 5 * 10 / len(grid.items)
     [run] = scan_runs(spark, str(tmp_path / "runs")).collect()
     assert run.metrics["hit_rate_at_10"] == pytest.approx(hit_rate) and run.parameters["factors"] == "50"
 
 
-def test_aliases_of_a_hot_item_give_one_vector_that_fits(spark, tiny_limits):
-    cells = [(user, item, 2.0 - user % 2) for user in range(400) for item in (2**40, user % 7)]
+@pytest.mark.parametrize("confidence", [None, 5.0])
+def test_cutting_up_a_hot_item_changes_no_vector(spark, confidence):
+    cells = [(user, item, 2.0 - user % 2) for user in range(150) for item in (2**40, user % 7)]
     frame = spark.createDataFrame(cells, "user_idx long, item_idx long, value double")
-    model = als.fit_als(frame, als.AlsSettings(factors=2, penalty=0.01, sweeps=6, confidence=1.0))
-    users, items = (fetch(side).set_index(side.columns[0])["factors"] for side in (model.users, model.items))
-    assert len(users) == 400 and len(items) == 8
-    assert np.mean(np.stack(users) @ items[2**40]) > np.mean(np.stack(users) @ items[0]) > 0
+    settings, fits = als.AlsSettings(factors=3, penalty=0.5, sweeps=2, confidence=confidence), []
+    for limits in ({}, {TILE_CELLS.key: 200}):
+        with configured(spark, limits):
+            model = als.fit_als(frame, settings)
+        fits.append([np.stack(fetch(side.sort(side[0]))["factors"]) for side in (model.users, model.items)])
+    for whole, cut in zip(*fits):
+        np.testing.assert_allclose(cut, whole, atol=1e-9)
+    (users, items), weight = fits[1], 1 + (confidence or 0)
+    best = np.linalg.solve(weight * users.T @ users + 0.5 * np.eye(3), weight * users.T @ (2.0 - np.arange(150) % 2))
+    np.testing.assert_allclose(items[-1], best, atol=1e-9)
+
+
+def test_star_model_beats_its_biases_on_planted_tastes(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    stars = 3 + 0.7 * rng.choice([-1, 1], (150, 2)) @ rng.choice([-1, 1], (2, 60)) + rng.normal(0, 0.2, (150, 60))
+    rated = rng.permutation(np.argwhere(rng.random(stars.shape) < 0.4)).tolist()
+    rows = [(seq, user, item, float(stars[user, item]), seq) for seq, (user, item) in enumerate(rated)]
+    spark.createDataFrame(rows, INTERACTIONS).coalesce(1).write.parquet(str(tmp_path / "log"))
+    found = train.train_star_model(spark, str(tmp_path / "log"), str(tmp_path))
+    biases = als.StarModel.load(spark, str(tmp_path)).biases
+    both = fetch(biases.with_offset(found))
+    with_tastes, without = (np.std(both["rating"] - guess) for guess in (both["predicted_rating"], both["offset"]))
+    assert with_tastes < 0.5 * without
 
 
 def test_star_model_beats_the_mean_and_survives_saving(spark, tastes, tmp_path):
@@ -89,11 +115,28 @@ def test_a_users_own_label_does_not_reach_their_probabilities(spark):
     rng = np.random.default_rng(0)
     rows = [(user, item, item == user % 3, rng.random(2).tolist()) for user in range(60) for item in range(3)]
     examples = spark.createDataFrame(rows, "user_idx long, item_idx long, is_target boolean, features array<double>")
+    examples = examples.withColumn("signals", F.create_map().cast("map<int, double>"))
     flipped = examples.withColumn("is_target", F.col("is_target") != (F.col("user_idx") == 7))
     own = [reranker.Reranker.fit(rows, []).rank(examples).where("user_idx = 7") for rows in (examples, flipped)]
     assert_rows(*own)
 
 
+def test_the_smallest_run_and_late_positions_count(spark):
+    """Sixteen runs list items in a useless order. Only the end of the seventeenth run's lists tells the target."""
+    users, items = range(24), range(150)
+    useless = [(run, user, item, item, 1.0) for run in range(16) for user in users for item in range(151)]
+    telling = [(16, user, (user + 1 + place) % 150, place, float(place == 149)) for user in users for place in items]
+    proposals = spark.createDataFrame(pd.DataFrame(useless + telling), RECOMMENDATIONS)
+    runs = reranker.proposing_runs(proposals)
+    candidates = reranker.candidate_features(proposals, spark.createDataFrame([], INTERACTIONS), runs)
+    targets = spark.range(24).selectExpr("id AS user_idx", "id AS item_idx")
+    examples = materialize(reranker.with_labels(candidates, targets))
+    closeness = F.col("signals")[16 * reranker.SIGNALS_PER_RUN + 1]
+    assert_rows(examples.where("is_target").select(closeness), [(1 / 150,)] * 24)
+    ranked = reranker.Reranker.fit(examples, runs).rank(examples)
+    assert_rows(ranked.where("is_target").select("rec_rank"), [(1,)] * 24)
+
+
 def assert_segments(found: pd.DataFrame, vectors: np.ndarray, n_segments: int) -> None:
     found, lengths = found.sort_values("user_idx"), np.linalg.norm(vectors, axis=1)
     assert np.array_equal(found["segment"].isna(), lengths == 0)
@@ -111,6 +154,15 @@ def test_taste_segments(spark, folder):
     assert_segments(fetch(saved_model.user_taste_segments(spark, folder)), users * sigma, 20)
 
 
+def test_saved_centres_are_the_means_of_their_segments(spark, tmp_path):
+    grid, users, sigma, _ = brute_force.saved_model(data_dir("sf0.001"))
+    found = fetch(train.segment_users(spark, data_dir("sf0.001"), str(tmp_path), k=4)).dropna()
+    points = (users * sigma)[grid.users.get_indexer(found["user_idx"])]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    means = [(n, points[found["segment"] == n].mean(axis=0).tolist()) for n in range(4)]
+    assert_rows(spark.read.parquet(str(tmp_path)).select("segment", "centre"), means)
+
+
 @pytest.mark.parametrize(("n_groups", "noise"), [(3, 0.0), (20, 1e-3)])
 def test_segments_recover_planted_groups_of_unequal_size(spark, n_groups, noise):
     rng = np.random.default_rng(0)
@@ -161,3 +213,16 @@ def test_refresh_recovers_a_user_removed_from_an_exact_model(spark, tmp_path):
     refreshed, _ = refresh.refresh(FactorModel(exact.users.where("user_idx > 5"), exact.sigma, exact.items), rows)
     found, wanted = (np.stack(fetch(model.users).sort_values("user_idx")["factors"]) for model in (refreshed, exact))
     np.testing.assert_allclose(found, wanted, atol=1e-7)
+
+
+def test_refresh_follows_a_user_whose_taste_changed(spark):
+    def log(pairs: list[tuple[int, int]]):
+        return spark.createDataFrame([(*pair, 5.0) for pair in pairs], "user_idx long, item_idx long, rating double")
+
+    earlier = [(user, item) for user in range(40) for item in range(user % 2, 80, 2) if (user + item) % 7 and user]
+    earlier += [(0, 0), (0, 2)]
+    old, now = fit_svd(log(earlier), log(earlier), factors=2).model, log(earlier + [(0, i) for i in range(1, 40, 2)])
+    new, changes = refresh.refresh(old.materialized(), now)
+    assert_rows(changes.where("status != 'kept'").select("kind", "idx", "status"), [("user", 0, "updated")])
+    before, after = (fetch(recommend(model, now).where("user_idx = 0"))["item_idx"] % 2 for model in (old, new))
+    assert before.sum() == 0 and after.sum() == 10
