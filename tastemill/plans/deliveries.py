@@ -25,10 +25,10 @@ class IdDictionaries:
         """Store numbers for the rows' unknown ids, then add ``user_idx`` and ``item_idx``."""
 
         def extend(stored: VersionedTable, column: str) -> DataFrame:
-            known = stored.read(matching=rows.select(column).distinct())
-            additions = prepare.dictionary_additions(rows, known, column, stored.read().count(), by_arrival)
-            stored.commit(stored.next_version(), additions)
-            return stored.read()
+            version, known = stored.next_version(), materialize(stored.read(matching=rows.select(column).distinct()))
+            start = stored.read().count()
+            stored.commit(version, prepare.dictionary_additions(rows, known, column, start, by_arrival))
+            return known.union(stored.read(where=F.col(prepare.INDEX_OF[column]) >= start))
 
         users, items = map_parallel(rows.sparkSession, extend, [self.users, self.items], RAW_PAIR)
         return prepare.encode_ids(rows, users, items)

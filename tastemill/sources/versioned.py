@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,14 +41,17 @@ class VersionedTable:
     def next_version(self) -> int:
         return max((step.version + 1 for step in self._steps()), default=0)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The table now, or as it was ``before`` a version.
 
         ``matching`` keeps the rows that agree with it on its columns, which for a keyed table
         must be key columns. It applies before the steps are merged, so lookups shuffle little.
+        So does ``where``, which the scan uses to skip data; once true for a key, it must stay true.
         """
         steps = self._live_steps(before)
-        rows = self._scan(steps)
+        rows = self._scan(steps) if where is None else self._scan(steps).where(where)
         if matching is not None:
             rows = attach(rows, matching, matching.columns, "left_semi")
         if self._key and len(steps) > 1:

@@ -1,6 +1,9 @@
 """Stream jobs that monitor what users do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, first_per_group, top_k, union_all
@@ -13,6 +16,9 @@ from tastemill.operators.trends import sessions
 from tastemill.schemas import RATINGS, RAW_PAIR, TOP_K
 from tastemill.streaming.job import StreamJob
 
+# A pushed-down time filter has at most this many ranges; the narrowest gaps between them are bridged.
+MAX_PERIODS = 32
+
 
 class DailyActivity(StreamJob):
     """Daily volume and mean stars of a stream that arrives in ``seq`` order.
@@ -157,6 +163,7 @@ class UserSessions(StreamJob):
 
     Spark's session windows emit only closed sessions and drop late rows. Here a batch reopens
     the sessions around its rows and rebuilds just those, so a late row can join two into one.
+    Both tables are written in time order and read only around the batch's times.
     """
 
     KEY = ("user_id", "start_ms")
@@ -176,17 +183,22 @@ class UserSessions(StreamJob):
         return usable.select(*RAW_PAIR, "timestamp_ms")
 
     def process(self, batch: DataFrame, version: int) -> None:
-        low, high = F.col("low"), F.col("high")
+        low, high, time = F.col("low"), F.col("high"), F.col("timestamp_ms")
+        start, end = F.col("start_ms"), F.col("end_ms")
         touched = _spans(batch, "timestamp_ms", "timestamp_ms")
-        stored = self.sessions.read(before=version, matching=touched.select("user_id"))
-        is_near = (F.col("end_ms") >= low - self.gap_ms) & (F.col("start_ms") <= high + self.gap_ms)
+        around_batch = _periods(batch, time - self.gap_ms, time + self.gap_ms)
+        stored = self.sessions.read(version, touched.select("user_id"), _overlaps(around_batch, start, end))
+        is_near = (end >= low - self.gap_ms) & (start <= high + self.gap_ms)
         reopened = materialize(attach(stored, touched, "user_id").where(is_near))
-        earlier = attach(self.events.read(before=version), _spans(reopened, "start_ms", "end_ms"), "user_id")
-        their_rows = earlier.where(F.col("timestamp_ms").between(low, high)).select(batch.columns)
+        earlier = self.events.read(version, where=_overlaps(_periods(reopened, start, end), time, time))
+        days = F.explode(F.sequence(floor_to(start, DAY_MS), floor_to(end, DAY_MS), F.lit(DAY_MS))).alias("day")
+        dated = earlier.withColumn("day", floor_to(time, DAY_MS))
+        same_day = attach(dated, reopened.select("user_id", start, end, days), ["user_id", "day"])
+        their_rows = same_day.where(time.between(start, end)).select(batch.columns)
         rebuilt = materialize(sessions(their_rows.union(batch), self.gap_ms))
-        gone = reopened.select(*self.KEY).join(rebuilt, list(self.KEY), "left_anti")
-        self.events.commit(version, batch)
-        self.sessions.commit(version, rebuilt, removed=gone)
+        gone = reopened.select(*self.KEY, end).join(rebuilt, list(self.KEY), "left_anti")
+        self.events.commit(version, batch.sortWithinPartitions(time))
+        self.sessions.commit(version, rebuilt.sortWithinPartitions(start), removed=gone)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -194,3 +206,18 @@ class UserSessions(StreamJob):
 
 def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.groupBy("user_id").agg(F.min(start).alias("low"), F.max(end).alias("high"))
+
+
+def _periods(rows: DataFrame, start: Column, end: Column) -> list[tuple[int, int]]:
+    """A few time ranges that cover those of all rows. One row per calendar day is collected at most."""
+    by_day = rows.groupBy(floor_to(start, DAY_MS)).agg(F.min(start), F.max(end)).collect()
+    if not by_day:
+        return []
+    _, lows, highs = np.array(sorted(by_day)).T
+    highs = np.maximum.accumulate(highs)
+    breaks = np.sort(np.argsort(highs[:-1] - lows[1:])[: MAX_PERIODS - 1])
+    return list(zip(lows[[0, *breaks + 1]].tolist(), highs[[*breaks, -1]].tolist()))
+
+
+def _overlaps(periods: list[tuple[int, int]], start: Column, end: Column) -> Column:
+    return reduce(lambda found, period: found | ((end >= period[0]) & (start <= period[1])), periods, F.lit(False))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import bucket_of
+from tastemill.core.groups import bucket_of, count_by, union_all
 from tastemill.functions.ratings import has_ids, is_missing, is_out_of_range
 from tastemill.functions.times import DAY_MS
 from tastemill.operators.reviews import parse_reviews
@@ -39,8 +39,8 @@ class IngestRatings(StreamJob):
 class DedupRatings(StreamJob):
     """Passes on the first row of each pair: from its earliest batch, with the lowest ``seq``.
 
-    ``dropDuplicates`` would keep any of a batch's rows. So the state is a minimum instead, led by
-    the batch's time, and a row is new if that time is also the last at which the pair came.
+    ``dropDuplicates`` would keep any of a batch's rows. So the state counts each pair's rows instead,
+    and a pair is new if all of them are in the batch at hand.
     """
 
     output_mode = "update"
@@ -50,13 +50,13 @@ class DedupRatings(StreamJob):
         self.passed = self.table("passed", RATINGS)
 
     def transform(self, ratings: DataFrame) -> DataFrame:
-        first = F.min(F.struct("arrived", "seq", "rating", "timestamp_ms"))
-        stamped = ratings.where(has_ids()).withColumn("arrived", F.current_timestamp())
-        return stamped.groupBy(RAW_PAIR).agg(first.alias("first"), F.max("arrived").alias("last_seen"))
+        rows = ratings.where(has_ids())
+        return union_all([rows, count_by(rows, *RAW_PAIR, name="n_ever")])
 
     def process(self, batch: DataFrame, version: int) -> None:
-        fresh = batch.where(F.col("first.arrived") == F.col("last_seen"))
-        self.passed.commit(version, fresh.select(*RAW_PAIR, "first.*"))
+        first = F.min_by(F.struct("seq", "rating", "timestamp_ms"), "seq").alias("first")
+        pairs = batch.groupBy(RAW_PAIR).agg(first, (F.count("seq") == F.max("n_ever")).alias("is_new"))
+        self.passed.commit(version, pairs.where("is_new").select(*RAW_PAIR, "first.*"))
 
     def result(self) -> DataFrame:
         return self.passed.read().select(*RAW_PAIR, "seq", "rating", "timestamp_ms")

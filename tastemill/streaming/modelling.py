@@ -7,23 +7,13 @@ from tastemill.core.groups import count_by
 from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import discounted_gain, ordered_list
 from tastemill.linalg.search import VectorIndex
-from tastemill.models.scoring import LIST_COLUMNS, factor_count, rating_profiles
+from tastemill.models.scoring import factor_count, rating_profiles
 from tastemill.operators.evaluation import locate_hits
 from tastemill.operators.lists import ranked_lists
 from tastemill.operators.split import holdout_last
-from tastemill.schemas import INTERACTIONS, PAIR, TOP_K
-from tastemill.sources.versioned import VersionedTable
+from tastemill.schemas import INTERACTIONS, LIST_COLUMNS, PAIR, TOP_K
 from tastemill.streaming.job import StreamJob
-
-
-def _advance_last_rows(
-    last_rows: VersionedTable, batch: DataFrame, version: int
-) -> tuple[DataFrame, DataFrame]:
-    """Upsert the last rows of the batch's users, and return those before and after."""
-    former = materialize(last_rows.read(before=version, matching=batch.select("user_idx").distinct()))
-    current = materialize(holdout_last(former.unionByName(batch)))
-    last_rows.commit(version, current)
-    return former, current
+from tastemill.streaming.last_rows import with_former_last_rows
 
 
 class RollingSplit(StreamJob):
@@ -34,9 +24,13 @@ class RollingSplit(StreamJob):
         self.test = self.table("test", INTERACTIONS, key=["user_idx"])
         self.train = self.table("train", INTERACTIONS)
 
+    def transform(self, interactions: DataFrame) -> DataFrame:
+        return with_former_last_rows(interactions)
+
     def process(self, batch: DataFrame, version: int) -> None:
-        former, current = _advance_last_rows(self.test, batch, version)
-        self.train.commit(version, former.unionByName(batch).join(current, "seq", "left_anti"))
+        current = materialize(holdout_last(batch))
+        displaced = batch.join(current, "seq", "left_anti")
+        self.commit(version, {self.test: current.where("NOT is_former"), self.train: displaced})
 
     def result(self) -> DataFrame:
         sizes = count_by(self.train.read(), "user_idx", name="n_train")
@@ -53,16 +47,18 @@ class LiveEvaluation(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         self.lists = materialize(ranked_lists(recommendations, k))
-        self.targets = self.table("targets", INTERACTIONS, key=["user_idx"])
         self.tally = self.table("tally", "run_id bigint, hit_position bigint, n bigint")
         self.metrics = self.table(
             "metrics",
             f"run_id bigint, users_evaluated bigint, hits bigint, hit_rate_at_{k} double, ndcg_at_{k} double",
         )
 
+    def transform(self, interactions: DataFrame) -> DataFrame:
+        return with_former_last_rows(interactions)
+
     def process(self, batch: DataFrame, version: int) -> None:
         n, position = F.col("n"), F.col("hit_position")
-        former, current = _advance_last_rows(self.targets, batch, version)
+        former, current = batch.where("is_former"), holdout_last(batch)
         changes = current.withColumn("n", F.lit(1)).unionByName(former.withColumn("n", F.lit(-1)))
         tally = self.tally.read(before=version)
         counts = tally.union(locate_hits(changes, self.lists).select(tally.columns))

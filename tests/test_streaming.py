@@ -4,11 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tastemill.functions.times import DAY_MS
 from tastemill.queries import streams_sql as sql
+from tastemill.schemas import RATINGS
+from tastemill.session import configured
 from tastemill.sources.tables import table
+from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming import activity, intake, modelling
 from tastemill.streaming.replay import deliver, in_deliveries
-from tests.support import assert_matches_sql, stopping_before
+from tests.support import assert_matches_sql, assert_rows, stopping_before
 
 NEEDS_ORDER = (intake.DedupRatings, intake.EncodeIds, activity.DailyActivity)
 STATIC_TABLE = {modelling.LiveEvaluation: "recommendations", modelling.RefreshRecommendations: "item_factors"}
@@ -50,3 +54,48 @@ def test_job_survives_a_stop(spark, awkward_dir, tmp_path, job_class, log_names,
     job = restarted()
     deliver(job, *(log.limit(0) for log in second))
     assert_matches_sql(job.result(), statement, awkward_dir)
+
+
+def test_late_rows_are_kept_in_a_table_of_their_own(spark, tmp_path):
+    rows = [(seq, "u", "i", 5.0, day * DAY_MS) for seq, day in enumerate([20, 13, 12, 30, 22, 23])]
+    job = activity.DailyActivity(spark, str(tmp_path))
+    for delivery in (rows[:4], rows[4:]):
+        deliver(job, spark.createDataFrame(delivery, RATINGS))
+    assert_rows(job.late_rows.read(), [rows[2], rows[4]])
+
+
+def rows_scanned(lookup, folder: str) -> int:
+    """Run a lookup, and count the rows that its scans of a folder produce."""
+    with configured(lookup.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = lookup.select("*")._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size()) if "Scan parquet" in leaves.apply(n).nodeName()]
+    own = [scan for scan in scans if folder in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
+
+
+@pytest.mark.parametrize("job_class", [activity.UserSessions, modelling.RollingSplit, modelling.LiveEvaluation])
+def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, monkeypatch, job_class):
+    def log(first: int, stop: int):
+        ids = ["id % 50 AS user_idx", "id AS item_idx", "string(id % 50) AS user_id", "string(id) AS parent_asin"]
+        rows = spark.range(first, stop, numPartitions=1)
+        return rows.selectExpr("id AS seq", *ids, "5D AS rating", "id * 10000 AS timestamp_ms")
+
+    def rows_read(n_old: int) -> int:
+        lists = log(0, 50).selectExpr("1L AS run_id", "user_idx", "item_idx", "1L AS rec_rank")
+        job = job_class(spark, str(tmp_path / str(n_old)), *([lists] if job_class in STATIC_TABLE else []))
+        deliver(job, log(0, n_old).withColumn("user_idx", F.col("seq")).union(log(50_000, 50_100)))
+        read, counts = VersionedTable.read, []
+
+        def counted_read(*arguments, **options):
+            counts.append(rows_scanned(read(*arguments, **options), job.folder))
+            return read(*arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "read", counted_read)
+            deliver(job, log(50_100, 50_200))
+        return sum(counts)
+
+    with configured(spark, {"parquet.page.row.count.limit": 100}):
+        assert rows_read(2_000) == rows_read(20_000) < 2_000
