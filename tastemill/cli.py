@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill import queries, schemas
-from tastemill.plans import deliveries, evaluate, experiment, ingest, prepare, train, versioning
+from tastemill.plans import deliveries, evaluate, experiment, ingest, prepare, register, retrain, train, versioning
 from tastemill.plans import inspect as inspection
 from tastemill.session import build_session
-from tastemill.sources.formats import scan_parquet, scan_ratings, sink_parquet
+from tastemill.sources.formats import scan_parquet, sink_parquet
 from tastemill.sources.lines import scan_lines
+from tastemill.sources.rating_logs import read_ratings
 from tastemill.sources.records import LOG, scan_runs
-from tastemill.sources.tables import table
+from tastemill.sources.tables import table, table_path
 from tastemill.streaming import activity, intake, modelling
 from tastemill.streaming.replay import arriving_files
 
@@ -35,6 +36,11 @@ STREAM_JOBS = {
 }
 
 
+def inspect_csv(spark: SparkSession, exports_path: str) -> DataFrame:
+    """Show a CSV file or folder as it is: its first records, and every column with its type and kinds of value."""
+    return inspection.inspect_csv_lines(scan_lines(spark, exports_path))
+
+
 def ingest_ratings(spark: SparkSession, exports_path: str, output: str) -> DataFrame:
     """Load CSV exports with differing headers into a typed table and a quarantine."""
     return ingest.ingest_rating_lines(scan_lines(spark, exports_path), output)
@@ -50,17 +56,25 @@ def reviews_to_ratings(spark: SparkSession, dump_path: str, csv_path: str) -> Da
     return ingest.reviews_to_ratings(scan_lines(spark, dump_path), csv_path)
 
 
+def _delivered(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
+    """A delivery's rows. Its unreadable lines are added to the store's quarantine."""
+    log = read_ratings(spark, delivery_path)
+    if not log.unreadable.isEmpty():
+        log.unreadable.write.parquet(table_path(store, "quarantine"), mode="append")
+    return log.rows
+
+
 def append(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
     """Merge a delivery's unknown pairs into an encoded table, extending its dictionaries."""
     interactions = deliveries.InteractionStore(spark, store)
-    interactions.merge(scan_ratings(spark, delivery_path))
+    interactions.merge(_delivered(spark, delivery_path, store))
     return interactions.table.read()
 
 
 def upsert(spark: SparkSession, delivery_path: str, store: str) -> DataFrame:
     """Upsert a delivery into the table of each user's current rating per item."""
     current = deliveries.CurrentRatings(spark, store)
-    version = current.upsert(scan_ratings(spark, delivery_path))
+    version = current.upsert(_delivered(spark, delivery_path, store))
     return current.compared_with(version)
 
 
@@ -99,6 +113,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "profile": inspection.profile_ratings,
+    "inspect-csv": inspect_csv,
     "inspect-reviews": inspection.inspect_reviews,
     "ingest-ratings": ingest_ratings,
     "ingest-reviews": ingest_reviews,
@@ -111,6 +126,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "train": train.train_recommender,
     "recommend": train.recommend,
     "tune": train.tune_factors,
+    "train-popularity": train.train_popularity,
     "train-interest": train.train_interest_model,
     "train-stars": train.train_star_model,
     "train-reranker": train.train_reranker,
@@ -118,11 +134,14 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "segment": train.segment_users,
     "refresh": train.refresh_model,
     "evaluate": evaluate.evaluate_lists,
+    "start-register": register.start_register,
+    "leaderboard": register.leaderboard,
     "publish": evaluate.publish_lists,
     "experiment": experiment.run_experiment,
     "shop-lists": experiment.shop_lists,
     "runs": scan_runs,
     "append": append,
+    "retrain": retrain.retrain_after_delivery,
     "upsert": upsert,
     "backfill": backfill,
     "version": version,
@@ -146,6 +165,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(name, choices=CHOICES[name], metavar=name, help=", ".join(CHOICES[name]))
     elif default is parameter.empty:
         parser.add_argument(name)
+    elif default is False:
+        parser.add_argument(f"--{name.replace('_', '-')}", action="store_true")
     elif default is None:
         parser.add_argument(f"--{name.replace('_', '-')}")
     else:

@@ -42,9 +42,7 @@ def list_entries(recommendations: DataFrame, k: int = TOP_K, by: Sequence[str] =
 def ranked_lists(recommendations: DataFrame, k: int = TOP_K, by: Sequence[str] = RUN) -> DataFrame:
     """Each list's first ``k`` items as the array ``item_idxs``."""
     entries = list_entries(recommendations, k, by)
-    return entries.groupBy(*by, "user_idx").agg(
-        ordered_list("item_idx", "position").alias("item_idxs")
-    )
+    return entries.groupBy(*by, "user_idx").agg(ordered_list("item_idx", "position").alias("item_idxs"))
 
 
 def truncate_lists(lists: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -7,7 +7,7 @@ from tastemill.core.groups import attach, count_by, spread, top_k, union_all
 from tastemill.core.ordered import number_rows
 from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import ordered_list
-from tastemill.operators.lists import list_entries, mask_seen
+from tastemill.operators.lists import list_entries, mask_seen, truncate_lists
 from tastemill.operators.split import with_train_flag
 from tastemill.schemas import PAIR, TOP_K
 
@@ -56,9 +56,6 @@ def serving_lists(proposals: DataFrame, interactions: DataFrame, k: int = TOP_K)
     fillers = first_unseen(users, ranking, unavailable, k).select(
         *PAIR, (F.col("rec_rank") + k).alias("position")
     )
-    items = F.slice(F.array_compact(ordered_list("item_idx", "position")), 1, k)
-    return (
-        union_all([from_model, fillers, users])
-        .groupBy("user_idx")
-        .agg(items.alias("item_idxs"), F.count_if(F.col("position") <= k).alias("n_from_model"))
-    )
+    items = F.array_compact(ordered_list("item_idx", "position")).alias("item_idxs")
+    per_user = union_all([from_model, fillers, users]).groupBy("user_idx")
+    return truncate_lists(per_user.agg(items, F.count_if(F.col("position") <= k).alias("n_from_model")), k)

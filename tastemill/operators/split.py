@@ -34,7 +34,9 @@ def train_split(interactions: DataFrame) -> DataFrame:
 
 
 def with_train_flag(interactions: DataFrame) -> DataFrame:
-    """All rows, with ``is_train`` false on each user's last."""
+    """All rows, with ``is_train`` false on each user's last. Rows that are split already stay as they are."""
+    if "is_train" in interactions.columns:
+        return interactions
     held_out = holdout_last(interactions).select("seq", F.lit(False).alias("is_train"))
     return interactions.join(held_out, "seq", "left").fillna({"is_train": True})
 

@@ -1,4 +1,8 @@
-"""Fitting models, saving them and writing their lists."""
+"""Fitting models, saving them and writing their lists.
+
+``interactions_path`` is a Parquet table, a store of deliveries or a saved split. With ``register``, a
+job also adds its run and lists to the register in that folder.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -9,17 +13,19 @@ from pyspark.sql import functions as F
 from tastemill.core.groups import by_kind
 from tastemill.core.parallel import in_parallel
 from tastemill.core.scratch import materialize, scratch_scope
-from tastemill.functions.ranking import SCORE_SCALE, score_key
 from tastemill.functions.ratings import is_valid
 from tastemill.linalg.svd import EXACT
 from tastemill.models import als, embeddings, refresh, reranker, scoring, segments, svd
 from tastemill.models.factors import FactorModel, load_sigma
 from tastemill.operators.evaluation import hit_positions, list_quality, quality
 from tastemill.operators.matrix import matrix_stats
-from tastemill.operators.split import holdout_last, train_split
+from tastemill.operators.popularity import popularity_recommender
+from tastemill.plans.inputs import scan_interactions, scan_split
+from tastemill.plans.register import RunRegister
 from tastemill.schemas import FACTORS, PAIR, TOP_K
-from tastemill.sources.formats import scan_lists, scan_log, sink_parquet
+from tastemill.sources.formats import scan_lists, sink_parquet
 from tastemill.sources.records import as_dicts, record_run, report
+from tastemill.sources.releases import current_release
 from tastemill.sources.tables import table, table_path
 
 
@@ -32,8 +38,8 @@ def fit_factors(
     tolerance: float = EXACT,
 ) -> DataFrame:
     """Fit and save the SVD of the train rows; return its spectrum and the saved shape."""
-    interactions = scan_log(spark, interactions_path)
-    fit = svd.fit_svd(train_split(interactions), interactions, factors, tolerance)
+    split = scan_split(spark, interactions_path)
+    fit = svd.fit_svd(split.train, split.rows, factors, tolerance)
     fit.model.save(model_folder)
     shape = FactorModel.load(spark, model_folder).shape()
     report("saved model", **shape)
@@ -49,17 +55,32 @@ def train_recommender(
     lists_path: str,
     factors: int = FACTORS,
     k: int = TOP_K,
+    register: str | None = None,
 ) -> DataFrame:
     """Hold out each user's last row, fit and save the SVD, and write everyone's best unseen items."""
-    interactions = scan_log(spark, interactions_path)
-    train = train_split(interactions)
-    _, seen, model = in_parallel(
+    split = scan_split(spark, interactions_path)
+    _, model = in_parallel(
         spark,
-        lambda: report("training matrix", **matrix_stats(interactions).first().asDict()),
-        lambda: materialize(train.select(PAIR)),
-        lambda: svd.fit_svd(train, interactions, factors).model.save(model_folder),
+        lambda: report("training matrix", **matrix_stats(split.rows).first().asDict()),
+        lambda: svd.fit_svd(split.train, split.rows, factors).model.save(model_folder),
     )
-    return sink_parquet(scoring.recommend(model, seen, k), lists_path)
+    lists = sink_parquet(scoring.recommend(model, split.train, k), lists_path)
+    if register:
+        RunRegister(spark, register).add(f"svd-{factors}", "SVD", factors, k, lists)
+    return lists
+
+
+@scratch_scope()
+def train_popularity(
+    spark: SparkSession, interactions_path: str, lists_path: str, k: int = TOP_K, register: str | None = None
+) -> DataFrame:
+    """Write everyone's unseen items with the most train rows, the yardstick for other models."""
+    popular = popularity_recommender(scan_split(spark, interactions_path).rows, k)
+    score = F.col("popularity").cast("double").alias("predicted_score")
+    lists = sink_parquet(popular.select(*PAIR, "rec_rank", score), lists_path)
+    if register:
+        RunRegister(spark, register).add("popularity", "popularity", None, k, lists)
+    return lists
 
 
 @scratch_scope()
@@ -69,7 +90,7 @@ def recommend(
     """Write a saved model's best items outside each user's train rows, without retraining."""
     model = FactorModel.load(spark, model_folder)
     report("saved model", **model.shape())
-    train = train_split(scan_log(spark, interactions_path))
+    train = scan_split(spark, interactions_path, reused=False).train
     return sink_parquet(scoring.recommend(model, train, k), lists_path)
 
 
@@ -80,7 +101,7 @@ def tune_factors(
     sizes: Sequence[int] = (10, 25, 50, 100),
 ) -> DataFrame:
     """Try several SVD sizes on a validation item per user, and record every trial."""
-    trials = svd.tune_factors(scan_log(spark, interactions_path), sizes)
+    trials = svd.tune_factors(scan_interactions(spark, interactions_path), sizes)
     for metrics in as_dicts(trials):
         parameters = {name: metrics.pop(name) for name in ("n_factors", "chosen")}
         record_run(spark, runs_path, "svd-trial", parameters, metrics)
@@ -88,30 +109,31 @@ def tune_factors(
 
 
 @scratch_scope()
-def train_interest_model(spark: SparkSession, interactions_path: str, output: str) -> DataFrame:
+def train_interest_model(
+    spark: SparkSession, interactions_path: str, output: str, register: str | None = None
+) -> DataFrame:
     """Fit ALS on who rated what; ``output`` gets the model, its lists and the run's record."""
-    interactions = scan_log(spark, interactions_path)
-    train = materialize(train_split(interactions).select(PAIR))
-    model = als.fit_interest_model(train).save(output)
-    # The penalty shrinks some vectors to almost nothing. Their scores are stored as they were compared.
-    compared = score_key("predicted_score") / SCORE_SCALE
-    lists = scoring.recommend(model, train).withColumn("predicted_score", compared)
-    lists = sink_parquet(lists, table_path(output, "recommendations"))
-    [metrics] = as_dicts(hit_positions(holdout_last(interactions), lists, by=()).agg(*quality()))
+    split = scan_split(spark, interactions_path)
+    model = als.fit_interest_model(split.train).save(output)
+    lists = sink_parquet(scoring.recommend_by_true_scores(model, split.train), table_path(output, "recommendations"))
+    [metrics] = as_dicts(hit_positions(split.test, lists, by=()).agg(*quality()))
     record_run(spark, f"{output}/runs", "implicit-als", asdict(als.INTEREST), metrics)
+    if register:
+        RunRegister(spark, register).add("implicit-als", "ALS", model.width, TOP_K, lists)
     return lists
 
 
 @scratch_scope()
 def train_star_model(spark: SparkSession, interactions_path: str, output: str) -> DataFrame:
-    """Fit a model of the stars given; ``output`` gets it, its test predictions and its error."""
-    interactions = scan_log(spark, interactions_path)
-    model = als.StarModel.fit(train_split(interactions)).save(output)
-    test = holdout_last(interactions).where(is_valid()).select(*PAIR, "rating")
+    """Tune and fit a model of the stars given; ``output`` gets it, its test predictions and its error."""
+    split = scan_split(spark, interactions_path)
+    settings = als.tune_stars(split.train)
+    model = als.StarModel.fit(split.train, settings).save(output)
+    test = split.test.where(is_valid()).select(*PAIR, "rating")
     predictions = sink_parquet(model.predict(test), table_path(output, "predictions"))
     error = F.col("predicted_rating") - F.col("rating")
     errors = predictions.agg(F.sqrt(F.avg(error**2)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
-    record_run(spark, f"{output}/runs", "biased-als", asdict(als.STARS), *as_dicts(errors))
+    record_run(spark, f"{output}/runs", "biased-als", asdict(settings), *as_dicts(errors))
     return predictions
 
 
@@ -119,10 +141,9 @@ def train_reranker(
     spark: SparkSession, interactions_path: str, lists_path: str, model_path: str
 ) -> DataFrame:
     """Learn and save which proposals users take next, and reorder all candidates by that chance."""
-    interactions, proposals = scan_log(spark, interactions_path), scan_lists(spark, lists_path)
-    runs = reranker.largest_runs(proposals)
-    candidates = reranker.candidate_features(proposals, train_split(interactions), runs)
-    examples = materialize(reranker.with_labels(candidates, holdout_last(interactions)))
+    split, proposals = scan_split(spark, interactions_path, reused=False), scan_lists(spark, lists_path)
+    runs = reranker.proposing_runs(proposals)
+    examples = materialize(reranker.with_labels(reranker.candidate_features(proposals, split.train, runs), split.test))
     model = reranker.Reranker.fit(examples, runs)
     model.save(spark, model_path)
     return model.rank(examples)
@@ -130,7 +151,8 @@ def train_reranker(
 
 def segment_users(spark: SparkSession, model_folder: str, centres_path: str, k: int = 20) -> DataFrame:
     """Group a saved model's users into taste segments and save the segments' centres."""
-    vectors, sigma = table(spark, model_folder, "user_factors"), load_sigma(spark, model_folder)
+    release = current_release(spark, model_folder)
+    vectors, sigma = table(spark, release, "user_factors"), load_sigma(spark, release)
     users, centres = segments.taste_segments(vectors, sigma, k)
     sink_parquet(centres, centres_path)
     return users
@@ -142,11 +164,10 @@ def train_embeddings(spark: SparkSession, interactions_path: str, output: str) -
 
     The run's record tells how well a user's last train item predicts their held-out one.
     """
-    interactions = scan_log(spark, interactions_path)
-    train = materialize(train_split(interactions))
-    vectors = materialize(embeddings.fit_embeddings(train, interactions))
+    split = scan_split(spark, interactions_path)
+    vectors = materialize(embeddings.fit_embeddings(split.train, split.rows))
     stored = sink_parquet(embeddings.with_suggestions(vectors), table_path(output, "embeddings"))
-    [metrics] = as_dicts(list_quality(holdout_last(interactions), embeddings.next_item_lists(stored, train)))
+    [metrics] = as_dicts(list_quality(split.test, embeddings.next_item_lists(stored, split.train)))
     parameters = {"dimensions": embeddings.DIMENSIONS, "window": embeddings.WINDOW}
     record_run(spark, f"{output}/runs", "sequence-embeddings", parameters, metrics)
     return stored
@@ -158,7 +179,7 @@ def refresh_model(spark: SparkSession, interactions_path: str, model_folder: str
 
     ``list_kept`` is the share of a user's former top ten that the updated model still recommends.
     """
-    saved, interactions = FactorModel.load(spark, model_folder), scan_log(spark, interactions_path)
+    saved, interactions = FactorModel.load(spark, model_folder), scan_interactions(spark, interactions_path)
     model, changes = refresh.refresh(saved, interactions)
     kept = by_kind({"user_idx": refresh.list_stability(saved, model, interactions)})
     changes = sink_parquet(changes.join(kept, ["kind", "idx"], "left"), table_path(output, "changes"))

@@ -6,7 +6,8 @@ from tastemill.core.scratch import new_folder
 from tastemill.linalg.svd import ROUGH
 from tastemill.models import biases, comparison, svd
 from tastemill.operators.split import train_split
-from tastemill.plans import train
+from tastemill.plans import prepare, register, retrain, train
+from tastemill.plans.deliveries import InteractionStore
 from tastemill.plans.experiment import run_experiment, shop_lists
 from tastemill.sources.tables import table, table_path
 
@@ -32,6 +33,25 @@ def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_recommenders(table(spark, data_dir, "interactions"))
 
 
+def register_trained_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train popularity and the SVD on one saved split, register both runs, and rank them among the earlier ones."""
+    folder = new_folder(spark, "register")
+    split = f"{folder}/split"
+    register.start_register(spark, table_path(data_dir, "model_runs"), table_path(data_dir, "recommendations"), folder)
+    prepare.split_last(spark, table_path(data_dir, "interactions"), split)
+    train.train_popularity(spark, split, f"{folder}/popularity", register=folder)
+    train.train_recommender(spark, split, f"{folder}/svd", f"{folder}/svd/lists", register=folder)
+    board = register.leaderboard(spark, split, folder)
+    return board.select("run_id", "run_name", "n_list_rows", "users_evaluated", "ndcg_at_10", "place")
+
+
+def retrain_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a delivery into the stored interactions, retrain the SVD, and measure the gain over the old lists."""
+    folder = new_folder(spark, "retraining")
+    InteractionStore(spark, f"{folder}/store").merge(table(spark, data_dir, "ratings"))
+    return retrain.retrain_after_delivery(spark, table_path(data_dir, "new_ratings"), f"{folder}/store", folder)
+
+
 def fit_svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the 50 largest singular triplets, and report the spectrum."""
     return train.fit_factors(spark, table_path(data_dir, "interactions"), new_folder(spark, "svd"))

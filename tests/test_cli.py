@@ -41,3 +41,18 @@ def test_csv_deliveries_are_appended_in_arrival_order(run, spark, tmp_path):
         run("--save", tmp_path / "merged", "append", tmp_path / name, tmp_path / "store")
     merged = spark.read.parquet(str(tmp_path / "merged")).select("seq", "parent_asin", "item_idx")
     assert_rows(merged, [(1, "x", 0), (2, "y", 1), (3, "a", 2)])
+
+
+def test_a_delivery_reaches_the_leaderboard_without_a_hand_made_table(run, spark, tmp_path):
+    store, split, register = (tmp_path / name for name in ("store", "split", "register"))
+    for name in ("ratings", "new_ratings"):
+        run("append", table_path(data_dir("sf0.001"), name), store)
+    run("split-last", store, split)
+    run("train-popularity", split, tmp_path / "popular", "--register", register)
+    run("train", split, tmp_path / "model", tmp_path / "lists", "--factors", 20, "--register", register)
+    run("--save", tmp_path / "board", "leaderboard", split, register)
+    board = spark.read.parquet(str(tmp_path / "board"))
+    n_users = spark.read.parquet(str(store / "users" / "*")).count()
+    expected = [(1, "popularity", n_users), (2, "svd-20", n_users)]
+    assert_rows(board.select("run_id", "run_name", "users_evaluated"), expected)
+    assert_rows(board.select("place"), [(1,), (2,)])

@@ -12,9 +12,12 @@ FIXED_ROWS = {
     "distinct_counts": 1,
     "null_counts": 5,
     "profile_ratings": 10,
+    "register_trained_runs": 2,
+    "retrain_after_delivery": 2,
     "rolling_backtest_svd": 3,
     "saved_model_factor_sweep": 4,
     "saved_model_fit": 3,
+    "schema_report": 5,
     "train_matrix_stats": 1,
     "tune_svd_factors": 4,
     "validate_ratings": 8,

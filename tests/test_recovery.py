@@ -5,15 +5,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.models.factors import FactorModel
 from tastemill.operators.fingerprint import table_fingerprint
-from tastemill.plans import experiment
+from tastemill.plans import evaluate, experiment
 from tastemill.plans.deliveries import CurrentRatings, InteractionStore, MonthlyLog
+from tastemill.plans.register import RunRegister
 from tastemill.plans.versioning import ArtifactStore, CorruptSnapshotError
 from tastemill.queries import datasets
 from tastemill.schemas import RATINGS
-from tastemill.sources import versioned
+from tastemill.sources import releases, versioned
 from tastemill.sources.records import scan_runs
-from tastemill.sources.tables import table
+from tastemill.sources.tables import table, table_path
 from tests.support import Stop, assert_rows, data_dir, stopping_before
 
 JANUARY, FEBRUARY = 1_609_459_200_000, 1_612_137_600_000
@@ -52,6 +54,38 @@ def test_a_stopped_upsert_leaves_the_old_table(spark, tmp_path, log, delivery):
         assert_rows(current.table.read().select("seq"), [(2,), (3,), (4,)])
 
 
+def test_a_stopped_save_leaves_the_old_model_whole(spark, tmp_path):
+    model, folder = FactorModel.load(spark, data_dir("sf0.001")), str(tmp_path)
+    model.leading(3).save(folder)
+    with stopping_before(releases.MARKER), pytest.raises(Stop):
+        model.leading(5).save(folder)
+    assert FactorModel.load(spark, folder).shape()["n_factors"] == 3
+    model.leading(4).save(folder)
+    assert FactorModel.load(spark, folder).shape()["n_factors"] == 4
+
+
+def test_a_stopped_publication_leaves_the_old_lists_served(spark, tmp_path):
+    inputs = [*(table_path(data_dir("sf0.001"), name) for name in ("interactions", "recommendations")), str(tmp_path)]
+    served = evaluate.publish_lists(spark, *inputs, k=3).collect()
+    with stopping_before(versioned.MARKER), pytest.raises(Stop):
+        evaluate.publish_lists(spark, *inputs, k=5)
+    assert_rows(evaluate.serving_table(spark, str(tmp_path)).read(), served)
+
+
+def test_a_run_is_registered_once_and_only_with_all_its_lists(spark, tmp_path):
+    runs, lists = (table(spark, data_dir("sf0.001"), name) for name in ("model_runs", "recommendations"))
+    register, own = RunRegister(spark, str(tmp_path)), lists.where("user_idx < 9")
+    register.start(runs, lists)
+    with stopping_before("/model_runs/"), pytest.raises(Stop):
+        register.add("mine", "SVD", 50, 10, own)
+    assert register.runs().count() == runs.count()
+    [run_id] = {register.add("mine", "SVD", 50, 10, own) for _ in range(2)}
+    assert run_id == 1 + max(rows.agg(F.max("run_id")).first()[0] for rows in (runs, lists))
+    expected = [*runs.drop("started_at").collect(), (run_id, "mine", "SVD", 50, 10)]
+    assert_rows(register.runs().drop("started_at"), expected)
+    assert_rows(register.lists(), lists.union(own.withColumn("run_id", F.lit(run_id))))
+
+
 def test_backfill_leaves_existing_files_alone(spark, tmp_path, log, delivery):
     def stored_files() -> set[tuple[Path, int]]:
         return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("log/*/*.parquet")}
@@ -110,6 +144,7 @@ def test_fingerprint_sees_every_change_but_not_order(spark):
     texts = [("pq", ""), (None, "p"), ("p", None), ("p", ""), ("p", "null")]
     variants = [(*pair, *base[2:]) for pair in texts]
     variants += [("p", "q", None, base[3]), ("p", "q", float("nan"), base[3]), (*base[:3], [2.0, 1.0])]
+    variants += [(*base[:3], v) for v in (None, [], [None], [1.0, None], [None, 1.0])]
     tables = [[], [base], [base] * 2, [base] * 3, *([row] for row in variants)]
     assert len({digest(rows) for rows in tables}) == len(tables)
     assert digest(variants) == digest(variants[::-1])

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tastemill import settings
@@ -9,6 +10,7 @@ from tastemill.models.svd import fit_svd
 from tastemill.plans import train
 from tastemill.queries import training
 from tastemill.queries.histories_sql import ITEM_KNN_RECOMMENDER, POPULARITY_RECOMMENDER
+from tastemill.queries.runs_sql import MODEL_LEADERBOARD
 from tastemill.session import configured
 from tastemill.sources.records import scan_runs
 from tastemill.sources.tables import table_path
@@ -86,6 +88,31 @@ def test_rough_fit_of_a_wide_matrix_is_consistent(spark):
     assert list(parts.sigma) == sorted(parts.sigma, reverse=True)
 
 
+@pytest.mark.parametrize("tolerance", [svd.EXACT, svd.ROUGH])
+def test_item_vectors_do_not_depend_on_which_side_is_shorter(spark, tolerance):
+    """Four half-size copies of each row make a wide matrix tall and leave its Gram matrix as it is."""
+    rng = np.random.default_rng(4)
+    wide = rng.integers(1, 6, (40, 90)) * (rng.random((40, 90)) < 0.3)
+    fits = (decompose(spark, matrix, 4, tolerance) for matrix in (wide, np.vstack([wide / 2] * 4)))
+    np.testing.assert_allclose(*(np.stack(fetch(fit.right.sort("col"))["vector"]) for fit in fits), atol=1e-6)
+
+
+def test_a_partitioned_pass_stores_only_its_block_and_survives_losing_all_caches(spark, monkeypatch):
+    multiply, widths = bases.PartitionedBasis.multiply, []
+
+    def lose_caches_and_multiply(basis, width: int) -> None:
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist()
+        multiply(basis, width)
+        widths.append(basis._panels[-1].values().first().shape[1])
+
+    monkeypatch.setattr(bases.PartitionedBasis, "multiply", lose_caches_and_multiply)
+    matrix = np.random.default_rng(3).normal(size=(30, 12))
+    with configured(spark, {settings.BROADCAST_BYTES.key: 0, settings.TILE_CELLS.key: 200}):
+        np.testing.assert_allclose(decompose(spark, matrix, 4).sigma, np.linalg.svd(matrix, compute_uv=False)[:4])
+    assert widths == [4, 4, 4]
+
+
 def test_fit_survives_losing_its_cached_tiles(spark, monkeypatch):
     multiply = bases.BroadcastBasis.multiply
 
@@ -186,3 +213,34 @@ def test_compared_models_share_one_denominator(spark):
         hits = brute_force.pairs(lists) & brute_force.pairs(test)
         assert rows[name].hit_rate_at_10 == pytest.approx(len(hits) / len(test))
         assert rows[name].n_items == lists["item_idx"].nunique()
+
+
+def test_trained_runs_are_ranked_among_the_earlier_ones(spark):
+    folder = data_dir("sf0.001")
+    interactions, earlier = load(folder, "interactions"), connect(folder).sql(MODEL_LEADERBOARD).df()
+    grid, (seen, test) = Grid.of(interactions), split(interactions)
+    board = fetch(training.register_trained_runs(spark, folder)).sort_values("run_id")
+    assert list(board["run_name"][-2:]) == ["popularity", "svd-50"]
+    popularity = np.bincount(grid.cells(seen)[1], minlength=len(grid.items)) - 1e-3 * np.arange(len(grid.items))
+    _, popular = grid.quality(grid.masked(np.tile(popularity, (len(grid.users), 1)), seen), test, 0)
+    scores = grid.masked(low_rank(grid.ratings(seen), 50), seen)
+    np.testing.assert_allclose(board["ndcg_at_10"][:-1], [*earlier.sort_values("run_id")["ndcg_at_10"], popular])
+    worst, best = (grid.quality(scores, test, slack)[1] for slack in (-1e-6, 1e-6))
+    assert worst <= board["ndcg_at_10"].iloc[-1] <= best
+    np.testing.assert_array_equal(board["place"], board["ndcg_at_10"].rank(ascending=False, method="min"))
+    assert board["n_list_rows"].sum() == len(load(folder, "recommendations")) + 20 * len(grid.users)
+
+
+def test_retraining_is_judged_on_the_new_test_rows(spark):
+    ratings, delivery = (load(data_dir("sf0.01"), name) for name in ("ratings", "new_ratings"))
+    logs = [ratings, pd.concat([ratings, delivery.assign(seq=delivery["seq"] + 10**9)])]
+    as_indices = {"user_id": "user_idx", "parent_asin": "item_idx"}
+    versions = [brute_force.first_ratings(log).rename(columns=as_indices) for log in logs]
+    targets = split(versions[1])[1].merge(versions[0][["user_idx"]].drop_duplicates())
+    rows = sorted(training.retrain_after_delivery(spark, data_dir("sf0.01")).collect())
+    for number, (row, kept) in enumerate(zip(rows, versions, strict=True), start=1):
+        grid, seen = Grid.of(kept), split(kept)[0]
+        assert row[:5] == (number, len(grid.users), len(grid.items), len(seen), len(targets))
+        known = targets[targets["item_idx"].isin(grid.items)]
+        quality = grid.quality(grid.masked(low_rank(grid.ratings(seen), 50), seen), known, 0)
+        np.testing.assert_allclose(row[5:], np.array(quality) * len(known) / len(targets), rtol=0.02)
