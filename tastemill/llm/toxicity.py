@@ -1,9 +1,9 @@
 """Toxicity by multiple-instance learning: sentence scores learned from labels on whole documents.
 
-A sentence offends with the logistic of a bias plus the weights of its terms. A document is toxic
-if any sentence offends, so its score is the noisy-or ``1 - Π(1 - p)``. Maximising the likelihood of
-the document labels makes the model find the offending sentences by itself, and one such sentence
-isn't diluted by a long harmless text around it.
+A sentence offends with a chance that rises from 0, along a logistic curve, with the weights of its
+terms. A document is toxic if any sentence offends, so its score is the noisy-or ``1 - Π(1 - p)``.
+Maximising the likelihood of the document labels makes the model find the offending sentences by
+itself. Harmless sentences neither dilute an offending one nor add up, however many there are.
 
 Terms are lower-cased runs of letters and their stems. Sentences end at line breaks and at words
 that close with a full stop, question or exclamation mark.
@@ -40,6 +40,12 @@ STEM_LETTERS = 5
 MIN_LIFT = 3.0
 MIN_G_STATISTIC = 6.63
 
+# The log odds at which the logistic curve starts.
+BIAS = -4.5
+
+# The hazard of a toxic label that no sentence explains. It keeps wrong labels from teaching wrong terms.
+LEAK = 0.007
+
 # One offending sentence explains a label. Hiding some at each step makes the model learn the others too.
 HIDDEN_SHARE = 0.4
 
@@ -50,10 +56,14 @@ _SCORES = "toxicity double, n_sentences long, offending array<struct<start: long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds that a sentence offends: ``bias`` plus the ``weights`` of its terms. Stems end in "-"."""
+    """What each term adds to the log odds that its sentence offends. Stems end in "-"."""
 
     weights: dict[str, float]
-    bias: float
+
+
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` for sentences with these sums of weights. Hazards add up over a document."""
+    return np.logaddexp(0, BIAS + evidence) - np.logaddexp(0, BIAS)
 
 
 def _terms(words: pa.Array) -> pa.ListArray:
@@ -122,7 +132,7 @@ def score_toxicity(
 
         def score(texts: pa.Array) -> pa.Array:
             sentences = _Sentences.of(texts, find_terms)
-            hazards = np.logaddexp(0, model.bias + list_sums(weights[sentences.terms], sentences.term_offsets))
+            hazards = _hazards(list_sums(weights[sentences.terms], sentences.term_offsets))
             chances = -np.expm1(-hazards)
             chosen = np.flatnonzero(chances >= sentence_threshold)
             start, end = sentences.spans(chosen)
@@ -163,7 +173,7 @@ def fit_toxicity(
     the weights are then fitted in memory. A unit of weight costs ``penalty`` divided by its term's z-score.
 
     Null keys and labels are ignored, as are texts without words. A key with both labels is toxic.
-    Copies of a text count once. Without toxic examples, every text scores next to 0.
+    Copies of a text count once. Without toxic examples, every text scores 0.
     """
     marked = labels.select(F.col(key).alias("id"), (F.col(label).cast("double") > 0).alias("toxic")).dropna()
     marked = Snapshot(marked.groupBy("id").agg(F.max("toxic").alias("toxic")))
@@ -174,8 +184,8 @@ def fit_toxicity(
     bags = Snapshot(_bags(examples, list(evidence)), occurrences=F.sum(F.size("terms")))
     fitting = bags.rows.where(uniform_draw(1, "digest") * (bags.measures["occurrences"] or 0) <= max_occurrences)
     costs = penalty / np.sqrt(list(evidence.values()))
-    weights, bias = _maximize_likelihood(fitting.toArrow().sort_by("digest"), costs)
-    return ToxicityModel({term: float(weight) for term, weight in zip(evidence, weights) if weight > 0}, bias)
+    weights = _maximize_likelihood(fitting.toArrow().sort_by("digest"), costs)
+    return ToxicityModel({term: float(weight) for term, weight in zip(evidence, weights) if weight > 0})
 
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
@@ -236,31 +246,21 @@ def _bags(examples: DataFrame, vocabulary: list[str]) -> DataFrame:
     return bags.select("digest", "toxic", "bag.*").where(F.col("n_sentences") > 0).dropDuplicates(["digest"])
 
 
-def _maximize_likelihood(bags: pa.Table, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative term weights and the bias of the noisy-or model, by projected Adam steps.
-
-    A sentence's hazard is ``-log(1 - p)``, so hazards add up over a document. Sentences without a
-    known term share one hazard and are only counted.
-    """
-    is_toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
-    terms, places = bags["terms"].combine_chunks(), bags["places"].combine_chunks()
+def _maximize_likelihood(bags: pa.Table, costs: np.ndarray) -> np.ndarray:
+    """Non-negative term weights for the noisy-or model, by projected Adam steps."""
+    is_toxic, terms, places = bags["toxic"].to_numpy(), bags["terms"].combine_chunks(), bags["places"].combine_chunks()
     term, keys = terms.flatten().to_numpy(), owners(list_offsets(terms)) << 32 | places.flatten().to_numpy()
-    runs = run_offsets(keys)
+    runs, random = run_offsets(keys), np.random.default_rng(0)
     sentence, bag = owners(runs), keys[runs[:-1]] >> 32
-    n_blank = n_sentences - np.bincount(bag, minlength=len(bags))
-    values, random = np.append(np.zeros(len(costs)), -10.0), np.random.default_rng(0)
-    momentum, variance = np.zeros((2, len(values)))
-    for step in range(1, _STEPS + 1):
+    weights, momentum, variance = np.zeros((3, len(costs)))
+    for step in range(_STEPS):
         is_shown = ~is_toxic[bag] | (random.random(len(bag)) >= HIDDEN_SHARE)
-        odds = values[-1] + is_shown * np.bincount(sentence, values[term], len(bag))
-        hazards, blank_hazard = np.logaddexp(0, odds), np.logaddexp(0, values[-1])
-        totals = np.bincount(bag, hazards, len(bags)) + n_blank * blank_hazard
-        slopes = np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        per_sentence = slopes[bag] * -np.expm1(-hazards)
-        of_bias = per_sentence.sum() - slopes @ n_blank * np.expm1(-blank_hazard)
-        gradient = np.append(np.bincount(term, (is_shown * per_sentence)[sentence], len(costs)) + costs, of_bias)
+        evidence = is_shown * np.bincount(sentence, weights[term], len(bag))
+        totals = LEAK + np.bincount(bag, _hazards(evidence), len(bags))
+        by_hazard = np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
+        by_evidence = is_shown * by_hazard[bag] / (1 + np.exp(-BIAS - evidence))
+        gradient = np.bincount(term, by_evidence[sentence], len(costs)) + costs
         momentum += 0.2 * (gradient - momentum)
         variance += 0.1 * (gradient**2 - variance)
-        values -= 0.5 * (1 - step / _STEPS) * momentum / (np.sqrt(variance) + 1e-3)
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+        weights = np.maximum(weights - 0.5 * (1 - step / _STEPS) * momentum / (np.sqrt(variance) + 1e-3), 0)
+    return weights

@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.llm import queries
-from tastemill.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from tastemill.llm.toxicity import BIAS, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tastemill.sources.tables import table
 from tests.llm.support import ODD_TEXTS, documents, executed_plan, prose, with_clashing_columns
 from tests.support import assert_rows, data_dir
 
 # Insults made up for the test.
 INSULTS = ["grubnax", "snörkel", "zwibble"]
-BY_HAND = ToxicityModel({"grubnax": 9.0, "zwibb-": 5.0}, bias=-6.0)
+BY_HAND = ToxicityModel({"grubnax": 9.0, "zwibb-": 3.0})
 
 
 def labelled_corpus(seed: int, n_docs: int) -> list[tuple[int, str, int, list[str]]]:
@@ -46,17 +46,17 @@ def test_document_labels_teach_which_sentences_offend(spark, tiny_limits, bounds
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     text = 'Zwibbles here!"  A zwibble and 1.5 more\nnothing. GRUBNAX?'
     [row] = score_toxicity(documents(spark, [text]), BY_HAND).collect()
-    chances = [1 / (1 + exp(-odds)) for odds in (-1, -1, -6, 3)]
+    chances = [1 - (1 + exp(BIAS)) / (1 + exp(BIAS + evidence)) for evidence in (3, 3, 0, 9)]
     assert (row.n_sentences, row.toxicity) == (4, pytest.approx(1 - prod(1 - chance for chance in chances)))
     assert_rows(row.offending, [(len(text) - 8, len(text), chances[-1])])
 
 
 def test_odd_and_long_texts(spark, tiny_limits):
-    model, long = ToxicityModel({"grubnax": 30.0}, bias=-20.0), prose(Random(2), 300_000)
+    model, long = BY_HAND, prose(Random(2), 300_000)
     texts = [*ODD_TEXTS * 8, long, f"{long} grubnax"]
     docs = with_clashing_columns(documents(spark, texts), "toxicity")
     scores = [row.toxicity for row in sorted(score_toxicity(docs, model).select("doc_id", "toxicity").collect())]
-    assert scores[:3] == [0, 0, 0] and max(scores[:-1]) < 0.01 and scores[-1] > 0.99
+    assert set(scores[:-1]) == {0} and scores[-1] == pytest.approx(0.989, abs=1e-3)
     kept = drop_toxic(docs, model)
     assert_rows(kept, docs.where(F.col("doc_id") < len(texts) - 1))
     assert executed_plan(kept).count("ArrowEvalPython") == 1 and "Exchange" not in executed_plan(kept)
@@ -66,7 +66,7 @@ def test_odd_and_long_texts(spark, tiny_limits):
 @pytest.mark.parametrize("rows", [[], [(1, "Harmless words.", 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     model = fit_toxicity(as_table(spark, rows), as_table(spark, rows))
-    assert score_toxicity(documents(spark, ["grubnax"]), model).first().toxicity < 0.001
+    assert score_toxicity(documents(spark, ["grubnax"]), model).first().toxicity == 0
 
 
 def test_held_out_accuracy_on_the_sample(spark):
