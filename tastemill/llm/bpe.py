@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tastemill.functions.ragged import bounded_slices, flat_bytes, list_offsets, offsets_of, owners, run_offsets, to_lists
+from tastemill.functions.ragged import (
+    bounded_slices,
+    flat_bytes,
+    list_offsets,
+    offsets_of,
+    owners,
+    places_in_runs,
+    run_offsets,
+    to_lists,
+)
 from tastemill.llm.texts import BATCH_BYTES, Kernel, Memo, is_space, map_texts, strings_of, struct_of, with_fields
 
 NO_MERGE = np.iinfo(np.int32).max
@@ -81,8 +90,7 @@ class MergeTable:
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in "aaaa", every other one from the left."""
-    runs = run_offsets(places - np.arange(len(places)))
-    return places[(places - np.repeat(places[runs[:-1]], np.diff(runs))) % 2 == 0]
+    return places[places_in_runs(places - np.arange(len(places))) % 2 == 0]
 
 
 class BytePairCodec:
@@ -140,6 +148,7 @@ class BytePairCodec:
         return encode
 
     def _encode_stretches(self, stretches: pa.Array, split: Callable[[str], list[str]]) -> pa.Array:
+        """The ids of each stretch. A special token goes through the merges as a word of one symbol."""
         names = sorted(self._special, key=len, reverse=True)
         around_special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})").split
         words, word_offsets, special_at = [], [0], {}

@@ -75,7 +75,8 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
     may_have_names = np.asarray(pc.match_substring_regex(texts, _NAME_HINT))
     for place in np.flatnonzero(may_have_formats | may_have_names).tolist():
         text, mentions = texts[place].as_py(), []
-        found = [*(_formatted(text) if may_have_formats[place] else ()), *(_people(text) if may_have_names[place] else ())]
+        found = list(_formatted(text)) if may_have_formats[place] else []
+        found += _people(text) if may_have_names[place] else []
         for mention in sorted(found, key=lambda m: (m.start, -m.end)):
             if not mentions or mention.start >= mentions[-1].end:
                 mentions.append(mention)

@@ -41,6 +41,8 @@ def components_within_groups(members: DataFrame, make_test: TestMaker) -> Snapsh
     reads. It is read several times. A node may be in many groups.
     """
     block = COMPARISON_BLOCK.of(members.sparkSession)
+    # A member can't be divided, so however large it is, it accounts for half a block at most.
+    members = members.withColumn("weight", F.least("weight", F.lit(max(1, block // 2))))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block).alias("n_blocks"))
     crowds = Snapshot(sizes.where(F.col("n_blocks") > 1))
     dealt = attach(members, crowds.rows, "group", "left", lookup_rows=crowds.count)

@@ -18,7 +18,8 @@ def planted_vectors() -> list:
     for cosine in 0.95 + np.array([-1e-3, -1e-5, -1e-6, 1e-6, 1e-5, 1e-3] * 4):
         a, b = np.linalg.qr(random.normal(size=(12, 2)))[0].T
         hairline += [a * 1e-20, (cosine * a + np.sqrt(1 - cosine**2) * b) * 1e20]
-    vectors = [*random.normal(size=(80, 12)), *(centre + 0.25 * random.normal(size=(60, 12))), *[centre] * 30, *hairline]
+    scattered, crowd = random.normal(size=(80, 12)), centre + 0.25 * random.normal(size=(60, 12))
+    vectors = [*scattered, *crowd, *[centre] * 30, *hairline]
     return [np.float32(vector).tolist() for vector in random.permutation(vectors)] + ODD_VECTORS * 2
 
 
@@ -41,7 +42,8 @@ def test_links_equal_those_of_comparing_all_pairs(spark, any_limits, threshold):
 
 
 def test_odd_keys_and_extreme_lengths(spark):
-    rows = [(1, [1e300, 1e300]), (1, [1e300, 1e300]), (None, [1.0, 1.0]), (2, [1e-310, 1e-310]), (3, None), (3, [-1.0, 0.0])]
+    rows = [(1, [1e300, 1e300]), (1, [1e300, 1e300]), (2, [1e-310, 1e-310])]
+    rows += [(None, [1.0, 1.0]), (3, None), (3, [-1.0, 0.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert_rows(near_duplicate_vectors(vectors), [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0

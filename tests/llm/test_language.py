@@ -84,6 +84,7 @@ def test_ties_empty_tables_and_too_many_languages(spark, model):
 
 def test_held_out_accuracy_on_the_sample(spark):
     folder = data_dir("sf0.01")
-    judged = queries.document_languages(spark, folder).where("held_out").join(table(spark, folder, "documents"), "doc_id")
+    held_out = queries.document_languages(spark, folder).where("held_out")
+    judged = held_out.join(table(spark, folder, "documents"), "doc_id")
     n_judged, n_right = judged.agg(F.count("*"), F.count_if(F.col("lang") == F.col("lang_pred"))).first()
     assert n_judged > 150 and n_right >= 0.98 * n_judged

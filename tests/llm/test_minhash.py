@@ -86,7 +86,7 @@ def test_a_crowd_of_copies_costs_comparisons_in_proportion(spark):
     def all_alike(rows, tiles):
         return lambda left, right: tested.add(len(left)) or np.ones(len(left), bool)
 
-    members = spark.range(n_members).select(F.lit(0).alias("group"), F.col("id").alias("node"), F.lit(1).alias("weight"))
+    members = spark.range(n_members).toDF("node").withColumns({"group": F.lit(0), "weight": F.lit(1)})
     found = components_within_groups(members, all_alike)
     assert_rows(found.rows.groupBy("component").count(), [(0, n_members)])
     assert tested.value < 2 * n_members

@@ -31,7 +31,7 @@ FORMATTED = [
     ('TOKEN = "{}"', "0A1B2C3D4E5F60718293A4B5C6D7E8F9", "secret"),
     ("use ghp_{}", "madeUpForTest0123456789", "secret"),
 ]
-HARMLESS = "Version 1.2.3.4.5 of 2024-05-17, 12:30:45, at 1700000000003 ms: 999.1.1.1, 3.1415926535897932. The token: none."
+HARMLESS = "Version 1.2.3.4.5 of 2024-05-17, 12:30:45, 1700000000003 ms: 999.1.1.1, 3.1415926535897932. Token: none."
 
 
 def shape(text: str) -> list:
@@ -113,7 +113,8 @@ def test_junk_does_not_make_the_search_crawl(unit):
 
 
 def test_nothing_private_is_left_in_the_sample(spark):
-    folder, private = data_dir("sf0.01"), re.compile(r"\S+@[\w.]+|\d+(?:\.\d+){3}|\(\d+\) [\d-]+|\d{16}|[0-9a-fA-F]{40}")
+    folder = data_dir("sf0.01")
+    private = re.compile(r"\S+@[\w.]+|\d+(?:\.\d+){3}|\(\d+\) [\d-]+|\d{16}|[0-9a-fA-F]{40}")
     before = {row.doc_id: row.text for row in table(spark, folder, "documents").collect()}
     rows = queries.surrogate_texts(spark, folder).collect()
     assert len(rows) == len(before) and sum(row.n_entities for row in rows) > 50

@@ -26,7 +26,8 @@ def run_stages(spark, docs, folder: str) -> list[list]:
 
 def test_every_stage_takes_effect(spark):
     folder, library = data_dir("sf0.001"), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    raw, clean, distinct, private, mixed, coded = map(sorted, run_stages(spark, table(spark, folder, "documents"), folder))
+    results = run_stages(spark, table(spark, folder, "documents"), folder)
+    raw, clean, distinct, private, mixed, coded = map(sorted, results)
     labels = {row.doc_id: row.toxic for row in table(spark, folder, "labels").collect()}
     rejected = Counter(labels.get(row.doc_id) for row in set(raw) - set(clean))
     assert set(clean) < set(raw) and rejected[0] == 0 and rejected[1] > sum(labels.values()) / 2
