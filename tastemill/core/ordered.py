@@ -7,6 +7,7 @@ number of shuffle partitions, not with the data.
 
 ``order`` is ascending with nulls first and must tell all rows of a group apart. The input is
 read several times, so it is stored first unless the caller says that it already is.
+``slices`` is the setting that gives the rows of the smallest slice.
 """
 
 import json
@@ -21,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from tastemill.core.groups import Order
 from tastemill.core.scratch import Snapshot
 from tastemill.functions.vectors import constant
-from tastemill.settings import SLICE_ROWS, shuffle_partitions
+from tastemill.settings import SLICE_ROWS, Setting, shuffle_partitions
 
 SAMPLES_PER_SLICE = 32
 
@@ -60,17 +61,17 @@ _PREVIOUS = _Scan(
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, Column], stored=False
+    rows: DataFrame, keys: Sequence[str], order: Order, values: dict[str, Column], stored=False, slices=SLICE_ROWS
 ) -> DataFrame:
     """Add each value's sum over the group up to and including the row; nulls count as 0."""
-    return _run(_SUM, rows, keys, order, values, stored)
+    return _run(_SUM, rows, keys, order, values, stored, slices)
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1, stored=False
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, start: int = 1, stored=False, slices=SLICE_ROWS
 ) -> DataFrame:
     """Number each group's rows from ``start`` without gaps."""
-    numbered = running_sums(rows, keys, order, {name: F.lit(1)}, stored)
+    numbered = running_sums(rows, keys, order, {name: F.lit(1)}, stored, slices)
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 
@@ -95,6 +96,7 @@ def _run(
     order: Order,
     values: dict[str, Column],
     stored: bool,
+    slices: Setting = SLICE_ROWS,
 ) -> DataFrame:
     if stored:
         n_rows = rows.count()
@@ -102,7 +104,7 @@ def _run(
         snapshot = Snapshot(rows)
         rows, n_rows = snapshot.rows, snapshot.count
     position = F.struct(_fields(keys or [F.lit(0)]).alias("group"), _fields(order).alias("place"))
-    cuts = _find_cuts(rows, n_rows, position, whole_table=not keys)
+    cuts = _find_cuts(rows, n_rows, position, slices, whole_table=not keys)
     if cuts:
         # Cuts have nullable fields. Giving positions that type here saves a cast per comparison.
         position_type = rows.select(position).schema[0].dataType.toNullable()
@@ -123,10 +125,10 @@ def _fields(columns: Order) -> Column:
     return F.struct(*(column.alias(f"f{place}") for place, column in enumerate(named)))
 
 
-def _find_cuts(rows: DataFrame, n_rows: int, position: Column, whole_table: bool) -> list[dict]:
+def _find_cuts(rows: DataFrame, n_rows: int, position: Column, slices: Setting, whole_table: bool) -> list[dict]:
     """The last positions of evenly sized slices, within groups that fill a slice or more."""
     spark = rows.sparkSession
-    n_slices = min(4 * shuffle_partitions(spark), n_rows // SLICE_ROWS.of(spark))
+    n_slices = min(4 * shuffle_partitions(spark), n_rows // slices.of(spark))
     if n_rows == 0 or (n_slices < 3 and not whole_table):
         return []
     n_slices = max(n_slices, 3)

@@ -242,5 +242,7 @@ def test_retraining_is_judged_on_the_new_test_rows(spark):
         grid, seen = Grid.of(kept), split(kept)[0]
         assert row[:5] == (number, len(grid.users), len(grid.items), len(seen), len(targets))
         known = targets[targets["item_idx"].isin(grid.items)]
-        quality = grid.quality(grid.masked(low_rank(grid.ratings(seen), 50), seen), known, 0)
+        tie_order = np.argsort(np.argsort(~grid.items.isin(versions[0]["item_idx"]), kind="stable"))
+        scores = np.rint(low_rank(grid.ratings(seen), 50) * 1e9) - tie_order / len(tie_order)
+        quality = grid.quality(grid.masked(scores, seen), known, 0)
         np.testing.assert_allclose(row[5:], np.array(quality) * len(known) / len(targets), rtol=0.02)
