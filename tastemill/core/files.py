@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask this before looking below a path that may be a file, which some file systems take for an error."""
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
 def is_occupied(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder with anything in it."""
     system, location = locate(spark, path)

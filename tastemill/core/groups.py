@@ -46,6 +46,11 @@ def attach(
     return rows.join(lookup.coalesce(max(2, shuffle_partitions(rows.sparkSession))), on, how)
 
 
+def lookup_size(*columns: str) -> Column:
+    """Aggregate: the ``lookup_rows`` of a table with text in it, a row counting once more for every 64 bytes."""
+    return F.zeroifnull(F.sum(1 + F.floor(F.octet_length(F.struct(*columns).cast("string")) / 64)))
+
+
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "n") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 

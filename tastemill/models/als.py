@@ -49,16 +49,17 @@ class Factorization:
     def __init__(self, cells: DataFrame):
         self._cells = Snapshot(cells)
         both_ways = [self._cells.rows.select(*keys, "value").toDF("row", "col", "value") for keys in (PAIR, PAIR[::-1])]
-        self._solvers = map_parallel(cells.sparkSession, partial(RowSolver, n_cells=self._cells.count), both_ways)
+        lay_out = partial(RowSolver, n_cells=self._cells.count)
+        self._by_user, self._by_item = map_parallel(cells.sparkSession, lay_out, both_ways)
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Solve users and items in turn. Every step is stored, so a lost executor costs one at most."""
-        items = self._cells.rows.select("item_idx").distinct()
-        start = random_vector(settings.factors, F.lit(settings.seed), F.col("item_idx"))
-        users = items = Snapshot(items.withColumn("vector", start))
+        draw = random_vector(settings.factors, F.lit(settings.seed), F.col("item_idx"))
+        start = self._cells.rows.select("item_idx").distinct().withColumn("vector", draw)
+        users, items = Snapshot(start.limit(0)), Snapshot(start)
         for _ in range(settings.sweeps if self._cells.count else 0):
-            former, users = users, items.advance(self._solvers[0].solve(items, _objective(items, settings)))
-            items = former.advance(self._solvers[1].solve(users, _objective(users, settings)))
+            users = users.advance(self._by_user.solve(items, _objective(items, settings)))
+            items = items.advance(self._by_item.solve(users, _objective(users, settings)))
         sigma = (1.0,) * settings.factors
         return FactorModel(users.rows.toDF("user_idx", "factors"), sigma, items.rows.toDF("item_idx", "factors"))
 

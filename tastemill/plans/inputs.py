@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.core import files
 from tastemill.core.groups import first_per_group
 from tastemill.core.scratch import materialize
 from tastemill.operators.split import history_order, holdout_last, with_train_flag
@@ -16,7 +17,9 @@ from tastemill.sources.formats import scan_log
 def scan_interactions(spark: SparkSession, path: str) -> DataFrame:
     """All interactions at ``path``; a store is read as its last finished merge left it."""
     stored = InteractionStore(spark, path).table
-    return stored.read().select(INTERACTION_COLUMNS) if stored.next_version() else scan_log(spark, path)
+    if files.is_folder(spark, path) and stored.next_version():
+        return stored.read().select(INTERACTION_COLUMNS)
+    return scan_log(spark, path)
 
 
 @dataclass(frozen=True)
