@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that repeats a name is still valid; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Both the JVM and Python hold an Arrow batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
