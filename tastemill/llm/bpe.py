@@ -152,7 +152,7 @@ class BytePairCodec:
         names = sorted(self._special, key=len, reverse=True)
         around_special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})").split
         words, word_offsets, special_at = [], [0], {}
-        for stretch in stretches.to_pylist():
+        for stretch in stretches.to_numpy(zero_copy_only=False):
             for part in around_special(stretch):
                 if part in self._special:
                     special_at[len(words)] = self._special[part]

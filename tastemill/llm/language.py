@@ -8,8 +8,10 @@ Training is expectation maximisation (Kudo, 2018) over the distinct words of eac
 counts those once, and each pass only adds up expected piece counts.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ UNDETERMINED = "und"
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
 
+# Words that a task gathers before it adds up their counts.
+_PENDING_BYTES = 16 * 2**20
+
 # Bytes of words times languages in one lattice.
 _LATTICE_CELLS = 2**19
 
@@ -128,17 +133,28 @@ def fit_languages(
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word occurs in a batch, by language. The null word counts the texts."""
-    for batch in batches:
-        batch = batch.filter(pc.match_substring_regex(batch["text"], r"\pL"))
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            found = (Words.of(texts[part]) for part in text_slices(texts))
-            spelled, n = _totals(*zip(*((words.distinct, np.bincount(words.codes)) for words in found)))
-            runs = letter_runs(spelled)
-            word, n = _totals([runs.flatten()], [n[owners(list_offsets(runs))]])
-            word, n = pa.concat_arrays([word, pa.nulls(1, pa.string())]), np.append(n, len(texts))
-            yield pa.record_batch({"lang": pa.repeat(language, len(n)), "word": word, "n": n})
+    """How often each word occurs, by language, over as many batches as fit. The null word counts the texts."""
+    pending, n_bytes = defaultdict(list), 0
+    for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        rows = rows.filter(pc.match_substring_regex(rows["text"], r"\pL"))
+        for language in rows["lang"].unique().to_pylist():
+            texts = rows["text"].filter(pc.equal(rows["lang"], language))
+            words = Words.of(texts)
+            pending[language].append((words.distinct, np.bincount(words.codes), len(texts)))
+            n_bytes += words.distinct.nbytes
+        if n_bytes > _PENDING_BYTES:
+            yield from starmap(_word_counts, pending.items())
+            pending, n_bytes = defaultdict(list), 0
+    yield from starmap(_word_counts, pending.items())
+
+
+def _word_counts(language: str, tallies: list[tuple]) -> pa.RecordBatch:
+    spellings, counts, n_texts = zip(*tallies)
+    spelled, n = _totals(spellings, counts)
+    runs = letter_runs(spelled)
+    word, n = _totals([runs.flatten()], [n[owners(list_offsets(runs))]])
+    word, n = pa.concat_arrays([word, pa.nulls(1, pa.string())]), np.append(n, sum(n_texts))
+    return pa.record_batch({"lang": pa.repeat(language, len(n)), "word": word, "n": n})
 
 
 def _totals(words: list[pa.Array], counts: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:

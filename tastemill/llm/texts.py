@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.ragged import bounded_slices, flat_bytes, offsets_of
+from tastemill.functions.ragged import bounded_slices, flat_bytes, offsets_of, to_lists
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,7 +47,10 @@ def readable(text: str) -> Column:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
+    """Slices of about equal bytes, none much above the batch size unless a single text is."""
+    lengths = pc.binary_length(texts).to_numpy()
+    n_slices = max(1, round(lengths.sum() / BATCH_BYTES))
+    return bounded_slices(lengths, lengths.sum() // n_slices + BATCH_BYTES // 16)
 
 
 def map_texts(text: str, new_kernel: Callable[[], Kernel], result_type: str) -> Column:
@@ -59,6 +62,7 @@ def map_texts(text: str, new_kernel: Callable[[], Kernel], result_type: str) ->
         for texts in batches:
             for part in text_slices(texts):
                 yield kernel(texts[part])
+            pa.default_memory_pool().release_unused()
 
     # The values are repeatable. The mark only stops Spark from computing them again for a filter.
     return per_text.asNondeterministic()(readable(text))
@@ -112,7 +116,11 @@ class Words:
 
 def letter_runs(words: pa.Array) -> pa.ListArray:
     """Each word's runs of letters, in lower case."""
-    return pa.array([_LETTER_RUN.findall(word.lower()) for word in words.to_pylist()], pa.list_(pa.string()))
+    runs, offsets = [], [0]
+    for word in words.to_numpy(zero_copy_only=False):
+        runs += _LETTER_RUN.findall(word.lower())
+        offsets.append(len(runs))
+    return to_lists(np.array(offsets), pa.array(runs, pa.string()))
 
 
 class Memo:
