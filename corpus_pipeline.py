@@ -53,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, none for a null text, and a checksum of what they decode to."""
+    tune(spark)
     coded = round_trip(docs, BytePairCodec(tokenizer_file(WORD_TOKENIZER)))
     n_tokens, checksum = F.size("token_ids").cast("long"), F.sha2("decoded", 256)
     return coded.select(
