@@ -4,7 +4,7 @@ from itertools import combinations, count
 import numpy as np
 import pandas as pd
 
-from tastemill.operators import graph, lookalikes, neighbors
+from tastemill.operators import graph, lookalikes
 from tastemill.queries import datasets, histories, histories_sql
 from tastemill.schemas import KINDS, PAIR, RAW_PAIR
 from tests import brute_force
@@ -86,9 +86,9 @@ def test_walk_probabilities_stay_within_their_error(spark, folder):
     assert exact.max() < 0.03
 
 
-def test_neighbors_are_exact_with_more_long_histories_than_mask_bits(spark, tiny_limits, tmp_path):
+def test_neighbors_are_exact_with_long_and_copied_histories(spark, tiny_limits, tmp_path):
     rng = random.Random(4)
-    owned = [rng.sample(range(200), rng.randint(1, 25)) for _ in range(2 * neighbors.MASK_BITS)]
+    owned = [rng.sample(range(200), rng.randint(1, 25)) for _ in range(126)]
     pairs = [(user, item) for user, items in enumerate(owned + owned[:9] * 3) for item in items]
     spark.createDataFrame(pairs, PAIRS).write.parquet(str(tmp_path / "interactions.parquet"))
     assert_matches_sql(histories.item_neighbors(spark, str(tmp_path)), histories_sql.ITEM_NEIGHBORS, str(tmp_path))
