@@ -1,20 +1,22 @@
 """Preference pairs as one shared prompt and two masked completions, in DataFrame functions alone.
 
-The fork of each pair is found on digests of its turns. Texts are only moved to be rendered, and a
-turn that both sides share is moved and rendered once.
+The fork of each pair is found on digests of its turns, with no conversation in one task. The texts
+are shuffled once, to be rendered.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach
 from tastemill.core.ordered import number_rows
-from tastemill.core.scratch import materialize
+from tastemill.core.scratch import Snapshot
+from tastemill.llm.settings import SMALLEST_SLICE
 
 SIDES = ("chosen", "rejected")
+_TOTALS = ["n_prompt_turns", "n_chosen_turns", "n_rejected_turns", "usable"]
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,30 @@ class ChatTemplate:
     trained_roles: Sequence[str] = ("assistant",)
     missing_role: str = "unknown"
 
+    def is_trained(self, role: Column) -> Column:
+        return role.isin(list(self.trained_roles))
+
+    def render(self, turns: Column) -> Column:
+        """An array of turns with ``role`` and ``text`` as one string."""
+        ending = F.lit(self.closing + self.separator)
+        return F.array_join(F.transform(turns, lambda turn: F.concat(self._header(turn), turn["text"], ending)), "")
+
+    def mask(self, turns: Column) -> Column:
+        """Where the loss applies in the rendered turns."""
+
+        def advance(state: Column, turn: Column) -> Column:
+            start = state["length"] + F.length(self._header(turn))
+            end = start + F.length(turn["text"]) + len(self.closing)
+            extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(self.is_trained(turn["role"]), extended).otherwise(state["spans"])
+            return F.struct((end + len(self.separator)).alias("length"), spans.alias("spans"))
+
+        state_type = "struct<length: long, spans: array<struct<start: long, end: long>>>"
+        return F.aggregate(turns, F.struct(F.lit(0), F.array()).cast(state_type), advance)["spans"]
+
+    def _header(self, turn: Column) -> Column:
+        return F.concat(F.lit(self.opening), turn["role"], F.lit(self.after_role))
+
 
 def format_preferences(
     chosen: DataFrame,
@@ -53,33 +79,42 @@ def format_preferences(
 
     Turns go by ``turn``, nulls first, and ties by the MD5 of role and text; their numbers need not match
     between the sides. Repeated rows count once. A null text is empty, a null role is the template's
-    ``missing_role``, and rows with a null key belong to no pair.
+    ``missing_role``, and rows with a null key belong to no pair. Empty tables give no pairs.
     """
     turns = _turns(chosen, key, template, "chosen").union(_turns(rejected, key, template, "rejected"))
-    distinct = turns.select("pair", "side", "mark").distinct()
-    placed = materialize(number_rows(distinct, ["pair", "side"], ["mark"], "position", start=0))
-    is_prompt = F.col("position") < F.col("n_prompt_turns")
-    planned = (
-        attach(placed, _forks(placed), "pair")
-        .where(~is_prompt | (F.col("side") == "chosen"))
-        .withColumn("section", F.when(is_prompt, "prompt").otherwise(F.col("side")))
-        .withColumn("part", F.floor(F.col("position") / turns_per_row))
+    identity, part = ["pair", "side", "mark"], F.floor(F.col("position") / turns_per_row).alias("part")
+    numbered = number_rows(turns[identity].distinct(), identity[:2], ["mark"], "position", 0, slices=SMALLEST_SLICE)
+    placed = Snapshot(numbered, continuing=F.count_if(part > 0))
+    continuing = placed.rows.select(*identity, part).where(F.col("part") > 0)
+    parted = attach(turns, continuing, identity, "left", lookup_rows=placed.measures["continuing"]).fillna(0, "part")
+    own = (F.when(F.col("side") == side, F.struct("mark", "role", "text")) for side in SIDES)
+    gathered = parted.groupBy("pair", "part").agg(
+        *(F.sort_array(F.collect_set(turn)).alias(side) for side, turn in zip(SIDES, own))
+    )
+
+    shared = F.least(F.greatest(F.col("n_prompt_turns") - F.col("part") * turns_per_row, F.lit(0)), F.size("chosen"))
+    rests = {side: F.slice(side, shared + 1, turns_per_row) for side in SIDES}
+    return gathered.join(_forks(placed.rows, turns_per_row), ["pair", "part"]).select(
+        F.col("pair").alias(key),
+        "part",
+        template.render(F.slice("chosen", 1, shared)).alias("prompt"),
+        *(template.render(rest).alias(side) for side, rest in rests.items()),
+        *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+        *_TOTALS,
     )
-    contents = turns.select("pair", "mark", "role", "text").distinct()
-    return _render(planned.join(contents, ["pair", "mark"]), template).withColumnRenamed("pair", key)
 
 
 def _turns(rows: DataFrame, key: str, template: ChatTemplate, side: str) -> DataFrame:
     """Turns with a ``mark`` that orders them and stands for their content."""
     role, text = F.coalesce("role", F.lit(template.missing_role)), F.coalesce("text", F.lit(""))
     digest = F.md5(F.concat_ws(":", F.length(role), role, text))
-    mark = F.struct("turn", digest.alias("digest"), role.isin(list(template.trained_roles)).alias("trained"))
+    mark = F.struct("turn", digest.alias("digest"), template.is_trained(role).alias("trained"))
     columns = {"pair": F.col(key), "side": F.lit(side), "mark": mark, "role": role, "text": text}
     return rows.select(*(column.alias(name) for name, column in columns.items())).dropna(subset="pair")
 
 
-def _forks(placed: DataFrame) -> DataFrame:
-    """For each pair, how many turns the sides share, how many each has left, and whether both are trained on."""
+def _forks(placed: DataFrame, turns_per_row: int) -> DataFrame:
+    """For each part of a pair, the turns that the sides share and have left, and whether both are trained on."""
     position = F.col("position")
     side_by_side = placed.groupBy("pair", "position").agg(
         *(F.max(F.when(F.col("side") == side, F.col("mark"))).alias(side) for side in SIDES)
@@ -87,30 +122,7 @@ def _forks(placed: DataFrame) -> DataFrame:
     differs = ~F.col("chosen.digest").eqNullSafe(F.col("rejected.digest"))
     fork = F.coalesce(F.min(F.when(differs, position)), F.count("*"))
     last_trained = [F.max(F.when(F.col(f"{side}.trained"), position).otherwise(-1)) for side in SIDES]
-    return side_by_side.groupBy("pair").agg(
-        fork.alias("n_prompt_turns"),
-        *((F.count(side) - fork).alias(f"n_{side}_turns") for side in SIDES),
-        (F.least(*last_trained) >= fork).alias("usable"),
-    )
-
-
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    header = F.concat(F.lit(template.opening), "role", F.lit(template.after_role))
-    rendered = F.concat(header, "text", F.lit(template.closing + template.separator))
-    in_section = Window.partitionBy("pair", "part", "section").orderBy("position")
-    end = F.sum(F.length("rendered")).over(in_section) - len(template.separator)
-    span = F.struct((end - len(template.closing) - F.length("text")).alias("start"), end.alias("end"))
-    laid_out = turns.repartition("pair", "part").withColumn("rendered", rendered).withColumn("span", span)
-
-    def text_of(section: str) -> Column:
-        own = F.when(F.col("section") == section, F.struct("position", "rendered"))
-        return F.array_join(F.sort_array(F.collect_list(own))["rendered"], "").alias(section)
-
-    def mask_of(side: str) -> Column:
-        own = F.when((F.col("section") == side) & F.col("mark.trained"), F.col("span"))
-        return F.sort_array(F.collect_list(own)).alias(f"{side}_mask")
-
-    totals = ["n_prompt_turns", "n_chosen_turns", "n_rejected_turns", "usable"]
-    return laid_out.groupBy("pair", "part").agg(
-        *map(text_of, ("prompt", *SIDES)), *map(mask_of, SIDES), *(F.max(name).alias(name) for name in totals)
-    )
+    totals = [fork, *(F.count(side) - fork for side in SIDES), F.least(*last_trained) >= fork]
+    parts = F.sequence(F.lit(0), F.floor(F.max(position) / turns_per_row)).alias("part")
+    pairs = side_by_side.groupBy("pair").agg(parts, *(total.alias(name) for name, total in zip(_TOTALS, totals)))
+    return pairs.withColumn("part", F.explode("part"))

@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 from tastemill.settings import Setting
 
+# A hot source, shard or conversation is ordered in slices of at least this many rows.
+SMALLEST_SLICE = Setting("spark.tastemill.llm.sliceRows", 256)
+
 # Groups of possible near copies are compared in blocks of about this many short documents.
 COMPARISON_BLOCK = Setting("spark.tastemill.llm.comparisonBlock", 512)
 

@@ -8,6 +8,7 @@ from tests.support import TINY_LIMITS
 
 # Limits so low that a few rows make crowded groups, many tiles and many Arrow batches.
 TINY_CORPUS_LIMITS = TINY_LIMITS | {
+    settings.SMALLEST_SLICE.key: 5,
     settings.COMPARISON_BLOCK.key: 6,
     settings.TILE_VECTORS.key: 16,
     settings.INDEX_CODES.key: 150,
