@@ -37,7 +37,7 @@ _COSINE_SLACK, _ANGLE_SLACK = 1e-5, 1e-5
 _SINGLE_PRECISION_WIDTH = 2**24 // 127**2
 
 # Vectors that are multiplied with a block at once.
-_STRIP = 256
+_STRIP = 128
 
 _TILE = ["cell", "resident_block", "visitor_block"]
 _CODED = "id long, code binary, scale double, error double, angle double, home long, visits array<long>"

@@ -11,7 +11,7 @@ SMALLEST_SLICE = Setting("spark.tastemill.llm.sliceRows", 256)
 COMPARISON_BLOCK = Setting("spark.tastemill.llm.comparisonBlock", 512)
 
 # Vectors on either side of one tile of quantised products.
-TILE_VECTORS = Setting("spark.tastemill.llm.tileVectors", 4_096)
+TILE_VECTORS = Setting("spark.tastemill.llm.tileVectors", 16_384)
 
 # Binary codes in one task's hash tables, and queries that one task looks up in them.
 INDEX_CODES = Setting("spark.tastemill.llm.indexCodes", 1_000_000)
