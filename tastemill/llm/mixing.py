@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach
+from tastemill.core.groups import attach, lookup_size
 from tastemill.core.ordered import number_rows, running_sums
 from tastemill.core.scratch import Snapshot
 from tastemill.llm.texts import word_count
@@ -74,7 +74,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: the rows of ``docs`` with their own columns, once per use, in the mix's order."""
         packed = docs.select(_unit(self.key, self.source), F.struct("*").alias("row"))
-        used = attach(packed, self.schedule.rows.select("unit", "position"), "unit", lookup_rows=self.schedule.count)
+        uses = self.schedule.rows.select("unit", "position")
+        used = attach(packed, uses, "unit", lookup_rows=self.schedule.measures["size"])
         return used.orderBy("position").select("row.*")
 
 
@@ -108,9 +109,9 @@ def plan_mix(
     units = Snapshot(sized.groupBy("unit").agg(F.sum("size").alias("size")), total=F.sum("size"))
     budget = (units.measures["total"] or 0) if budget is None else budget
     sources = Snapshot(units.rows.groupBy(F.col("unit.source")).agg(F.sum("size").alias("source_size")))
-    targets = Snapshot(_targets(weigh(sources.rows), budget, max_epochs))
+    targets = Snapshot(_targets(weigh(sources.rows), budget, max_epochs), size=lookup_size("queue"))
     keyed = units.rows.withColumn("queue", F.struct("unit.source"))
-    aimed = attach(keyed, targets.rows, "queue", lookup_rows=targets.count)
+    aimed = attach(keyed, targets.rows, "queue", lookup_rows=targets.measures["size"])
 
     uses = aimed.where(F.col("target") > 0).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     uses = uses.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "unit")).drop("source_size")
@@ -119,7 +120,7 @@ def plan_mix(
     totals = {"reached": F.col("size"), "position": F.lit(1)}
     merged = running_sums(timed, [], ["finish_time", "epoch", "draw", "unit"], totals).drop("draw")
     schedule = merged.where(F.col("reached") <= budget).withColumn("position", F.col("position") - 1)
-    return Mix(aimed.drop("queue"), Snapshot(schedule), key, source)
+    return Mix(aimed.drop("queue"), Snapshot(schedule, size=lookup_size("unit")), key, source)
 
 
 def _targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, first_per_group, union_all
+from tastemill.core.groups import attach, first_per_group, lookup_size, union_all
 from tastemill.core.scratch import Snapshot, scratch_scope
 from tastemill.functions.ragged import offsets_of, to_lists
 from tastemill.llm.entities import find_mentions
@@ -47,12 +47,12 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     retried = attach(mentioned.rows, surrogates.rows.where(F.col("attempt") > 0), _ENTITY)
     exception = F.struct(*_ENTITY, "attempt")
     exceptions = retried.groupBy("text_hash").agg(F.collect_set(exception).alias("exceptions"))
-    exceptions = Snapshot(exceptions, entries=F.sum(F.size("exceptions")))
+    exceptions = Snapshot(exceptions, size=lookup_size("exceptions"))
     mentioned.discard()
     surrogates.discard()
 
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
-    informed = attach(packed, exceptions.rows, "text_hash", "left", lookup_rows=exceptions.measures["entries"] or 0)
+    informed = attach(packed, exceptions.rows, "text_hash", "left", lookup_rows=exceptions.measures["size"])
     rewritten = with_fields(informed, _rewrite(key, readable("text"), F.to_json("exceptions")))
     row = F.col("row").withField(text, F.coalesce("rewritten", "text")).withField("entities", F.col("entities"))
     return rewritten.select(row.alias("row")).select("row.*")

@@ -27,7 +27,8 @@ BATCH_BYTES = 2 * 2**20
 # What a task remembers about words before it starts afresh.
 MEMO_BYTES = 32 * 2**20
 
-_LETTER_RUN = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# A longer run of letters goes on as the next one, so that work on a single run stays bounded.
+_LETTER_RUN = regex.compile(r"\p{L}[\p{L}\p{M}]{0,255}")
 
 Kernel = Callable[[pa.Array], pa.Array]
 

@@ -61,7 +61,7 @@ def test_whole_and_odd_texts(spark, model, tiny_limits):
     cases += [(text, "und") for text in (None, "", " \n", "12 + 3!")] * 2
     cases += [
         ("ZHUQE WYWY!!", "bb"),
-        ("zhuqe" * 2_000, "bb"),
+        ("zhuqe" * 400_000, "bb"),
         (f"{prose(random, 20_000, SYLLABLES['aa'])} {prose(random, 300_000, SYLLABLES['cc'])}", "cc"),
     ]
     docs = with_clashing_columns(documents(spark, [text for text, _ in cases]), "lang_pred", "lang_score")
