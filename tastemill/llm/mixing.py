@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tastemill.core.groups import attach, lookup_size
 from tastemill.core.ordered import number_rows, running_sums
 from tastemill.core.scratch import Snapshot
+from tastemill.llm.settings import SMALLEST_SLICE
 from tastemill.llm.texts import word_count
 
 # Adds a ``weight`` column to a table of ``source`` and ``source_size``.
@@ -55,7 +56,7 @@ class Mix:
     source: str
 
     def report(self) -> DataFrame:
-        """Per document: key, ``size``, ``source_size``, ``target``, the size ``taken`` with repeats, source, ``copies``."""
+        """Per document: key, ``size``, ``source_size``, ``target``, ``taken`` with repeats, source, ``copies``."""
         uses = self.schedule.rows.groupBy("unit").agg(F.count("*").alias("copies"))
         return (
             self.units.join(uses, "unit", "left")
@@ -115,10 +116,11 @@ def plan_mix(
 
     uses = aimed.where(F.col("target") > 0).withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
     uses = uses.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "unit")).drop("source_size")
-    queued = running_sums(uses, ["queue"], ["epoch", "draw", "unit"], {"served": F.col("size")}, stored=True)
+    in_queue = ["epoch", "draw", "unit"]
+    queued = running_sums(uses, ["queue"], in_queue, {"served": F.col("size")}, stored=True, slices=SMALLEST_SLICE)
     timed = queued.select("unit", "epoch", "size", "draw", (F.col("served") / F.col("target")).alias("finish_time"))
     totals = {"reached": F.col("size"), "position": F.lit(1)}
-    merged = running_sums(timed, [], ["finish_time", "epoch", "draw", "unit"], totals).drop("draw")
+    merged = running_sums(timed, [], ["finish_time", *in_queue], totals, slices=SMALLEST_SLICE).drop("draw")
     schedule = merged.where(F.col("reached") <= budget).withColumn("position", F.col("position") - 1)
     return Mix(aimed.drop("queue"), Snapshot(schedule, size=lookup_size("unit")), key, source)
 
