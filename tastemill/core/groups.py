@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.schemas import KINDS
-from tastemill.settings import BROADCAST_ROWS, shuffle_partitions
+from tastemill.settings import BROADCAST_ROWS, shuffle_partitions, task_count
 
 Order = Sequence[Column | str]
 
@@ -81,6 +81,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def compact(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Finish work on about ``n_rows`` narrow rows in few enough tasks that storing them makes no tiny files."""
+    return rows.coalesce(max(2, task_count(rows.sparkSession, n_rows, smallest=5_000, largest=250_000)))
+
+
 def by_kind(sides: dict[str, DataFrame]) -> DataFrame:
     """Stack a table keyed by user and one keyed by item as rows of ``kind, idx, ...``."""
     return union_all(

@@ -105,11 +105,11 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 def value_counts(value: Column, n: Column | int = 1) -> list[Column]:
     """Aggregates over fields that each stand for ``n``: how many are missing, integers, numbers and other text."""
-    is_missing, is_number = value.isNull() | value.isin("", "NaN"), value.rlike(csv_text.DECIMAL)
+    may_be_number = F.ascii(value).between(ord("+"), ord("9"))
     kinds = {
-        "n_missing": is_missing,
-        "n_integers": value.rlike(r"\A[+-]?[0-9]++\z") & value.try_cast("long").isNotNull(),
-        "n_numbers": is_number,
+        "n_missing": value.isNull() | value.isin("", "NaN"),
+        "n_integers": may_be_number & value.rlike(r"\A[+-]?[0-9]++\z") & value.try_cast("long").isNotNull(),
+        "n_numbers": may_be_number & value.rlike(csv_text.DECIMAL),
     }
     counts = {name: F.sum(F.when(is_kind, n).otherwise(0)) for name, is_kind in kinds.items()}
     n_text = F.sum(F.lit(n)) - counts["n_missing"] - counts["n_numbers"]

@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core.parallel import in_parallel
+from tastemill.core.scratch import materialize
 from tastemill.functions.json_text import is_blank
 from tastemill.operators import csv_exports, json_fields, profile
-from tastemill.sources.csv_files import CsvRecords
 from tastemill.sources.file_order import PLACE, first_lines
-from tastemill.sources.rating_logs import read_ratings
+from tastemill.sources.rating_logs import RatingLog, read_ratings
 from tastemill.sources.records import as_dicts, report
 
 
 def profile_ratings(spark: SparkSession, ratings_path: str) -> DataFrame:
     """Report a rating log's columns and first rows as its files have them, and return its profile."""
     log = read_ratings(spark, ratings_path, with_texts=True)
-    if log.records:
-        columns, first_rows = _as_written(log.records)
-    else:
-        columns, first_rows = as_dicts(profile.schema_report(log.rows)), as_dicts(profile.preview_rows(log.rows))
+    (columns, first_rows), figures = in_parallel(
+        spark, lambda: _as_written(log), lambda: materialize(profile.profile(log.rows))
+    )
     report("rating log", columns=columns, first_rows=first_rows)
-    return profile.profile(log.rows)
+    return figures
 
 
-def _as_written(records: CsvRecords) -> tuple[list[dict], list[dict]]:
-    """Every column of CSV files with the type that its values fit, and the first records as text."""
-    names, rows = list(dict.fromkeys(records.columns)), records.rows.where("is_record")
+def _as_written(log: RatingLog) -> tuple[list[dict], list[dict]]:
+    """A log's columns and first rows. Those of CSV files are text, with the type that their values fit."""
+    if log.records is None:
+        return as_dicts(profile.schema_report(log.rows)), as_dicts(profile.preview_rows(log.rows))
+    names, rows = list(dict.fromkeys(log.records.columns)), log.records.rows.where("is_record")
     cells = rows.select(F.posexplode("texts").alias("place", "value"))
     counts = cells.groupBy("place").agg(*csv_exports.value_counts(F.col("value")))
     columns = counts.select(
