@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, lookup_size
+from tastemill.core.groups import attach, compact, lookup_size
 from tastemill.core.ordered import number_rows, running_sums
 from tastemill.core.scratch import Snapshot
 from tastemill.llm.settings import SMALLEST_SLICE
@@ -51,6 +51,7 @@ class Mix:
     """
 
     units: DataFrame
+    n_units: int
     schedule: Snapshot
     key: str
     source: str
@@ -59,7 +60,7 @@ class Mix:
         """Per document: key, ``size``, ``source_size``, ``target``, ``taken`` with repeats, source, ``copies``."""
         uses = self.schedule.rows.groupBy("unit").agg(F.count("*").alias("copies"))
         return (
-            self.units.join(uses, "unit", "left")
+            compact(self.units.join(uses, "unit", "left"), self.n_units)
             .fillna(0, "copies")
             .select(
                 F.col("unit.key").alias(self.key),
@@ -107,7 +108,8 @@ def plan_mix(
     """
     size = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     sized = docs.select(_unit(key, source), size.alias("size"))
-    units = Snapshot(sized.groupBy("unit").agg(F.sum("size").alias("size")), total=F.sum("size"))
+    units = Snapshot(compact(sized.groupBy("unit").agg(F.sum("size").alias("size")), docs.count()), total=F.sum("size"))
+    n_uses = units.count * max_epochs
     budget = (units.measures["total"] or 0) if budget is None else budget
     sources = Snapshot(units.rows.groupBy(F.col("unit.source")).agg(F.sum("size").alias("source_size")))
     targets = Snapshot(_targets(weigh(sources.rows), budget, max_epochs), size=lookup_size("queue"))
@@ -120,9 +122,10 @@ def plan_mix(
     queued = running_sums(uses, ["queue"], in_queue, {"served": F.col("size")}, stored=True, slices=SMALLEST_SLICE)
     timed = queued.select("unit", "epoch", "size", "draw", (F.col("served") / F.col("target")).alias("finish_time"))
     totals = {"reached": F.col("size"), "position": F.lit(1)}
-    merged = running_sums(timed, [], ["finish_time", *in_queue], totals, slices=SMALLEST_SLICE).drop("draw")
-    schedule = merged.where(F.col("reached") <= budget).withColumn("position", F.col("position") - 1)
-    return Mix(aimed.drop("queue"), Snapshot(schedule, size=lookup_size("unit")), key, source)
+    merged = running_sums(compact(timed, n_uses), [], ["finish_time", *in_queue], totals, slices=SMALLEST_SLICE)
+    schedule = merged.where(F.col("reached") <= budget).withColumn("position", F.col("position") - 1).drop("draw")
+    stored = Snapshot(compact(schedule, n_uses), size=lookup_size("unit"))
+    return Mix(aimed.drop("queue"), units.count, stored, key, source)
 
 
 def _targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
