@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, count_by, first_per_group
+from tastemill.core.groups import attach, compact, count_by, first_per_group
 from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.arrow import from_matrix
 from tastemill.functions.ragged import flat_bytes
@@ -108,22 +108,23 @@ def near_duplicate_classes(
     filled = sketches.rows.where(F.col("n_shingles") > 0)
 
     firsts = filled.groupBy("digest").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    copied = Snapshot(firsts.where(F.col("first") < F.col("last")).drop("last"))
+    copied = Snapshot(compact(firsts.where(F.col("first") < F.col("last")).drop("last"), sketches.count))
     stand_in = F.coalesce("first", "node")
     with_first = attach(sketches.rows, copied.rows, "digest", "left", lookup_rows=copied.count)
     distinct = with_first.where((F.col("n_shingles") > 0) & (F.col("node") == stand_in))
 
-    prefixes = materialize(_prefixes(distinct, minhash.min_collisions))
+    prefixes = materialize(compact(_prefixes(distinct, minhash.min_collisions), sketches.count))
     postings = prefixes.select(F.explode("prefix").alias("group"), "node", "marks", F.lit(1).alias("weight"))
     neighborhoods = components_within_groups(postings, minhash.collision_test)
-    suspects = Snapshot(_with_texts(neighborhoods, prefixes, texts))
+    suspects = Snapshot(compact(_with_texts(neighborhoods, prefixes, texts), sketches.count))
     linked = components_within_groups(suspects.rows, minhash.confirming_test)
     suspects.discard()
 
     members = with_first.select(F.col("node").alias("member"), "n_shingles", stand_in.alias("node"))
     labelled = attach(members, linked.rows, "node", "left", lookup_rows=linked.count).groupBy("member")
     lowest = F.min(F.coalesce("component", "node")).alias("component_id")
-    classes = sketches.advance(labelled.agg(F.max("n_shingles").alias("n_shingles"), lowest)).rows
+    classes = labelled.agg(F.max("n_shingles").alias("n_shingles"), lowest)
+    classes = sketches.advance(compact(classes, sketches.count)).rows
     return classes.withColumn("kept", F.col("member") == F.col("component_id")).withColumnRenamed("member", key)
 
 

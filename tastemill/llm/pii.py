@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, first_per_group, lookup_size, union_all
+from tastemill.core.groups import attach, compact, first_per_group, lookup_size, union_all
 from tastemill.core.scratch import Snapshot, scratch_scope
 from tastemill.functions.ragged import offsets_of, to_lists
 from tastemill.llm.entities import find_mentions
@@ -43,7 +43,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     """
     texts = docs.select(readable(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     mentioned = Snapshot(texts.mapInArrow(_list_entities, "text_hash long, kind string, value string"))
-    surrogates = assign_surrogates(mentioned.rows.select(_ENTITY).distinct(), key)
+    surrogates = assign_surrogates(compact(mentioned.rows.select(_ENTITY).distinct(), mentioned.count), key)
     retried = attach(mentioned.rows, surrogates.rows.where(F.col("attempt") > 0), _ENTITY)
     exception = F.struct(*_ENTITY, "attempt")
     exceptions = retried.groupBy("text_hash").agg(F.collect_set(exception).alias("exceptions"))
@@ -86,7 +86,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> Snapshot:
             barred = [won.select("surrogate") for won in granted] + [real] * (attempts.start < CROWDED_ATTEMPT)
             free = attach(offers.where(F.col("surrogate") != F.col("value")), union_all(barred), "surrogate", "anti")
             unrivalled = first_per_group(free, ["surrogate"], ["attempt", *_ENTITY])
-            won = Snapshot(first_per_group(unrivalled, _ENTITY, ["attempt"]))
+            won = Snapshot(compact(first_per_group(unrivalled, _ENTITY, ["attempt"]), waiting.count))
             granted.append(won.rows)
             if won.count == waiting.count:
                 return scope.keep(Snapshot(union_all(granted)))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import attach, uniform_draw
+from tastemill.core.groups import attach, compact, uniform_draw
 from tastemill.core.scratch import Snapshot
 from tastemill.functions.ragged import list_offsets, list_sums, owners, run_offsets, to_lists
 from tastemill.llm.texts import (
@@ -176,12 +176,12 @@ def fit_toxicity(
     Copies of a text count once. Without toxic examples, every text scores 0.
     """
     marked = labels.select(F.col(key).alias("id"), (F.col(label).cast("double") > 0).alias("toxic")).dropna()
-    marked = Snapshot(marked.groupBy("id").agg(F.max("toxic").alias("toxic")))
+    marked = Snapshot(compact(marked.groupBy("id").agg(F.max("toxic").alias("toxic")), marked.count()))
     sample = marked.rows.where(uniform_draw(0, "id") * marked.count <= max_documents)
     texts = docs.select(F.col(key).alias("id"), readable(text).alias("text"))
     examples = attach(texts, sample, "id", lookup_rows=min(marked.count, max_documents)).drop("id")
     evidence = _leaning_terms(examples, max_terms)
-    bags = Snapshot(_bags(examples, list(evidence)), occurrences=F.sum(F.size("terms")))
+    bags = Snapshot(compact(_bags(examples, list(evidence)), max_documents), occurrences=F.sum(F.size("terms")))
     fitting = bags.rows.where(uniform_draw(1, "digest") * (bags.measures["occurrences"] or 0) <= max_occurrences)
     costs = penalty / np.sqrt(list(evidence.values()))
     weights = _maximize_likelihood(fitting.toArrow().sort_by("digest"), costs)
