@@ -10,15 +10,19 @@ from tastemill.core.groups import first_per_group
 from tastemill.core.scratch import materialize
 from tastemill.operators.split import history_order, holdout_last, with_train_flag
 from tastemill.plans.deliveries import InteractionStore
-from tastemill.schemas import INTERACTION_COLUMNS
-from tastemill.sources.formats import scan_log
+from tastemill.schemas import INTERACTION_COLUMNS, INTERACTIONS
+from tastemill.sources.formats import empty_table, scan_log
 
 
 def scan_interactions(spark: SparkSession, path: str) -> DataFrame:
     """All interactions at ``path``; a store is read as its last finished merge left it."""
     stored = InteractionStore(spark, path).table
-    if files.is_folder(spark, path) and stored.next_version():
-        return stored.read().select(INTERACTION_COLUMNS)
+    if files.is_folder(spark, path):
+        if stored.next_version():
+            return stored.read().select(INTERACTION_COLUMNS)
+        # A saved split without rows has no file from which to learn its columns.
+        if files.exists(spark, f"{path}/_SUCCESS") and not files.matching(spark, f"{path}/[^_.]*"):
+            return empty_table(spark, INTERACTIONS)
     return scan_log(spark, path)
 
 
