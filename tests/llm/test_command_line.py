@@ -12,5 +12,6 @@ def test_help_lists_every_analysis(capsys):
 
 
 def test_an_analysis_is_saved(spark, tmp_path):
-    main(["tokens", data_dir("sf0.001"), str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == table(spark, data_dir("sf0.001"), "documents").count()
+    output = str(tmp_path / "tokens")
+    main(["tokens", data_dir("sf0.001"), output])
+    assert spark.read.parquet(output).count() == table(spark, data_dir("sf0.001"), "documents").count()

@@ -72,7 +72,7 @@ def test_names_keep_gender_script_and_coreference(spark):
     ivan, husband, olga, wife, eleni, greek_surname = surrogates_in(foreign)
     genders = [names.GENDERS[name.lower()] for name in (mary, olga, eleni, quentin, ivan)]
     assert genders == [names.FEMALE] * 3 + [names.MALE] * 2
-    assert wife == f"{husband}а" and husband.endswith("ин") and greek_surname.endswith("ου")
+    assert wife == f"{husband}а" and husband.endswith("ин") and greek_surname.endswith("ού")
     assert [names.script_of(name[0]) for name in (mary, olga, eleni)] == ["LATIN", "CYRILLIC", "GREEK"]
     assert not {name for row in rows for name in surrogates_in(row)} & set(re.findall(r"[\w']+", " ".join(texts)))
 
