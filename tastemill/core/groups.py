@@ -83,7 +83,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def compact(rows: DataFrame, n_rows: int) -> DataFrame:
     """Finish work on about ``n_rows`` narrow rows in few enough tasks that storing them makes no tiny files."""
-    return rows.coalesce(max(2, task_count(rows.sparkSession, n_rows, smallest=5_000, largest=250_000)))
+    return rows.coalesce(max(2, task_count(rows.sparkSession, n_rows, smallest=5_000, largest=20_000)))
 
 
 def by_kind(sides: dict[str, DataFrame]) -> DataFrame:
