@@ -93,4 +93,6 @@ def build_session(
     if master and is_local(master):
         # Saves a TCP delay per Python task. Cluster managers' long work paths can rule it out.
         builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+        # Every sort and aggregation starts with a whole page, by default 64 MiB however few rows it gets.
+        builder = builder.config("spark.buffer.pageSize", (conf or {}).get("spark.buffer.pageSize", "2m"))
     return tune(builder.getOrCreate())
