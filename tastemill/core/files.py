@@ -30,6 +30,12 @@ def is_occupied(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and len(system.listStatus(location)) > 0
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, in ascending order."""
     system, location = locate(spark, pattern)

@@ -21,13 +21,13 @@ class IdDictionaries:
         self.users = VersionedTable(spark, f"{folder}/users", "user_id string, user_idx bigint")
         self.items = VersionedTable(spark, f"{folder}/items", "parent_asin string, item_idx bigint")
 
-    def encode(self, rows: DataFrame, by_arrival: bool = False) -> DataFrame:
+    def encode(self, rows: DataFrame) -> DataFrame:
         """Store numbers for the rows' unknown ids, then add ``user_idx`` and ``item_idx``."""
 
         def extend(stored: VersionedTable, column: str) -> DataFrame:
             version, known = stored.next_version(), materialize(stored.read(matching=rows.select(column).distinct()))
             start = stored.read().count()
-            stored.commit(version, prepare.dictionary_additions(rows, known, column, start, by_arrival))
+            stored.commit(version, prepare.dictionary_additions(rows, known, column, start))
             return known.union(stored.read(where=F.col(prepare.INDEX_OF[column]) >= start))
 
         users, items = map_parallel(rows.sparkSession, extend, [self.users, self.items], RAW_PAIR)

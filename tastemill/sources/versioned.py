@@ -19,7 +19,8 @@ from tastemill.sources.formats import empty_table
 
 MARKER = "_committed.json"
 
-# A keyed table is written out in full after this many steps, which bounds the cost of reading.
+# Every so many steps, a keyed table is written out in full if its changes have come to outweigh its last full
+# copy. Reading then costs about twice the table at most, and copying no more than the changes did.
 COMPACT_AFTER = 16
 
 
@@ -37,6 +38,7 @@ class VersionedTable:
         self._spark, self._path, self._key = spark, path, list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _version bigint, _removed boolean")
         self._fields = self._stored_schema.fields[:-2]
+        self.columns = [field.name for field in self._fields]
 
     def next_version(self) -> int:
         return max((step.version + 1 for step in self._steps()), default=0)
@@ -58,12 +60,26 @@ class VersionedTable:
             rows = first_per_group(rows, self._key, [F.desc("_version")])
         return self._visible(rows)
 
+    def follow(self) -> DataFrame:
+        """The rows of all steps as a stream, with their ``_version`` and the name of their ``_step``.
+
+        It includes what a step wrote before it was stopped, so a repeated step must write the same rows.
+        """
+        rows = self._spark.readStream.schema(self._stored_schema).parquet(f"{self._path}/*")
+        return rows.withColumn("_step", F.element_at(F.split("_metadata.file_path", "/"), -2))
+
+    def written_after(self, step: str | None, before: int) -> DataFrame:
+        """The rows, with their ``_version``, that a follower lacks when the latest it has seen is ``step``."""
+        name = step or "0"
+        later = [s for s in self._live_steps(before) if s.version >= int(name.partition("-")[0])]
+        return self._scan([s for s in later if not s.folder.endswith(f"/{name}")])
+
     def commit(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Append or upsert ``rows``, and drop the keys in ``removed``, which ``rows`` must lack."""
         if removed is not None:
             rows = union_all([rows, removed.withColumn("_removed", F.lit(True))])
         steps = self._live_steps(version)
-        if self._key and len(steps) >= COMPACT_AFTER:
+        if self._key and self._is_worth_compacting(steps):
             both = self._scan(steps).unionByName(self._stamp(rows, version))
             self.replace(version, self._visible(first_per_group(both, self._key, [F.desc("_version")])))
         else:
@@ -78,6 +94,12 @@ class VersionedTable:
         needed = self._live_steps(self.next_version() - 1) + self._live_steps(None)
         return [step.folder for step in self._steps() if step not in needed]
 
+    def _is_worth_compacting(self, steps: list[_Step]) -> bool:
+        if not steps or len(steps) % COMPACT_AFTER:
+            return False
+        base, *changes = (files.size(self._spark, step.folder) for step in steps)
+        return sum(changes) >= base
+
     def _steps(self) -> list[_Step]:
         steps = []
         for marker in files.matching(self._spark, f"{self._path}/*/{MARKER}"):
@@ -96,7 +118,7 @@ class VersionedTable:
         return self._spark.read.schema(self._stored_schema).parquet(*(s.folder for s in steps))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull("_removed")).select(*(field.name for field in self._fields))
+        return rows.where(F.isnull("_removed")).select(self.columns)
 
     def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(None)

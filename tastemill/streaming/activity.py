@@ -13,8 +13,9 @@ from tastemill.functions.ratings import has_ids, is_valid, valid_or_null
 from tastemill.functions.times import DAY_MS, MINUTE_MS, floor_to, in_calendar
 from tastemill.operators.prepare import newest_first
 from tastemill.operators.trends import sessions
-from tastemill.schemas import RATINGS, RAW_PAIR, TOP_K
+from tastemill.schemas import RATING_COLUMNS, RATINGS, RAW_PAIR, TOP_K
 from tastemill.streaming.job import StreamJob
+from tastemill.streaming.mirrors import MirroredJob, touched_by
 
 # A pushed-down time filter has at most this many ranges; the narrowest gaps between them are bridged.
 MAX_PERIODS = 32
@@ -108,7 +109,7 @@ class TrendingItems(StreamJob):
         return self.trends.read()
 
 
-class CurrentItemRatings(StreamJob):
+class CurrentItemRatings(MirroredJob):
     """Each item's star average over its users' newest ratings.
 
     On equal times a stream given later beats one given earlier. A replaced rating is subtracted
@@ -117,24 +118,22 @@ class CurrentItemRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.pairs = self.table("pairs", f"{RATINGS}, source int", key=RAW_PAIR)
-        self.items = self.table(
-            "items",
-            "parent_asin string, n_users bigint, stars decimal(38, 18), last_ms bigint",
-            key=["parent_asin"],
-        )
+        sums = "parent_asin string, n_users bigint, stars decimal(38, 18), last_ms bigint"
+        self.pairs = self.mirrored(self.table("pairs", f"{RATINGS}, source int", key=RAW_PAIR), RAW_PAIR)
+        self.items = self.mirrored(self.table("items", sums, key=["parent_asin"]), ["parent_asin"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        tagged = [stream.withColumn("source", F.lit(n)) for n, stream in enumerate(streams)]
+    def arrivals(self, *streams: DataFrame) -> DataFrame:
+        tagged = [stream.select(*RATING_COLUMNS, F.lit(n).alias("source")) for n, stream in enumerate(streams)]
         return union_all(tagged).where(has_ids() & is_valid())
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        former = materialize(self.pairs.read(before=version, matching=batch.select(RAW_PAIR).distinct()))
+    def update(self, rows: DataFrame, stored: list[DataFrame], version: int) -> None:
+        pairs, items = stored
+        former = materialize(touched_by(rows, pairs, RAW_PAIR))
         order = newest_first("source", "seq")
-        current = materialize(first_per_group(former.unionByName(batch), RAW_PAIR, order))
-        stored = self.items.read(before=version, matching=batch.select("parent_asin").distinct())
+        current = materialize(first_per_group(former.unionByName(rows), RAW_PAIR, order))
+        sums = touched_by(rows, items, ["parent_asin"])
         totals = (
-            union_all([stored, self._contribution(current, 1), self._contribution(former, -1)])
+            union_all([sums, self._contribution(current, 1), self._contribution(former, -1)])
             .groupBy("parent_asin")
             .agg(
                 F.sum("n_users").alias("n_users"),

@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import bucket_of, count_by, union_all
+from tastemill.core.parallel import map_parallel
+from tastemill.core.scratch import materialize
 from tastemill.functions.ratings import has_ids, is_missing, is_out_of_range
 from tastemill.functions.times import DAY_MS
+from tastemill.operators.prepare import INDEX_OF, dictionary_additions, encode_ids
 from tastemill.operators.reviews import parse_reviews
 from tastemill.plans.deliveries import IdDictionaries
-from tastemill.schemas import PAIR, RATINGS, RAW_PAIR
+from tastemill.schemas import PAIR, RATING_COLUMNS, RATINGS, RAW_PAIR
+from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming.job import StreamJob
+from tastemill.streaming.mirrors import MirroredJob
 
 
 class IngestRatings(StreamJob):
@@ -62,19 +67,28 @@ class DedupRatings(StreamJob):
         return self.passed.read().select(*RAW_PAIR, "seq", "rating", "timestamp_ms")
 
 
-class EncodeIds(StreamJob):
+class EncodeIds(MirroredJob):
     """Numbers users and items in order of first appearance, and appends the encoded rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.dictionaries = IdDictionaries(spark, folder)
+        self.users = self.mirrored(self.dictionaries.users, ["user_id"])
+        self.items = self.mirrored(self.dictionaries.items, ["parent_asin"])
         self.encoded = self.table("encoded", f"{RATINGS}, user_idx bigint, item_idx bigint")
 
-    def transform(self, ratings: DataFrame) -> DataFrame:
-        return ratings.where(has_ids())
+    def arrivals(self, ratings: DataFrame) -> DataFrame:
+        return ratings.select(RATING_COLUMNS).where(has_ids())
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        self.encoded.commit(version, self.dictionaries.encode(batch, by_arrival=True))
+    def update(self, rows: DataFrame, stored: list[DataFrame], version: int) -> None:
+        def extend(dictionary: VersionedTable, known: DataFrame, column: str) -> DataFrame:
+            [start] = known.agg(F.zeroifnull(F.max(INDEX_OF[column]) + 1)).first()
+            additions = materialize(dictionary_additions(rows, known, column, start, by_arrival=True))
+            dictionary.commit(version, additions)
+            return known.unionByName(additions)
+
+        users, items = map_parallel(self.spark, extend, [self.users, self.items], stored, RAW_PAIR)
+        self.encoded.commit(version, encode_ids(rows, users, items))
 
     def result(self) -> DataFrame:
         return self.encoded.read().select("seq", *RAW_PAIR, *PAIR)

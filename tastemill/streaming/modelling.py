@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.core.groups import count_by
-from tastemill.core.scratch import materialize
+from tastemill.core.groups import attach, count_by, top_k
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ranking import discounted_gain, ordered_list
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.scoring import factor_count, rating_profiles
@@ -14,6 +14,7 @@ from tastemill.operators.split import holdout_last
 from tastemill.schemas import INTERACTIONS, LIST_COLUMNS, PAIR, TOP_K
 from tastemill.streaming.job import StreamJob
 from tastemill.streaming.last_rows import with_former_last_rows
+from tastemill.streaming.mirrors import MirroredJob, touched_by
 
 
 class RollingSplit(StreamJob):
@@ -77,16 +78,23 @@ class LiveEvaluation(StreamJob):
         return self.metrics.read()
 
 
-class RefreshRecommendations(StreamJob):
-    """Replaces the lists of the users in each batch, from fixed item vectors."""
+class RefreshRecommendations(MirroredJob):
+    """Replaces the lists of the users in each batch, from fixed item vectors.
 
-    def __init__(self, spark: SparkSession, folder: str, item_factors: DataFrame, k: int = TOP_K):
+    A user's profile holds their vector and up to ``held_items`` of the items they rated, which bounds its
+    size. Further items go to ``overflow``, which only batches with such a user read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, item_factors: DataFrame, k: int = TOP_K, held_items: int = 1_000
+    ):
         super().__init__(spark, folder)
-        self.k = k
+        self.k, self.held_items = k, held_items
         self.items = item_factors.select("item_idx", "factors")
         self.width, self.index = factor_count(self.items), VectorIndex(self.items)
-        self.seen = self.table("seen", "user_idx bigint, item_idx bigint")
-        self.profiles = self.table("profiles", "user_idx bigint, vector array<double>", key=["user_idx"])
+        profile = "user_idx bigint, vector array<double>, seen array<bigint>, overflows boolean"
+        self.profiles = self.mirrored(self.table("profiles", profile, key=["user_idx"]), ["user_idx"])
+        self.overflow = self.table("overflow", "user_idx bigint, item_idx bigint")
         self.lists = self.table(
             "lists",
             "user_idx bigint, "
@@ -94,24 +102,37 @@ class RefreshRecommendations(StreamJob):
             key=["user_idx"],
         )
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        users = batch.select("user_idx").distinct()
-        former = self.profiles.read(before=version, matching=users).toDF("user_idx", "former")
-        both = rating_profiles(batch, self.items, self.width).join(former, "user_idx", "full")
-        total = F.coalesce(F.zip_with("former", "vector", lambda a, b: a + b), "former", "vector")
-        profiles = materialize(both.select("user_idx", total.alias("vector")))
-        seen = self.seen.read(before=version, matching=users).union(batch.select(PAIR))
+    def update(self, rows: DataFrame, stored: list[DataFrame], version: int) -> None:
+        former = Snapshot(touched_by(rows, *stored, ["user_idx"]), overflowing=F.count_if("overflows"))
+        seen = former.rows.select("user_idx", F.explode("seen").alias("item_idx")).union(rows.select(PAIR)).distinct()
+        profiles = materialize(self._profiles(rows, former.rows, seen))
+        limits = profiles.where("overflows").select("user_idx", F.array_max("seen").alias("last_held"))
+        surplus = attach(seen, limits, "user_idx").where(F.col("item_idx") > F.col("last_held"))
+        if former.measures["overflowing"]:
+            seen = seen.union(self.overflow.read(before=version, matching=limits.select("user_idx")))
 
+        vectors = profiles.select("user_idx", "vector").dropna()
         entries = (
-            self.index.top_k(profiles, seen, self.k)
+            self.index.top_k(vectors, seen, self.k)
             .toDF(*LIST_COLUMNS)
             .withColumn("entry", F.struct(LIST_COLUMNS[1:]))
             .groupBy("user_idx")
             .agg(ordered_list("entry", "rec_rank").alias("entries"))
         )
         # A user who has now rated everything gets a row without entries, which ends the old list.
-        lists = profiles.join(entries, "user_idx", "left")
-        self.commit(version, {self.seen: batch, self.profiles: profiles, self.lists: lists})
+        lists = vectors.join(entries, "user_idx", "left")
+        self.commit(version, {self.overflow: surplus, self.profiles: profiles, self.lists: lists})
+
+    def _profiles(self, rows: DataFrame, former: DataFrame, seen: DataFrame) -> DataFrame:
+        """The new profiles of a batch's users. A user without a usable rating has no vector."""
+        held = top_k(seen, ["user_idx"], ["item_idx"], self.held_items, "place")
+        held = held.groupBy("user_idx").agg(F.sort_array(F.collect_list("item_idx")).alias("seen"))
+        before = former.select("user_idx", F.col("vector").alias("former"), "overflows")
+        added = rating_profiles(rows, self.items, self.width)
+        both = held.join(before, "user_idx", "left").join(added, "user_idx", "left")
+        total = F.coalesce(F.zip_with("former", "vector", lambda a, b: a + b), "former", "vector")
+        overflows = F.coalesce("overflows", F.lit(False)) | (F.size("seen") == self.held_items)
+        return both.select("user_idx", total.alias("vector"), "seen", overflows.alias("overflows"))
 
     def result(self) -> DataFrame:
         return self.lists.read().select("user_idx", F.inline("entries"))

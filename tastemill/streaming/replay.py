@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tastemill.streaming.job import StreamJob
@@ -23,14 +24,16 @@ def in_deliveries(log: DataFrame, n: int) -> list[DataFrame]:
     return [*deliveries, rest]
 
 
-def deliver(job: StreamJob, *deliveries: DataFrame) -> None:
-    """Add one delivery to each of the job's inboxes, then run the job until it has caught up."""
+def deliver(job: StreamJob, *deliveries: DataFrame) -> StreamingQuery:
+    """Add one delivery to each of the job's inboxes, run the job until it has caught up, and return that run."""
     streams = []
     for number, delivery in enumerate(deliveries):
         inbox = f"{job.folder}/inbox-{number}"
         delivery.write.parquet(inbox, mode="append")
         streams.append(arriving_files(job.spark, inbox, delivery.schema))
-    job.start(*streams).awaitTermination()
+    query = job.start(*streams)
+    query.awaitTermination()
+    return query
 
 
 def replay(job: StreamJob, *logs: DataFrame, n_deliveries: int = 3) -> DataFrame:

@@ -112,6 +112,15 @@ def test_keyed_table_compacts_removes_and_keeps_its_past(spark, tmp_path, monkey
     assert [int(Path(folder).name.split("-")[0]) for folder in stored.superseded_folders()] == [0, 1]
 
 
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    stored = versioned.VersionedTable(spark, str(tmp_path), "id bigint, step bigint", key=["id"])
+    for step, n_rows in enumerate([10_000, 1, 1, 20_000, 1]):
+        stored.commit(step, spark.range(0, n_rows, numPartitions=1).withColumn("step", F.lit(step)))
+    assert [int(folder.name.split("-")[0]) for folder in tmp_path.glob("*-full-*")] == [4]
+    assert_rows(stored.read().groupBy("step").count(), [(3, 19_999), (4, 1)])
+
+
 def test_experiment_resumes_and_redoes_only_what_changed(spark, tmp_path, reports):
     source, folder = str(tmp_path / "ratings.parquet"), str(tmp_path / "work")
     ratings = table(spark, data_dir("sf0.001"), "ratings")

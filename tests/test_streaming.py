@@ -11,7 +11,7 @@ from tastemill.session import configured
 from tastemill.sources.tables import table
 from tastemill.sources.versioned import VersionedTable
 from tastemill.streaming import activity, intake, modelling
-from tastemill.streaming.replay import deliver, in_deliveries
+from tastemill.streaming.replay import deliver, in_deliveries, replay
 from tests.support import assert_matches_sql, assert_rows, stopping_before
 
 NEEDS_ORDER = (intake.DedupRatings, intake.EncodeIds, activity.DailyActivity)
@@ -56,6 +56,37 @@ def test_job_survives_a_stop(spark, awkward_dir, tmp_path, job_class, log_names,
     assert_matches_sql(job.result(), statement, awkward_dir)
 
 
+def test_ids_stay_right_when_one_run_catches_up_in_several_batches(spark, awkward_dir, tmp_path):
+    job, inbox = intake.EncodeIds(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    first, *backlog = in_deliveries(table(spark, awkward_dir, "ratings"), 3)
+    for deliveries in ([first], backlog):
+        for delivery in deliveries:
+            delivery.coalesce(1).write.parquet(inbox, mode="append")
+        job.start(spark.readStream.schema(RATINGS).option("maxFilesPerTrigger", 1).parquet(inbox)).awaitTermination()
+    assert job.encoded.next_version() == 3
+    assert_matches_sql(job.result(), sql.STREAM_ENCODE_IDS, awkward_dir)
+
+
+def test_a_running_job_comes_to_rest_after_reading_its_own_steps(spark, tmp_path):
+    job, inbox = activity.CurrentItemRatings(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = job.start(spark.readStream.schema(RATINGS).parquet(str(inbox)), processingTime="0 seconds")
+    try:
+        for row in [(1, "u", "i", 5.0, 10), (2, "u", "i", 2.0, 20)]:
+            spark.createDataFrame([row], RATINGS).coalesce(1).write.parquet(str(inbox), mode="append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("i", 1, 2.0, 20)])
+
+
+def test_items_beyond_a_profile_are_still_never_recommended(spark, awkward_dir, tmp_path):
+    items, log = (table(spark, awkward_dir, name) for name in ("item_factors", "interactions"))
+    job = modelling.RefreshRecommendations(spark, str(tmp_path), items, held_items=2)
+    assert_matches_sql(replay(job, log), sql.STREAM_REFRESH_RECOMMENDATIONS, awkward_dir)
+    assert not job.overflow.read().isEmpty() and job.profiles.read().where(F.size("seen") > 2).isEmpty()
+
+
 def test_late_rows_are_kept_in_a_table_of_their_own(spark, tmp_path):
     rows = [(seq, "u", "i", 5.0, day * DAY_MS) for seq, day in enumerate([20, 13, 12, 30, 22, 23])]
     job = activity.DailyActivity(spark, str(tmp_path))
@@ -75,7 +106,17 @@ def rows_scanned(lookup, folder: str) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in own)
 
 
-@pytest.mark.parametrize("job_class", [activity.UserSessions, modelling.RollingSplit, modelling.LiveEvaluation])
+@pytest.mark.parametrize(
+    "job_class",
+    [
+        intake.EncodeIds,
+        activity.CurrentItemRatings,
+        activity.UserSessions,
+        modelling.RollingSplit,
+        modelling.LiveEvaluation,
+        modelling.RefreshRecommendations,
+    ],
+)
 def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, monkeypatch, job_class):
     def log(first: int, stop: int):
         ids = ["id % 50 AS user_idx", "id AS item_idx", "string(id % 50) AS user_id", "string(id) AS parent_asin"]
@@ -84,18 +125,26 @@ def test_a_batch_reads_no_more_when_the_history_is_ten_times_as_long(spark, tmp_
 
     def rows_read(n_old: int) -> int:
         lists = log(0, 50).selectExpr("1L AS run_id", "user_idx", "item_idx", "1L AS rec_rank")
-        job = job_class(spark, str(tmp_path / str(n_old)), *([lists] if job_class in STATIC_TABLE else []))
-        deliver(job, log(0, n_old).withColumn("user_idx", F.col("seq")).union(log(50_000, 50_100)))
-        read, counts = VersionedTable.read, []
+        items = log(0, 50).selectExpr("item_idx", "array(1D, item_idx) AS factors")
+        static = {modelling.LiveEvaluation: [lists], modelling.RefreshRecommendations: [items]}.get(job_class, [])
+        job = job_class(spark, str(tmp_path / str(n_old)), *static)
+        # A mirror takes in each step once, with the batch after it. So the history comes in a batch of its own.
+        deliver(job, log(0, n_old).withColumn("user_idx", F.col("seq")))
+        deliver(job, log(50_000, 50_100))
+        counts = []
+
+        def counted(read):
+            def counted_read(*arguments, **options):
+                counts.append(rows_scanned(read(*arguments, **options), job.folder))
+                return read(*arguments, **options)
 
-        def counted_read(*arguments, **options):
-            counts.append(rows_scanned(read(*arguments, **options), job.folder))
-            return read(*arguments, **options)
+            return counted_read
 
         with monkeypatch.context() as patch:
-            patch.setattr(VersionedTable, "read", counted_read)
-            deliver(job, log(50_100, 50_200))
-        return sum(counts)
+            for name in ("read", "written_after"):
+                patch.setattr(VersionedTable, name, counted(getattr(VersionedTable, name)))
+            progress = deliver(job, log(50_100, 50_200)).recentProgress
+        return sum(counts) + sum(batch["numInputRows"] for batch in progress)
 
     with configured(spark, {"parquet.page.row.count.limit": 100}):
-        assert rows_read(2_000) == rows_read(20_000) < 2_000
+        assert 100 <= rows_read(2_000) == rows_read(20_000) < 2_000
