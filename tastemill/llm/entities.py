@@ -14,40 +14,67 @@ from tastemill.llm import names
 # A phone number is known by its last digits, which its national and international forms share.
 PHONE_DIGITS = 9
 
+_SHORTEST_IBAN = 15
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_SECRET_LABEL = r"(?i:api[_-]?key|access[_-]?key|passw(?:or)?d|secret|token)"
-_SECRET_PREFIX = r"AKIA|gh[pousr]_|sk[-_](?:live_|test_)?|xox[abps]-"
+_HEX = "[0-9A-Fa-f]"
+
+# Words that announce a secret or a phone number, and the beginnings of widely used access tokens.
+_SECRET_LABEL = r"(?i:(?:access|api|private|secret)[_-]?key|passw(?:or)?d|pwd|secret|token)"
+_SECRET_PREFIX = r"AIza|AKIA|gh[pousr]_|glpat-|hf_|sk[-_](?:live_|test_)?|xox[abps]-"
+_PHONE_LABEL = r"(?i:(?:fax|t[eé]l)\.?:?|(?:handy|mobile?|móvil|phone|tel[eé]fono?|t[eé]l[eé]phone)[ ]?:)"
+
+# Kinds of street, as they follow its name in English.
+_STREET_KIND = r"Avenue|Ave\.|Boulevard|Blvd\.|Drive|Lane|Road|Rd\.|Street|St\."
 
 # Every pattern starts at a boundary and has bounded or possessive repeats, so a scan takes linear time.
 _FORMATS = regex.compile(
     rf"""
-      {_SECRET_LABEL} ["']? [ ]{{0,3}} [:=] [ ]{{0,3}} ["']? (?P<secret> (?=[\w+/-]{{0,64}}\d) [\w+/-]{{8,}}+ )
+      {_SECRET_LABEL} ["']? [ ]{{0,3}} [:=] [ ]{{0,3}} (?:
+        ["'] (?P<secret> (?=[^\s"']{{0,64}}\d) [^\s"']{{8,}}+ ) ["']
+      | ["']? (?P<secret> (?=[\w+/-]{{0,64}}\d) [\w+/-]{{8,}}+ (?:[.!$%*@^~]++[\w+/-]++)*+ )
+      )
+    | :// [\w.%-]{{0,64}}+ : (?P<secret> (?=[^\s/@]{{0,64}}[A-Za-z0-9]) [^\s/@]{{4,128}}+ ) @
     | (?<![A-Za-z0-9]) (?:
         (?P<email> [\w\pL\pM] [\w\pL\pM.%+-]{{0,63}}+ @ (?:[\w\pL\pM-]{{1,63}}+\.){{1,8}} \pL{{2,24}}+ )
       | (?:{_SECRET_PREFIX}) (?P<secret> (?=[\w-]{{0,64}}\d) [\w-]{{16,}}+ )
+      | A[KS]IA (?P<secret> [A-Z0-9]{{16}} )
+      | Bearer[ ] (?P<secret> (?=[\w+/-]{{0,64}}\d) [\w+/-]{{16,}}+ (?:\.[\w+/-]++)*+ )
+      | (?<![_-]) (?P<secret> eyJ[\w-]{{8,}}+ (?:\.[\w-]{{8,}}+){{2}} )
       | (?<!\d\.) (?P<ipv4> (?:{_OCTET}\.){{3}} {_OCTET} ) (?!\.\d)
-      | (?<!:) (?P<ipv6> (?:[0-9A-Fa-f]{{1,4}}+::?){{2,7}} [0-9A-Fa-f]{{1,4}}+ )
+      | (?<!\b{_HEX}{{2}}[:-]) (?P<mac> (?:{_HEX}{{2}}[:-]){{5}} {_HEX}{{2}} ) (?![:-]{_HEX})
+      | (?<!:) (?P<ipv6> (?:{_HEX}{{1,4}}+::?){{2,7}} {_HEX}{{1,4}}+ )
       | (?P<iban> [A-Z]{{2}}\d\d (?: [A-Z0-9]{{11,30}} | (?:[ ][A-Z0-9]{{4}}){{2,7}} (?:[ ][0-9]{{1,3}})? ) )
       | (?<!\d[.,]) (?P<card> \d{{13,19}} | \d{{4}} (?:[ -]\d{{4}}){{3}} | \d{{4}}[ -]\d{{6}}[ -]\d{{5}} )
       | (?P<ssn> \d{{3}}-\d\d-\d{{4}} )
       | (?P<phone> (?:\+\d{{1,3}}[ .-]?)? (?:\(\d{{3}}\)[ ]?|\d{{3}}[.-]) \d{{3}}[ .-]\d{{4}}
                  | \+\d (?:[ .()-]{{0,2}}\d){{7,13}} )
+      | {_PHONE_LABEL} [ ]{{0,3}} (?P<phone> \(?\d (?:[ ./()-]{{0,3}}\d){{6,13}} )
+      | (?P<street> [1-9]\d{{0,4}} (?:[ ][A-Z][a-z]{{2,20}}+){{1,3}} ) [ ] (?:{_STREET_KIND})
       ) (?![A-Za-z0-9])
     """.replace(r"\d", "[0-9]").replace(r"[\w", "[A-Za-z0-9_"),
     regex.VERBOSE,
 )
 
+# The body of a private key in PEM form, which alone among the formats spans lines.
+_KEY_OPENING = "PRIVATE KEY-----"
+_BASE64 = "[A-Za-z0-9+/]"
+_KEY_BODY = regex.compile(rf"-----BEGIN [A-Z ]{{0,20}}{_KEY_OPENING}\s*+({_BASE64}{{8,}}+(?:\r?\n{_BASE64}++)*+)")
+
 _NAME = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:\p{Lu}['’])?(?:\p{Lu}[\p{Ll}\pM]{1,30}+-?){1,3}(?<!-)(?!\pL)"
+
+# What may stand between the parts of a name: initials and particles. They stay as they are.
+_INFIX = r"(?: \p{Lu}\.){0,3}(?: (?:da|de|del|di|van|van den|van der|von))?"
 _PEOPLE = regex.compile(
-    rf"(?<!\pL)(?:(?P<title>\L<titles>)\.?(?: \L<titles>\.?)*|(?P<name>\L<given>))(?: (?P<name>{_NAME})){{1,2}}",
+    r"(?<!\pL)(?:(?P<title>\L<titles>)\.?(?: \L<titles>\.?)*|(?P<name>\L<given>))"
+    rf"(?:{_INFIX} (?P<name>{_NAME})){{1,2}}",
     titles=list(names.TITLES),
     given=[name.capitalize() for name in names.GENDERS],
 )
 _CAPITALIZED = regex.compile(r"(?<![\pL\pM])\p{Lu}[\pL\pM]*+(?:['’-]\p{Lu}[\pL\pM]*+)*")
 
 # What a line must hold for a pattern above to match in it. Arrow looks for these far faster.
-_FORMAT_HINT = r"[0-9@]|:[A-Fa-f]+:"
-_NAME_HINT = rf"(?:{'|'.join([*names.TITLES, *map(str.capitalize, names.GENDERS)])})\.? \p{{Lu}}"
+_FORMAT_HINT = r"[0-9@]|[:-][A-Fa-f]+[:-]|A[KS]IA"
+_NAME_HINT = rf"(?:{'|'.join([*names.TITLES, *map(str.capitalize, names.GENDERS)])})\.?{_INFIX} \p{{Lu}}"
 _HINTED_LINE = regex.compile(rf"(?m)^(?=[^\n]*?(?:{_FORMAT_HINT}))[^\n]*")
 
 
@@ -85,16 +112,30 @@ def find_mentions(texts: pa.Array) -> Iterator[tuple[int, str, list[Mention]]]:
 
 
 def _formatted(text: str) -> Iterator[Mention]:
+    for body in _KEY_BODY.finditer(text) if _KEY_OPENING in text else ():
+        yield Mention(*body.span(1), "secret", body[1])
     for line in _HINTED_LINE.finditer(text):
-        for match in _FORMATS.finditer(text, *line.span()):
+        start, stop = line.span()
+        while match := _FORMATS.search(text, start, stop):
             kind = match.lastgroup
-            if value := _canonical(kind, match[kind]):
-                yield Mention(*match.span(kind), kind, value)
+            if mention := _confirmed(kind, match.start(kind), match[kind]):
+                yield mention
+            # A look-alike that fails its check may overlap a real entity, so the search goes on inside it.
+            start = mention.end if mention else match.start() + 1
+
+
+def _confirmed(kind: str, start: int, written: str) -> Mention | None:
+    """The entity in a match. Words after a bank account can look like more of its groups, and are shed."""
+    while not (value := _canonical(kind, written)):
+        written = written.rpartition(" ")[0]
+        if kind != "iban" or len(written.replace(" ", "")) < _SHORTEST_IBAN:
+            return None
+    return Mention(start, start + len(written), kind, value)
 
 
 def _canonical(kind: str, written: str) -> str | None:
     """What identifies the entity, or None if it fails its kind's check."""
-    if kind in ("secret", "ipv4"):
+    if kind in ("secret", "ipv4", "street"):
         return written
     if kind == "email":
         return written.lower()
@@ -106,6 +147,8 @@ def _canonical(kind: str, written: str) -> str | None:
     compact = "".join(filter(str.isalnum, written))
     if kind == "phone":
         return compact[-min(PHONE_DIGITS, len(compact) - 1) :]
+    if kind == "mac":
+        return None if compact.isdigit() and "-" in written else compact.lower()
     if kind == "iban":
         return compact if iban_remainder(compact) == 1 else None
     # A card number with a typing error is still private, so the usual length needs no check digit.

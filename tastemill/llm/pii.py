@@ -32,11 +32,11 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Rewrite each whole text, and add ``entities``: the ``kind``, ``start`` and ``end`` of every surrogate in it.
 
-    E-mail and IP addresses, phone, card, bank account and social security numbers, labelled secrets
-    and personal names are replaced. Names keep their gender and script, numbers their grouping and
-    check digits, and everything its case. A surrogate is no real value of the corpus either, unless
-    its format is nearly used up; even then it is not the entity's own. The same ``key`` and corpus give
-    the same result, so keep the key secret.
+    E-mail, IP, MAC and street addresses, phone, card, bank account and social security numbers, passwords,
+    tokens, private keys and personal names are replaced. Names keep their gender and script, numbers their
+    grouping and check digits, and everything its case. A surrogate is no real value of the corpus either,
+    unless its format is nearly used up; even then it is not the entity's own. The same ``key`` and corpus
+    give the same result, so keep the key secret.
 
     Null stays null, and a text without personal data is unchanged. No other column is read, so null
     or repeated ids don't matter and repeated rows stay equal. Places count characters from 0.

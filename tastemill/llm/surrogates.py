@@ -37,6 +37,12 @@ def propose(key: str, kind: str, value: str, attempt: int) -> str:
     if kind == "ipv6":
         groups = (_hexadecimal(len(group), random) if group.strip("0") else group for group in value.split(":"))
         return IPv6Address(":".join(groups)).compressed
+    if kind == "mac":
+        return f"{random.getrandbits(48):012x}"
+    if kind == "street":
+        number, *words = value.lower().split()
+        invented = (names.invent_name(names.SURNAME, word, random, attempt).capitalize() for word in words)
+        return " ".join([str(random.randrange(10 ** (len(number) - 1), 10 ** len(number))), *invented])
     if kind == "card":
         body = value[0] + _scramble(value[1:-1], random)
         return random.choice([body + last for last in string.digits if passes_luhn(body + last) == passes_luhn(value)])
@@ -82,7 +88,7 @@ def write_like(written: str, kind: str, surrogate: str) -> str:
         if written.isupper() or len(written) != len(surrogate):
             return surrogate.upper() if written.isupper() else surrogate
         return "".join(new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
-    if kind in ("secret", "ipv4"):
+    if kind in ("secret", "ipv4", "street"):
         return surrogate
-    fresh = list(surrogate)
+    fresh = list(surrogate.upper() if written.isupper() else surrogate)
     return "".join(fresh.pop() if old.isalnum() and fresh else old for old in reversed(written))[::-1]

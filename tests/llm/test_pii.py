@@ -30,8 +30,21 @@ FORMATTED = [
     ("SSN {}", "078-05-1120", "ssn"),
     ('TOKEN = "{}"', "0A1B2C3D4E5F60718293A4B5C6D7E8F9", "secret"),
     ("use ghp_{}", "madeUpForTest0123456789", "secret"),
+    ("Tel. {}", "030 / 1234567", "phone"),
+    ("Téléphone : {}.", "01 99 00 12 34", "phone"),
+    ("Ref AB12 {}", "4111 1111 1111 1111", "card"),
+    ("{} 2024 PAID", "BE68 5390 0754 7034", "iban"),
+    ("SECRET_KEY={}", "madeUp0123456789", "secret"),
+    ('password: "{}"', "made!up$(pass)9", "secret"),
+    ("My password: {}.", "madeUp77!tail", "secret"),
+    ("AKIA{}", "MADEUPFORTESTONL", "secret"),
+    ("Authorization: Bearer {}", "madeUp0123456789.forTest", "secret"),
+    ("({})", "eyJtYWRlIjoidXAifQ.eyJmb3IiOjF9.madeUpForTest", "secret"),
+    ("postgres://app:{}@localhost/db", "madeUp", "secret"),
+    ("-----BEGIN RSA PRIVATE KEY-----\n{}=\n-----END RSA PRIVATE KEY-----", "bWFkZSB1cCB0\nZm9yIHRlc3Q", "secret"),
 ]
-HARMLESS = "Version 1.2.3.4.5 of 2024-05-17, 12:30:45, 1700000000003 ms: 999.1.1.1, 3.1415926535897932. Token: none."
+HARMLESS = """Version 1.2.3.4.5 of 2024-05-17, 12:30:45, 1700000000003 ms: 999.1.1.1, 3.1415926535897932. Token: none.
+Backup 24-05-17-12-30-45 of the phone 2024-05-17, hotel 1234567, http://example.com:8080/a@b, ftp://me:****@host."""
 
 
 def shape(text: str) -> list:
@@ -77,6 +90,22 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert not {name for row in rows for name in surrogates_in(row)} & set(re.findall(r"[\w']+", " ".join(texts)))
 
 
+def test_initials_and_particles_do_not_hide_a_name(spark):
+    [row] = replaced(spark, ["John F. Zorb, Mr. J. R. Blick and Maria van der Quill."])
+    john, zorb, blick, maria, quill = surrogates_in(row)
+    assert row.text == f"{john} F. {zorb}, Mr. J. R. {blick} and {maria} van der {quill}."
+    assert not {john, zorb, blick, maria, quill} & {"John", "Zorb", "Blick", "Maria", "Quill"}
+
+
+def test_street_and_hardware_addresses_keep_their_form(spark):
+    [row] = replaced(spark, ["12 Old Madeup Street, mac:00:00:5e:00:53:af or 00-00-5E-00-53-AF"])
+    street, lower, upper = surrogates_in(row)
+    assert row.text == f"{street} Street, mac:{lower} or {upper}"
+    assert re.fullmatch(r"[1-9]\d( [A-Z][a-z]+){2}", street) and "Madeup" not in street
+    assert re.fullmatch("([0-9a-f]{2}:){5}[0-9a-f]{2}", lower) and lower != "00:00:5e:00:53:af"
+    assert upper == lower.upper().replace(":", "-")
+
+
 def test_spellings_of_one_entity_corefer_and_the_key_decides(spark):
     texts = ["+1 (202) 555-0143 a@example.com 4111111111111111", "202-555-0143 A@EXAMPLE.COM 4111-1111-1111-1111"]
     first, second = ([re.sub(r"\W", "", s).lower()[-10:] for s in surrogates_in(r)] for r in replaced(spark, texts))
@@ -105,7 +134,10 @@ def test_odd_clean_and_long_texts(spark, tiny_limits):
     assert first.text == second.text == f"{long} 🙂 {surrogates_in(first)[0]}" and "example" not in first.text
 
 
-@pytest.mark.parametrize("unit", ["a.", "1", "1 ", "a@", "a:", "token=", "sk-", "Mr. ", "Mary ", "+1"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a.", "1", "1 ", "a@", "a:", "token=", "sk-", "Mr. ", "Mary ", "+1", "AB12 ", "eyJ-", "://a:", "pwd='", "-a"],
+)
 def test_junk_does_not_make_the_search_crawl(unit):
     started = perf_counter()
     list(find_mentions(pa.array([unit * 50_000 + " 1 Mr. X"])))
