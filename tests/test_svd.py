@@ -246,3 +246,18 @@ def test_retraining_is_judged_on_the_new_test_rows(spark):
         scores = np.rint(low_rank(grid.ratings(seen), 50) * 1e9) - tie_order / len(tie_order)
         quality = grid.quality(grid.masked(scores, seen), known, 0)
         np.testing.assert_allclose(row[5:], np.array(quality) * len(known) / len(targets), rtol=0.02)
+
+
+def test_a_partitioned_basis_starts_narrow_and_widens_for_repeated_values(spark, monkeypatch):
+    multiply, widths = bases.PartitionedBasis.multiply, []
+
+    def note_width(basis, width: int) -> None:
+        widths.append(width)
+        multiply(basis, width)
+
+    monkeypatch.setattr(bases.PartitionedBasis, "multiply", note_width)
+    monkeypatch.setattr(svd, "SMALL_MATRIX_CELLS", 0)
+    diagonal = [5.0] * 10 + [3.0] * 10
+    with configured(spark, {settings.BROADCAST_BYTES.key: 0, settings.TILE_CELLS.key: 10}):
+        np.testing.assert_allclose(decompose(spark, np.diag(diagonal), 12).sigma, diagonal[:12])
+    assert (widths[0], max(widths)) == (8, 12)
