@@ -20,7 +20,7 @@ from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.arrow import from_matrix, to_matrix
 from tastemill.functions.ranking import best_first
 from tastemill.functions.vectors import constant, is_nonzero
-from tastemill.linalg.score_tile import ScoreTile
+from tastemill.linalg.score_tile import Candidates, ScoreTile
 from tastemill.linalg.search import BEST, BlockedCandidates, VectorIndex, as_vectors, without_rival
 
 # Centres travel with the tasks, and both samples are fitted in memory, so all three are bounded.
@@ -124,8 +124,10 @@ class ClusteredIndex(BlockedCandidates):
         """
         clusters, queries = self.clusters, as_vectors(queries, "query")
 
-        def kernel(tile: ScoreTile) -> Iterator[dict]:
-            return tile.best_among(k, clusters.of(tile.vectors), clusters.most_promising(tile.queries, n_probes))
+        def kernel(candidates: Candidates, tiles: Iterator[ScoreTile]) -> Iterator[dict]:
+            homes = clusters.of(candidates.vectors)
+            for tile in tiles:
+                yield from tile.best_among(k, homes, clusters.most_promising(tile.queries, n_probes))
 
         n_queries = queries.count()
         if self._n_blocks == 1:

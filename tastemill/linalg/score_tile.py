@@ -25,18 +25,24 @@ LOWEST_IDS = 64
 SAFETY = 1 + 1e-12
 
 
-class ScoreTile:
-    """A query's ``bar`` and ``rival`` are the score key and id that candidates compete with."""
-
-    def __init__(self, queries: pa.Table, candidates: pa.Table, excluded: pa.Table):
-        self.query_ids, self.queries = queries["query"].to_numpy(), to_matrix(queries["vector"])
-        self.bars, self.rivals = (queries[name].to_numpy().copy() for name in ("bar", "rival"))
+class Candidates:
+    """A block's vectors in the order in which they are scored."""
 
+    def __init__(self, candidates: pa.Table):
         ids, vectors = candidates["candidate"].to_numpy(), to_matrix(candidates["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         order = np.lexsort((ids, -norms, ids > np.sort(ids)[:LOWEST_IDS][-1]))
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
 
+
+class ScoreTile:
+    """A query's ``bar`` and ``rival`` are the score key and id that candidates compete with."""
+
+    def __init__(self, queries: pa.Table, candidates: Candidates, excluded: pa.Table):
+        self.query_ids, self.queries = queries["query"].to_numpy(), to_matrix(queries["vector"])
+        self.bars, self.rivals = (queries[name].to_numpy().copy() for name in ("bar", "rival"))
+        self.ids, self.vectors, self.norms = candidates.ids, candidates.vectors, candidates.norms
+
         rows = pc.index_in(excluded["query"], pa.array(self.query_ids))
         cols = pc.index_in(excluded["candidate"], pa.array(self.ids))
         known = pa.table({"row": rows, "col": cols}).drop_null()

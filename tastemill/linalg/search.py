@@ -2,7 +2,8 @@
 
 Neither side is broadcast or collected, and no row is ever made per pair. Candidates lie in blocks
 of bounded size, longest vectors first. A task gets one such block, a bounded group of queries,
-and the excluded pairs between the two; so even a query with a huge history is spread out.
+and the excluded pairs between the two; so even a query with a huge history is spread out. It holds
+the block, and lets the queries and their exclusions stream past in small slices.
 
 A top-k search scores the first block and then sends a query only to the blocks that can still
 improve its list, by the bound ``score <= |query| * |candidate|`` (Teflioudi et al., 2015). Under
@@ -23,8 +24,8 @@ from tastemill.core.ordered import number_rows
 from tastemill.core.scratch import materialize
 from tastemill.functions.ranking import SCORE_SCALE, best_first, score_key
 from tastemill.functions.vectors import constant, dot, norm
-from tastemill.linalg.score_tile import LOWEST_IDS, SAFETY, ScoreTile
-from tastemill.linalg.tasks import apply_per_task
+from tastemill.linalg.score_tile import LOWEST_IDS, SAFETY, Candidates, ScoreTile
+from tastemill.linalg.tasks import stream_per_task
 from tastemill.settings import SCORING_BLOCK, task_count
 
 SMALLEST_QUERY_GROUP = 500
@@ -32,6 +33,9 @@ SMALLEST_QUERY_GROUP = 500
 # A task gets at most about this many excluded pairs for each vector of a full block.
 EXCLUSIONS_PER_VECTOR = 32
 
+# A task works on about this many queries at a time, or fewer if they have many exclusions.
+SLICE_QUERIES = 4_096
+
 BEST = "query long, candidate long, rank long, score double"
 _SUMMARIES = "query long, n_scored long, n_positive long, total double, least double, most double"
 _STANDINGS = "query long, n_scored long, n_above long, n_level long, n_level_before long"
@@ -67,45 +71,48 @@ class BlockedCandidates(ABC):
             return pairs.toDF("query", "candidate").join(F.broadcast(blocks), "candidate")
         return attach(pairs.toDF("query", "candidate"), blocks, "candidate")
 
-    def _count_groups(self, demand: list[int], excluded: DataFrame) -> list[int]:
-        """Into how many groups each block's queries are cut, so that their exclusions fit too."""
+    def _count_groups(self, demand: list[int], excluded: DataFrame) -> tuple[list[int], list[int]]:
+        """Into how many groups, and slices, each block's queries are cut so that their exclusions fit too."""
         is_large = self._n_blocks > 1 or demand[0] > self._block_size // 4
         n_excluded = dict(count_by(excluded, "block").collect()) if is_large else {}
-        n_groups = []
+        n_groups, n_slices = [], []
         for block, n_queries in enumerate(demand):
+            load = max(n_queries, n_excluded.get(block, 0) / EXCLUSIONS_PER_VECTOR)
             for_queries = task_count(self._spark, n_queries, SMALLEST_QUERY_GROUP, self._block_size)
-            for_exclusions = ceil(n_excluded.get(block, 0) / (EXCLUSIONS_PER_VECTOR * self._block_size))
-            n_groups.append(min(n_queries, max(for_queries, for_exclusions)))
-        return n_groups
+            groups = min(n_queries, max(for_queries, ceil(load / self._block_size)))
+            n_groups.append(groups)
+            n_slices.append(groups and groups * ceil(load / groups / SLICE_QUERIES))
+        return n_groups, n_slices
 
     def _scan(
         self,
         queries: DataFrame,
         excluded: DataFrame,
         demand: list[int],
-        kernel: Callable[[ScoreTile], Iterator[dict]],
+        kernel: Callable[[Candidates, Iterator[ScoreTile]], Iterator[dict]],
         schema: str,
     ) -> DataFrame:
-        """Run a kernel on every tile. ``demand`` tells how many queries visit each block."""
-        n_groups = self._count_groups(demand, excluded)
+        """Run a kernel on every task's block and its tiles. ``demand`` tells how many queries visit each block."""
+        n_groups, n_slices = self._count_groups(demand, excluded)
         groups = F.get(constant(n_groups, "array<int>"), "block")
         first_task = F.get(constant(accumulate(n_groups, initial=0), "array<int>"), "block")
         own_task = (first_task + bucket_of(groups, "query")).alias("task")
+        own_slice = bucket_of(F.get(constant(n_slices, "array<int>"), "block"), "query").alias("slice")
         every_task = F.explode(F.sequence(first_task, first_task + groups - 1)).alias("task")
         # A range lets the scans skip the blocks before and after the visited ones.
         visited = [block for block, n in enumerate(n_groups) if n]
         is_visited = F.col("block").between(min(visited, default=0), max(visited, default=-1)) & (groups > 0)
-        inputs = [
-            queries.select("query", "vector", "bar", "rival", own_task),
-            self._candidates.where(is_visited).select("candidate", "vector", every_task),
-            excluded.where(is_visited).select("query", "candidate", own_task),
+        held = self._candidates.where(is_visited).select("candidate", "vector", every_task)
+        streamed = [
+            queries.select("query", "vector", "bar", "rival", own_task, own_slice),
+            excluded.where(is_visited).select("query", "candidate", own_task, own_slice),
         ]
 
-        def run(queries: pa.Table, candidates: pa.Table, excluded: pa.Table) -> Iterator[dict]:
-            if len(queries) and len(candidates):
-                yield from kernel(ScoreTile(queries, candidates, excluded))
+        def run(block: pa.Table, slices: Iterator[list[pa.Table]]) -> Iterator[dict]:
+            candidates = Candidates(block)
+            return kernel(candidates, (ScoreTile(own, candidates, pairs) for own, pairs in slices if len(own)))
 
-        return apply_per_task(inputs, max(1, sum(n_groups)), run, schema)
+        return stream_per_task(held, streamed, max(1, sum(n_groups)), run, schema)
 
 
 class VectorIndex(BlockedCandidates):
@@ -126,9 +133,7 @@ class VectorIndex(BlockedCandidates):
         if k < 1:
             raise ValueError(f"the list length must be positive, not {k}")
 
-        def kernel(tile: ScoreTile) -> Iterator[dict]:
-            return tile.best(k)
-
+        kernel = _per_tile(lambda tile: tile.best(k))
         queries, excluded = as_vectors(queries, "query"), self._locate(excluded)
         first = self._scan(
             without_rival(queries).withColumn("block", F.lit(0)),
@@ -229,10 +234,14 @@ class VectorIndex(BlockedCandidates):
         blocks = F.explode(F.sequence(F.lit(0), F.lit(self._n_blocks - 1)))
         demand = [queries.count()] * self._n_blocks
         return self._scan(
-            queries.withColumn("block", blocks), self._locate(excluded), demand, kernel, schema
+            queries.withColumn("block", blocks), self._locate(excluded), demand, _per_tile(kernel), schema
         )
 
 
+def _per_tile(reduce: Callable[[ScoreTile], Iterator[dict]]) -> Callable:
+    return lambda _, tiles: (result for tile in tiles for result in reduce(tile))
+
+
 def as_vectors(vectors: DataFrame, id_name: str) -> DataFrame:
     return vectors.toDF(id_name, "vector").withColumn(id_name, F.col(id_name).cast("long"))
 
