@@ -11,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +19,16 @@ from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.arrow import from_matrix, to_matrix
 from tastemill.functions.ragged import run_offsets
 from tastemill.functions.ranking import ordered_list
-from tastemill.linalg.tasks import apply_per_task
+from tastemill.linalg.tasks import stream_per_task
 from tastemill.settings import TILE_CELLS, task_count
 
 SMALLEST_TILE = 10_000
 
 # Numbers that a task gathers for one batched product.
-_GATHERED = 2**21
+_GATHERED = 2**19
+
+# A task's vectors arrive in this many slices, so that it holds them only once.
+_SLICES = 32
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,9 @@ class RowSolver:
         """Every row's ``id`` and best ``vector``, given the same for the columns."""
         width, vectors = len(objective.base), columns.rows.toDF("col", "vector")
         routed = attach(self._routes, vectors, "col", lookup_rows=columns.count * max(1, width // 4))
+        routed = routed.withColumn("slice", bucket_of(_SLICES, "col"))
         kernel, schema = partial(_solve_tile, objective), "id long, vector array<double>, is_sum boolean"
-        results = apply_per_task([self._cells, routed], self._n_tasks, kernel, schema)
+        results = stream_per_task(self._cells, [routed], self._n_tasks, kernel, schema)
         if self._n_long == 0:
             return results.drop("is_sum")
 
@@ -75,11 +78,14 @@ class RowSolver:
         return results.where("NOT is_sum").drop("is_sum").union(sums.select("id", solution("sums")))
 
 
-def _solve_tile(objective: Objective, cells: pa.Table, routed: pa.Table) -> Iterator[dict]:
+def _solve_tile(objective: Objective, cells: pa.Table, slices: Iterator[list[pa.Table]]) -> Iterator[dict]:
     """Solutions for the whole rows of a task, and sums for its pieces of long ones."""
-    cells, vectors = cells.sort_by([("row", "ascending"), ("col", "ascending")]), to_matrix(routed["vector"])
-    rows, values, width = cells["row"].to_numpy(), cells["value"].to_numpy(), vectors.shape[1]
-    sources, offsets = pc.index_in(cells["col"], routed["col"]).to_numpy(), run_offsets(rows)
+    cells = cells.sort_by([("row", "ascending"), ("col", "ascending")])
+    rows, values, width = cells["row"].to_numpy(), cells["value"].to_numpy(), len(objective.base)
+    cols, sources = np.unique(cells["col"].to_numpy(), return_inverse=True)
+    vectors, offsets = np.zeros((len(cols), width)), run_offsets(rows)
+    for [routed] in slices:
+        vectors[np.searchsorted(cols, routed["col"].to_numpy())] = to_matrix(routed["vector"])
     signed_lengths = np.diff(offsets) * np.where(cells["is_long"].to_numpy()[offsets[:-1]], -1, 1)
     for length in np.unique(signed_lengths):
         alike = offsets[:-1][signed_lengths == length]
