@@ -12,7 +12,7 @@ from tastemill.settings import TILE_CELLS, task_count
 
 SMALLEST_PART = 50_000
 
-# A key with more than this share of a part's rows is cut into pieces.
+# A key with more than this share of a part's rows is cut into pieces, at most as many as there are parts.
 PIECE_SHARE = 0.125
 
 
@@ -21,7 +21,7 @@ def pinned(table: Snapshot, key: str) -> Iterator[Callable[[DataFrame], DataFram
     """Shuffle a table once, and give a function that joins a lookup with one row per ``key`` to it."""
     spark = table.rows.sparkSession
     n_parts = max(2, task_count(spark, table.count, SMALLEST_PART, TILE_CELLS.of(spark)))
-    n_pieces = F.ceil(F.col("n") / max(1.0, PIECE_SHARE * table.count / n_parts)).cast("int")
+    n_pieces = F.least(F.ceil(F.col("n") / max(1.0, PIECE_SHARE * table.count / n_parts)), F.lit(n_parts)).cast("int")
     hot = Snapshot(count_by(table.rows, key).select(key, n_pieces.alias("_pieces")).where("_pieces > 1"))
 
     def sized(rows: DataFrame) -> DataFrame:
