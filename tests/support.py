@@ -69,6 +69,13 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
