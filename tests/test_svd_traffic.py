@@ -6,9 +6,10 @@ import pytest
 from tastemill import settings
 from tastemill.functions.arrow import pack_rounded, unpack_rounded
 from tastemill.linalg import bases, sparse
+from tastemill.models.svd import fit_svd
 from tastemill.session import configured
 from tests.brute_force import fetch, low_rank
-from tests.support import shuffled_bytes
+from tests.support import assert_rows, shuffled_bytes, shuffled_rows
 from tests.test_svd import decompose
 
 PARTITIONED = {settings.BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -70,3 +71,14 @@ def test_only_long_rows_are_joined_with_vectors(spark, monkeypatch):
             parts = decompose(spark, dense, 20)
         np.testing.assert_allclose(stacked(parts.left) * parts.sigma @ stacked(parts.right).T, dense, atol=1e-9)
     assert joined == [6]
+
+
+def test_fitted_vectors_reach_the_model_without_a_shuffle(spark):
+    schema = "user_idx long, item_idx long, rating double"
+    train = spark.createDataFrame([(0, 0, 3.0), (1, 0, 4.0)], schema)
+    universe = spark.createDataFrame([(1, 0, 1.0), (1, 0, 1.0), (2, 5, 1.0), (None, 5, 1.0)], schema)
+    with configured(spark, PARTITIONED):
+        model = fit_svd(train, universe, factors=1).model
+        assert shuffled_rows(model.users) == shuffled_rows(model.items) == 0
+    assert_rows(model.users, [(1, [0.8]), (2, [0.0]), (None, [0.0])])
+    assert_rows(model.items, [(0, [1.0]), (5, [0.0])])
