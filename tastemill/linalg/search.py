@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, bucket_of, count_by, top_k
 from tastemill.core.ordered import number_rows
-from tastemill.core.scratch import materialize
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ranking import SCORE_SCALE, best_first, score_key
 from tastemill.functions.vectors import constant, dot, norm
 from tastemill.linalg.score_tile import LOWEST_IDS, SAFETY, Candidates, ScoreTile
@@ -135,6 +135,8 @@ class VectorIndex(BlockedCandidates):
 
         kernel = _per_tile(lambda tile: tile.best(k))
         queries, excluded = as_vectors(queries, "query"), self._locate(excluded)
+        if self._n_blocks > 1:
+            excluded = materialize(excluded)
         first = self._scan(
             without_rival(queries).withColumn("block", F.lit(0)),
             excluded.where(F.col("block") == 0),
@@ -146,14 +148,17 @@ class VectorIndex(BlockedCandidates):
             return first
 
         first = materialize(first)
-        pending = materialize(self._unfinished(queries, first, k))
-        ending_at = dict(count_by(pending, "last_block").collect())
-        if not ending_at:
+        # Lengths tell which lists are finished, so only the vectors of the other queries are moved again.
+        open_ids = Snapshot(self._unfinished(queries, first, k).select("query"))
+        if open_ids.count == 0:
             return first
+        still_open = (attach(rows, open_ids.rows, "query", "semi", open_ids.count) for rows in (queries, first))
+        pending = materialize(self._unfinished(*still_open, k))
+        ending_at = dict(count_by(pending, "last_block").collect())
         demand = list(accumulate(ending_at.get(b, 0) for b in range(max(ending_at), 0, -1)))
         later = self._scan(
             pending.withColumn("block", F.explode(F.sequence(F.lit(1), "last_block"))),
-            attach(excluded, pending.select("query", "last_block"), "query").where(
+            attach(excluded, pending.select("query", "last_block"), "query", lookup_rows=open_ids.count).where(
                 F.col("block").between(1, F.col("last_block"))
             ),
             [0, *reversed(demand)],
