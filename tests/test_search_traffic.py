@@ -7,7 +7,7 @@ from tastemill.core.scratch import materialize
 from tastemill.functions.vectors import random_vector, zeros
 from tastemill.linalg.search import VectorIndex
 from tastemill.session import configured
-from tests.support import assert_rows, shuffled_bytes
+from tests.support import assert_rows, shuffled_bytes, shuffled_rows
 
 
 def test_the_vectors_of_finished_queries_travel_once(spark):
@@ -20,3 +20,24 @@ def test_the_vectors_of_finished_queries_travel_once(spark):
         before = shuffled_bytes(spark)
         assert_rows(index.top_k(queries, None, 1).groupBy("candidate").count(), [(0, n_queries - 1), (999, 1)])
     assert 1 < (shuffled_bytes(spark) - before) / (8 * width * n_queries) < 1.5
+
+
+def test_candidates_travel_only_to_the_few_tasks_that_score_them(spark):
+    block, width, own = 500, 200, F.col("id")
+    queries = materialize(spark.range(400).select(own, F.concat(F.array(F.lit(1.0)), zeros(width - 1)).alias("vector")))
+    vector = F.concat(F.array(1e4 / (own + 1)), random_vector(width - 1, own)).alias("vector")
+    candidates = materialize(spark.range(10 * block).select(own, vector))
+    with configured(spark, {settings.SCORING_BLOCK.key: block, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        before = shuffled_bytes(spark)
+        assert_rows(VectorIndex(candidates).top_k(queries, None, 1).groupBy("candidate").count(), [(0, 400)])
+    assert shuffled_bytes(spark) - before < 2 * 8 * width * block
+
+
+def test_finished_lists_are_not_ranked_again(spark):
+    own = F.col("id")
+    queries = spark.range(1_000).select(own, F.array(F.when(own == 0, -1.0).otherwise(1.0)))
+    with configured(spark, {settings.SCORING_BLOCK.key: 500}):
+        lists = VectorIndex(spark.range(1_000).select(own, F.array(1 / (own + 1)))).top_k(queries, None, 2)
+        assert shuffled_rows(lists) < 1_000
+    expected = [(0, 1, 999), (1, 2, 999), (999, 1, 1), (998, 2, 1)]
+    assert_rows(lists.groupBy("candidate", "rank").count(), expected)
