@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemill import settings
 from tastemill.functions.arrow import pack_rounded, unpack_rounded
 from tastemill.linalg import bases, sparse
-from tastemill.models.svd import fit_svd
+from tastemill.models.svd import fit_svd, tune_factors
 from tastemill.session import configured
 from tests.brute_force import fetch, low_rank
 from tests.support import assert_rows, shuffled_bytes, shuffled_rows
@@ -82,3 +83,18 @@ def test_fitted_vectors_reach_the_model_without_a_shuffle(spark):
         assert shuffled_rows(model.users) == shuffled_rows(model.items) == 0
     assert_rows(model.users, [(1, [0.8]), (2, [0.0]), (None, [0.0])])
     assert_rows(model.items, [(0, [1.0]), (5, [0.0])])
+
+
+def test_tuning_stores_each_side_of_its_model_once(spark, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+
+    def note_vectors(writer, *arguments, **options) -> None:
+        stored.extend(name for name, kind in writer._df.dtypes if kind == "array<double>")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_vectors)
+    ids = "id DIV 6 AS user_idx", "id * 7 % 23 AS item_idx"
+    log = spark.range(60).selectExpr("id AS seq", *ids, "1d + id % 5 AS rating", "id AS timestamp_ms")
+    trials = tune_factors(log, sizes=(1, 2))
+    assert_rows(trials.select("n_factors", "users_evaluated"), [(1, 10), (2, 10)])
+    assert len(stored) == 2
