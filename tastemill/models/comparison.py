@@ -25,8 +25,8 @@ def _item_knn(interactions: DataFrame) -> DataFrame:
 
 
 def _svd(interactions: DataFrame) -> DataFrame:
-    train = train_split(interactions)
-    return recommend(fit_svd(train, interactions).model.materialized(), train)
+    train = materialize(train_split(interactions).select(*PAIR, "rating"))
+    return recommend(fit_svd(train, interactions, reused=True).model, train)
 
 
 RECOMMENDERS: Mapping[str, Recommender] = {
