@@ -1,35 +1,46 @@
 """Regularized least squares for every row of a sparse matrix, given vectors for its columns.
 
-A row's normal equations are a sum over its cells. So a row that is too long for one task is cut
-into pieces whose sums are added up afterwards, and it still gets the one solution that it would
-get in a single task.
+Every id has a home among the tasks, where its vector lies. Cells are dealt out once and stay. Both
+ends then know which vectors a task needs from a home, so a solve sends only packed numbers.
+
+A short row's cells lie at its home. A row's normal equations are a sum over its cells, so those of a
+long row lie at the homes of their columns instead, and only their sums travel. It still gets the one
+solution that it would get in a single task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, bucket_of, count_by
-from tastemill.core.scratch import Snapshot, materialize
-from tastemill.functions.arrow import from_matrix, to_matrix
-from tastemill.functions.ragged import run_offsets
-from tastemill.functions.ranking import ordered_list
-from tastemill.linalg.tasks import stream_per_task
+from tastemill.core.scratch import Snapshot, checkpointed, release
+from tastemill.functions.arrow import compress, decompress, pack, to_matrix, unpack
+from tastemill.linalg.placed import exchanged, in_every_task, in_pieces, kept, sent, stored
+from tastemill.linalg.tasks import apply_per_task
+from tastemill.schemas import FACTORS
 from tastemill.settings import TILE_CELLS, task_count
 
 SMALLEST_TILE = 10_000
 
+# The significant bits with which vectors enter a solve: eleven digits, and two bytes of a double are left empty.
+BITS = 37
+
 # Numbers that a task gathers for one batched product.
 _GATHERED = 2**19
 
-# A task's vectors arrive in this many slices, so that it holds them only once.
+# A table's vectors are packed for their home in this many slices.
 _SLICES = 32
 
+# Ids, and a vector or a matrix of sums for each.
+Entries = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Objective:
@@ -44,68 +55,188 @@ class Objective:
         return np.linalg.solve(self.base + self.weight * sums[..., :-1], self.gain * sums[..., -1:])[..., 0]
 
 
+class PlacedVectors:
+    """The ascending ids and the vectors of every home, and the steps that they are computed from."""
+
+    def __init__(self, spark: SparkSession, homes: RDD, *steps: RDD):
+        self._spark, self.homes, self._steps = spark, kept(homes), steps
+
+    def checkpoint(self) -> None:
+        """Compute and store the vectors, so that all earlier ones may be closed."""
+        checkpointed(self._spark, self.homes).count()
+
+    def gram(self) -> np.ndarray:
+        """The sum of the vectors' outer products with themselves."""
+        return self.homes.values().map(lambda own: own[1].T @ own[1]).treeReduce(np.add)
+
+    def table(self) -> DataFrame:
+        """A stored table of ``id, vector``."""
+        return stored(self._spark, self.homes.flatMapValues(lambda own: in_pieces(*own))).toDF("id", "vector")
+
+    def close(self) -> None:
+        release([self.homes, *self._steps])
+
+
 class RowSolver:
-    """Cells of ``row, col, value``, dealt out once to the tasks that will solve their rows again and again."""
+    """Cells of ``row, col, value``, dealt out once to the tasks that will solve their rows again and again.
+
+    The solvers of a matrix and of its transpose have the same homes, so each takes the other's results as
+    they lie. Vectors of any length can be solved; the least is sent for those of ``width``.
+    """
 
-    def __init__(self, cells: DataFrame, n_cells: int):
+    def __init__(self, cells: DataFrame, n_cells: int, width: int = FACTORS):
         # A task also holds a vector for nearly every cell, so it gets fewer cells than a matrix tile.
-        limit = max(1, TILE_CELLS.of(cells.sparkSession) // 4)
-        long_rows = Snapshot(count_by(cells, "row").where(F.col("n") > limit))
-        self._n_tasks, self._n_long = task_count(cells.sparkSession, n_cells, SMALLEST_TILE, limit), long_rows.count
-        task = bucket_of(self._n_tasks, "row", F.when(F.isnotnull("n"), F.col("col")))
+        self._spark, limit = cells.sparkSession, max(1, TILE_CELLS.of(cells.sparkSession) // 4)
+        self._n_tasks = n_tasks = task_count(self._spark, n_cells, SMALLEST_TILE, limit)
+        # A row is long if a task can't hold it, or if its vectors outweigh a sum from every task.
+        long_rows = Snapshot(count_by(cells, "row").where(F.col("n") > min(limit, n_tasks * (width + 1))))
         sized = attach(cells, long_rows.rows, "row", "left", lookup_rows=long_rows.count)
-        self._cells = materialize(sized.select(*cells.columns, F.isnotnull("n").alias("is_long"), task.alias("task")))
-        self._routes = materialize(self._cells.select("task", "col").distinct())
+        is_long, row_home, col_home = F.isnotnull("n"), self._home("row"), self._home("col")
+        dealt = sized.select(
+            *(F.col(name).cast(kind) for name, kind in (("row", "long"), ("col", "long"), ("value", "double"))),
+            F.when(is_long, col_home).otherwise(row_home).alias("task"),
+            F.when(is_long, -1 - row_home).otherwise(col_home).alias("partner"),
+        )
+        packed = sent(apply_per_task([dealt], n_tasks, _pack_cells, "task int, cells binary").rdd, n_tasks)
+        self._tiles = kept(in_every_task(lambda task, own: _Tile(task, *own), packed))
+        notices = exchanged(self._tiles.mapValues(_Tile.wanted), n_tasks)
+        self._routes = kept(in_every_task(lambda _, pairs: dict(pairs), notices))
+        self._routes.count()
+
+    def _home(self, key: str) -> Column:
+        return bucket_of(self._n_tasks, F.col(key).cast("long"))
 
     def solve(self, columns: Snapshot, objective: Objective) -> DataFrame:
         """Every row's ``id`` and best ``vector``, given the same for the columns."""
-        width, vectors = len(objective.base), columns.rows.toDF("col", "vector")
-        routed = attach(self._routes, vectors, "col", lookup_rows=columns.count * max(1, width // 4))
-        routed = routed.withColumn("slice", bucket_of(_SLICES, "col"))
-        kernel, schema = partial(_solve_tile, objective), "id long, vector array<double>, is_sum boolean"
-        results = stream_per_task(self._cells, [routed], self._n_tasks, kernel, schema)
-        if self._n_long == 0:
-            return results.drop("is_sum")
-
-        @F.arrow_udf("array<double>")
-        def solution(sums: pa.Array) -> pa.Array:
-            return from_matrix(objective.solve(to_matrix(sums).reshape(-1, width, width + 1)))
-
-        results = materialize(results)
-        entries = results.where("is_sum").select("id", F.posexplode("vector"))
-        totals = entries.groupBy("id", "pos").agg(F.sum("col").alias("total"))
-        sums = totals.groupBy("id").agg(ordered_list("total", "pos").alias("sums"))
-        return results.where("NOT is_sum").drop("is_sum").union(sums.select("id", solution("sums")))
-
-
-def _solve_tile(objective: Objective, cells: pa.Table, slices: Iterator[list[pa.Table]]) -> Iterator[dict]:
-    """Solutions for the whole rows of a task, and sums for its pieces of long ones."""
+        with (
+            closing(self.place(columns.rows, len(objective.base))) as placed,
+            closing(self.solve_placed(placed, objective)) as rows,
+        ):
+            return rows.table()
+
+    def place(self, vectors: DataFrame, width: int) -> PlacedVectors:
+        """Bring a table of an id and a vector to the homes."""
+        slices = vectors.toDF("id", "vector").withColumns(
+            {"task": self._home("id"), "slice": bucket_of(_SLICES, F.lit("slice"), "id")}
+        )
+        packed = slices.groupBy("task", "slice").applyInArrow(_pack_vectors, "task int, vectors binary")
+        homes = in_every_task(lambda _, own: _by_id(map(unpack, own), width), sent(packed.rdd, self._n_tasks))
+        return PlacedVectors(self._spark, homes)
+
+    def solve_placed(self, columns: PlacedVectors, objective: Objective, bits: int = BITS) -> PlacedVectors:
+        """Every row's best vector, given those of the columns to so many significant ``bits``."""
+        width = len(objective.base)
+
+        def post(_: int, values: Iterator) -> dict[int, bytes]:
+            routes, (ids, vectors) = values
+            vectors = _shortened(vectors, bits)
+            return {to: compress(_look_up(ids, vectors, wanted).ravel()) for to, wanted in routes.items()}
+
+        def solve_short(_: int, values: Iterator) -> tuple[Entries, dict[int, Entries]]:
+            tile, (ids, vectors) = next(values), next(values)
+            return tile.solve(objective, tile.gather(ids, _shortened(vectors, bits), values))
+
+        def solve_long(_: int, values: Iterator) -> Entries:
+            (short, _), *mail = values
+            return _by_id([short, _solve_sums(objective, [sums for _, sums in mail])], width) if mail else short
+
+        vectors = exchanged(in_every_task(post, self._routes, columns.homes), self._n_tasks)
+        solved = kept(in_every_task(solve_short, self._tiles, columns.homes, vectors))
+        sums = exchanged(solved.mapValues(itemgetter(1)), self._n_tasks)
+        return PlacedVectors(self._spark, in_every_task(solve_long, solved, sums), solved)
+
+    def close(self) -> None:
+        release([self._routes, self._tiles])
+
+
+class _Tile:
+    """A task's cells by row. A cell's partner is its column's home, or for a long row -1 less the row's home."""
+
+    def __init__(self, task: int, packed: bytes | None = None):
+        rows, cols, self._values, partners = decompress(packed) if packed else np.empty((4, 0), np.int64)
+        self._cols, first_cells, sources = np.unique(cols, return_index=True, return_inverse=True)
+        self._senders = _places_of(np.where(partners < 0, task, partners)[first_cells])
+        self._local, self._sources = self._senders.pop(task, first_cells[:0]), sources.astype(np.int32)
+        self._rows, self._starts, self._lengths = np.unique(rows, return_index=True, return_counts=True)
+        self._partners = partners[self._starts]
+
+    def wanted(self) -> dict[int, np.ndarray]:
+        """The columns that each other home has to send."""
+        return {home: self._cols[places] for home, places in self._senders.items()}
+
+    def gather(self, ids: np.ndarray, at_home: np.ndarray, mail: Iterator[tuple[int, bytes]]) -> np.ndarray:
+        """The vectors of all columns, from those at home here and those that were sent."""
+        vectors = np.empty((len(self._cols), at_home.shape[1]))
+        vectors[self._local] = _look_up(ids, at_home, self._cols[self._local])
+        for home, packed in mail:
+            vectors[self._senders[home]] = decompress(packed)[0].reshape(-1, vectors.shape[1])
+        return vectors
+
+    def solve(self, objective: Objective, vectors: np.ndarray) -> tuple[Entries, dict[int, Entries]]:
+        """The solutions of the short rows, and the upper triangles of the long rows' sums for their homes."""
+        width, is_long = vectors.shape[1], self._partners < 0
+        short, long, upper = np.flatnonzero(~is_long), np.flatnonzero(is_long), np.triu_indices(width, m=width + 1)
+        solutions, triangles = np.empty((len(short), width)), np.empty((len(long), len(upper[0])))
+        for places, sums in self._sums(short, vectors):
+            solutions[places] = objective.solve(sums)
+        for places, sums in self._sums(long, vectors):
+            triangles[places] = sums[:, *upper]
+        homes = _places_of(-1 - self._partners[long])
+        outbox = {home: (self._rows[long[places]], triangles[places]) for home, places in homes.items()}
+        return (self._rows[short], solutions), outbox
+
+    def _sums(self, rows: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places among ``rows`` with their sums, in batches of one length."""
+        width = vectors.shape[1]
+        for length, alike in _places_of(self._lengths[rows]).items():
+            n_batches = min(len(alike), 1 + len(alike) * (length + width) * width // _GATHERED)
+            for places in np.array_split(alike, n_batches):
+                cells = self._starts[rows[places], None] + np.arange(length)
+                gathered = vectors[self._sources[cells]]
+                yield places, gathered.mT @ np.dstack([gathered, self._values[cells]])
+
+
+def _solve_sums(objective: Objective, pieces: list[Entries]) -> Entries:
+    """The solutions of long rows, from the upper triangles that the tasks have sent for them."""
+    ids, width = np.unique(np.concatenate([own for own, _ in pieces])), len(objective.base)
+    sums, upper = np.zeros((len(ids), width, width + 1)), np.triu_indices(width, m=width + 1)
+    for own, triangles in pieces:
+        sums[np.searchsorted(ids, own)[:, None], *upper] += triangles
+    sums[..., :-1] += np.triu(sums[..., :-1], 1).mT
+    return ids, objective.solve(sums)
+
+
+def _pack_cells(cells: pa.Table) -> Iterator[dict]:
     cells = cells.sort_by([("row", "ascending"), ("col", "ascending")])
-    rows, values, width = cells["row"].to_numpy(), cells["value"].to_numpy(), len(objective.base)
-    cols, sources = np.unique(cells["col"].to_numpy(), return_inverse=True)
-    vectors, offsets = np.zeros((len(cols), width)), run_offsets(rows)
-    for [routed] in slices:
-        vectors[np.searchsorted(cols, routed["col"].to_numpy())] = to_matrix(routed["vector"])
-    signed_lengths = np.diff(offsets) * np.where(cells["is_long"].to_numpy()[offsets[:-1]], -1, 1)
-    for length in np.unique(signed_lengths):
-        alike = offsets[:-1][signed_lengths == length]
-        n_batches = min(len(alike), 1 + len(alike) * (abs(length) + width) * width // _GATHERED)
-        for starts in np.array_split(alike, n_batches):
-            places = starts[:, None] + np.arange(abs(length))
-            gathered = vectors[sources[places]]
-            sums = gathered.mT @ np.dstack([gathered, values[places]])
-            result = sums.reshape(len(starts), -1) if length < 0 else objective.solve(sums)
-            yield {"id": rows[starts], "vector": from_matrix(result), "is_sum": np.full(len(starts), length < 0)}
-
-
-def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
-    """The sum of the outer products of a table's ``vector`` column with itself."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (to_matrix(batch["vector"]) for batch in batches)
-        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((width, width)))
-        yield pa.record_batch({"place": np.arange(width * width), "total": total.ravel()})
-
-    entries = vectors.select("vector").mapInArrow(add_up, "place long, total double")
-    totals = entries.groupBy("place").agg(F.sum("total").alias("total")).toArrow().sort_by("place")
-    return totals["total"].to_numpy().reshape(width, width)
+    columns = (cells[name].to_numpy() for name in ("row", "col", "value", "partner"))
+    yield {"task": pa.array([cells["task"][0]]), "cells": [compress(*columns)]}
+
+
+def _pack_vectors(rows: pa.Table) -> pa.Table:
+    return pa.table({"task": rows["task"][:1], "vectors": [pack(rows["id"].to_numpy(), to_matrix(rows["vector"]))]})
+
+
+def _by_id(pieces: Iterable[Entries], width: int) -> Entries:
+    ids, vectors = map(np.concatenate, zip((np.empty(0, np.int64), np.empty((0, width))), *pieces))
+    order = np.argsort(ids)
+    return ids[order], vectors[order]
+
+
+def _look_up(ids: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The vectors of the wanted ids; one that has none counts as all zero."""
+    if len(ids) == 0:
+        return np.zeros((len(wanted), vectors.shape[1]))
+    places = np.searchsorted(ids[:-1], wanted)
+    return np.where((ids[places] == wanted)[:, None], vectors[places], 0.0)
+
+
+def _places_of(keys: np.ndarray) -> dict[int, np.ndarray]:
+    """For each distinct key, the ascending places at which it stands."""
+    order = np.argsort(keys, kind="stable").astype(np.int32)
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _shortened(values: np.ndarray, bits: int) -> np.ndarray:
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(fractions * 2.0**bits), exponents - bits)

@@ -1,6 +1,7 @@
 """Regularized factor models by alternating least squares, as challengers to the SVD."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -12,7 +13,7 @@ from tastemill.core.parallel import in_parallel, map_parallel
 from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import MAX_STARS, MIN_STARS, is_valid
 from tastemill.functions.vectors import random_vector
-from tastemill.linalg.least_squares import Objective, RowSolver, gram_matrix
+from tastemill.linalg.least_squares import BITS, Objective, PlacedVectors, RowSolver
 from tastemill.models.biases import Biases, fit_biases
 from tastemill.models.factors import FactorModel
 from tastemill.models.scoring import score_pairs
@@ -42,38 +43,61 @@ INTEREST = AlsSettings(factors=FACTORS, penalty=100.0, sweeps=4, confidence=30.0
 STARS = AlsSettings(factors=8, penalty=24.0, sweeps=4)
 STAR_PENALTIES = (24.0, 6.0, 1.5)
 
+# Trials first send their vectors with five digits. Those that scores off by this share could make the best
+# are then repeated in full.
+TRIAL_BITS = 17
+TRIAL_DOUBT = 2.0 ** (4 - TRIAL_BITS)
 
-class Factorization:
-    """Rows of ``user_idx, item_idx, value``, laid out for any number of fits."""
-
-    def __init__(self, cells: DataFrame):
-        self._cells = Snapshot(cells)
-        both_ways = [self._cells.rows.select(*keys, "value").toDF("row", "col", "value") for keys in (PAIR, PAIR[::-1])]
-        lay_out = partial(RowSolver, n_cells=self._cells.count)
-        self._by_user, self._by_item = map_parallel(cells.sparkSession, lay_out, both_ways)
 
-    def fit(self, settings: AlsSettings) -> FactorModel:
-        """Solve users and items in turn. Every step is stored, so a lost executor costs one at most."""
+class Factorization:
+    """Rows of ``user_idx, item_idx, value``, laid out for any number of fits with about ``width`` factors."""
+
+    def __init__(self, cells: DataFrame, width: int = FACTORS):
+        cells = Snapshot(cells)
+        both_ways = [cells.rows.select(*keys, "value").toDF("row", "col", "value") for keys in (PAIR, PAIR[::-1])]
+        self._by_user, self._by_item, self._items = in_parallel(
+            cells.rows.sparkSession,
+            *(partial(RowSolver, rows, cells.count, width) for rows in both_ways),
+            lambda: materialize(cells.rows.select("item_idx").distinct()),
+        )
+        self._is_empty = cells.count == 0
+
+    def fit(self, settings: AlsSettings, bits: int = BITS) -> FactorModel:
+        """Solve users and items in turn. Every sweep is stored, so a lost executor costs one at most."""
         draw = random_vector(settings.factors, F.lit(settings.seed), F.col("item_idx"))
-        start = self._cells.rows.select("item_idx").distinct().withColumn("vector", draw)
-        users, items = Snapshot(start.limit(0)), Snapshot(start)
-        for _ in range(settings.sweeps if self._cells.count else 0):
-            users = users.advance(self._by_user.solve(items, _objective(items, settings)))
-            items = items.advance(self._by_item.solve(users, _objective(users, settings)))
-        sigma = (1.0,) * settings.factors
-        return FactorModel(users.rows.toDF("user_idx", "factors"), sigma, items.rows.toDF("item_idx", "factors"))
-
-
-def _objective(fixed: Snapshot, settings: AlsSettings) -> Objective:
+        start, sigma = self._items.withColumn("factors", draw), (1.0,) * settings.factors
+        if self._is_empty or settings.sweeps < 1:
+            return FactorModel(start.limit(0).toDF("user_idx", "factors"), sigma, start)
+        steps = [self._by_user.place(start, settings.factors)]
+        try:
+            for _ in range(settings.sweeps):
+                while len(steps) > 1:
+                    steps.pop(0).close()
+                for solver in (self._by_user, self._by_item):
+                    steps.append(solver.solve_placed(steps[-1], _objective(steps[-1], settings), bits))
+                steps[-1].checkpoint()
+            users, items = map_parallel(start.sparkSession, PlacedVectors.table, steps[-2:])
+        finally:
+            for step in steps:
+                step.close()
+        return FactorModel(users.toDF("user_idx", "factors"), sigma, items.toDF("item_idx", "factors"))
+
+    def close(self) -> None:
+        self._by_user.close()
+        self._by_item.close()
+
+
+def _objective(fixed: PlacedVectors, settings: AlsSettings) -> Objective:
     ridge = settings.penalty * np.eye(settings.factors)
     if settings.confidence is None:
         return Objective(ridge)
-    return Objective(ridge + gram_matrix(fixed.rows, settings.factors), settings.confidence, 1 + settings.confidence)
+    return Objective(ridge + fixed.gram(), settings.confidence, 1 + settings.confidence)
 
 
 def fit_als(cells: DataFrame, settings: AlsSettings) -> FactorModel:
     """Factorize rows of ``user_idx, item_idx, value``. The result doesn't depend on how work is cut."""
-    return Factorization(cells).fit(settings)
+    with closing(Factorization(cells, settings.factors)) as problem:
+        return problem.fit(settings)
 
 
 def fit_interest_model(train: DataFrame, settings: AlsSettings = INTEREST) -> FactorModel:
@@ -92,16 +116,24 @@ def tune_stars(train: DataFrame, penalties: Sequence[float] = STAR_PENALTIES) ->
     biases = fit_biases(rated.where("is_train"), tolerance=0.01)
     problem, validation = in_parallel(
         train.sparkSession,
-        lambda: Factorization(_residuals(rated.where("is_train"), biases)),
+        lambda: Factorization(_residuals(rated.where("is_train"), biases), STARS.factors),
         lambda: materialize(_residuals(rated.where("NOT is_train"), biases)),
     )
 
-    def error(settings: AlsSettings) -> float:
-        scored = score_pairs(problem.fit(settings), validation)
-        return scored.agg(F.sum((F.col("predicted_score") - F.col("value")) ** 2)).first()[0] or 0.0
+    def judge(bits: int, settings: AlsSettings) -> list[float]:
+        """A trial's squared error, and how far its doubtful digits can move that."""
+        score = F.col("predicted_score")
+        miss = score - F.col("value")
+        sums = F.sum(miss**2), F.sum(2 * TRIAL_DOUBT * F.abs(miss * score))
+        return [total or 0.0 for total in score_pairs(problem.fit(settings, bits), validation).agg(*sums).first()]
 
     trials = [replace(STARS, penalty=penalty) for penalty in penalties]
-    return trials[np.argmin(map_parallel(train.sparkSession, error, trials))]
+    with closing(problem):
+        errors, doubts = np.transpose(map_parallel(train.sparkSession, partial(judge, TRIAL_BITS), trials))
+        if len(close := np.flatnonzero(errors - doubts < np.min(errors + doubts))) > 1:
+            trials = [trials[place] for place in close]
+            errors, _ = np.transpose(map_parallel(train.sparkSession, partial(judge, BITS), trials))
+    return trials[np.argmin(errors)]
 
 
 @dataclass(frozen=True)
