@@ -61,3 +61,22 @@ def test_standings_are_exact_from_few_exact_scores(shape):
     for name, cells in expected.items():
         np.testing.assert_array_equal(found[name], cells.sum(axis=1))
     assert shape != "spread" or tile.n_exact < 0.15 * keys.size
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_summaries_are_exact_from_few_exact_scores(shape):
+    queries, vectors, excluded = made_up_sides(shape)
+    scores = np.where(excluded, np.nan, queries @ vectors.T)
+    tile = tile_of(queries, vectors, excluded, np.full(N_QUERIES, -np.inf))
+    found = pa.concat_tables(map(pa.table, tile.summaries()))
+    expected = {
+        "n_scored": np.sum(~excluded, axis=1),
+        "n_positive": np.sum(scores > 1e-9, axis=1),
+        "least": np.nanmin(scores, axis=1, initial=np.inf),
+        "most": np.nanmax(scores, axis=1, initial=-np.inf),
+    }
+    for name, values in expected.items():
+        np.testing.assert_array_equal(found[name], values)
+    errors = np.abs(found["total"].to_numpy() - np.nansum(scores, axis=1))
+    assert np.all(errors <= 1e-14 * np.nansum(np.abs(scores), axis=1))
+    assert shape != "spread" or tile.n_exact < 0.15 * scores.size
