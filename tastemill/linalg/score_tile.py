@@ -3,7 +3,8 @@
 Scores exist only as small dense pieces, which are reduced at once to a few values per query.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tastemill.functions.arrow import to_matrix
 from tastemill.functions.ragged import places_in_runs
 from tastemill.functions.ranking import SCORE_SCALE
-from tastemill.linalg.screen import SPAN, ExtremesScreen, Screen
+from tastemill.linalg.screen import SPAN, ExtremesScreen, Screen, rough_error
 
 QUERY_CHUNK = 512
 FIRST_SPAN = 256
@@ -35,6 +36,10 @@ class Candidates:
         order = np.lexsort((ids, -norms, ids > np.sort(ids)[:LOWEST_IDS][-1]))
         self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
 
+    def reorder(self, order: np.ndarray) -> None:
+        """Set another order for the tiles that are yet to be made."""
+        self.ids, self.vectors, self.norms = self.ids[order], self.vectors[order], self.norms[order]
+
 
 class ScoreTile:
     """A query's ``bar`` and ``rival`` are the score key and id that candidates compete with."""
@@ -113,6 +118,30 @@ class ScoreTile:
                         entries = [self._keep_best(*map(np.concatenate, zip(*entries)), k)]
             yield self._as_lists(*self._keep_best(*map(np.concatenate, zip(*entries)), k))
 
+    def nearest(self, k: int, starts: np.ndarray, homes: np.ndarray, ceilings: Callable) -> Iterator[dict]:
+        """Like ``best`` for unit vectors, with the candidates in groups of ascending ids from ``starts``.
+
+        A query begins with its group in ``homes``. ``ceilings(queries, group)`` bounds a group's score keys.
+        """
+        rough_queries, error = self.queries.astype(np.float32), rough_error(self.queries.shape[1])
+        entries, n_new = [(homes[:0], self.ids[:0], self.norms[:0])], 0
+        for at_home in (True, False):
+            for group, (first, stop) in enumerate(pairwise(starts)):
+                rows, tops = np.flatnonzero((homes == group) == at_home), ceilings(self.queries, group)
+                for start in range(first, stop, SPAN):
+                    rows = rows[tops[rows] >= self.bars[rows] + (self.ids[start] > self.rivals[rows])]
+                    if len(rows) == 0:
+                        break
+                    span = slice(start, min(start + SPAN, stop))
+                    rough = (self.vectors[span].astype(np.float32) @ rough_queries[rows].T).max(axis=0)
+                    if len(close := rows[rough >= (self.bars[rows] - 1) / SCORE_SCALE - error]):
+                        entries.append(self._contenders(close, span, k))
+                        n_new += len(entries[-1][0])
+                    if n_new > k * len(homes):
+                        entries, n_new = [self._keep_best(*map(np.concatenate, zip(*entries)), k)], 0
+            entries, n_new = [self._keep_best(*map(np.concatenate, zip(*entries)), k)], 0
+        yield self._as_lists(*entries[0])
+
     def _as_lists(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> dict:
         return {"query": self.query_ids[rows], "candidate": ids, "rank": places_in_runs(rows) + 1, "score": scores}
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tastemill.core.groups import attach, spread, top_k
 from tastemill.core.parallel import in_parallel
-from tastemill.core.scratch import materialize
+from tastemill.core.scratch import Snapshot, materialize
 from tastemill.functions.ratings import is_finite
 from tastemill.functions.vectors import dot, norm
 from tastemill.linalg import sparse
 from tastemill.linalg.best_match import best_matches
 from tastemill.linalg.clusters import ClusteredIndex
+from tastemill.linalg.cones import DirectionIndex
 from tastemill.linalg.search import VectorIndex
 from tastemill.models.factors import FactorModel
 from tastemill.operators.lists import mask_seen, top_k_per_user
@@ -71,8 +72,11 @@ def item_audiences(model: FactorModel, seen: DataFrame, k: int = TOP_K) -> DataF
 
 def nearest_items(directions: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each item's ``k`` nearest other items by cosine, given ``item_idx`` and a unit vector."""
-    directions = materialize(directions)
-    nearest = VectorIndex(directions).top_k(directions, directions.select("item_idx", "item_idx"), k)
+    stored = Snapshot(directions)
+    if stored.count:
+        nearest = DirectionIndex(stored.rows, stored.count).neighbors(k)
+    else:
+        nearest = VectorIndex(stored.rows, 0).top_k(stored.rows, None, k)
     return nearest.select("query", "rank", "candidate", "score").toDF(
         "item_idx", "neighbor_rank", "neighbor_idx", "similarity"
     )
